@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.text import quoted
+from tablework.session import checkpoint
 
 # 2^14 registers give a relative standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -21,23 +22,24 @@ def distinct_sketch(column: str) -> Column:
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """Find every non-null value that holds more than ``share`` of them, in one pass and without shuffling values.
+    """Find every non-null value that holds more than ``share`` of them, in one pass and without shuffling the rows.
 
-    Returns ``column``, ``estimate`` and the exact ``n_total``. An estimate is never too low, and too high by less
-    than a quarter of ``share`` times the total.
+    Returns ``column``, ``estimate`` and the exact ``n_total``. An estimate is off by less than a quarter of ``share``
+    times the total, so values that hold less than half of ``share`` never appear.
     """
-    tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
-    sketches = (
+    # A sketch of this size miscounts by at most an eighth of ``share`` and reports all that exceeds twice that.
+    tracked = math.ceil(21 / share)
+    summaries = checkpoint(
         rows.where(F.isnotnull(column))
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("_group"))
-        .agg(F.expr(f"approx_top_k_accumulate({quoted(column)}, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(F.expr(f"approx_top_k({quoted(column)}, {tracked}, {tracked}) AS top"), F.count("*").alias("n"))
     )
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n_total")
-        .where(F.col("n_total") > 0)
-        .select("n_total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-        .where(F.col("count") > F.col("n_total") * share)
-        .select(F.col("item").alias(column), F.col("count").alias("estimate"), "n_total")
+        summaries.select(F.inline("top"))
+        .groupBy(F.col("item").alias(column))
+        .agg(F.sum("count").alias("estimate"))
+        .withColumn("n_total", summaries.agg(F.sum("n")).scalar())
+        .where(F.col("estimate") > F.col("n_total") * share * 0.75)
     )
 
 
