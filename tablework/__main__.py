@@ -31,7 +31,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", metavar="JOB")
     parser.add_argument("--data", metavar="FOLDER", help="the folder that holds the input tables")
     parser.add_argument("--target", metavar="FOLDER", help="where the job keeps its tables; reuse it to resume")
-    parser.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
+    parser.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     options = parser.parse_args(arguments)
     if options.job is None:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablework.calls.timing import call_day, mean_positive_delay, rows_per_day
-from tablework.functions import clock
+from tablework.calls.timing import call_day, date_column, mean_positive_delay, received, rows_per_day
 from tablework.operators.columns import with_computed
 from tablework.session import checkpoint
 
@@ -35,14 +34,14 @@ def iso_week_counts(calls: DataFrame) -> DataFrame:
 
 def weekday_hour_profile(calls: DataFrame) -> DataFrame:
     """Give responses, distinct calls and the mean delay for each of the week's 168 hours, quiet ones included."""
-    received = with_computed(calls, received=clock.clock_seconds("received_dttm")).where(F.isnotnull("received"))
     hour = F.pmod(F.floor(F.col("received") / 3600) + _FIRST_HOUR_OF_WEEK, F.lit(_HOURS_PER_WEEK))
     busy_hours = (
-        received.withColumn("delay", clock.clock_seconds("on_scene_dttm") - F.col("received"))
+        received(calls)
         .groupBy(hour.alias("id"))
         .agg(F.count("*").alias("n_responses"), F.count_distinct("call_number").alias("n_calls"), mean_positive_delay())
     )
     all_hours = calls.sparkSession.range(0, _HOURS_PER_WEEK, numPartitions=1)
+    # Both sides hold at most one row per hour of the week.
     return all_hours.join(F.broadcast(busy_hours), "id", "left").selectExpr(
         "CAST(id DIV 24 + 1 AS INT) AS weekday",
         "CAST(id % 24 AS INT) AS hour_of_day",
@@ -74,8 +73,9 @@ def daily_spikes(calls: DataFrame, trailing_days: int = 28, factor: float = 2) -
 
     Days without calls count as zero. The mean is null until the log is ``trailing_days`` old.
     """
-    source = "call_date" if "call_date" in calls.columns else "incident_date"
-    counted = calls.where(F.isnotnull("call_number")).groupBy(source).agg(F.count_distinct("call_number").alias("n_calls"))
+    source = date_column(calls)
+    numbered = calls.where(F.isnotnull("call_number"))
+    counted = numbered.groupBy(source).agg(F.count_distinct("call_number").alias("n_calls"))
     days = checkpoint(with_computed(counted, call_day=call_day(counted)).drop(source).dropna())
     # Every day hands its count to itself and to the days whose trailing mean it is part of.
     totals = (

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.calls.responses import PERCENTILES
-from tablework.calls.timing import arrivals, call_day
-from tablework.operators.columns import with_computed
+from tablework.calls.timing import arrivals, dated
 from tablework.operators.estimates import distinct_sketch, frequent_values
 
 
@@ -16,9 +15,8 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
 
     The all-years rows merge the yearly sketches, so the log is read once.
     """
-    dated = with_computed(calls.drop("call_year").where(F.isnotnull("neighborhood")), call_year=F.year(call_day(calls)))
     yearly = (
-        dated.where(F.isnotnull("call_year"))
+        dated(calls.where(F.isnotnull("neighborhood")))
         .groupBy("neighborhood", "call_year")
         .agg(
             F.count("*").alias("n"),

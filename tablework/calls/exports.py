@@ -46,7 +46,8 @@ def sound_rows(checked: DataFrame) -> DataFrame:
 def quarantined_lines(checked: DataFrame) -> DataFrame:
     """Return each unsound line as it came, with what is wrong with it."""
     bad_column = F.when(F.col("reason") == "bad_value", F.col("bad_column")).alias("bad_column")
-    return checked.where(F.isnotnull("reason")).select("export_id", "line_no", "reason", "n_fields", bad_column, "line_text")
+    unsound = checked.where(F.isnotnull("reason"))
+    return unsound.select("export_id", "line_no", "reason", "n_fields", bad_column, "line_text")
 
 
 def as_mergeable(calls: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def pending_changes(table: DataFrame, sound: DataFrame) -> DataFrame:
     """
     latest = checkpoint(latest_per_key(sound, ["row_id"], VERSION))
     held = (
-        table.join(latest.select("row_id"), "row_id", "semi")
+        lookup(table, latest.select("row_id"), ["row_id"], "semi", measure=True)
         .groupBy("row_id")
         .agg(F.max(F.struct(*VERSION)).alias("held"), F.bool_and(F.col("merge_action") == "inserted").alias("was_new"))
     )
@@ -74,7 +75,7 @@ def pending_changes(table: DataFrame, sound: DataFrame) -> DataFrame:
 
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace all rows of each changed ``row_id`` by its change. All other rows stay, repeats and null ids too."""
-    return lookup(table, changes.select("row_id"), ["row_id"], "anti").unionByName(changes)
+    return lookup(table, changes.select("row_id"), ["row_id"], "anti", measure=True).unionByName(changes)
 
 
 def revision_history(sound: DataFrame) -> DataFrame:
@@ -83,9 +84,11 @@ def revision_history(sound: DataFrame) -> DataFrame:
     Lines are compared by the SHA-256 of their 35 values, so only that and the reported values are shuffled.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*CALL_SCHEMA.names)), 256))
-    lines = OrderedRows.of(sound.select("row_id", *VERSION, *OUTCOME_COLUMNS, digest.alias("digest")), ["row_id"], VERSION)
+    # Slicing reads its input twice, once to sample it, and reading it back costs far less than parsing it again.
+    lines = checkpoint(sound.select("row_id", *VERSION, *OUTCOME_COLUMNS, digest.alias("digest")))
     numbered = (
-        lines.with_columns(line=F.struct(*VERSION, "digest"))
+        OrderedRows.of(lines, ["row_id"], VERSION)
+        .with_columns(line=F.struct(*VERSION, "digest"))
         .with_preceding(maxima={"previous": "line"})
         .with_columns(opens=(~F.col("digest").eqNullSafe(F.col("previous.digest"))).cast("int"))
         .with_preceding(totals={"n_opened": "opens"})

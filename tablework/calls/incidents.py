@@ -30,7 +30,9 @@ def linked_groups(calls: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("n_calls"), F.sum("n_first").alias("n_incidents"))
     )
-    return lookup(members.withColumn("group_id", F.coalesce("group_id", "call_number")), groups, ["group_id"], "left").select(
+    # A call without links is a group of its own, and is not among the groups counted above.
+    placed = members.withColumn("group_id", F.coalesce("group_id", "call_number"))
+    return lookup(placed, groups, ["group_id"], "left").select(
         "call_number",
         "group_id",
         F.coalesce("n_calls", F.lit(1)).alias("n_calls"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.calls.places import location_counts
-from tablework.calls.timing import SLOW_SECS, arrivals, call_day, rows_per_day
+from tablework.calls.timing import SLOW_SECS, dated, received, rows_per_day
 from tablework.functions import clock
 from tablework.functions.text import match_key
 from tablework.operators.clustering import fit_kmeans
@@ -23,6 +23,14 @@ from tablework.session import checkpoint
 
 _WEEKS_PER_YEAR = 365.2425 / 7
 
+# k-means stops when no centre moves by more than this many degrees, about two metres.
+_CENTRE_TOLERANCE = 2e-5
+
+# What the risk of a slow response is judged from. The wait for dispatch comes in steps so that equal rows can be
+# pooled; an unknown wait counts as a typical one.
+_DISPATCH_INPUTS = ("wait", "day_part", "urgency", "vehicle", "area")
+_WAIT_STEP_SECS, _TYPICAL_WAIT_SECS, _DAY_PART_SECS = 10, 90, 3 * 3600
+
 # What a call type group is guessed from, most telling first.
 _GROUP_CLUES = (("type", "final_priority"), ("type", "priority"), ("type",), ("final_priority",), ())
 
@@ -30,40 +38,50 @@ _GROUP_CLUES = (("type", "final_priority"), ("type", "priority"), ("type",), ("f
 def demand_centres(calls: DataFrame, k: int = 12) -> DataFrame:
     """Find ``k`` centres of demand, numbered from west to east, with the responses that are nearest to each.
 
-    Every distinct location is one point weighted by its responses, so the busiest address is still a single row.
+    Every distinct location is one point weighted by its responses, so the busiest address is still a single row. If
+    there are no more than ``k`` locations, each is a centre.
     """
-    coordinates = [F.col(name).cast("double").alias(name) for name in ("longitude", "latitude")]
-    places = checkpoint(location_counts(calls).groupBy(*coordinates).agg(F.sum("n_responses").alias("n_responses")))
-    if places.count() > k:
-        points = places.withColumn("features", array_to_vector(F.array("longitude", "latitude")))
-        found = fit_kmeans(points, k, tolerance=2e-5, weight="n_responses").clusterCenters() if k > 1 else [_mean(places)]
-        centres = F.lit(sorted([float(x), float(y)] for x, y in found))
-        distances = F.transform(centres, lambda centre: F.hypot(F.col("longitude") - centre[0], F.col("latitude") - centre[1]))
-        places = (
-            places.withColumn("distances", distances)
-            .groupBy(F.element_at(centres, F.array_position("distances", F.array_min("distances")).cast("int")).alias("centre"))
-            .agg(F.sum("n_responses").alias("n_responses"))
-            .selectExpr("centre[0] AS longitude", "centre[1] AS latitude", "n_responses")
-        )
+    by_place = location_counts(calls).groupBy("longitude", "latitude")
+    places = checkpoint(by_place.agg(F.sum("n_responses").alias("n_responses")))
+    centres = _count_nearest(places, _fit_centres(places, k)) if places.count() > k else places
     in_order = F.sort_array(F.collect_list(F.struct("longitude", "latitude", "n_responses")))
-    return places.agg(in_order.alias("centres")).select(F.posexplode("centres")).selectExpr("pos + 1 AS cluster_no", "col.*")
+    return centres.agg(in_order.alias("all")).select(F.posexplode("all")).selectExpr("pos + 1 AS cluster_no", "col.*")
 
 
-def _mean(places: DataFrame) -> tuple[float, float]:
-    return places.selectExpr(*(f"sum({name} * n_responses) / sum(n_responses)" for name in ("longitude", "latitude"))).first()
+def _fit_centres(places: DataFrame, k: int) -> list[list[float]]:
+    if k == 1:
+        means = (f"sum({axis} * n_responses) / sum(n_responses)" for axis in ("longitude", "latitude"))
+        return [list(places.selectExpr(*means).first())]
+    points = places.withColumn("features", array_to_vector(F.array("longitude", "latitude")))
+    model = fit_kmeans(points, k, _CENTRE_TOLERANCE, weight="n_responses")
+    return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
-def _known_at_dispatch() -> dict[str, Column]:
-    """The model's inputs. The wait for dispatch is kept in steps of ten seconds, so that equal rows can be pooled."""
-    received = clock.clock_seconds("received_dttm")
-    waited = clock.clock_seconds("dispatch_dttm") - received
-    return {
-        "wait": F.least(F.greatest(F.floor(F.coalesce(waited, F.lit(90)) / 10), F.lit(0)), F.lit(SLOW_SECS // 10)).cast("double"),
-        "day_part": F.floor(F.pmod(received, F.lit(clock.SECONDS_PER_DAY)) / (3 * 3600)).cast("string"),
-        "urgency": F.col("final_priority").cast("string"),
-        "vehicle": F.col("unit_type"),
-        "area": match_key("neighborhood"),
-    }
+def _count_nearest(places: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Total the responses that are nearest to each centre. A tie goes to the earlier centre."""
+    offers = ", ".join(
+        f"struct(hypot(longitude - {x}D, latitude - {y}D) AS distance, {x}D AS x, {y}D AS y)" for x, y in centres
+    )
+    nearest = places.selectExpr(f"array_min(array({offers})) AS centre", "n_responses")
+    by_centre = nearest.groupBy(F.col("centre.x").alias("longitude"), F.col("centre.y").alias("latitude"))
+    return by_centre.agg(F.sum("n_responses").alias("n_responses"))
+
+
+def _dispatch_facts(calls: DataFrame, slow_secs: int) -> DataFrame:
+    """Describe each response by what was known when its unit was sent, and by whether it turned out slow."""
+    waited = F.coalesce(clock.clock_seconds("dispatch_dttm") - F.col("received"), F.lit(_TYPICAL_WAIT_SECS))
+    within_limit = F.least(F.greatest(waited, F.lit(0)), F.lit(slow_secs))
+    second_of_day = F.pmod("received", F.lit(clock.SECONDS_PER_DAY))
+    arrived = received(calls).where(F.col("delay") > 0)
+    return arrived.select(
+        "row_id",
+        (F.col("delay") > slow_secs).alias("is_slow"),
+        F.floor(within_limit / _WAIT_STEP_SECS).cast("double").alias("wait"),
+        F.floor(second_of_day / _DAY_PART_SECS).cast("string").alias("day_part"),
+        F.col("final_priority").cast("string").alias("urgency"),
+        F.col("unit_type").alias("vehicle"),
+        F.col("neighborhood").alias("area"),
+    )
 
 
 def slow_response_risk(calls: DataFrame, first_year: int = 2024, slow_secs: int = SLOW_SECS) -> DataFrame:
@@ -71,19 +89,14 @@ def slow_response_risk(calls: DataFrame, first_year: int = 2024, slow_secs: int
 
     A logistic regression learns from the earlier years. Inputs are hashed, so missing and new values need no care.
     """
-    inputs = _known_at_dispatch()
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=1 << 12)
-
-    def responses(period: Column) -> DataFrame:
-        outcome = (F.col("delay") > slow_secs).alias("is_slow")
-        return arrivals(calls.where(period)).select("row_id", outcome, *(value.alias(name) for name, value in inputs.items()))
-
-    year = F.year(call_day(calls))
-    history = checkpoint(responses(year < first_year).groupBy(*inputs, F.col("is_slow").cast("double").alias("label")).count())
-    upcoming = responses(year >= first_year)
+    is_upcoming = F.col("call_year") >= first_year
+    past, upcoming = (_dispatch_facts(dated(calls).where(period), slow_secs) for period in (~is_upcoming, is_upcoming))
+    history = checkpoint(past.groupBy(*_DISPATCH_INPUTS, F.col("is_slow").cast("double").alias("label")).count())
     n_rows = history.agg(F.sum("count")).first()[0]
     if not n_rows:
         return upcoming.select("row_id", "is_slow", F.lit(0.5).alias("slow_probability"))
+
+    hasher = FeatureHasher(inputCols=list(_DISPATCH_INPUTS), outputCol="features", numFeatures=1 << 12)
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=10 / n_rows, maxIter=30, tol=1e-4)
     scored = learner.fit(hasher.transform(history)).transform(hasher.transform(upcoming))
     return scored.select("row_id", "is_slow", vector_to_array("probability")[1].alias("slow_probability"))
@@ -97,12 +110,10 @@ def weekly_forecast(
     A trend and two yearly waves are fitted to the logarithm of the earlier weeks' volumes, which makes growth and
     season multiply and keeps a stormy week from pulling the curve up.
     """
-    week = F.floor(F.datediff("call_day", F.lit(first_week)) / 7)
+    days = rows_per_day(calls).withColumn("week", F.floor(F.datediff("call_day", F.lit(first_week)) / 7))
+    # One row per week of the history and the forecast, which bounds the broadcast below.
     volumes = checkpoint(
-        rows_per_day(calls)
-        .where(F.col("call_day").between(first_week - timedelta(weeks=history_weeks), first_week + timedelta(weeks=weeks)))
-        .groupBy(week.alias("week"))
-        .agg(F.sum("n_rows").alias("actual"))
+        days.where(F.col("week").between(-history_weeks, weeks)).groupBy("week").agg(F.sum("n_rows").alias("actual"))
     )
     # The log's first week is left out of the history, as it is seldom complete.
     start = min(volumes.agg(F.min("week") + 1).first()[0] or 0, 0)
@@ -155,9 +166,10 @@ def impute_type_groups(calls: DataFrame, held_out_every: int = 5) -> DataFrame:
         .agg(commonest("taught", "count").alias("guess"))
         .dropna()
     )
-    guesses = lookup(evidence, rules, ["clue"]).groupBy("context").agg(F.min_by("guess", "clue.level").alias("predicted_group"))
+    most_telling = F.min_by("guess", "clue.level").alias("predicted_group")
+    guesses = checkpoint(lookup(evidence, rules, ["clue"]).groupBy("context").agg(most_telling))
     asked = rows.where(F.isnull("taught")).select("row_id", "call_number", "call_type_group", "context")
-    return lookup(asked, guesses, ["context"], "left").drop("context")
+    return lookup(asked, guesses, ["context"], "left", measure=True).drop("context")
 
 
 def _clue(level: int, names: tuple[str, ...]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.calls.timing import DELAY
@@ -46,18 +46,16 @@ def reconcile(fetches: DataFrame, calls: DataFrame) -> DataFrame:
     """
     compared = ("call_type", "call_final_disposition", "on_scene_dttm")
 
-    def facts(form: tuple[str, int]):
+    def facts(form: tuple[str, int]) -> Column:
         return F.struct(*compared[:2], clock.parse_timestamp("on_scene_dttm", form).alias("on_scene"))
 
     records = _latest_records(settle_pages(fetches, ["row_id", *compared]))
     reported = checkpoint(records.select("row_id", facts(clock.ISO_FORM).alias("reported")))
-    held = lookup(calls.select("row_id", *compared).dropna(subset=["row_id"]), reported, ["row_id"])
+    held = lookup(calls.select("row_id", *compared).dropna(subset=["row_id"]), reported, ["row_id"], measure=True)
+    verdict = F.expr("CASE bool_or(agrees) WHEN true THEN 'same' WHEN false THEN 'differs' ELSE 'missing' END")
     return (
         held.select("row_id", (facts(clock.TIME_FORM) == F.col("reported")).alias("agrees"))
         .unionByName(reported.select("row_id"), allowMissingColumns=True)
         .groupBy("row_id")
-        .agg(
-            F.count("agrees").alias("n_table_rows"),
-            F.expr("CASE bool_or(agrees) WHEN true THEN 'same' WHEN false THEN 'differs' ELSE 'missing' END AS verdict"),
-        )
+        .agg(F.count("agrees").alias("n_table_rows"), verdict.alias("verdict"))
     )

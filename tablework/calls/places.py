@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablework.calls.timing import delay, mean_positive_delay
@@ -57,9 +57,10 @@ def repeat_calls(calls: DataFrame, days: int = 30) -> DataFrame:
 
 
 def located(rows: DataFrame) -> DataFrame:
-    """Keep the rows whose ``case_location`` is a usable point, and add its ``longitude`` and ``latitude``."""
-    longitude, latitude = geo.parse_point(F.col("case_location"))
-    points = with_computed(rows, longitude=longitude, latitude=latitude)
+    """Keep the rows whose ``case_location`` is a usable point. Adds its ``longitude``, ``latitude`` and their texts."""
+    split = with_computed(rows, coordinates=geo.point_coordinates(F.col("case_location")))
+    longitude, latitude = (F.get("coordinates", axis).try_cast("double") for axis in (0, 1))
+    points = with_computed(split, longitude=longitude, latitude=latitude)
     return points.where(geo.is_on_map(F.col("longitude"), F.col("latitude")))
 
 
@@ -68,11 +69,9 @@ def location_counts(calls: DataFrame) -> DataFrame:
     return located(calls.groupBy("case_location").agg(F.count("*").alias("n_responses")))
 
 
-def _by_cell(points: DataFrame, cells_per_degree: int):
-    return points.groupBy(
-        geo.grid_index(F.col("longitude"), cells_per_degree).alias("cell_x"),
-        geo.grid_index(F.col("latitude"), cells_per_degree).alias("cell_y"),
-    )
+def _by_cell(points: DataFrame, cells_per_degree: int) -> GroupedData:
+    x, y = (geo.grid_index(F.get("coordinates", axis), cells_per_degree) for axis in (0, 1))
+    return points.groupBy(x.alias("cell_x"), y.alias("cell_y"))
 
 
 def location_grid(calls: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
@@ -87,14 +86,16 @@ def hotspot_regions(calls: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE)
 
     Returns one row per busy cell. A region is named by its cell with the smallest x, then the smallest y.
     """
-    cells = checkpoint(_by_cell(location_counts(calls), cells_per_degree).agg(F.sum("n_responses").alias("n_responses")))
+    places = location_counts(calls)
+    cells = checkpoint(_by_cell(places, cells_per_degree).agg(F.sum("n_responses").alias("n_responses")))
     threshold = cells.agg(F.expr("(sum(n_responses) + count(*) - 1) DIV count(*)")).scalar()
     node = F.col("cell_x").cast("bigint") * _COLUMN_STEP + F.col("cell_y")
     busy = checkpoint(cells.where(F.col("n_responses") >= threshold).withColumn("node", node))
 
     neighbours = F.explode(F.array(F.col("node") + 1, F.col("node") + _COLUMN_STEP))
     edges = busy.select(F.col("node").alias("a"), neighbours.alias("b")).join(busy.selectExpr("node AS b"), "b", "semi")
-    members = busy.join(connected_components(edges), "node", "left").withColumn("region", F.coalesce("component", "node"))
+    labelled = busy.join(connected_components(edges), "node", "left")
+    members = labelled.withColumn("region", F.coalesce("component", "node"))
     regions = members.groupBy("region").agg(
         F.min("cell_x").alias("region_x"),
         F.min_by("cell_y", "node").alias("region_y"),

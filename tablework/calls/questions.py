@@ -115,7 +115,9 @@ def report(calls: DataFrame) -> DataFrame:
             F.col(answer).cast("double").alias("answer"),
         )
 
-    asked_zips = calls.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(DOWNTOWN_ZIPS))).alias("zipcode"))
+    # A zip code without rows still gets its answer.
+    one_row = calls.sparkSession.range(0, 1, numPartitions=1)
+    asked_zips = one_row.select(F.explode(F.lit(list(DOWNTOWN_ZIPS))).alias("zipcode"))
     per_zip = zip_neighborhoods(calls).unionByName(asked_zips, allowMissingColumns=True).groupBy("zipcode")
     summary = response_summary(calls).toDF("alarms", "avg", "min", "max").unpivot([], None, "measure", "value")
     return reduce(

@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.calls.timing import SLOW_SECS, arrivals, call_day
+from tablework.calls.timing import SLOW_SECS, arrivals, dated
 from tablework.functions import clock
 from tablework.operators.columns import with_computed
 from tablework.operators.intervals import daily_peaks, merge_intervals
@@ -70,21 +70,16 @@ def stage_durations(calls: DataFrame) -> DataFrame:
     )
 
 
-def _dated_arrivals(calls: DataFrame) -> DataFrame:
-    dated = arrivals(calls.drop("call_year"), call_year=F.year(call_day(calls)))
-    return dated.where(F.isnotnull("call_year"))
-
-
 def delay_percentiles(calls: DataFrame) -> DataFrame:
     """Give the exact median, 90th and 99th percentile of the delay per year and neighborhood."""
-    responses = _dated_arrivals(calls.where(F.isnotnull("neighborhood")))
+    responses = arrivals(dated(calls.where(F.isnotnull("neighborhood"))))
     return exact_percentiles(responses, ["call_year", "neighborhood"], "delay", PERCENTILES, count="n_responses")
 
 
 def slow_rates(calls: DataFrame, slow_secs: int = SLOW_SECS) -> DataFrame:
     """Give the share of slow responses per battalion and year, per year, and overall, told apart by ``scope``."""
     counts = (
-        _dated_arrivals(calls)
+        arrivals(dated(calls))
         .groupBy("call_year", "battalion")
         .agg(F.count("*").alias("n"), F.count_if(F.col("delay") > slow_secs).alias("slow"))
     )

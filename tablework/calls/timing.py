@@ -59,11 +59,29 @@ def delay(calls: DataFrame) -> Column:
     return F.col(DELAY) if DELAY in calls.columns else clock.elapsed_seconds("received_dttm", "on_scene_dttm")
 
 
+def date_column(calls: DataFrame) -> str:
+    """The name of the column that holds the date of the call, as text or typed."""
+    return "call_date" if "call_date" in calls.columns else "incident_date"
+
+
 def call_day(calls: DataFrame) -> Column:
     """The date of the call."""
     return clock.parse_date("call_date") if "call_date" in calls.columns else F.col("incident_date").cast("date")
 
 
+def dated(calls: DataFrame) -> DataFrame:
+    """Keep the rows that have a readable date, with its ``call_year``."""
+    if "call_year" not in calls.columns:
+        calls = with_computed(calls, call_year=F.year(call_day(calls)))
+    return calls.where(F.isnotnull("call_year"))
+
+
+def received(calls: DataFrame) -> DataFrame:
+    """Keep the rows that have a readable time of receipt, with its clock seconds as ``received``, and the ``delay``."""
+    readable = with_computed(calls, received=clock.clock_seconds("received_dttm")).where(F.isnotnull("received"))
+    return with_computed(readable, delay=clock.clock_seconds("on_scene_dttm") - F.col("received"))
+
+
 def in_year(calls: DataFrame, year: int) -> DataFrame:
     """Keep the rows of one calendar year, with a filter that reaches the files: other years are never parsed."""
     if "call_year" in calls.columns:
@@ -74,9 +92,9 @@ def in_year(calls: DataFrame, year: int) -> DataFrame:
     return calls.where(F.col("incident_date").between(first, last))
 
 
-def arrivals(calls: DataFrame, after_secs: int = 0, **columns: Column) -> DataFrame:
-    """Keep the rows whose unit arrived more than ``after_secs`` after the call. Adds ``delay`` and the ``columns``."""
-    return with_computed(calls, delay=delay(calls), **columns).where(F.col("delay") > after_secs)
+def arrivals(calls: DataFrame, after_secs: int = 0) -> DataFrame:
+    """Keep the rows whose unit arrived more than ``after_secs`` after the call, with that ``delay``."""
+    return with_computed(calls, delay=delay(calls)).where(F.col("delay") > after_secs)
 
 
 def mean_positive_delay() -> Column:
@@ -89,6 +107,6 @@ def rows_per_day(calls: DataFrame, *keys: str) -> DataFrame:
 
     Unreadable dates come out as null, possibly in several rows.
     """
-    source = "call_date" if "call_date" in calls.columns else "incident_date"
+    source = date_column(calls)
     counted = calls.groupBy(source, *keys).agg(F.count("*").alias("n_rows"))
     return with_computed(counted, call_day=call_day(counted)).drop(source)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tablework.functions.numbers import parse_number
 from tablework.functions.text import column_names
 from tablework.operators.columns import collect_columns
+from tablework.operators.joins import fits_broadcast, lookup
 from tablework.sources.tables import read_table
 
 NUMERIC_TYPES = ("Continuous", "Integer")
@@ -32,11 +34,7 @@ def is_numeric() -> Column:
 
 @dataclass(frozen=True)
 class Catalog:
-    """The three tables that hold all datasets, or one of them.
-
-    ``entries`` and ``variables`` describe schemas and stay small, so Spark broadcasts them by their measured size and
-    the records are not shuffled to meet them.
-    """
+    """The three tables that hold all datasets."""
 
     entries: DataFrame
     variables: DataFrame
@@ -50,27 +48,40 @@ class Catalog:
 
     def dataset(self, dataset_id: int) -> Dataset:
         """Look a dataset up by its id and log its entry. An unknown id is an error."""
-        chosen = F.col("dataset_id") == dataset_id
-        entry = self.entries.where(chosen).first()
+        tables = (self.entries, self.variables, self.records)
+        entries, variables, records = (table.where(F.col("dataset_id") == dataset_id) for table in tables)
+        entry = entries.first()
         if entry is None:
             raise LookupError(f"The catalog has no dataset {dataset_id}")
         _log.info("Dataset %s: %s", dataset_id, entry.asDict())
-        return Dataset(self.entries.where(chosen), self.variables.where(chosen), self.records.where(chosen), entry)
+        return Dataset(entries, variables, records, entry)
+
+    def attach(self, records: DataFrame, description: DataFrame, how: str = "inner") -> DataFrame:
+        """Join records by dataset to a table that was derived from the entries or variables and is no larger.
+
+        One dataset may hold a large share of the records, so they are not shuffled to meet it if the catalog is small.
+        """
+        if self._is_small:
+            return records.join(F.broadcast(description), "dataset_id", how)
+        return lookup(records, description, ["dataset_id"], how)
 
-    def for_task(self, task: str) -> Catalog:
-        """Narrow the catalog to the datasets meant for one task, such as 'Regression'."""
-        entries = self.entries.where(F.col("task") == task)
-        return Catalog(entries, *(table.join(entries, "dataset_id", "semi") for table in (self.variables, self.records)))
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.variables.unionByName(self.entries, allowMissingColumns=True))
+
+    def for_task(self, records: DataFrame, task: str) -> DataFrame:
+        """Keep the records of the datasets that are meant for one task, such as 'Regression'."""
+        return self.attach(records, self.entries.where(F.col("task") == task).select("dataset_id"), "semi")
 
     def features(self) -> DataFrame:
         """The variables that may be learned from."""
         return self.variables.where(F.col("var_role") == "Feature")
 
-    def with_target(self) -> DataFrame:
-        """Add to the records the text of their ``target``, the first such variable. Without one it is null."""
+    def with_target(self, records: DataFrame) -> DataFrame:
+        """Add to records the text of their ``target``, the first such variable. Without one it is null."""
         targets = self.variables.where(F.col("var_role") == "Target")
-        first = targets.groupBy("dataset_id").agg(F.min("var_position").alias("target_position"))
-        return self.records.join(first, "dataset_id", "left").withColumn("target", cell("target_position")).drop("target_position")
+        first = targets.groupBy("dataset_id").agg(F.min("var_position").alias("target"))
+        return self.attach(records, first, "left").withColumn("target", cell("target"))
 
 
 @dataclass(frozen=True)
@@ -81,7 +92,7 @@ class Dataset(Catalog):
 
     def table(self, role: str) -> DataFrame:
         """Lay the records out with one column per variable of a role: doubles if it is numeric, else text."""
-        variables = sorted(collect_columns(self.variables.where(F.col("var_role") == role)), key=lambda v: v.var_position)
+        variables = [variable for variable in self._in_order if variable.var_role == role]
         names = column_names((variable.var_name for variable in variables), taken=["record_id"])
 
         def value(variable: Row) -> Column:
@@ -90,10 +101,14 @@ class Dataset(Catalog):
 
         return self.records.select("record_id", *(value(v).alias(name) for v, name in zip(variables, names)))
 
+    @cached_property
+    def _in_order(self) -> list[Row]:
+        return sorted(collect_columns(self.variables), key=lambda variable: variable.var_position)
+
     def values(self) -> DataFrame:
         """Return one row per record and feature or target, with the cell as text and, if it is one, as a number."""
         variables = self.variables.where(F.col("var_role").isin("Feature", "Target"))
-        return self.records.join(variables, "dataset_id").select(
+        return self.attach(self.records, variables).select(
             "record_id",
             "var_position",
             "var_name",

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tablework.datasets.catalog import Catalog, cell, is_numeric
 from tablework.functions.numbers import finite, parse_number
 from tablework.operators.clustering import fit_kmeans
+from tablework.operators.columns import with_computed
 from tablework.operators.joins import lookup
 from tablework.operators.ranking import top_k_per_group
-from tablework.session import checkpoint, in_parallel
+from tablework.session import checkpoint, in_parallel, spread
 from tablework.storage.store import Store
 
 HELD_OUT_EVERY = 5
@@ -36,15 +37,19 @@ def _is_held_out() -> Column:
     return F.col("record_id") % HELD_OUT_EVERY == 0
 
 
-def _evidence(records: DataFrame, features: DataFrame) -> DataFrame:
+def _records(catalog: Catalog, task: str) -> DataFrame:
+    """The records for a task, with their target. Each costs far more to work on than to read."""
+    return catalog.with_target(catalog.for_task(spread(catalog.records, "record_id"), task))
+
+
+def _evidence(catalog: Catalog, records: DataFrame, features: DataFrame) -> DataFrame:
     """One row per usable cell: a ``number`` under the empty ``level``, or a category as its ``level``."""
-    cells = records.join(features.select("dataset_id", "var_position", "var_type"), "dataset_id").withColumns(
-        {
-            "number": F.when(is_numeric(), finite(parse_number(cell()))),
-            "level": F.when(is_numeric(), "").otherwise(cell()),
-        }
+    cells = with_computed(
+        catalog.attach(records, features.select("dataset_id", "var_position", is_numeric().alias("is_numeric"))),
+        number=F.when(F.col("is_numeric"), parse_number(cell())),
+        level=F.when(F.col("is_numeric"), "").otherwise(cell()),
     )
-    return cells.where(F.isnotnull("number") | (F.col("level") != "")).drop("cells", "var_type")
+    return cells.where(F.isnotnull(finite(F.col("number"))) | (F.col("level") != "")).drop("cells", "is_numeric")
 
 
 def classify(catalog: Catalog) -> DataFrame:
@@ -53,18 +58,23 @@ def classify(catalog: Catalog) -> DataFrame:
     The model is naive Bayes, normal for numbers and smoothed counts for categories. That is a grouped aggregate, so
     one pass trains all datasets at once, and it can simply skip a missing cell, which MLlib's version cannot.
     """
-    records, features = catalog.for_task("Classification").with_target(), catalog.features()
-    training, held_out = records.where(~_is_held_out() & F.isnotnull("target")), records.where(_is_held_out())
-    classes = checkpoint(training.groupBy("dataset_id", F.col("target").alias("label")).agg(F.count("*").alias("n_class")))
+    records, features = _records(catalog, "Classification"), catalog.features()
+    training = records.where(~_is_held_out() & F.isnotnull("target")).withColumnRenamed("target", "label")
+    held_out = records.where(_is_held_out()).withColumnRenamed("target", "actual")
+    classes = checkpoint(training.groupBy("dataset_id", "label").agg(F.count("*").alias("n_class")))
+    likelihoods = checkpoint(_likelihoods(_evidence(catalog, training, features), classes))
+
+    record = ["record_id", "dataset_id", "actual"]
     fit = F.expr(f"base - IF(number IS NULL, 0, least(pow(number - mean, 2) / variance, {_FARTHEST_SQUARED}) / 2)")
-    by_cell = lookup(_evidence(held_out, features), _likelihoods(_evidence(training, features), classes), _TERM)
-    answer = ["record_id", "dataset_id", F.col("target").alias("actual"), "label"]
+    by_cell = lookup(_evidence(catalog, held_out, features), likelihoods, _TERM, measure=True)
+    by_class = lookup(held_out, classes, ["dataset_id"], measure=True)
+    # Scores are rounded so that the order in which they were added up cannot decide a tie.
     return (
-        by_cell.select(*answer, fit.alias("score"))
-        .unionByName(lookup(held_out, classes, ["dataset_id"]).select(*answer, F.log("n_class").alias("score")))
-        .groupBy("record_id", "dataset_id", "actual", "label")
+        by_cell.select(*record, "label", fit.alias("score"))
+        .unionByName(by_class.select(*record, "label", F.log("n_class").alias("score")))
+        .groupBy(*record, "label")
         .agg(F.round(F.sum("score"), 9).alias("score"))
-        .groupBy("record_id", "dataset_id", "actual")
+        .groupBy(*record)
         .agg(F.max_by("label", F.struct("score", "label")).alias("predicted"))
     )
 
@@ -72,7 +82,7 @@ def classify(catalog: Catalog) -> DataFrame:
 def _likelihoods(evidence: DataFrame, classes: DataFrame) -> DataFrame:
     """Describe every term in every class, as if each class had one more record that is typical of the whole dataset."""
     tallies = checkpoint(
-        evidence.groupBy(*_TERM, F.col("target").alias("label")).agg(
+        evidence.groupBy(*_TERM, "label").agg(
             F.count("*").alias("n"), F.avg("number").alias("mean"), F.var_pop("number").alias("variance")
         )
     )
@@ -97,36 +107,40 @@ def _likelihoods(evidence: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(records: DataFrame, learn_from: DataFrame, features: DataFrame) -> DataFrame:
-    """Add ``features``: numbers scaled as in ``learn_from``, and 0 or 1 for its commonest levels. Gaps count as 0.
+def _with_features(records: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Add ``features``: numbers scaled as in the ``evidence``, and 0 or 1 for its commonest levels. Gaps count as 0.
 
-    Records of datasets that have nothing to learn from get a lone 0.
+    Records of datasets that have no evidence get a lone 0.
     """
-    terms = _evidence(learn_from, features).groupBy(*_TERM).agg(
+    terms = evidence.groupBy(*_TERM).agg(
         F.count("*").alias("n"),
         F.avg("number").alias("mean"),
         F.when(F.min("number") < F.max("number"), F.stddev_pop("number")).alias("scale"),
     )
     kept = top_k_per_group(terms, ["dataset_id", "var_position"], [F.desc("n"), "level"], _LEVELS_PER_FEATURE)
-    layouts = kept.groupBy("dataset_id").agg(
-        F.sort_array(F.collect_list(F.struct("var_position", "level", "mean", "scale"))).alias("layout")
-    )
+    layout = F.sort_array(F.collect_list(F.struct("var_position", "level", "mean", "scale")))
+    layouts = checkpoint(kept.groupBy("dataset_id").agg(layout.alias("layout")))
 
     def value(term: Column) -> Column:
         text = cell(term["var_position"])
         scaled = finite(F.try_divide(parse_number(text) - term["mean"], term["scale"]))
         return F.zeroifnull(F.when(term["level"] == "", scaled).otherwise((text == term["level"]).cast("double")))
 
-    # A layout is as long as its dataset's schema, and there is one for each entry of the catalog.
-    laid_out = records.join(F.broadcast(layouts), "dataset_id", "left")
-    return laid_out.withColumn("features", F.coalesce(F.transform("layout", value), F.array(F.lit(0.0)))).drop("cells", "layout")
+    laid_out = lookup(records, layouts, ["dataset_id"], "left", measure=True)
+    values = F.coalesce(F.transform("layout", value), F.array(F.lit(0.0)))
+    return laid_out.withColumn("features", values).drop("cells", "layout")
+
 
+def _per_dataset(
+    points: DataFrame, needed: Column, predict: Callable[[DataFrame], DataFrame], schema: str
+) -> DataFrame:
+    """Run ``predict`` on the points of each dataset that has a ``needed`` one, several datasets at a time.
 
-def _per_dataset(points: DataFrame, eligible: Column, predict: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
-    """Store the points by dataset and run ``predict`` on each that has an eligible one, so that it reads only its own."""
+    The points are stored by dataset first, so that the passes of each fit read only their own.
+    """
     spark = points.sparkSession
     stored = Store(spark).replace("points", points, partition_by=["dataset_id"])
-    ids = [row.dataset_id for row in stored.where(eligible).select("dataset_id").distinct().collect()]
+    ids = [row.dataset_id for row in stored.where(needed).select("dataset_id").distinct().collect()]
     vectors = stored.withColumn("features", array_to_vector(F.col("features")))
     results = in_parallel(spark, predict, (vectors.where(F.col("dataset_id") == dataset_id) for dataset_id in ids))
     return reduce(DataFrame.unionByName, results) if results else spark.createDataFrame([], schema)
@@ -137,7 +151,7 @@ def regress(catalog: Catalog) -> DataFrame:
 
     Each dataset gets a lightly regularised linear regression, solved exactly from one pass over its records.
     """
-    records = catalog.for_task("Regression").with_target().withColumn("target", finite(parse_number(F.col("target"))))
+    records = _records(catalog, "Regression").withColumn("target", finite(parse_number(F.col("target"))))
     teaches = ~_is_held_out() & F.isnotnull("target")
 
     def predict(points: DataFrame) -> DataFrame:
@@ -145,17 +159,17 @@ def regress(catalog: Catalog) -> DataFrame:
         predicted = model.transform(points.where(_is_held_out()))
         return predicted.selectExpr("record_id", "dataset_id", "target AS actual", "prediction AS predicted")
 
-    points = _with_features(records, records.where(teaches), catalog.features())
-    return _per_dataset(points, teaches, predict, "record_id BIGINT, dataset_id BIGINT, actual DOUBLE, predicted DOUBLE")
+    points = _with_features(records, _evidence(catalog, records.where(teaches), catalog.features()))
+    return _per_dataset(points, teaches, predict, "record_id LONG, dataset_id LONG, actual DOUBLE, predicted DOUBLE")
 
 
 def cluster(catalog: Catalog, k: int = 4) -> DataFrame:
     """Split the records of each clustering dataset into ``k`` groups by k-means on their scaled numeric features."""
-    records = catalog.for_task("Clustering").records
+    records = _records(catalog, "Clustering").drop("target")
 
     def predict(points: DataFrame) -> DataFrame:
         assigned = fit_kmeans(points, k, tolerance=5e-3, starts=2).transform(points)
         return assigned.selectExpr("record_id", "dataset_id", "cluster + 1 AS cluster_no")
 
-    points = _with_features(records, records, catalog.features().where(is_numeric()))
-    return _per_dataset(points, F.lit(True), predict, "record_id BIGINT, dataset_id BIGINT, cluster_no INT")
+    points = _with_features(records, _evidence(catalog, records, catalog.features().where(is_numeric())))
+    return _per_dataset(points, F.lit(True), predict, "record_id LONG, dataset_id LONG, cluster_no INT")

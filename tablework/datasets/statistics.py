@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tablework.datasets.catalog import Catalog, cell, is_numeric
 from tablework.functions.numbers import parse_number
 from tablework.operators.columns import with_computed
+from tablework.operators.joins import lookup
+from tablework.session import checkpoint, spread
 
 
 def overview(catalog: Catalog) -> DataFrame:
@@ -19,7 +21,7 @@ def overview(catalog: Catalog) -> DataFrame:
         F.collect_list("var_position").alias("positions"),
     )
     sizes = (
-        catalog.records.join(layouts, "dataset_id", "left")
+        catalog.attach(catalog.records, layouts, "left")
         .groupBy("dataset_id")
         .agg(
             F.count("*").alias("n_records"),
@@ -34,7 +36,7 @@ def overview(catalog: Catalog) -> DataFrame:
 def variable_profile(catalog: Catalog) -> DataFrame:
     """Profile every variable and check the donor's claim about whether it has missing cells."""
     variable = ["dataset_id", "var_position"]
-    counted = catalog.records.join(catalog.variables, "dataset_id").groupBy(*variable, cell().alias("text")).count()
+    counted = catalog.attach(catalog.records, catalog.variables).groupBy(*variable, cell().alias("text")).count()
     profiles = (
         counted.withColumn("number", parse_number(F.col("text")))
         .groupBy(*variable)
@@ -48,7 +50,8 @@ def variable_profile(catalog: Catalog) -> DataFrame:
             F.expr("sum(number * count) / sum(IF(number IS NULL, NULL, count)) AS mean_value"),
         )
     )
-    counts, of_numbers = ["n_present", "n_missing", "n_distinct"], ["n_not_number", "min_value", "max_value", "mean_value"]
+    counts = ["n_present", "n_missing", "n_distinct"]
+    of_numbers = ["n_not_number", "min_value", "max_value", "mean_value"]
     return (
         catalog.variables.join(profiles, variable, "left")
         .fillna(0, [*counts, "n_not_number"])
@@ -64,10 +67,9 @@ def variable_profile(catalog: Catalog) -> DataFrame:
 
 def class_summary(catalog: Catalog) -> DataFrame:
     """Give the mean and sample standard deviation of every numeric feature in each class of each classification set."""
-    datasets = catalog.for_task("Classification")
-    labelled = datasets.with_target().where(F.isnotnull("target"))
+    records = catalog.with_target(catalog.for_task(catalog.records, "Classification"))
     return (
-        labelled.join(catalog.features().where(is_numeric()), "dataset_id")
+        catalog.attach(records.where(F.isnotnull("target")), catalog.features().where(is_numeric()))
         .withColumn("number", parse_number(cell()))
         .groupBy("dataset_id", F.col("target").alias("class_label"), "var_position", "var_name")
         .agg(
@@ -87,14 +89,14 @@ def feature_correlations(catalog: Catalog) -> DataFrame:
     """
     numeric = catalog.features().where(is_numeric()).select("dataset_id", "var_position")
     pair = ["dataset_id", "position_a", "position_b"]
-    pairs = (
+    pairs = checkpoint(
         numeric.toDF("dataset_id", "position_a")
         .join(numeric.toDF("dataset_id", "position_b"), "dataset_id")
         .where(F.col("position_a") < F.col("position_b"))
     )
-    records = with_computed(catalog.records, numbers=F.transform("cells", lambda text: parse_number(text)))
+    records = with_computed(spread(catalog.records, "record_id"), numbers=F.transform("cells", parse_number))
     moments = (
-        records.join(pairs, "dataset_id")
+        lookup(records, pairs, ["dataset_id"], measure=True)
         .selectExpr(*pair, "get(numbers, position_a - 1) AS a", "get(numbers, position_b - 1) AS b")
         .dropna(subset=["a", "b"])
         .groupBy(*pair)

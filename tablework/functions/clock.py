@@ -34,14 +34,19 @@ def clock_seconds(text: Column | str, form: tuple[str, int] = TIME_FORM, *, stri
     return F.unix_seconds(_read_as_utc(text, form, strict))
 
 
+def _after_epoch(count: Column | str, unit_seconds: str) -> Column:
+    count = F.col(count) if isinstance(count, str) else count
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + count * F.expr(f"INTERVAL '{unit_seconds}' SECOND")
+
+
 def to_timestamp(seconds: Column | str) -> Column:
     """Turn clock seconds into a ``timestamp_ntz``."""
     return _after_epoch(seconds, "1")
 
 
-def _after_epoch(count: Column | str, unit_seconds: str) -> Column:
-    count = F.col(count) if isinstance(count, str) else count
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + count * F.expr(f"INTERVAL '{unit_seconds}' SECOND")
+def utc_timestamp(instant: Column | str) -> Column:
+    """Show an instant as the ``timestamp_ntz`` of a UTC clock. A cast would use the session's zone."""
+    return _after_epoch(F.unix_micros(instant), "0.000001")
 
 
 def to_date(seconds: Column) -> Column:
@@ -51,7 +56,7 @@ def to_date(seconds: Column) -> Column:
 
 def parse_timestamp(text: Column | str, form: tuple[str, int] = TIME_FORM, *, strict: bool = False) -> Column:
     """Read text as a ``timestamp_ntz``. A bare date becomes midnight."""
-    return _after_epoch(F.unix_micros(_read_as_utc(text, form, strict)), "0.000001")
+    return utc_timestamp(_read_as_utc(text, form, strict))
 
 
 def parse_date(text: Column | str, *, strict: bool = False) -> Column:

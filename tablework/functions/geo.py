@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 from tablework.functions.numbers import DECIMAL_PATTERN
 
 _POINT = rf"\APOINT \({DECIMAL_PATTERN} {DECIMAL_PATTERN}\)\z"
-_DEGREES = "decimal(33, 30)"
 
 
-def parse_point(text: Column) -> tuple[Column, Column]:
-    """Return longitude and latitude as exact decimals, so that a point on a grid line lands in the right cell."""
-    is_point = text.rlike(_POINT)
-    inner = F.substring_index(F.substring_index(text, "(", -1), ")", 1)
-    longitude, latitude = (F.when(is_point, F.substring_index(inner, " ", side).try_cast(_DEGREES)) for side in (1, -1))
-    return longitude, latitude
+def point_coordinates(text: Column) -> Column:
+    """Split a point into the texts of its longitude and latitude, or give null if it has any other form."""
+    return F.when(text.rlike(_POINT), F.split(F.btrim(text, F.lit("POINT ()")), " "))
 
 
 def is_on_map(longitude: Column, latitude: Column) -> Column:
@@ -24,6 +20,13 @@ def is_on_map(longitude: Column, latitude: Column) -> Column:
     return (F.abs(longitude) <= 180) & (F.abs(latitude) <= 90) & ((longitude != 0) | (latitude != 0))
 
 
-def grid_index(degrees: Column, cells_per_degree: int) -> Column:
-    """Number the grid column or row that a coordinate lies in, rounding toward minus infinity."""
-    return F.floor(degrees * cells_per_degree).cast("int")
+def grid_index(text: Column, cells_per_degree: int) -> Column:
+    """Number the grid column or row that a coordinate's text lies in, exactly, rounding toward minus infinity.
+
+    Doubles settle on which side of the nearest grid line a point is. Only one that seems to be on it needs decimals.
+    """
+    degrees = text.try_cast("double")
+    nearest = F.rint(degrees * cells_per_degree)
+    exact = F.floor(text.try_cast("decimal(33, 30)") * cells_per_degree)
+    line = nearest / cells_per_degree
+    return F.when(degrees > line, nearest).when(degrees < line, nearest - 1).otherwise(exact).try_cast("int")

@@ -20,7 +20,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_boolean(text: Column) -> Column:
     """Read ``true`` or ``false`` in any case."""
-    return F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean"))
+    return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean"))
 
 
 def finite(number: Column) -> Column:

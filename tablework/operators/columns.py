@@ -18,7 +18,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a derived column's expression into every filter that mentions it, which repeats the parsing. It does
     not look through a generator, so the columns are emitted by one that yields exactly one row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    values = [value.alias(name) for name, value in columns.items()]
+    return rows.select("*", F.inline(F.array(F.struct(*values)))) if values else rows
 
 
 def stringify(rows: DataFrame) -> DataFrame:

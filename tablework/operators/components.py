@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.operators.joins import lookup
@@ -46,12 +46,11 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Drop loops and repeats."""
-    undirected = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(undirected.distinct())
+    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))

@@ -21,7 +21,9 @@ from tablework.session import checkpoint
 TILE_ITEMS = 128
 
 
-def frequent_pairs(rows: DataFrame, group: str, item: str, min_together: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(
+    rows: DataFrame, group: str, item: str, min_together: int, tile_items: int = TILE_ITEMS
+) -> DataFrame:
     """Find the pairs of items that share at least ``min_together`` groups.
 
     Returns ``item_a`` < ``item_b``, ``n_together``, the items' own group counts ``n_a`` and ``n_b``, and ``n_groups``.

@@ -9,16 +9,34 @@ from pyspark.sql import functions as F
 
 from tablework.operators.ordered import OrderedRows
 
+BROADCAST_BYTES = 64 << 20
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+# What a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 32
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Weigh a table, which runs it, and tell whether it is within :data:`BROADCAST_BYTES`."""
+    row_bytes = F.expr("octet_length(CAST(struct(*) AS STRING))") + _ROW_OVERHEAD_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, measure: bool = False
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that was aggregated on those keys.
 
-    Spark broadcasts the table if it measures it to be small. Otherwise it splits a hot key over many tasks, but only
-    when both sides come straight from a shuffle, and an aggregate on the join keys does not. Joining on the keys
-    packed into a struct gives the table a shuffle of its own. As in any join, null keys match nothing.
+    Spark broadcasts the table if it finds it to be small. Otherwise it splits a hot key over many tasks, but only when
+    both sides come straight from a shuffle, and an aggregate on the join keys does not. Joining on the keys packed
+    into a struct gives the table a shuffle of its own. As in any join, null keys match nothing.
+
+    Spark learns the size of a checkpointed table only after it has shuffled both sides. Where ``rows`` are too many or
+    too wide for that, ``measure`` weighs the table first and broadcasts it if it fits.
     """
-    complete = table.dropna(subset=list(keys)).withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.withColumn("_key", F.struct(*keys)).join(complete, "_key", how).drop("_key")
+    keyed = table.dropna(subset=list(keys)).withColumn("_key", F.struct(*keys)).drop(*keys)
+    if measure and fits_broadcast(table):
+        keyed = F.broadcast(keyed)
+    return rows.withColumn("_key", F.struct(*keys)).join(keyed, "_key", how).drop("_key")
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, name: str = "match") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablework.session import checkpoint
@@ -48,23 +48,17 @@ class OrderedRows:
         aggregates = {name: (F.sum, source) for name, source in totals.items()}
         aggregates |= {name: (F.max, source) for name, source in maxima.items()}
         group = [*self.keys, _SLICE]
+        earlier_rows, earlier_slices = _earlier(group, self.order), _earlier(self.keys, [_SLICE])
 
-        earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            self._rows_at_cuts()
-            .groupBy(*group)
-            .agg(*(combine(source).alias(name) for name, (combine, source) in aggregates.items()))
-            .select(*group, *(combine(n).over(earlier_slices).alias(f"{n}_in") for n, (combine, _) in aggregates.items()))
-        )
-
-        earlier_rows = Window.partitionBy(*group).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        local = self.rows.withColumns(
-            {name: combine(source).over(earlier_rows) for name, (combine, source) in aggregates.items()}
-        )
-        combined = {name: F.zeroifnull(name) + F.zeroifnull(f"{name}_in") for name in totals}
-        combined |= {name: F.greatest(name, f"{name}_in") for name in maxima}
-        joined = local.join(F.broadcast(carried), group, "left").withColumns(combined)
-        return replace(self, rows=joined.drop(*(f"{name}_in" for name in aggregates)))
+        in_slice = [fold(source).alias(name) for name, (fold, source) in aggregates.items()]
+        carry = F.struct(*(fold(name).over(earlier_slices).alias(name) for name, (fold, _) in aggregates.items()))
+        carried = self._rows_at_cuts().groupBy(*group).agg(*in_slice).select(*group, carry.alias("_carry"))
+
+        local = {name: fold(source).over(earlier_rows) for name, (fold, source) in aggregates.items()}
+        combined = {name: F.zeroifnull(name) + F.zeroifnull(f"_carry.{name}") for name in totals}
+        combined |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
+        joined = self.rows.withColumns(local).join(F.broadcast(carried), group, "left")
+        return replace(self, rows=joined.withColumns(combined).drop("_carry"))
 
     def _rows_at_cuts(self) -> DataFrame:
         """Keep the rows of each slice's first and last key: no other key can continue in another slice."""
@@ -73,3 +67,7 @@ class OrderedRows:
         key = F.struct(*self.keys)
         ends = self.rows.groupBy(_SLICE).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
         return self.rows.join(F.broadcast(ends), _SLICE).where((key == F.col("_first")) | (key == F.col("_last")))
+
+
+def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -50,9 +50,8 @@ def count_filled(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
 
 def audit_times(rows: DataFrame, forms: Mapping[str, tuple[str, int]]) -> DataFrame:
     """Count null, unreadable and readable texts and give the readable range, for columns with the given ``forms``."""
-    parsed = rows.select(
-        *forms, *(clock.clock_seconds(name, form).alias(f"_{place}") for place, (name, form) in enumerate(forms.items()))
-    )
+    seconds = [clock.clock_seconds(name, form).alias(f"_{place}") for place, (name, form) in enumerate(forms.items())]
+    parsed = rows.select(*forms, *seconds)
     tallies = ", ".join(
         f"struct(count({quoted(name)}) AS n_text, count(_{place}) AS n_readable, min(_{place}) AS first,"
         f" max(_{place}) AS last)"

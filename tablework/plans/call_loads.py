@@ -22,12 +22,12 @@ def raw_text_head(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def url_stage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Copy every export to one file in ``<target>/files``, whole or not at all, and list sizes and checksums."""
-    return staging.stage_exports(read_table(spark, data_dir, "call_csv_lines"), f"{Store(spark, target).root}/files")
+    return staging.stage_exports(read_table(spark, data_dir, "call_csv_lines"), Store(spark, target).path("files"))
 
 
 def fire_calls_csv_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the exports as CSV files in ``<target>/staged`` and read them under the declared 35-column schema."""
-    return exports.load_exports(read_table(spark, data_dir, "call_csv_lines"), f"{Store(spark, target).root}/staged")
+    return exports.load_exports(read_table(spark, data_dir, "call_csv_lines"), Store(spark, target).path("staged"))
 
 
 def fire_calls_typed_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -47,8 +47,8 @@ def fire_calls_report(spark: SparkSession, data_dir: str, target: str | None = N
 
 def fire_calls_csv_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check every export line, store the sound ones as ``calls`` and return the ``quarantine`` of the others."""
-    lines = read_table(spark, data_dir, "call_csv_lines")
-    with cached(exports.check_lines(lines)) as checked, Store(spark, target).transaction() as changes:
+    checked = exports.check_lines(read_table(spark, data_dir, "call_csv_lines"))
+    with Store(spark, target).transaction() as changes:
         changes.replace("calls", exports.sound_rows(checked).select(*CALL_SCHEMA.names))
         quarantine = changes.replace("quarantine", exports.quarantined_lines(checked))
     return quarantine
@@ -61,8 +61,8 @@ def fire_calls_upsert(spark: SparkSession, data_dir: str, target: str | None = N
     """
     store = Store(spark, target)
     table = store.read("calls") if "calls" in store else exports.as_mergeable(read_table(spark, data_dir, "fire_calls"))
-    lines = read_table(spark, data_dir, "call_csv_lines")
-    with cached(exports.check_lines(lines)) as checked, store.transaction() as changes:
+    checked = exports.check_lines(read_table(spark, data_dir, "call_csv_lines"))
+    with store.transaction() as changes:
         pending = exports.pending_changes(table, exports.sound_rows(checked))
         if "calls" not in store or not pending.isEmpty():
             changes.replace("calls", exports.apply_changes(table, pending))
@@ -81,7 +81,7 @@ def call_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_api_sample_load(spark: SparkSession, data_dir: str, limit: int = 2000, target: str | None = None) -> DataFrame:
-    """Store the service's first ``limit`` records as ``sample``, a column for every key, and return the main columns."""
+    """Store the service's first ``limit`` records as ``sample``, a column for every key, and return the main ones."""
     records = json_pages.first_records(read_table(spark, data_dir, "call_api_pages"), limit)
     table = json_pages.records_table(records, json_pages.record_columns(records, required=_SAMPLE_KEYS))
     return Store(spark, target).replace("sample", table).select(*json_pages.POSITION, *_SAMPLE_KEYS)
@@ -97,9 +97,9 @@ def json_records_to_table(spark: SparkSession, data_dir: str, target: str | None
 
 
 def call_api_full_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store one typed row per reported response as ``responses``, and the pages to ask for again as ``missing_pages``."""
-    fetches = read_table(spark, data_dir, "call_api_pages")
-    with cached(json_pages.settle_pages(fetches, open_data.RESPONSE_KEYS)) as pages, Store(spark, target).transaction() as changes:
+    """Store one typed row per response as ``responses``, and the pages to ask for again as ``missing_pages``."""
+    pages = json_pages.settle_pages(read_table(spark, data_dir, "call_api_pages"), open_data.RESPONSE_KEYS)
+    with cached(pages), Store(spark, target).transaction() as changes:
         responses = changes.replace("responses", open_data.typed_responses(pages))
         changes.replace("missing_pages", json_pages.missing_pages(pages))
     return responses

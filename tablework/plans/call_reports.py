@@ -25,7 +25,8 @@ def call_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_medical_calls(spark: SparkSession, data_dir: str, excluded: str = questions.MEDICAL) -> DataFrame:
     """List the responses to calls of any known type but medical incidents."""
-    return questions.other_than(_calls(spark, data_dir), excluded).select("incident_number", "available_dttm", "call_type")
+    others = questions.other_than(_calls(spark, data_dir), excluded)
+    return others.select("incident_number", "available_dttm", "call_type")
 
 
 def call_type_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +69,16 @@ def top_call_types_chart(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     return bar_series(top_call_types(spark, data_dir, k), "call_type", "n_calls")
 
 
-def zip_neighborhoods(spark: SparkSession, data_dir: str, zipcodes: Sequence[int] = questions.DOWNTOWN_ZIPS) -> DataFrame:
+def zip_neighborhoods(
+    spark: SparkSession, data_dir: str, zipcodes: Sequence[int] = questions.DOWNTOWN_ZIPS
+) -> DataFrame:
     """List the neighborhoods that lie in some zip codes."""
     return questions.zip_neighborhoods(_calls(spark, data_dir), zipcodes)
 
 
-def zip_neighborhoods_chart(spark: SparkSession, data_dir: str, zipcodes: Sequence[int] = questions.DOWNTOWN_ZIPS) -> DataFrame:
+def zip_neighborhoods_chart(
+    spark: SparkSession, data_dir: str, zipcodes: Sequence[int] = questions.DOWNTOWN_ZIPS
+) -> DataFrame:
     """Give those neighborhoods and their zip codes as the bars of a chart."""
     return bar_series(zip_neighborhoods(spark, data_dir, zipcodes), "neighborhood", "zipcode")
 
@@ -173,12 +178,16 @@ def repeat_address_calls(spark: SparkSession, data_dir: str, days: int = 30) ->
     return places.repeat_calls(_calls(spark, data_dir), days)
 
 
-def call_location_grid(spark: SparkSession, data_dir: str, cells_per_degree: int = places.CELLS_PER_DEGREE) -> DataFrame:
+def call_location_grid(
+    spark: SparkSession, data_dir: str, cells_per_degree: int = places.CELLS_PER_DEGREE
+) -> DataFrame:
     """Map demand and delay on a fine grid."""
     return places.location_grid(_calls(spark, data_dir), cells_per_degree)
 
 
-def call_hotspot_regions(spark: SparkSession, data_dir: str, cells_per_degree: int = places.CELLS_PER_DEGREE) -> DataFrame:
+def call_hotspot_regions(
+    spark: SparkSession, data_dir: str, cells_per_degree: int = places.CELLS_PER_DEGREE
+) -> DataFrame:
     """Join neighbouring busy grid cells into regions."""
     return places.hotspot_regions(_calls(spark, data_dir), cells_per_degree)
 
@@ -219,7 +228,9 @@ def slow_response_model(spark: SparkSession, data_dir: str, first_year: int = 20
     return models.slow_response_risk(_calls(spark, data_dir), first_year)
 
 
-def weekly_call_forecast(spark: SparkSession, data_dir: str, first_week: str = "2024-01-01", weeks: int = 52) -> DataFrame:
+def weekly_call_forecast(
+    spark: SparkSession, data_dir: str, first_week: str = "2024-01-01", weeks: int = 52
+) -> DataFrame:
     """Forecast weekly call volume from the earlier years' trend and season."""
     return models.weekly_forecast(_calls(spark, data_dir), date.fromisoformat(first_week), weeks)
 

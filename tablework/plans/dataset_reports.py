@@ -13,7 +13,9 @@ from tablework.storage.store import Store
 DEFAULT_DATASET = 53
 
 
-def dataset_load(spark: SparkSession, data_dir: str, dataset_id: int = DEFAULT_DATASET, target: str | None = None) -> DataFrame:
+def dataset_load(
+    spark: SparkSession, data_dir: str, dataset_id: int = DEFAULT_DATASET, target: str | None = None
+) -> DataFrame:
     """Store a dataset's ``features``, ``targets`` and ``catalog_entry``, and return its values one to a row."""
     dataset = Catalog.read(spark, data_dir).dataset(dataset_id)
     with Store(spark, target).transaction() as changes:

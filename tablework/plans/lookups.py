@@ -35,7 +35,9 @@ def any_calls(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return _calls(spark, data_dir).limit(n)
 
 
-def call_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("incident_number", "available_dttm", "call_type")) -> DataFrame:
+def call_columns(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("incident_number", "available_dttm", "call_type")
+) -> DataFrame:
     """Give some columns of the log; the others are not read."""
     return _calls(spark, data_dir).select(*columns)
 
@@ -67,7 +69,9 @@ def calls_slower_than(spark: SparkSession, data_dir: str, secs: int = timing.SLO
     return timing.arrivals(_calls(spark, data_dir), secs).select("row_id", F.col("delay").alias(timing.DELAY))
 
 
-def calls_in_zipcodes(spark: SparkSession, data_dir: str, zipcodes: Sequence[int] = questions.DOWNTOWN_ZIPS) -> DataFrame:
+def calls_in_zipcodes(
+    spark: SparkSession, data_dir: str, zipcodes: Sequence[int] = questions.DOWNTOWN_ZIPS
+) -> DataFrame:
     """List the responses in any of some zip codes."""
     return _calls(spark, data_dir).where(F.col("zipcode").isin(*zipcodes)).select("row_id", "neighborhood", "zipcode")
 

@@ -50,6 +50,8 @@ def retail_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(_lines(spark, data_dir))
 
 
-def retail_product_recommendations(spark: SparkSession, data_dir: str, before: str = "2023-10-01", k: int = 10) -> DataFrame:
+def retail_product_recommendations(
+    spark: SparkSession, data_dir: str, before: str = "2023-10-01", k: int = 10
+) -> DataFrame:
     """Recommend to each customer products that they have not bought yet."""
     return recommendations.recommend(_lines(spark, data_dir), date.fromisoformat(before), k)

@@ -13,51 +13,68 @@ from tablework.streaming import calls, retail
 from tablework.streaming.sink import catch_up
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Stage the exports as CSV files and append each file's typed rows to a stored table, exactly once."""
     store = Store(spark, target)
-    folder = stage_csv(read_table(spark, data_dir, "call_csv_lines"), f"{store.root}/staged", CALL_SCHEMA.names)
-    catch_up(calls.keep_ingested_calls(spark, folder, store, files_per_batch))
-    return calls.ingested_calls(store).select("export_id", "row_id", "call_type", "neighborhood", "incident_date", DELAY)
+    folder = stage_csv(read_table(spark, data_dir, "call_csv_lines"), store.path("staged"), CALL_SCHEMA.names)
+    catch_up(spark, calls.keep_ingested_calls(spark, folder, store, files_per_batch))
+    rows = calls.ingested_calls(store)
+    return rows.select("export_id", "row_id", "call_type", "neighborhood", "incident_date", DELAY)
 
 
-def stream_call_upsert(spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_call_upsert(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the latest version of every response while export lines stream in."""
     store = Store(spark, target)
-    catch_up(calls.keep_latest_responses(stream_table(spark, data_dir, "call_csv_lines", files_per_batch), store))
-    return calls.latest_responses(store).select("row_id", "export_id", "line_no", "exported_at", *OUTCOME_COLUMNS, "n_lines")
+    lines = stream_table(spark, data_dir, "call_csv_lines", files_per_batch)
+    catch_up(spark, calls.keep_latest_responses(lines, store))
+    latest = calls.latest_responses(store)
+    return latest.select("row_id", "export_id", "line_no", "exported_at", *OUTCOME_COLUMNS, "n_lines")
 
 
-def stream_hourly_call_counts(spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_hourly_call_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep hourly counts of responses and slow responses per call type."""
     store = Store(spark, target)
-    catch_up(calls.keep_hourly_counts(stream_table(spark, data_dir, "fire_calls", files_per_batch), store))
+    catch_up(spark, calls.keep_hourly_counts(stream_table(spark, data_dir, "fire_calls", files_per_batch), store))
     return calls.hourly_counts(store)
 
 
-def stream_sliding_response_delay(spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_sliding_response_delay(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep each battalion's delays over sliding seven-day windows."""
     store = Store(spark, target)
-    catch_up(calls.keep_sliding_delays(stream_table(spark, data_dir, "fire_calls", files_per_batch), store))
+    catch_up(spark, calls.keep_sliding_delays(stream_table(spark, data_dir, "fire_calls", files_per_batch), store))
     return calls.sliding_delays(store)
 
 
-def stream_slow_response_alerts(spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_slow_response_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Raise one alert for each response slower than five minutes, with no repeats across restarts."""
     store = Store(spark, target)
-    catch_up(calls.keep_slow_alerts(stream_table(spark, data_dir, "fire_calls", files_per_batch), store))
+    catch_up(spark, calls.keep_slow_alerts(stream_table(spark, data_dir, "fire_calls", files_per_batch), store))
     return calls.slow_alerts(store).select("row_id", DELAY)
 
 
-def stream_address_sessions(spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_address_sessions(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the responses at each address grouped into episodes that an hour of quiet separates."""
     store = Store(spark, target)
-    catch_up(calls.keep_address_episodes(stream_table(spark, data_dir, "fire_calls", files_per_batch), store))
+    catch_up(spark, calls.keep_address_episodes(stream_table(spark, data_dir, "fire_calls", files_per_batch), store))
     return calls.address_episodes(store)
 
 
-def stream_retail_daily_sales(spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def stream_retail_daily_sales(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep daily sales totals current as zipped workbooks arrive, counting a repeated delivery once."""
     store = Store(spark, target)
-    catch_up(retail.keep_daily_sales(stream_table(spark, data_dir, "retail_archives", files_per_batch), store))
+    catch_up(spark, retail.keep_daily_sales(stream_table(spark, data_dir, "retail_archives", files_per_batch), store))
     return retail.daily_sales(store)

@@ -45,9 +45,10 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     Purchases are first reduced to one row per customer and month, so the windows see a calendar's worth of rows.
     """
     months = purchases(lines).select("customer_id", month_start().alias("month")).distinct()
+    months_since = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)")
     active = (
         months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-        .groupBy("cohort_month", F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS months_since"))
+        .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("n_active"))
     )
     # Everyone in a cohort is active in its first month, so no later month has more.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablework.operators.joins import lookup
 from tablework.operators.ranking import latest_per_key
 from tablework.retail.sales import amount, signed_totals
-from tablework.session import cached
+from tablework.session import cached, checkpoint
 from tablework.sources.workbooks import bind_columns, download_outcomes, failed_downloads, read_sheets
 from tablework.storage.store import Store
 
@@ -51,9 +51,12 @@ def refresh_sales(downloads: DataFrame, store: Store) -> None:
     are not in it are decoded, and both tables change in one step.
     """
     if "downloads" in store:
-        downloads = downloads.join(store.read("downloads"), "archive_id", "anti")
-        if downloads.isEmpty():
+        unseen = checkpoint(downloads.select("archive_id").join(store.read("downloads"), "archive_id", "anti"))
+        lowest = unseen.agg(F.min("archive_id")).first()[0]
+        if lowest is None:
             return
+        # The bound reaches the files, so most bodies that were loaded before are not even read.
+        downloads = lookup(downloads.where(F.col("archive_id") >= lowest), unseen, ["archive_id"], "semi", measure=True)
     with cached(read_sheets(downloads, ["archive_id", "url", "fetched_at"])) as sheets, store.transaction() as changes:
         outcomes = changes.append("downloads", download_outcomes(sheets))
         lines = sales_lines(sheets, ["archive_id", "url"], quantity_type="double")
@@ -69,5 +72,6 @@ def _current(outcomes: DataFrame) -> DataFrame:
 
 def describe_sales(store: Store) -> DataFrame:
     """Describe what :func:`refresh_sales` has stored: each URL's current download, its lines and their totals."""
-    totals = store.read("sales").groupBy("url").agg(F.count("*").alias("n_lines"), *signed_totals(F.col("sales_amount")))
+    amounts = signed_totals(F.col("sales_amount"))
+    totals = store.read("sales").groupBy("url").agg(F.count("*").alias("n_lines"), *amounts)
     return _current(store.read("downloads")).select("url", "archive_id").join(totals, "url", "left").fillna(0)

@@ -38,7 +38,8 @@ def recommend(lines: DataFrame, before: date = date(2023, 10, 1), k: int = 10, n
         .where(F.isnull("is_owned"))
     )
     order = [F.desc("votes"), F.asc_nulls_last("place"), "stock_code"]
-    return top_k_per_group(candidates, ["customer_id"], order, k, "rec_rank").select("customer_id", "rec_rank", "stock_code")
+    ranked = top_k_per_group(candidates, ["customer_id"], order, k, "rec_rank")
+    return ranked.select("customer_id", "rec_rank", "stock_code")
 
 
 def _neighbours(bought: DataFrame, n: int) -> DataFrame:
@@ -57,5 +58,6 @@ def _best_sellers(history: DataFrame, k: int) -> DataFrame:
     """Offer each customer so many of the most widely bought products that ``k`` are left without their own."""
     buyers = history.groupBy("stock_code").agg((-F.count("*")).alias("fewer_buyers"), F.lit(1).alias("one"))
     chart = OrderedRows.of(buyers, [], ["fewer_buyers", "stock_code"]).with_preceding(totals={"place": "one"}).rows
-    wanted = history.groupBy("customer_id").count().select("customer_id", F.expr(f"explode(sequence(0L, count + {k - 1})) AS place"))
+    n_owned = history.groupBy("customer_id").count()
+    wanted = n_owned.selectExpr("customer_id", f"explode(sequence(0L, count + {k} - 1)) AS place")
     return lookup(wanted, chart.select("place", "stock_code"), ["place"])

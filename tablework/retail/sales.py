@@ -59,8 +59,8 @@ def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def match_returns(lines: DataFrame) -> DataFrame:
     """Trace each return to the customer's latest purchase of that product at or before it, if there is one."""
-    returns = lines.where(F.col("quantity") < 0).select("invoice_no", "stock_code", "customer_id", "quantity", "invoice_date")
-    sales = lines.where(F.col("quantity") > 0).select("customer_id", "stock_code", "invoice_date", "invoice_no")
+    lines = lines.select("invoice_no", "stock_code", "customer_id", "quantity", "invoice_date")
+    returns, sales = lines.where(F.col("quantity") < 0), lines.where(F.col("quantity") > 0).drop("quantity")
     matched = asof_join(returns, sales, ["customer_id", "stock_code"], "invoice_date", name="sale")
     return matched.select(
         *returns.columns,

@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, so very wide projections are better off split into small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -65,6 +67,33 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core some of the rows, if they come from too few files to do that by themselves.
+
+    For rows that are slow to decode, and that ``keys`` tell apart. A large input is left as it is. A micro-batch does
+    not name its files, so its partitions are counted instead.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    pieces = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows.repartition(cores, *keys) if pieces < cores else rows
+
+
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable, threads: int = 4) -> list:
     """Run an action that starts Spark jobs for several items at once, so that their short stages overlap."""
     with ThreadPoolExecutor(threads) as pool:

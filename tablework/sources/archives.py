@@ -23,7 +23,17 @@ from tablework.sources.tables import BYTES, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
 
 # Everything that reading damaged, encrypted or oddly compressed bytes can raise.
-DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError, OverflowError)
+DAMAGE = (
+    BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 # An unpacked file becomes one Spark value, and those end at 2 GB.
 MAX_MEMBER_BYTES = 1 << 30

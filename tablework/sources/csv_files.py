@@ -10,13 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegralType, StructField, StructType
 
 from tablework.functions.numbers import parse_boolean, parse_integer
 from tablework.functions.text import quoted
 from tablework.operators.columns import with_computed
 from tablework.operators.ranking import top_k_per_group
-from tablework.sources.tables import batch_limit
+from tablework.session import spread
+from tablework.sources.tables import TEXT, file_stream_options
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"'
 
@@ -30,7 +31,8 @@ def stream_csv(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None, **options: str
 ) -> DataFrame:
     """Read such files as they arrive in a folder."""
-    return spark.readStream.options(**batch_limit(files_per_batch), **options).csv(folder, schema=schema, header=True)
+    reader = spark.readStream.options(**file_stream_options(files_per_batch), **options)
+    return reader.csv(folder, schema=schema, header=True)
 
 
 def read_head(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
@@ -40,7 +42,7 @@ def read_head(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
 
 def first_lines(lines: DataFrame, n: int = 10) -> DataFrame:
     """Return the first ``n`` lines of every export in a table of raw lines, unparsed."""
-    return top_k_per_group(lines.select("export_id", "line_no", "line_text"), ["export_id"], ["line_no"], n).drop("rank")
+    return top_k_per_group(lines, ["export_id"], ["line_no"], n).select("export_id", "line_no", "line_text")
 
 
 def is_data_line() -> Column:
@@ -57,16 +59,19 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     text = F.col("line_text")
     unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
     split = with_computed(
-        lines.where(is_data_line()),
+        spread(lines, "export_id", "line_no").where(is_data_line()),
         _fields=F.from_csv(text, ", ".join(f"{quoted(name)} STRING" for name in schema.names)),
         n_fields=F.size(F.split(unquoted, ",")),
     )
-    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
-    texts = {field.name: F.col("_fields")[field.name] for field in typed}
-    values = {field.name: _convert(texts[field.name], field) for field in typed}
-    complaints = [F.when(F.isnotnull(texts[name]) & F.isnull(values[name]), name) for name in values]
-    bad_column = F.coalesce(*complaints, F.lit(None).cast("string")).alias("bad_column")
-    return split.select("*", "_fields.*", bad_column).withColumns(values).drop("_fields")
+    texts = {name: f"_fields.{quoted(name)}" for name in schema.names}
+    values = {field.name: _convert(F.col(texts[field.name]), field) for field in schema if field.dataType != TEXT}
+    failures = [F.when(F.isnotnull(texts[name]) & F.isnull(quoted(name)), name) for name in values]
+    return with_computed(split, **values).select(
+        *map(quoted, lines.columns),
+        "n_fields",
+        *(quoted(name) if name in values else texts[name] for name in schema.names),
+        F.coalesce(*failures, F.lit(None).cast(TEXT)).alias("bad_column"),
+    )
 
 
 def _convert(text: Column, field: StructField) -> Column:

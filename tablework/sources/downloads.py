@@ -19,6 +19,7 @@ from urllib.request import urlopen
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.functions.clock import utc_timestamp
 from tablework.session import checkpoint
 from tablework.sources.tables import BIGINT, BYTES, INT, TEXT, TIMESTAMP, schema_of
 from tablework.sources.tasks import expand_rows
@@ -138,7 +139,7 @@ def files_as_downloads(spark: SparkSession, paths: str | list[str]) -> DataFrame
     return files.select(
         F.xxhash64("path", "modificationTime").alias("archive_id"),
         F.col("path").alias("url"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("fetched_at"),
+        utc_timestamp("modificationTime").alias("fetched_at"),
         F.lit(OK).alias("http_status"),
         F.col("content").alias("body"),
     )

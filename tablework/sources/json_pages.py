@@ -1,4 +1,4 @@
-"""Records from the log of a paged JSON service (``fetch_id``, ``page_offset``, ``fetched_at``, ``http_status``, ``body``).
+"""Records from a log of the fetches of a paged JSON service.
 
 A fetch is *usable* if its status is 200 and its body is a complete JSON array of objects. Of each page only the latest
 usable fetch counts. Values stay text, nested ones as JSON, so no page can disagree with another about a type.
@@ -14,10 +14,9 @@ from pyspark.sql.types import ArrayType, MapType
 
 from tablework.functions.text import column_names
 from tablework.operators.columns import collect_columns, with_computed
-from tablework.session import checkpoint
+from tablework.session import checkpoint, spread
 from tablework.sources.downloads import OK
 from tablework.sources.tables import BOOLEAN, TEXT, schema_of
-from tablework.sources.tasks import spread
 
 POSITION = ("page_offset", "place")
 
@@ -25,13 +24,15 @@ _STRICT_JSON = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "fal
 
 
 def settle_pages(fetches: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Return one row per requested page: ``n_fetches``, the ``last_status``, and its ``records``, null if none is usable.
+    """Return one row per requested page, with ``n_fetches``, the ``last_status`` and its ``records``.
 
-    A record is a map of all its keys or, which is cheaper, a struct of the given ``keys``. Each body is parsed once.
+    The records are null if no fetch was usable. Each is a map of all its keys or, which is cheaper, a struct of the
+    given ``keys``. Every body is parsed once.
     """
     record = MapType(TEXT, TEXT) if keys is None else schema_of(**dict.fromkeys(keys, TEXT))
     # Spark's parser forgives a lone object and trailing junk. Inside an envelope that has to close, both are errors.
-    enveloped = F.concat(F.lit('{"records":'), F.when(F.col("http_status") == OK, F.col("body")), F.lit(',"closed":true}'))
+    body = F.when(F.col("http_status") == OK, F.col("body"))
+    enveloped = F.concat(F.lit('{"records":'), body, F.lit(',"closed":true}'))
     envelope = schema_of(records=ArrayType(record), closed=BOOLEAN, damage=TEXT)
     parsed = with_computed(spread(fetches, "fetch_id"), page=F.from_json(enveloped, envelope, _STRICT_JSON))
     usable = F.expr("page.closed AND page.damage IS NULL AND forall(page.records, record -> record IS NOT NULL)")

@@ -7,15 +7,17 @@ names and appear whole or not at all: a rerun completes or replaces them and nev
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablework.operators.joins import lookup
 from tablework.session import checkpoint, scratch_folder
 from tablework.sources.csv_files import is_data_line
 from tablework.sources.tables import BIGINT, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
-from tablework.storage.files import make_folder, publish_chunks, read_chunks
+from tablework.storage.files import checksum, last_name, make_folder, publish_chunks, read_chunks
 
 LINES_PER_BLOCK = 50_000
 
@@ -34,7 +36,8 @@ def write_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def stage_csv(lines: DataFrame, folder: str, names: Sequence[str], lines_per_block: int = LINES_PER_BLOCK) -> str:
     """Stage the data lines of each export as a CSV file, or as several if it is long, and return their folder.
 
-    Every file starts with a header of the given ``names`` in place of the export's own, which means nothing.
+    Every file starts with a header of the given ``names`` in place of the export's own, which means nothing. Files of
+    exports that are no longer in ``lines`` stay where they are.
     """
     folder = make_folder(lines.sparkSession, folder)
     header = F.lit(",".join(names) + "\n")
@@ -44,32 +47,53 @@ def stage_csv(lines: DataFrame, folder: str, names: Sequence[str], lines_per_blo
 
 
 def staged_export_id() -> Column:
-    """Recover the export that a row of a staged CSV file came from."""
-    return F.split_part(F.col("_metadata.file_name"), F.lit("_"), F.lit(2)).try_cast("bigint")
+    """Recover, while reading staged files, the export that a row came from."""
+    return F.regexp_extract(F.col("_metadata.file_name"), r"^export_(-?\d+)", 1).try_cast("bigint")
 
 
 def stage_exports(lines: DataFrame, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Copy each export, byte for byte, into the one file ``<folder>/export_<id>.csv``.
+    """Copy each export, byte for byte, into the one file ``<folder>/export_<id>.csv``, unless it is there in full.
 
     Returns ``export_id``, ``n_lines``, ``n_bytes`` and ``sha256``. A checksum has to be taken front to back, so after
     the blocks are written in parallel one task per file streams them into place, a few megabytes at a time.
     """
     spark = lines.sparkSession
     folder, parts = make_folder(spark, folder), scratch_folder(spark, "blocks")
+    if last_name(spark, f"{folder}/export_*.csv"):
+        complete = _complete_exports(lines, folder)
+        lines = lookup(lines, complete, ["export_id"], "anti", measure=True)
+    else:
+        complete = lines.limit(0).select("export_id")
+
     blocks = _blocks(lines, lines_per_block).withColumn("path", _block_path(parts))
     exports = (
         write_files(blocks, keep=["export_id", "block", "n_lines"])
         .groupBy("export_id")
         .agg(F.sum("n_lines").alias("n_lines"), F.sort_array(F.collect_list("block")).alias("blocks"))
+        .unionByName(complete, allowMissingColumns=True)
     )
 
-    def assemble(export_id: int, blocks: list[int]) -> Iterator[tuple[int, str]]:
-        paths = (f"{parts}/export_{export_id}_part_{block}.csv" for block in blocks)
-        yield publish_chunks(f"{folder}/export_{export_id}.csv", (c for path in paths for c in read_chunks(path)))
+    def finish(export_id: int, new_blocks: list[int] | None) -> Iterator[tuple[int, str]]:
+        path = f"{folder}/export_{export_id}.csv"
+        if new_blocks is None:
+            yield checksum(read_chunks(path))
+        else:
+            sources = (f"{parts}/export_{export_id}_part_{block}.csv" for block in new_blocks)
+            yield publish_chunks(path, chain.from_iterable(map(read_chunks, sources)))
 
     # The rows here are tiny but stand for whole files, so they are spread by count and not by their size.
     by_file = exports.repartition(spark.sparkContext.defaultParallelism, "export_id")
-    return checkpoint(expand_rows(by_file, ["export_id", "blocks"], assemble, _WRITTEN, ["export_id", "n_lines"]))
+    return checkpoint(expand_rows(by_file, ["export_id", "blocks"], finish, _WRITTEN, ["export_id", "n_lines"]))
+
+
+def _complete_exports(lines: DataFrame, folder: str) -> DataFrame:
+    """List the exports whose file is there at its full size. The files are listed, not read."""
+    files = lines.sparkSession.read.load(folder, format="binaryFile", pathGlobFilter="export_*.csv")
+    sizes = lines.groupBy("export_id").agg(
+        F.count("*").alias("n_lines"), F.sum(F.octet_length("line_text") + 1).alias("length")
+    )
+    present = files.select(staged_export_id().alias("export_id"), "length")
+    return checkpoint(sizes.join(present, ["export_id", "length"], "semi").drop("length"))
 
 
 def _blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:

@@ -104,11 +104,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the same table as a stream of its files, those there now and those that arrive later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(files_per_batch))
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(files_per_batch))
     # The braces make the name a pattern, which lets the stream start from a single file as well as from a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, str]:
-    """Options that work off a backlog in batches of bounded size: so many files, or else 256 GB."""
-    return {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {"maxBytesPerTrigger": str(256 << 30)}
+def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
+    """Options that read every file once, in batches of bounded size: so many files, or else 256 GB.
+
+    By default Spark forgets files after a week. It would skip one that arrives with an old date, and read a file again
+    that is written anew.
+    """
+    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {"maxBytesPerTrigger": str(256 << 30)}
+    return {**limit, "maxFileAge": "36500d"}

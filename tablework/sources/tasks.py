@@ -13,15 +13,6 @@ _BATCH_ROWS = 4096
 _BATCH_BYTES = 32 << 20
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core some of the rows, if they come from too few files to do that by themselves.
-
-    For rows that are slow to decode. A large input has enough files and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
-
-
 def expand_rows(
     rows: DataFrame,
     inputs: Sequence[str],

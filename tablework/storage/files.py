@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import urlsplit
 
 from pyarrow import fs as arrow_fs
@@ -91,22 +91,29 @@ def read_chunks(location: str) -> Iterator[bytes]:
             yield chunk
 
 
+def checksum(chunks: Iterable[bytes], on_chunk: Callable[[bytes], object] = len) -> tuple[int, str]:
+    """Return the size and SHA-256 of some bytes, showing each chunk to ``on_chunk`` on the way."""
+    digest, size = hashlib.sha256(), 0
+    for chunk in chunks:
+        on_chunk(chunk)
+        digest.update(chunk)
+        size += len(chunk)
+    return size, digest.hexdigest()
+
+
 def publish_chunks(location: str, chunks: Iterable[bytes]) -> tuple[int, str]:
     """Write a file inside a task, whole or not at all, and return its size and SHA-256.
 
     Every attempt writes its own draft and renames it, so retried and speculative tasks cannot mix their bytes.
     """
     filesystem, path = _arrow_path(location)
-    draft, digest, size = _draft_of(path), hashlib.sha256(), 0
+    draft = _draft_of(path)
     stream = filesystem.open_output_stream(draft, compression=None)
     try:
         with stream:
-            for chunk in chunks:
-                stream.write(chunk)
-                digest.update(chunk)
-                size += len(chunk)
+            written = checksum(chunks, stream.write)
         filesystem.move(draft, path)
     except BaseException:
         filesystem.delete_file(draft)
         raise
-    return size, digest.hexdigest()
+    return written

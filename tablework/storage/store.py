@@ -42,6 +42,10 @@ class Store:
         """The last streaming batch that was committed."""
         return self._commit["batch_id"]
 
+    def path(self, name: str) -> str:
+        """Name a folder beside the tables, for a job's staged files or its stream's checkpoint."""
+        return f"{self.root}/{name}"
+
     def folders(self) -> list[str]:
         """List the sub-folders in use. A retention job may remove all other table data."""
         tables = self._commit["tables"].values()

@@ -5,22 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablework.calls.exports import VERSION, check_lines, quarantined_lines, sound_rows
-from tablework.calls.timing import DELAY, SLOW_SECS, arrivals, with_types
+from tablework.calls.timing import DELAY, SLOW_SECS, arrivals, received, with_types
 from tablework.functions import clock
-from tablework.operators.columns import with_computed
 from tablework.operators.intervals import merge_intervals
 from tablework.operators.ranking import latest_per_key
-from tablework.session import cached
 from tablework.sources.csv_files import stream_csv
 from tablework.sources.staging import STAGED_CSV_OPTIONS, staged_export_id
 from tablework.sources.tables import CALL_SCHEMA
 from tablework.storage.store import Store, Transaction
-from tablework.streaming.sink import checkpoint_of, to_store
+from tablework.streaming.sink import resumable, to_store
 
 QUIET_SECS = 3600
 
@@ -28,17 +26,19 @@ _HOURLY_KEY = ("hour_start", "call_type")
 _SLIDING_KEY = ("window_start", "battalion")
 
 
-def keep_ingested_calls(spark: SparkSession, folder: str, store: Store, files_per_batch: int | None = None) -> DataStreamWriter:
-    """Append the typed rows of every export file that arrives in ``folder``. Spark's file sink makes it exactly once."""
+def keep_ingested_calls(
+    spark: SparkSession, folder: str, store: Store, files_per_batch: int | None = None
+) -> DataStreamWriter:
+    """Append the typed rows of every export file that arrives in ``folder``, exactly once through Spark's file sink."""
     files = stream_csv(spark, folder, CALL_SCHEMA, files_per_batch, **STAGED_CSV_OPTIONS)
     typed = with_types(files.select(staged_export_id().alias("export_id"), "*"))
-    return typed.writeStream.format("parquet").options(path=f"{store.root}/calls", checkpointLocation=checkpoint_of(store))
+    return resumable(typed, store).format("parquet").option("path", store.path("calls"))
 
 
 def ingested_calls(store: Store) -> DataFrame:
     """Read the typed rows with the ``export_id`` they came from."""
     layout = with_types(store.spark.createDataFrame([], CALL_SCHEMA).selectExpr("0L AS export_id", "*")).schema
-    return store.spark.read.schema(layout).parquet(f"{store.root}/calls")
+    return store.spark.read.schema(layout).parquet(store.path("calls"))
 
 
 def _newest_versions(rows: DataFrame) -> DataFrame:
@@ -49,10 +49,10 @@ def keep_latest_responses(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert export lines by ``row_id`` and quarantine the unsound ones. An older line never replaces a newer one."""
 
     def upsert(batch: DataFrame, _batch_id: int, changes: Transaction) -> None:
-        with cached(check_lines(batch)) as checked:
-            versions = _newest_versions(sound_rows(checked).withColumn("n_lines", F.lit(1)))
-            changes.append("responses", versions, fold=_newest_versions)
-            changes.append("quarantine", quarantined_lines(checked))
+        checked = check_lines(batch)
+        versions = _newest_versions(sound_rows(checked).withColumn("n_lines", F.lit(1)))
+        changes.append("responses", versions, fold=_newest_versions)
+        changes.append("quarantine", quarantined_lines(checked))
 
     return to_store(lines, store, upsert)
 
@@ -62,11 +62,9 @@ def latest_responses(store: Store) -> DataFrame:
     return store.read("responses", fold=_newest_versions)
 
 
-def _received(calls: DataFrame) -> DataFrame:
-    """Keep the rows with a readable time of receipt, as ``received`` seconds and ``received_at``, and add ``delay``."""
-    readable = with_computed(calls, received=clock.clock_seconds("received_dttm")).where(F.isnotnull("received"))
-    delay = clock.clock_seconds("on_scene_dttm") - F.col("received")
-    return readable.withColumns({"received_at": clock.to_timestamp("received"), "delay": delay})
+def _windows(length: str, slide: str) -> Column:
+    """The windows that hold a row's time of receipt."""
+    return F.window(clock.to_timestamp("received"), length, slide)
 
 
 def _latest_update(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,7 +78,7 @@ def _keep_updates(totals: DataFrame, store: Store, name: str, keys: Sequence[str
         updates = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         changes.append(name, updates, fold=partial(_latest_update, keys=keys))
 
-    return to_store(totals, store, upsert, output_mode="update")
+    return to_store(totals, store, upsert, mode="update")
 
 
 def _read_updates(store: Store, name: str, keys: Sequence[str]) -> DataFrame:
@@ -90,8 +88,8 @@ def _read_updates(store: Store, name: str, keys: Sequence[str]) -> DataFrame:
 def keep_hourly_counts(calls: DataFrame, store: Store, slow_secs: int = SLOW_SECS) -> DataStreamWriter:
     """Count responses and slow responses per clock hour and call type. The state is one row for each of those."""
     counts = (
-        _received(calls.where(F.isnotnull("call_type")))
-        .groupBy(F.window("received_at", "1 hour"), "call_type")
+        received(calls.where(F.isnotnull("call_type")))
+        .groupBy(_windows("1 hour", "1 hour"), "call_type")
         .agg(F.count("*").alias("n_responses"), F.count_if(F.col("delay") > slow_secs).alias("n_slow"))
         .select(F.col("window.start").alias("hour_start"), "call_type", "n_responses", "n_slow")
     )
@@ -105,16 +103,16 @@ def hourly_counts(store: Store) -> DataFrame:
 
 def keep_sliding_delays(calls: DataFrame, store: Store, days: int = 7) -> DataStreamWriter:
     """Track each battalion's delays over windows of ``days`` that start at every midnight."""
-    responses = with_computed(_received(calls.where(F.isnotnull("battalion"))), secs=F.col("delay"))
     windows = (
-        responses.where(F.col("secs") > 0)
-        .groupBy(F.window("received_at", f"{days} days", "1 day"), "battalion")
+        received(calls.where(F.isnotnull("battalion")))
+        .where(F.col("delay") > 0)
+        .groupBy(_windows(f"{days} days", "1 day"), "battalion")
         .agg(
             F.count("*").alias("n_responses"),
-            F.avg("secs").alias("avg_delay_secs"),
-            F.max("secs").alias("max_delay_secs"),
+            F.avg("delay").alias("avg_delay_secs"),
+            F.max("delay").alias("max_delay_secs"),
         )
-        .select(F.col("window.start").alias("window_start"), "battalion", "n_responses", "avg_delay_secs", "max_delay_secs")
+        .selectExpr("window.start AS window_start", "battalion", "n_responses", "avg_delay_secs", "max_delay_secs")
     )
     return _keep_updates(windows, store, "sliding_delays", _SLIDING_KEY)
 
@@ -141,7 +139,7 @@ def keep_slow_alerts(calls: DataFrame, store: Store, slow_secs: int = SLOW_SECS)
     def append_new(batch: DataFrame, _batch_id: int, changes: Transaction) -> None:
         changes.append("alerts", batch.where(F.col("raised_at") == F.col("last_seen_at")).drop("last_seen_at"))
 
-    return to_store(sightings, store, append_new, output_mode="update")
+    return to_store(sightings, store, append_new, mode="update")
 
 
 def slow_alerts(store: Store) -> DataFrame:
@@ -159,10 +157,14 @@ def keep_address_episodes(calls: DataFrame, store: Store, quiet_secs: int = QUIE
     Spark's session windows would hold every episode in state for ever, since a late row can join any two, and would
     sort a busy address in one task. Instead each batch stores its own episodes, and folding joins those that meet.
     """
-    rows = _received(calls.where(F.isnotnull("address")))
+    rows = received(calls.where(F.isnotnull("address")))
     moments = rows.selectExpr("address", "received AS start", "received AS end", "1 AS n_responses")
     join = partial(_join_episodes, quiet_secs=quiet_secs)
-    return to_store(moments, store, lambda batch, _batch_id, changes: changes.append("episodes", join(batch), fold=join))
+
+    def add_episodes(batch: DataFrame, _batch_id: int, changes: Transaction) -> None:
+        changes.append("episodes", join(batch), fold=join)
+
+    return to_store(moments, store, add_episodes)
 
 
 def address_episodes(store: Store, quiet_secs: int = QUIET_SECS) -> DataFrame:

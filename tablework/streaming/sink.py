@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablework.session import overridden
 from tablework.storage.store import Store, Transaction
 
 BatchWriter = Callable[[DataFrame, int, Transaction], None]
 
 
-def to_store(stream: DataFrame, store: Store, write_batch: BatchWriter, output_mode: str = "append") -> DataStreamWriter:
+def to_store(stream: DataFrame, store: Store, write_batch: BatchWriter, mode: str = "append") -> DataStreamWriter:
     """Prepare a stream that hands each batch, its id and a transaction to ``write_batch``.
 
     The batch id is committed together with the tables. Spark replays a batch that was under way at a stop; if its
@@ -27,20 +28,23 @@ def to_store(stream: DataFrame, store: Store, write_batch: BatchWriter, output_m
             # The batch still has to run, or Spark would not save the state that it leaves.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"The checkpoint in {store.root} is older than its tables, which hold batch {store.batch_id}")
+            raise RuntimeError(f"The checkpoint in {store.root} is older than its tables (batch {store.batch_id})")
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(commit_once).option("checkpointLocation", checkpoint_of(store))
+    return resumable(stream, store).outputMode(mode).foreachBatch(commit_once)
 
 
-def checkpoint_of(store: Store) -> str:
-    """The folder in which the stream that feeds a store records its progress."""
-    return f"{store.root}/checkpoint"
+def resumable(stream: DataFrame, store: Store) -> DataStreamWriter:
+    """Prepare a stream that records its progress in a store."""
+    return stream.writeStream.option("checkpointLocation", store.path("checkpoint"))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process all input that is there now and stop. Call ``writer.start()`` instead to keep running."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # Spark would otherwise start one task for each file of a batch, only to look its size up.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with overridden(spark, listing):
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -81,9 +81,21 @@ def test_whole_numbers_within_64_bits(spark):
 
 
 def test_grid_lines_are_exact(spark):
-    points = ["POINT (-141.230000 1)", "POINT (-141.230001 1)", "POINT (0.57 1)", "POINT (1000 1)", "POINT (1  1)"]
-    cells = evaluate(spark, lambda text: geo.grid_index(geo.parse_point(text)[0], 500), points)
-    assert cells == [-70615, -70616, 285, None, None]
+    expected = {
+        "POINT (-141.230000 1)": -70615,
+        "POINT (-141.230001 1)": -70616,
+        "POINT (-141.23000000000000000001 1)": -70616,
+        "POINT (0.57 1)": 285,
+        "POINT (0.56999999999999999999 1)": 284,
+        "POINT (1000 1)": None,
+        "POINT (1  1)": None,
+    }
+
+    def cell_x(text):
+        longitude, latitude = (geo.point_coordinates(text)[axis] for axis in (0, 1))
+        return F.when(geo.is_on_map(longitude.cast("double"), latitude.cast("double")), geo.grid_index(longitude, 500))
+
+    assert evaluate(spark, cell_x, expected) == list(expected.values())
 
 
 def test_text_helpers(spark):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tablework.operators import joins
 from tablework.plans.registry import all_jobs
 from tablework.plans.sql import expected_sql
 from tests.support.tables import assert_matches_sql, run_sql, tuples
@@ -21,6 +22,12 @@ def test_on_awkward_tables(spark, awkward_tables, many_partitions, name):
     assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, expected_sql(name))
 
 
+@pytest.mark.parametrize("name", ["fire_calls_upsert", "api_table_reconciliation", "dataset_load", "dataset_metadata"])
+def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_tables, many_partitions, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, expected_sql(name))
+
+
 @pytest.mark.parametrize("name", RANKED)
 def test_rankings_come_in_order(spark, small, name):
     expected = tuples(run_sql(small, expected_sql(name)))

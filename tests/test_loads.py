@@ -35,8 +35,10 @@ def test_a_long_export_is_staged_in_parts_and_read_whole(spark, awkward_tables,
 
 def test_a_long_export_is_copied_byte_for_byte_and_a_rerun_completes_it(spark, awkward_tables, tmp_path):
     lines = read_table(spark, awkward_tables, "call_csv_lines")
-    staging.stage_exports(lines.where("export_id < 5"), str(tmp_path), lines_per_block=25)
+    staging.stage_exports(lines.where("export_id < 5 AND NOT (export_id = 2 AND line_no > 9)"), str(tmp_path), 25)
+    written_at = (tmp_path / "export_1.csv").stat().st_mtime_ns
     listing = staging.stage_exports(lines, str(tmp_path), lines_per_block=25)
+    assert (tmp_path / "export_1.csv").stat().st_mtime_ns == written_at
     assert_matches_sql(listing, awkward_tables, expected_sql("url_stage"))
     on_disk = {file.name: hashlib.sha256(file.read_bytes()).hexdigest() for file in tmp_path.iterdir()}
     assert on_disk == {f"export_{row.export_id}.csv": row.sha256 for row in listing.collect()}

@@ -1,5 +1,8 @@
 """Streams give the batch answer however their input is split, delayed, repeated or interrupted."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -69,6 +72,18 @@ def test_each_export_file_is_ingested_once_across_runs(spark, awkward_tables, tm
     assert_matches_sql(result, awkward_tables, expected_sql("stream_csv_ingest"))
 
 
+def test_a_file_counts_once_whatever_its_date(spark, awkward_tables, tmp_path):
+    """The first file is a month old and is later written anew; the last one arrives with a date from last year."""
+    rows, target, now = awkward.call_rows(), str(tmp_path / "out"), time.time()
+    for part, age_in_days in enumerate([30, 0, 365]):
+        add_file(tmp_path, "fire_calls", rows[part::3])
+        files = sorted((tmp_path / "fire_calls.parquet").iterdir())
+        os.utime(files[0], (now, now))
+        os.utime(files[-1], (now, now - age_in_days * 86_400))
+        result = streams.stream_hourly_call_counts(spark, str(tmp_path), target)
+    assert_matches_sql(result, awkward_tables, expected_sql("stream_hourly_call_counts"))
+
+
 def test_unsound_lines_are_set_aside(spark, awkward_tables, tmp_path):
     streams.stream_call_upsert(spark, awkward_tables, str(tmp_path), files_per_batch=2)
     assert_matches_sql(Store(spark, str(tmp_path)).read("quarantine"), awkward_tables, expected_sql("fire_calls_csv_validation"))
