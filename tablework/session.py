@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, so very wide projections are better off split into small ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording where each column was made takes several calls into the JVM, which adds up for wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -84,13 +86,15 @@ def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core some of the rows, if they come from too few files to do that by themselves.
+    """Give every core some of the rows, if they are too few and come from too few files to do that by themselves.
 
-    For rows that are slow to decode, and that ``keys`` tell apart. A large input is left as it is. A micro-batch does
-    not name its files, so its partitions are counted instead.
+    For rows that are slow to decode, and that ``keys`` tell apart. A large input is never shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    pieces = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if partitions >= 2 * cores:
+        return rows
+    # Spark cuts even a small file into a partition per core, though one row group may hold all its rows.
+    pieces = len(rows.inputFiles()) or partitions
     return rows.repartition(cores, *keys) if pieces < cores else rows
 
 

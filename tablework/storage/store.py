@@ -55,9 +55,7 @@ class Store:
         """Read a table. ``fold`` combines the rows of separate appends, as given to :meth:`Transaction.append`."""
         if name not in self:
             raise LookupError(f"No table {name!r} has been committed in {self.root}")
-        table = self._commit["tables"][name]
-        rows = self._scan(table["schema"], table["parts"])
-        return fold(rows) if fold and len(table["parts"]) > 1 else rows
+        return self._open(self._commit["tables"][name], fold)
 
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[Transaction]:
@@ -79,6 +77,10 @@ class Store:
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         return {"folder": folder, "generation": generation}
 
+    def _open(self, table: dict, fold: Fold | None = None) -> DataFrame:
+        rows = self._scan(table["schema"], table["parts"])
+        return fold(rows) if fold and len(table["parts"]) > 1 else rows
+
     def _scan(self, schema: dict, parts: list[dict]) -> DataFrame:
         folders = [f"{self.root}/{part['folder']}" for part in parts]
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
@@ -91,11 +93,14 @@ class Transaction:
         self._store = store
         self.tables = tables
 
+    def read(self, name: str, fold: Fold | None = None) -> DataFrame:
+        """Read a table with the changes made so far."""
+        return self._store._open(self.tables[name], fold)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        table = {"schema": rows.schema.jsonValue(), "parts": [self._store._write(name, rows, partition_by)]}
-        self.tables[name] = table
-        return self._store._scan(table["schema"], table["parts"])
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [self._store._write(name, rows, partition_by)]}
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame, fold: Fold | None = None) -> DataFrame:
         """Add ``rows`` to an unpartitioned table and return them as stored.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +21,9 @@ from tablework.streaming.sink import resumable, to_store
 
 QUIET_SECS = 3600
 
-_HOURLY_KEY = ("hour_start", "call_type")
-_SLIDING_KEY = ("window_start", "battalion")
+# Of the updates that a streaming aggregate has made to a group, the one from the latest batch holds.
+_latest_hours = partial(latest_per_key, keys=["hour_start", "call_type"], order=["batch_id"])
+_latest_days = partial(latest_per_key, keys=["day", "battalion"], order=["batch_id"])
 
 
 def keep_ingested_calls(
@@ -62,64 +62,67 @@ def latest_responses(store: Store) -> DataFrame:
     return store.read("responses", fold=_newest_versions)
 
 
-def _windows(length: str, slide: str) -> Column:
-    """The windows that hold a row's time of receipt."""
-    return F.window(clock.to_timestamp("received"), length, slide)
+def _period_of_receipt(length: str) -> Column:
+    return F.window(clock.to_timestamp("received"), length)
 
 
-def _latest_update(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return latest_per_key(rows, keys, ["batch_id"])
-
-
-def _keep_updates(totals: DataFrame, store: Store, name: str, keys: Sequence[str]) -> DataStreamWriter:
-    """Upsert the groups of a streaming aggregate that each batch changed."""
-
-    def upsert(batch: DataFrame, batch_id: int, changes: Transaction) -> None:
-        updates = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        changes.append(name, updates, fold=partial(_latest_update, keys=keys))
-
-    return to_store(totals, store, upsert, mode="update")
-
-
-def _read_updates(store: Store, name: str, keys: Sequence[str]) -> DataFrame:
-    return store.read(name, fold=partial(_latest_update, keys=keys)).drop("batch_id")
+def _stamped(updates: DataFrame, batch_id: int) -> DataFrame:
+    return updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 def keep_hourly_counts(calls: DataFrame, store: Store, slow_secs: int = SLOW_SECS) -> DataStreamWriter:
     """Count responses and slow responses per clock hour and call type. The state is one row for each of those."""
     counts = (
         received(calls.where(F.isnotnull("call_type")))
-        .groupBy(_windows("1 hour", "1 hour"), "call_type")
+        .groupBy(_period_of_receipt("1 hour"), "call_type")
         .agg(F.count("*").alias("n_responses"), F.count_if(F.col("delay") > slow_secs).alias("n_slow"))
         .select(F.col("window.start").alias("hour_start"), "call_type", "n_responses", "n_slow")
     )
-    return _keep_updates(counts, store, "hourly_counts", _HOURLY_KEY)
+
+    def upsert(batch: DataFrame, batch_id: int, changes: Transaction) -> None:
+        changes.append("hourly_counts", _stamped(batch, batch_id), fold=_latest_hours)
+
+    return to_store(counts, store, upsert, mode="update")
 
 
 def hourly_counts(store: Store) -> DataFrame:
     """Read the counts of every hour and call type."""
-    return _read_updates(store, "hourly_counts", _HOURLY_KEY)
+    return store.read("hourly_counts", fold=_latest_hours).drop("batch_id")
 
 
 def keep_sliding_delays(calls: DataFrame, store: Store, days: int = 7) -> DataStreamWriter:
-    """Track each battalion's delays over windows of ``days`` that start at every midnight."""
-    windows = (
+    """Track each battalion's delays over windows of ``days`` that start at every midnight.
+
+    The state is one row per day and battalion. Windows are made from those totals, so a row is counted once and not
+    once for each window that holds it.
+    """
+    daily = (
         received(calls.where(F.isnotnull("battalion")))
         .where(F.col("delay") > 0)
-        .groupBy(_windows(f"{days} days", "1 day"), "battalion")
-        .agg(
-            F.count("*").alias("n_responses"),
-            F.avg("delay").alias("avg_delay_secs"),
-            F.max("delay").alias("max_delay_secs"),
-        )
-        .selectExpr("window.start AS window_start", "battalion", "n_responses", "avg_delay_secs", "max_delay_secs")
+        .groupBy(_period_of_receipt("1 day"), "battalion")
+        .agg(F.count("*").alias("n"), F.sum("delay").alias("total"), F.max("delay").alias("longest"))
+        .select(F.col("window.start").alias("day"), "battalion", "n", "total", "longest")
     )
-    return _keep_updates(windows, store, "sliding_delays", _SLIDING_KEY)
+
+    def update_windows(batch: DataFrame, batch_id: int, changes: Transaction) -> None:
+        changes.append("daily_delays", _stamped(batch, batch_id), fold=_latest_days)
+        windows = (
+            changes.read("daily_delays", fold=_latest_days)
+            .groupBy(F.window("day", f"{days} days", "1 day")["start"].alias("window_start"), "battalion")
+            .agg(
+                F.sum("n").alias("n_responses"),
+                (F.sum("total") / F.sum("n")).alias("avg_delay_secs"),
+                F.max("longest").alias("max_delay_secs"),
+            )
+        )
+        changes.replace("sliding_delays", windows)
+
+    return to_store(daily, store, update_windows, mode="update")
 
 
 def sliding_delays(store: Store) -> DataFrame:
     """Read the delays of every window and battalion."""
-    return _read_updates(store, "sliding_delays", _SLIDING_KEY)
+    return store.read("sliding_delays")
 
 
 def keep_slow_alerts(calls: DataFrame, store: Store, slow_secs: int = SLOW_SECS) -> DataStreamWriter:
