@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablework.calls.timing import DELAY
 from tablework.functions import clock
-from tablework.functions.numbers import parse_integer
+from tablework.functions.numbers import finite, parse_integer
 from tablework.operators.joins import lookup
 from tablework.operators.ranking import latest_per_key
 from tablework.session import checkpoint
@@ -25,7 +25,8 @@ def _latest_records(pages: DataFrame) -> DataFrame:
 def typed_responses(pages: DataFrame) -> DataFrame:
     """Turn pages settled for :data:`RESPONSE_KEYS` into one typed row per response. Unreadable values are null."""
     received, on_scene = (clock.clock_seconds(name, clock.ISO_FORM) for name in ("received_dttm", "on_scene_dttm"))
-    coordinates = F.from_json("case_location", "coordinates ARRAY<DOUBLE>")["coordinates"]
+    coordinates = F.from_json("case_location", "coordinates ARRAY<STRING>")["coordinates"]
+    longitude, latitude = (finite(F.get(coordinates, axis).try_cast("double")) for axis in (0, 1))
     return _latest_records(pages).select(
         "row_id",
         parse_integer(F.col("call_number")).alias("call_number"),
@@ -34,8 +35,8 @@ def typed_responses(pages: DataFrame) -> DataFrame:
         clock.parse_timestamp("received_dttm", clock.ISO_FORM).alias("received_at"),
         clock.parse_timestamp("on_scene_dttm", clock.ISO_FORM).alias("on_scene_at"),
         (on_scene - received).alias(DELAY),
-        F.get(coordinates, 0).alias("longitude"),
-        F.get(coordinates, 1).alias("latitude"),
+        longitude.alias("longitude"),
+        latitude.alias("latitude"),
     )
 
 

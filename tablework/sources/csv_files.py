@@ -21,6 +21,9 @@ from tablework.sources.tables import TEXT, file_stream_options
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"'
 
+# Spark's CSV parser stops the job at a line with more fields than this.
+_MOST_FIELDS = 20_480
+
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType, **options: str) -> DataFrame:
     """Read files that start with a header, whose wording is ignored. Nothing is inferred, so they are read once."""
@@ -50,6 +53,17 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & (F.ltrim("line_text") != "")
 
 
+def parsable_text(width: int) -> Column:
+    """A data line's text, changed only where Spark's parser would not read its first ``width`` fields.
+
+    A line that may have too many fields loses the surplus ones. One that may be taken for blank, such as a lone tab,
+    gains an empty one.
+    """
+    text, leading_fields = F.col("line_text"), rf"(?s)\A((?:(?:{_QUOTED_FIELD})?+[^,]*+,){{{width}}}).*"
+    cut = F.when(F.octet_length(text) < _MOST_FIELDS, text).otherwise(F.regexp_replace(text, leading_fields, "$1"))
+    return F.when(F.ascii(text) > ord(" "), cut).otherwise(F.concat(cut, F.lit(",")))
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the columns of ``schema`` to the data lines of a table of raw lines, and say what was wrong with each.
 
@@ -60,7 +74,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
     split = with_computed(
         spread(lines, "export_id", "line_no").where(is_data_line()),
-        _fields=F.from_csv(text, ", ".join(f"{quoted(name)} STRING" for name in schema.names)),
+        _fields=F.from_csv(parsable_text(len(schema)), ", ".join(f"{quoted(name)} STRING" for name in schema.names)),
         n_fields=F.size(F.split(unquoted, ",")),
     )
     texts = {name: f"_fields.{quoted(name)}" for name in schema.names}

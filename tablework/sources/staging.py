@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablework.operators.joins import lookup
 from tablework.session import checkpoint, scratch_folder
-from tablework.sources.csv_files import is_data_line
+from tablework.sources.csv_files import is_data_line, parsable_text
 from tablework.sources.tables import BIGINT, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
 from tablework.storage.files import checksum, last_name, make_folder, publish_chunks, read_chunks
@@ -41,7 +41,7 @@ def stage_csv(lines: DataFrame, folder: str, names: Sequence[str], lines_per_blo
     """
     folder = make_folder(lines.sparkSession, folder)
     header = F.lit(",".join(names) + "\n")
-    blocks = _blocks(lines.where(is_data_line()), lines_per_block)
+    blocks = _blocks(lines.where(is_data_line()).withColumn("line_text", parsable_text(len(names))), lines_per_block)
     write_files(blocks.select(_block_path(folder).alias("path"), F.concat(header, "content").alias("content")))
     return folder
 

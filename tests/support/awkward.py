@@ -9,6 +9,8 @@ from tablework.sources.tables import CALL_SCHEMA
 from tests.support.tables import add_file
 from tests.support.workbooks import SALES_HEADER, download, workbook, workbook_of_xml, zipped
 
+_CLOCK = "%m/%d/%Y %I:%M:%S %p"
+
 UNREADABLE_TIMES = [
     None,
     "",
@@ -35,9 +37,36 @@ _STARTS = [
     datetime(2024, 1, 1, 0),
 ]
 
+# The seconds after a call's receipt at which each later time may fall.
+_WAITS = {
+    "entry_dttm": [0, 20],
+    "dispatch_dttm": [0, -10, 600],
+    "response_dttm": [90],
+    "on_scene_dttm": [-5, 0, 1, 300, 301, 3720, 200_000],
+    "transport_dttm": [900],
+    "hospital_dttm": [600, 1500],
+    "available_dttm": [0, 600, 1800, 3600, 7200, 86_400 * 40],
+}
+
+_ADDRESSES = ["1 Main St"] * 3 + [" 1  MAIN st ", 'Côte "Annex", 2', 'CÔTE "annex", 2', "  ", "x" * 3000]
+
+_FLAWED_FIELDS = [
+    {"zipcode": "9410Z"},
+    {"zipcode": 3_000_000_000},
+    {"num_alarms": "2.0", "als_unit": 1},
+    {"final_priority": " 3"},
+    {"row_id": ""},
+    {"zipcode": "+094102", "als_unit": "TRUE"},
+    {"als_unit": "yes", "row_id": None},
+]
+
+_ODD_LINES = ["", "   ", "\t", " 1,E1", "export interrupted", ",", "1,E1,2", ",".join(CALL_SCHEMA.names)]
+
+_POINTS = [{"type": "Point", "coordinates": [0, -1.25]}, {"coordinates": ["n/a", 2]}, {"type": "Point"}, None]
+
 
 def clock_text(moment):
-    return moment.strftime("%m/%d/%Y %I:%M:%S %p")
+    return moment.strftime(_CLOCK)
 
 
 def call_rows(seed=1, n=700):
@@ -50,8 +79,6 @@ def call_rows(seed=1, n=700):
     rows = []
     for _ in range(n):
         received = pick(_STARTS) + timedelta(seconds=pick([0, 0, 1, 1800, 3600, 3601, 5400, 7200, 7202, 10800]))
-        waits = {"entry": [0, 20], "dispatch": [0, -10, 600], "response": [90], "on_scene": [-5, 0, 1, 300, 301, 3720, 200_000]}
-        waits |= {"transport": [900], "hospital": [600, 1500], "available": [0, 600, 1800, 3600, 7200, 86_400 * 40]}
         call = pick([7, rng.randrange(1, 260), rng.randrange(1, 260)])
         row = {
             "call_number": call,
@@ -61,9 +88,9 @@ def call_rows(seed=1, n=700):
             "call_date": pick([received.strftime("%m/%d/%Y")] * 12 + ["02/30/2023", "1/5/2023", "", "xx/yy/2023"]),
             "watch_date": (received - timedelta(hours=8)).strftime("%m/%d/%Y"),
             "received_dttm": written(received),
-            **{f"{stage}_dttm": written(received + timedelta(seconds=pick(secs))) for stage, secs in waits.items()},
+            **{name: written(received + timedelta(seconds=pick(secs))) for name, secs in _WAITS.items()},
             "call_final_disposition": pick(["Transport", "Cancelled", ""]),
-            "address": pick(["1 Main St"] * 3 + [" 1  MAIN st ", 'Côte "Annex", 2', 'CÔTE "annex", 2', "  ", "x" * 3000]),
+            "address": pick(_ADDRESSES),
             "zipcode": pick([94102, 94102, 94110]),
             "battalion": pick(["B01", "B02"]),
             "station_area": pick(["01", "1"]),
@@ -105,14 +132,12 @@ def line_rows():
     rng = random.Random(2)
     calls = [*call_rows()[:40], *({**row, "row_id": f"new{i % 9}"} for i, row in enumerate(call_rows(seed=3, n=30)))]
     versions = [{**calls[0], "row_id": "hot", "box": box} for box in ("1", "1", "2")]
-    flaws = [{"zipcode": "9410Z"}, {"zipcode": 3_000_000_000}, {"num_alarms": "2.0", "als_unit": 1}, {"final_priority": " 3"}]
-    flaws += [{"row_id": ""}, {"zipcode": "+094102", "als_unit": "TRUE"}, {"als_unit": "yes", "row_id": None}]
     rows = []
     for export_id, n, day in [(5, 300, 2), (1, 40, 0), (2, 40, 2), (30, 40, 1), (4, 0, 3)]:
         texts = [csv_line(rng.choice(rng.choice([calls, versions])), rng.random() < 0.2) for _ in range(n)]
         if n:
-            texts += [csv_line({**rng.choice(calls), **flaw}) for flaw in flaws]
-            texts += ["", "   ", "export interrupted", ",", texts[0] + ",surplus", "1,E1,2", ",".join(CALL_SCHEMA.names)]
+            texts += [csv_line({**rng.choice(calls), **flaw}) for flaw in _FLAWED_FIELDS]
+            texts += [*_ODD_LINES, texts[0] + ",surplus", texts[1] + ",x" * 30_000]
         rng.shuffle(texts)
         rows += export_lines(export_id, texts, day)
     rows[0]["line_text"] = ""
@@ -127,7 +152,7 @@ def page_rows():
     def record():
         call = rng.choice(calls)
         try:
-            on_scene = datetime.strptime(call["on_scene_dttm"], "%m/%d/%Y %I:%M:%S %p").isoformat(timespec="milliseconds")
+            on_scene = datetime.strptime(call["on_scene_dttm"], _CLOCK).isoformat(timespec="milliseconds")
         except (TypeError, ValueError):
             on_scene = rng.choice([None, "n/a", "2023-02-30T00:00:00.000", "2023-01-05T01:00:00"])
         values = {
@@ -136,9 +161,9 @@ def page_rows():
             "call_type": rng.choice([call["call_type"]] * 5 + ["Corrected"]),
             "call_final_disposition": call["call_final_disposition"],
             "zipcode": rng.choice(["94102", 94103, "9410Z", 3_000_000_000]),
-            "received_dttm": rng.choice(["2023-03-12T01:59:00.900", "2023-03-12T02:30:00.000", "2023-03-12T01:59:00.9"]),
+            "received_dttm": "2023-03-12T" + rng.choice(["01:59:00.900", "02:30:00.000", "01:59:00.9"]),
             "on_scene_dttm": on_scene,
-            "case_location": rng.choice([{"type": "Point", "coordinates": [0, -1.25]}, {"type": "Point"}, None]),
+            "case_location": rng.choice(_POINTS),
         }
         extras = rng.choice([{}] * 9 + [{"Row_ID": "other", "place": "x", "a b": "", "never": None}])
         return {key: value for key, value in values.items() if rng.random() < 0.95} | extras
@@ -150,7 +175,13 @@ def page_rows():
     answers = [(offset, 200, page()) for offset in [*range(0, 500, 50), 100, 100, 250]] + [(500, 200, "[]")]
     answers += [(rng.choice([0, 50, 900]), 200, body) for body in broken] + [(100, 503, page()), (950, None, page())]
     return [
-        {"fetch_id": i, "page_offset": offset, "fetched_at": datetime(2025, 4, rng.randint(1, 2)), "http_status": status, "body": body}
+        {
+            "fetch_id": i,
+            "page_offset": offset,
+            "fetched_at": datetime(2025, 4, rng.randint(1, 2)),
+            "http_status": status,
+            "body": body,
+        }
         for i, (offset, status, body) in enumerate(answers)
     ]
 
@@ -207,7 +238,7 @@ def retail_rows():
 
 def dataset_tables():
     rng = random.Random(6)
-    tasks = {53: "Classification", 2: "Regression", 3: "Clustering", 4: "Classification", 5: None, 6: "Classification", 7: "Clustering"}
+    tasks = {"Classification": (53, 4, 6), "Regression": (2,), "Clustering": (3, 7), None: (5,)}
     layout = [
         ("size (mm)", "Feature", "Continuous"),
         ("class", "Target", "Categorical"),
@@ -224,13 +255,17 @@ def dataset_tables():
         for dataset_id in (53, 2, 3, 4, 98)
         for position, (name, role, kind) in enumerate(layout, 1)
     ]
-    records = []
+    records, odd_cells = [], [None, "", "?", "1e3", " 1", ".5", "1,5", "NaN"]
     for record_id in range(-10, 400):
-        cells = [f"{rng.gauss(0, 1):.2f}", rng.choice(["1", "1.0", "2"]), str(rng.randrange(9)), "0.1", rng.choice("nsw"), "+7", "1"]
-        cells = [rng.choice([None, "", "?", "1e3", " 1", ".5", "1,5", "NaN"]) if rng.random() < 0.1 else c for c in cells]
+        cells = [f"{rng.gauss(0, 1):.2f}", rng.choice(["1", "1.0", "2"]), str(rng.randrange(9))]
+        cells += ["0.1", rng.choice("nsw"), "+7", "1"]
+        cells = [rng.choice(odd_cells) if rng.random() < 0.1 else cell for cell in cells]
         cells = rng.choice([cells] * 8 + [cells[:2], [], [*cells, "4", "surplus"]])
-        records.append({"record_id": record_id, "dataset_id": rng.choice([53, 53, 53, 2, 3, 6, 7, 98, 99]), "cells": cells})
-    catalog = [{"dataset_id": key, "dataset_name": f"Set {key}", "task": task} for key, task in tasks.items()]
+        dataset_id = rng.choice([53, 53, 53, 2, 3, 6, 7, 98, 99])
+        records.append({"record_id": record_id, "dataset_id": dataset_id, "cells": cells})
+    catalog = [
+        {"dataset_id": key, "dataset_name": f"Set {key}", "task": task} for task, keys in tasks.items() for key in keys
+    ]
     return {"dataset_catalog": catalog, "dataset_variables": variables, "dataset_records": records}
 
 

@@ -8,13 +8,15 @@ from xml.dom import minidom
 from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
-SALES_HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+SALES_HEADER = "InvoiceNo StockCode Description Quantity InvoiceDate UnitPrice CustomerID Country".split()
 
 # Cell styles 1 and 2 are dates; 3 only looks like one, as its letters are a colour and a literal.
 STYLES = f"""<styleSheet xmlns="{MAIN}">
-<numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/><numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts>
+<numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/>
+<numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts>
 <cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>
 <cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
 
@@ -30,16 +32,21 @@ def zipped(files, compression=zipfile.ZIP_DEFLATED):
 
 def _relationships(*links):
     entries = "".join(f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{path}"/>' for key, kind, path in links)
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{entries}</Relationships>'
+    return f'<Relationships xmlns="{PACKAGE}">{entries}</Relationships>'
+
+
+def _worksheet(sheet_data):
+    return f'<worksheet xmlns="{MAIN}"><sheetData>{sheet_data}</sheetData></worksheet>'
 
 
 def workbook_of_xml(sheet_data, shared="", date1904=False):
     """Wrap the rows of a sheet in a workbook. Its first tab is stored second, behind a decoy."""
+    tabs = '<sheet name="Lines" sheetId="2" r:id="r2"/><sheet name="Decoy" sheetId="1" r:id="r1"/>'
+    book = f'<workbookPr date1904="{int(date1904)}"/><sheets>{tabs}</sheets>'
     return zipped(
         {
             "_rels/.rels": _relationships(("r1", "officeDocument", "xl/workbook.xml")),
-            "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><workbookPr date1904="{int(date1904)}"/><sheets>'
-            '<sheet name="Lines" sheetId="2" r:id="r2"/><sheet name="Decoy" sheetId="1" r:id="r1"/></sheets></workbook>',
+            "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{book}</workbook>',
             "xl/_rels/workbook.xml.rels": _relationships(
                 ("r1", "worksheet", "worksheets/sheet1.xml"),
                 ("r2", "worksheet", "/xl/worksheets/sheet2.xml"),
@@ -48,8 +55,8 @@ def workbook_of_xml(sheet_data, shared="", date1904=False):
             ),
             "xl/styles.xml": STYLES,
             "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
-            "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData><row><c><v>0</v></c></row></sheetData></worksheet>',
-            "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{sheet_data}</sheetData></worksheet>',
+            "xl/worksheets/sheet1.xml": _worksheet("<row><c><v>0</v></c></row>"),
+            "xl/worksheets/sheet2.xml": _worksheet(sheet_data),
         }
     )
 
@@ -107,7 +114,8 @@ def naive_sheet(row):
         return "".join(piece.data for element in find(node, tag) for piece in element.childNodes)
 
     link = find(parts["workbook.xml"], "sheet")[0].getAttribute("r:id")
-    (path,) = [r.getAttribute("Target") for r in find(parts["workbook.xml.rels"], "Relationship") if r.getAttribute("Id") == link]
+    links = find(parts["workbook.xml.rels"], "Relationship")
+    (path,) = [entry.getAttribute("Target") for entry in links if entry.getAttribute("Id") == link]
     day_zero = _day_zero(find(parts["workbook.xml"], "workbookPr")[0].getAttribute("date1904") == "1")
     strings = [text(item) for item in find(parts["sharedStrings.xml"], "si")] if "sharedStrings.xml" in parts else []
     formats = [style.getAttribute("numFmtId") for style in find(find(parts["styles.xml"], "cellXfs")[0], "xf")]

@@ -3,10 +3,12 @@
 import hashlib
 import io
 import json
+import os
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark import TaskContext
 
 from tablework.retail.deliveries import load_sales
 from tablework.sources import downloads, json_pages
@@ -62,7 +64,8 @@ def test_only_web_addresses_are_opened_by_default(url):
 def test_from_urls_or_files_to_sales_lines(spark, tmp_path):
     archive = tmp_path / "sales.zip"
     archive.write_bytes(zipped({"a.xlsx": workbook([["Quantity", "UnitPrice"], [-2, 1.5], [None, 1.5]])}))
-    urls = spark.createDataFrame([(1, archive.as_uri()), (2, (tmp_path / "gone").as_uri())], "archive_id long, url string")
+    missing = tmp_path / "gone"
+    urls = spark.createDataFrame([(1, archive.as_uri()), (2, missing.as_uri())], "archive_id long, url string")
     store = Store(spark)
     assert_rows(load_sales(downloads.fetch_urls(urls, FILES), store).select("sales_amount"), [(-3.0,), (None,)])
     assert_rows(store.read("failed_downloads").select("archive_id", "reason"), [(2, "bad_status")])
@@ -80,9 +83,28 @@ def test_copies_are_whole_and_a_rerun_adds_none(spark, tmp_path):
     assert list((tmp_path / "copies").iterdir()) == [Path(copied.path.removeprefix("file:"))]
 
 
+def test_a_task_that_dies_halfway_through_a_copy_leaves_one_whole_file(spark, tmp_path):
+    content = b"0123456789" * 1_000_000
+
+    class DyingAnswer(io.BytesIO):
+        status, headers = 200, {}
+
+        def read(self, size):
+            if self.tell() and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return super().read(size)
+
+    urls = spark.createDataFrame([("https://data.example/a",)], "url string")
+    client = downloads.Client(opener=lambda url, timeout: DyingAnswer(content))
+    copied = downloads.copy_urls(urls, str(tmp_path), client).first()
+    assert copied.sha256 == hashlib.sha256(content).hexdigest() and len(list(tmp_path.glob("_draft-*"))) == 1
+    assert [row.content for row in spark.read.format("binaryFile").load(str(tmp_path)).collect()] == [content]
+
+
 def test_paging_loses_and_repeats_nothing(spark, tmp_path):
     for offset, limit in [(0, 10), (10, 10), (20, 5)]:
         (tmp_path / f"{offset}-{limit}").write_text(json.dumps([{"n": n} for n in range(offset, offset + limit)]))
-    fetches = downloads.fetch_pages(spark, tmp_path.as_uri() + "/{offset}-{limit}", n_records=25, page_size=10, client=FILES)
+    template = tmp_path.as_uri() + "/{offset}-{limit}"
+    fetches = downloads.fetch_pages(spark, template, n_records=25, page_size=10, client=FILES)
     records = json_pages.page_records(json_pages.settle_pages(fetches, ["n"]))
     assert_rows(records.select("record.n"), [(str(n),) for n in range(25)])

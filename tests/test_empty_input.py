@@ -15,8 +15,8 @@ N_ROWS = {
     "call_column_profile": 35,
     "calls_by_weekday_hour": 168,
     "weekly_call_forecast": 52,
-    **dict.fromkeys(["call_row_count", "call_type_count", "response_summary", "distinct_call_count", "dataset_metadata"], 1),
-    **dict.fromkeys(["total_alarms", "mean_delay", "shortest_delay", "longest_delay"], 1),
+    **dict.fromkeys(["call_row_count", "call_type_count", "response_summary", "distinct_call_count"], 1),
+    **dict.fromkeys(["total_alarms", "mean_delay", "shortest_delay", "longest_delay", "dataset_metadata"], 1),
 }
 
 

@@ -38,7 +38,10 @@ def test_distinct_counts(spark, data_dir):
 
 def test_percentiles(spark, data_dir):
     delay = "response_delayed_in_secs"
-    statement = f"SELECT call_type, list({delay} ORDER BY {delay}) FROM calls WHERE {delay} > 0 AND call_type IS NOT NULL GROUP BY 1"
+    statement = f"""
+        SELECT call_type, list({delay} ORDER BY {delay}) FROM calls
+        WHERE {delay} > 0 AND call_type IS NOT NULL GROUP BY 1
+    """
     exact = dict(typed_calls(data_dir, statement))
     estimated = tuples(call_reports.approx_delay_percentiles(spark, data_dir))
     assert {row[0]: row[1] for row in estimated} == {call_type: len(delays) for call_type, delays in exact.items()}
@@ -50,11 +53,13 @@ def test_percentiles(spark, data_dir):
 
 
 def test_frequent_addresses(spark, data_dir):
-    exact = dict(tuples(run_sql(data_dir, "SELECT address, count(*) FROM fire_calls WHERE address IS NOT NULL GROUP BY 1")))
+    statement = "SELECT address, count(*) FROM fire_calls WHERE address IS NOT NULL GROUP BY 1"
+    exact = dict(tuples(run_sql(data_dir, statement)))
     total, found = sum(exact.values()), tuples(call_reports.approx_frequent_addresses(spark, data_dir))
     assert {address for address, n in exact.items() if n > 0.001 * total} <= {row[0] for row in found}
     for address, estimate, n_total in found:
-        assert n_total == total and exact[address] >= 0.0005 * total and abs(estimate - exact[address]) <= 0.0005 * total
+        assert n_total == total and exact[address] >= 0.0005 * total
+        assert abs(estimate - exact[address]) <= 0.0005 * total
 
 
 def test_sample_is_fair_and_holds_whole_calls(spark, data_dir):

@@ -9,7 +9,14 @@ from tests.support.tables import assert_matches_sql, run_sql, tuples
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if expected_sql(name)]
-RANKED = ["top_call_types", "top_call_types_chart", "call_years", "busiest_weeks", "worst_neighborhoods", "weeks_by_volume"]
+RANKED = [
+    "top_call_types",
+    "top_call_types_chart",
+    "call_years",
+    "busiest_weeks",
+    "worst_neighborhoods",
+    "weeks_by_volume",
+]
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -30,7 +30,8 @@ def test_a_long_export_is_staged_in_parts_and_read_whole(spark, awkward_tables,
     lines = read_table(spark, awkward_tables, "call_csv_lines")
     folder = staging.stage_csv(lines, str(tmp_path), CALL_SCHEMA.names, lines_per_block=50)
     assert len(list(tmp_path.glob("export_5_part_*.csv"))) == 7
-    assert_matches_sql(csv_files.read_csv(spark, folder, CALL_SCHEMA), awkward_tables, expected_sql("fire_calls_csv_load"))
+    rows = csv_files.read_csv(spark, folder, CALL_SCHEMA)
+    assert_matches_sql(rows, awkward_tables, expected_sql("fire_calls_csv_load"))
 
 
 def test_a_long_export_is_copied_byte_for_byte_and_a_rerun_completes_it(spark, awkward_tables, tmp_path):
@@ -45,7 +46,9 @@ def test_a_long_export_is_copied_byte_for_byte_and_a_rerun_completes_it(spark, a
 
 
 @pytest.mark.parametrize("name", ["fire_calls_typed_load", "fire_calls_upsert", "call_api_full_load"])
-def test_a_load_stopped_before_its_commit_shows_nothing_and_can_be_rerun(spark, awkward_tables, tmp_path, monkeypatch, name):
+def test_a_load_stopped_before_its_commit_shows_nothing_and_can_be_rerun(
+    spark, awkward_tables, tmp_path, monkeypatch, name
+):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -71,7 +74,8 @@ def test_sound_and_quarantined_lines_are_all_the_data_lines(spark, awkward_table
     sound = Store(spark, str(tmp_path)).read("calls")
     assert sound.schema == CALL_SCHEMA
     assert sound.count() + quarantine.count() == run_sql(awkward_tables, expected_sql("fire_calls_csv_load")).num_rows
-    assert {row.reason for row in quarantine.collect()} == {"too_few_fields", "too_many_fields", "bad_value", "no_row_id"}
+    reasons = {row.reason for row in quarantine.collect()}
+    assert reasons == {"too_few_fields", "too_many_fields", "bad_value", "no_row_id"}
 
 
 @pytest.mark.parametrize("order", [[(1, 30), (2, 4, 5)], [(5,), (1, 2, 4, 30)]])
@@ -82,7 +86,8 @@ def test_exports_can_be_merged_in_any_order_and_again(spark, awkward_tables, tmp
         add_file(data_dir, "call_csv_lines", [row for row in awkward.line_rows() if row["export_id"] in export_ids])
         merged = call_loads.fire_calls_upsert(spark, data_dir, target)
     assert_matches_sql(merged, awkward_tables, expected_sql("fire_calls_upsert"))
-    assert_matches_sql(Store(spark, target).read("quarantine"), awkward_tables, expected_sql("fire_calls_csv_validation"))
+    quarantine = Store(spark, target).read("quarantine")
+    assert_matches_sql(quarantine, awkward_tables, expected_sql("fire_calls_csv_validation"))
 
     before = Store(spark, target).folders()
     call_loads.fire_calls_upsert(spark, awkward_tables, target)
@@ -91,7 +96,8 @@ def test_exports_can_be_merged_in_any_order_and_again(spark, awkward_tables, tmp
 
 def test_pages_without_a_usable_fetch_are_listed(spark, awkward_tables, tmp_path):
     call_loads.call_api_full_load(spark, awkward_tables, str(tmp_path))
-    assert_rows(Store(spark, str(tmp_path)).read("missing_pages").select("page_offset", "last_status"), [(900, 200), (950, None)])
+    missing = Store(spark, str(tmp_path)).read("missing_pages")
+    assert_rows(missing.select("page_offset", "last_status"), [(900, 200), (950, None)])
 
 
 def test_every_key_gets_a_column_even_if_it_differs_only_in_case(spark, awkward_tables, tmp_path):
@@ -123,10 +129,14 @@ def test_features_and_targets_stay_aligned(spark, awkward_tables, tmp_path, capl
     with caplog.at_level(logging.INFO, "tablework"):
         values = dataset_reports.dataset_load(spark, awkward_tables, target=str(tmp_path)).collect()
     store = Store(spark, str(tmp_path))
-    assert store.read("features").columns == ["record_id", "size (mm)", "load.ratio", "Load.Ratio_2", "site", "record_id_2"]
+    names = store.read("features").columns
+    assert names == ["record_id", "size (mm)", "load.ratio", "Load.Ratio_2", "site", "record_id_2"]
     assert "Set 53" in caplog.text and store.read("catalog_entry").first().dataset_name == "Set 53"
 
-    by_place = {(v.record_id, v.var_position): v.text_value if v.var_position in (2, 5) else v.number_value for v in values}
+    by_place = {
+        (value.record_id, value.var_position): value.text_value if value.var_position in (2, 5) else value.number_value
+        for value in values
+    }
     record_ids = {value.record_id for value in values}
     for name, positions in {"features": (1, 3, 4, 5, 7), "targets": (2, 6)}.items():
         expected = [(record_id, *(by_place[record_id, position] for position in positions)) for record_id in record_ids]

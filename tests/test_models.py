@@ -64,7 +64,8 @@ def test_classifier(spark, data_dir, large):
         assert {row.predicted for row in rows} <= set(training)
         if data_dir == large:
             commonest, labelled = Counter(training).most_common(1)[0][0], [row for row in rows if row.actual]
-            assert sum(row.predicted != row.actual for row in labelled) <= sum(row.actual != commonest for row in labelled) / 2
+            mistakes = sum(row.predicted != row.actual for row in labelled)
+            assert mistakes <= sum(row.actual != commonest for row in labelled) / 2
     assert not results
 
 
@@ -94,8 +95,9 @@ def test_dataset_clusters(spark, data_dir, large):
         labels = np.array([results.pop(record["record_id"]) for record in records])
         assert set(labels) <= {1, 2, 3, 4}
         if data_dir == large:
-            numeric = [v for v in variables if v["var_role"] == "Feature" and v["var_type"] in ("Continuous", "Integer")]
-            raw = pd.DataFrame([[number(cell(record, v["var_position"])) for v in numeric] for record in records], dtype=float)
+            features = [variable for variable in variables if variable["var_role"] == "Feature"]
+            positions = [v["var_position"] for v in features if v["var_type"] in ("Continuous", "Integer")]
+            raw = pd.DataFrame([[number(cell(record, at)) for at in positions] for record in records], dtype=float)
             points = ((raw - raw.mean()) / raw.std(ddof=0)).fillna(0).to_numpy()
             means = np.array([points[labels == label].mean(axis=0) for label in (1, 2, 3, 4)])
             distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -116,7 +118,8 @@ def test_demand_centres(spark, data_dir, large):
 
     assert [row[0] for row in rows] == list(range(1, 13)) and centres.tolist() == sorted(centres.tolist())
     assert [row[3] for row in rows] == np.bincount(nearest).tolist() and min(row[3] for row in rows) > 0
-    assert all(np.hypot(*(points[nearest == place].mean(axis=0) - centre)) <= 0.0005 for place, centre in enumerate(centres))
+    for place, centre in enumerate(centres):
+        assert np.hypot(*(points[nearest == place].mean(axis=0) - centre)) <= 0.0005
     assert distances.min(axis=1).sum() <= 0.12 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
@@ -130,12 +133,13 @@ def test_fewer_locations_than_centres(spark):
 def test_slow_response_risk(spark, data_dir, large):
     result = call_reports.slow_response_model(spark, data_dir).toPandas()
     delay = "response_delayed_in_secs"
-    expected = typed_calls(data_dir, f"SELECT row_id, {delay} > 300 FROM calls WHERE {delay} > 0 AND year(incident_date) >= 2024")
-    assert_rows(list(zip(result.row_id, result.is_slow.tolist())), expected)
+    asked = f"SELECT row_id, {delay} > 300 FROM calls WHERE {delay} > 0 AND year(incident_date) >= 2024"
+    assert_rows(list(zip(result.row_id, result.is_slow.tolist())), typed_calls(data_dir, asked))
     assert result.slow_probability.between(0, 1).all()
     if data_dir == large:
         n_slow, n_fast = result.is_slow.sum(), (~result.is_slow).sum()
-        area_under_curve = (result.slow_probability.rank()[result.is_slow].sum() - n_slow * (n_slow + 1) / 2) / (n_slow * n_fast)
+        rank_sum = result.slow_probability.rank()[result.is_slow].sum()
+        area_under_curve = (rank_sum - n_slow * (n_slow + 1) / 2) / (n_slow * n_fast)
         assert area_under_curve >= 0.85 and abs(result.slow_probability.mean() - result.is_slow.mean()) <= 0.02
 
 
@@ -146,14 +150,16 @@ def test_risk_ignores_what_happens_after_dispatch(spark, awkward_tables):
 
     def with_arrival(text):
         later = dict.fromkeys(["response_dttm", "transport_dttm", "hospital_dttm", "available_dttm"], F.lit(text))
-        rows = known.withColumns({**later, "on_scene_dttm": F.when(is_upcoming, text).otherwise(F.col("on_scene_dttm"))})
+        arrival = F.when(is_upcoming, text).otherwise(F.col("on_scene_dttm"))
+        rows = known.withColumns({**later, "on_scene_dttm": arrival})
         return call_models.slow_response_risk(rows).select("row_id", F.round("slow_probability", 6))
 
     assert_rows(with_arrival("01/01/2024 03:01:00 AM"), tuples(with_arrival("06/01/2024 01:00:00 AM")))
 
 
 def test_weekly_forecast(spark, data_dir, large):
-    volumes = dict(typed_calls(data_dir, "SELECT date_trunc('week', incident_date)::DATE, count(*) FROM calls GROUP BY 1"))
+    per_week = "SELECT date_trunc('week', incident_date)::DATE, count(*) FROM calls GROUP BY 1"
+    volumes = dict(typed_calls(data_dir, per_week))
     rows = sorted(tuples(call_reports.weekly_call_forecast(spark, data_dir)))
     mondays = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(52)]
     assert [row[:2] for row in rows] == [(monday, volumes.get(monday, 0)) for monday in mondays]
@@ -166,12 +172,15 @@ def test_weekly_forecast(spark, data_dir, large):
 def test_forecast_ignores_the_weeks_it_forecasts(spark, small):
     calls = read_table(spark, small, "fire_calls")
     earlier = calls.where(~F.col("call_date").endswith("2024"))
-    assert_rows(call_models.weekly_forecast(earlier).drop("actual"), tuples(call_models.weekly_forecast(calls).drop("actual")))
+    without, with_all = (call_models.weekly_forecast(rows).drop("actual") for rows in (earlier, calls))
+    assert_rows(without, tuples(with_all))
 
 
 def test_group_imputation(spark, data_dir, large):
     rows = tuples(call_reports.call_type_group_imputation(spark, data_dir))
-    asked = "SELECT row_id, call_number, call_type_group FROM fire_calls WHERE call_type_group IS NULL OR call_number % 5 = 0"
+    asked = """
+        SELECT row_id, call_number, call_type_group FROM fire_calls WHERE call_type_group IS NULL OR call_number % 5 = 0
+    """
     assert_rows([row[:3] for row in rows], tuples(run_sql(data_dir, asked)))
     assert all(row[3] is not None for row in rows)
     if data_dir == large:
@@ -195,7 +204,8 @@ def test_recommendations(spark, data_dir, large):
     owned, later = defaultdict(set), defaultdict(set)
     for line in read_rows(data_dir, "retail_lines"):
         if None not in (line["customer_id"], line["stock_code"], line["invoice_date"]) and (line["quantity"] or 0) > 0:
-            (owned if line["invoice_date"] < datetime(2023, 10, 1) else later)[line["customer_id"]].add(line["stock_code"])
+            period = owned if line["invoice_date"] < datetime(2023, 10, 1) else later
+            period[line["customer_id"]].add(line["stock_code"])
     buyers = Counter(product for products in owned.values() for product in products)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
     lists = defaultdict(dict)
@@ -208,7 +218,8 @@ def test_recommendations(spark, data_dir, large):
         candidates, picks = [product for product in chart if product not in products], set(lists[customer].values())
         assert sorted(lists[customer]) == list(range(1, min(10, len(candidates)) + 1))
         assert len(picks) == len(lists[customer]) and picks <= set(candidates)
-        hits, popular_hits = hits + len(picks & later[customer]), popular_hits + len(set(candidates[:10]) & later[customer])
+        hits += len(picks & later[customer])
+        popular_hits += len(set(candidates[:10]) & later[customer])
     assert data_dir != large or hits >= 1.2 * popular_hits
 
 

@@ -38,7 +38,8 @@ def test_intervals_merge_across_periods(spark, gap, period):
     rng = random.Random(gap)
     starts = [rng.randrange(-500, 3000) for _ in range(250)]
     rows = [(rng.choice("aaab"), start, start + rng.choice([0, 0, 1, 10, 65]), 1) for start in starts]
-    merged = merge_intervals(spark.createDataFrame(rows, "key string, start long, end long, n int"), ["key"], ["n"], gap, period)
+    intervals = spark.createDataFrame(rows, "key string, start long, end long, n int")
+    merged = merge_intervals(intervals, ["key"], ["n"], gap, period)
 
     expected = []
     for key, start, end, n in sorted(rows):
@@ -68,7 +69,8 @@ def test_components_of_a_chain_a_hub_and_small_groups(spark, finish_edges):
 @pytest.mark.parametrize("min_together", [1, 2, 3])
 def test_pairs_are_exact_with_groups_of_every_size(spark, min_together):
     rng = random.Random(4)
-    baskets = {group: set(rng.sample(range(40), size)) for group, size in enumerate([40, 30, 30, 20, 9, *[1, 2, 3, 4] * 15])}
+    sizes = [40, 30, 30, 20, 9, *[1, 2, 3, 4] * 15]
+    baskets = {group: set(rng.sample(range(40), size)) for group, size in enumerate(sizes)}
     rows = [(group, item) for group, items in baskets.items() for item in items]
     entries = spark.createDataFrame([*rows, *rows[:9], (None, 1), (1, None)], "basket int, product int")
 
@@ -80,7 +82,8 @@ def test_pairs_are_exact_with_groups_of_every_size(spark, min_together):
 
 def test_giant_group_is_not_paired_up(spark):
     """Its 200,000 items are all frequent, and would make twenty billion pairs."""
-    entries = spark.range(200_000).selectExpr("id AS product", "explode(array(-1, id DIV 2, 1000000 + id DIV 2)) AS basket")
+    baskets = "explode(array(-1, id DIV 2, 1000000 + id DIV 2)) AS basket"
+    entries = spark.range(200_000).selectExpr("id AS product", baskets)
     pairs = frequent_pairs(entries, "basket", "product", min_together=3)
     assert tuple(pairs.agg(F.count("*"), F.max("n_together")).first()) == (100_000, 3)
 
@@ -126,7 +129,10 @@ def test_lookup_matches_no_null_keys(spark):
 
 def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     """Frequent values come first and are then buried under far more rare ones than the sketch can track."""
-    value = "CASE WHEN id < 100000 THEN 'hot' WHEN id < 104000 THEN concat('w', id % 10) WHEN id < 105000 THEN concat('c', id % 10) ELSE string(id) END"
+    value = """
+        CASE WHEN id < 100000 THEN 'hot' WHEN id < 104000 THEN concat('w', id % 10)
+             WHEN id < 105000 THEN concat('c', id % 10) ELSE string(id) END
+    """
     rows = spark.range(0, 300_000, numPartitions=5).selectExpr(f"{value} AS value")
     found = {row.value: row for row in frequent_values(rows, "value", 0.001).collect()}
     truth = {"hot": 100_000, **{f"w{i}": 400 for i in range(10)}}

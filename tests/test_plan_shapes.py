@@ -7,6 +7,7 @@ import pytest
 from tablework.calls import questions
 from tablework.plans import call_loads, call_reports, workbook_loads
 from tablework.plans.registry import all_jobs
+from tablework.session import overridden, spread
 from tablework.sources.tables import read_table
 from tablework.sources.workbooks import read_sheets
 from tablework.storage.store import Store
@@ -33,7 +34,8 @@ def columns_read(rows):
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.__module__.endswith("_reports")])
 def test_reports_use_neither_python_nor_cross_joins(spark, awkward_tables, name):
-    assert not re.search("EvalPython|InArrow|InPandas|CartesianProduct|NestedLoopJoin", plan(JOBS[name](spark, awkward_tables)))
+    result = JOBS[name](spark, awkward_tables)
+    assert not re.search("EvalPython|InArrow|InPandas|CartesianProduct|NestedLoopJoin", plan(result))
 
 
 def test_top_k_reads_one_column_and_does_not_sort_everything(spark, small):
@@ -49,7 +51,8 @@ def test_each_time_is_parsed_once(spark, small, name):
 
 def test_filters_reach_the_files(spark, small):
     assert re.search(r"PushedFilters: \[.*In\(zipcode", plan(call_reports.zip_neighborhoods(spark, small)))
-    assert re.search(r"PushedFilters: \[.*StringEndsWith\(call_date,/2018\)", plan(call_reports.worst_neighborhoods(spark, small)))
+    worst = call_reports.worst_neighborhoods(spark, small)
+    assert re.search(r"PushedFilters: \[.*StringEndsWith\(call_date,/2018\)", plan(worst))
 
 
 def test_a_year_of_the_stored_table_is_one_partition(spark, small, tmp_path):
@@ -66,4 +69,11 @@ def test_archives_from_enough_files_are_decoded_without_a_shuffle(spark, tmp_pat
     for _ in range(spark.sparkContext.defaultParallelism):
         data_dir = add_file(tmp_path, "retail_archives", archive_rows()[:1])
     assert "Exchange" not in plan(workbook_loads.xlsx_scan(spark, data_dir))
-    assert columns_read(read_sheets(read_table(spark, data_dir, "retail_archives"))) == [{"archive_id", "http_status", "body"}]
+    sheets = read_sheets(read_table(spark, data_dir, "retail_archives"))
+    assert columns_read(sheets) == [{"archive_id", "http_status", "body"}]
+
+
+def test_one_file_is_spread_only_if_it_is_small(spark, large):
+    assert "Exchange" in plan(spread(read_table(spark, large, "retail_archives"), "archive_id"))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert "Exchange" not in plan(spread(read_table(spark, large, "retail_archives"), "archive_id"))

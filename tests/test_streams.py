@@ -86,7 +86,8 @@ def test_a_file_counts_once_whatever_its_date(spark, awkward_tables, tmp_path):
 
 def test_unsound_lines_are_set_aside(spark, awkward_tables, tmp_path):
     streams.stream_call_upsert(spark, awkward_tables, str(tmp_path), files_per_batch=2)
-    assert_matches_sql(Store(spark, str(tmp_path)).read("quarantine"), awkward_tables, expected_sql("fire_calls_csv_validation"))
+    quarantine = Store(spark, str(tmp_path)).read("quarantine")
+    assert_matches_sql(quarantine, awkward_tables, expected_sql("fire_calls_csv_validation"))
 
 
 def test_a_checkpoint_that_is_older_than_the_tables_is_refused(spark, awkward_tables, tmp_path):

@@ -35,11 +35,14 @@ def seconds(*moment):
 
 
 def test_every_way_to_store_a_cell():
-    shared = "<si><t>plain</t></si><si><r><t>ri</t></r><r><rPr><b/></rPr><t>ch</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    styled = "<si><r><t>ri</t></r><r><rPr><b/></rPr><t>ch</t></r><rPh><t>hint</t></rPh></si>"
+    shared = f"<si><t>plain</t></si>{styled}<si><t/></si>"
     sheet = """
-        <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c t="str"><f>A1</f><v>a_x000D_b</v></c></row>
+        <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c>
+            <c t="str"><f>A1</f><v>a_x000D_b</v></c></row>
         <row><c r="AB3" t="inlineStr"><is><t xml:space="preserve"> 007 </t></is></c><c t="b"><v>0</v></c></row>
-        <row r="5"><c r="A5" s="1"/><c r="B5" t="e"><v>#N/A</v></c><c r="C5" t="s"><v>2</v></c><c t="s"><v>9</v></c></row>
+        <row r="5"><c r="A5" s="1"/><c r="B5" t="e"><v>#N/A</v></c><c r="C5" t="s"><v>2</v></c>
+            <c t="s"><v>9</v></c></row>
         <row r="9"><c r="A9"><f>1+1</f><v>2</v></c><c r="B9" s="3"><v>1.5E3</v></c><c r="C9" s="1"><v>-1</v></c></row>
     """
     assert decode(workbook_of_xml(sheet, shared)) == [
@@ -61,7 +64,8 @@ def test_every_way_to_store_a_cell():
     ],
 )
 def test_dates_in_both_systems(cell, date1904, moment):
-    assert decode(workbook_of_xml(f"<row>{cell}</row>", date1904=date1904)) == [(1, [(1, "datetime", None, seconds(*moment))])]
+    rows = decode(workbook_of_xml(f"<row>{cell}</row>", date1904=date1904))
+    assert rows == [(1, [(1, "datetime", None, seconds(*moment))])]
 
 
 VALUES = st.one_of(
@@ -111,7 +115,8 @@ def test_unpacking_is_whole_or_not_at_all(spark, tmp_path):
     files = [("dir/", b""), ("dir/É.txt", b"one"), ("twice", b"first"), ("twice", b"second"), ("empty", b"")]
     damaged = zipped({"good": "fine", "bad": "checksummed"}, zipfile.ZIP_STORED).replace(b"checksummed", b"checksummeD")
     bodies = [zipped(files), zipped({"dir/": ""}), damaged, None]
-    rows = [*(download(archive_id, body) for archive_id, body in enumerate(bodies)), download(9, zipped(files), status=206)]
+    rows = [download(archive_id, body) for archive_id, body in enumerate(bodies)]
+    rows.append(download(9, zipped(files), status=206))
     target = str(tmp_path / "out")
 
     assert_rows(
@@ -126,7 +131,8 @@ def test_unpacked_files_of_the_sample_tables(spark, small):
     expected = []
     for row in read_rows(small, "retail_archives"):
         if row["http_status"] == 200 and zipfile.is_zipfile(body := io.BytesIO(row["body"] or b"")):
-            expected += [(row["archive_id"], entry.filename, entry.file_size) for entry in zipfile.ZipFile(body).infolist()]
+            entries = zipfile.ZipFile(body).infolist()
+            expected += [(row["archive_id"], entry.filename, entry.file_size) for entry in entries]
     files = workbook_loads.zip_explode(spark, small).where("outcome = 'ok'").select("archive_id", "member", "n_bytes")
     assert_rows(files, [file for file in expected if not file[1].endswith("/")])
     assert_rows(lookups.workbook_files(spark, small), [file for file in expected if file[1].lower().endswith(".xlsx")])
@@ -177,7 +183,8 @@ def test_sales_lines_and_failed_downloads(spark, data_dir, tmp_path):
             quantity, price = whole(quantity), only(float, price)
             amount = None if quantity is None or price is None else quantity * price
             texts = map(as_text, (invoice, code, description))
-            expected.append((row["archive_id"], *texts, quantity, only(datetime, moment), price, whole(customer), as_text(country), amount))
+            others = (quantity, only(datetime, moment), price, whole(customer), as_text(country), amount)
+            expected.append((row["archive_id"], *texts, *others))
     assert_rows(workbook_loads.retail_sales_amount(spark, data_dir, str(tmp_path)), expected)
     assert_rows(Store(spark, str(tmp_path)).read("failed_downloads").select("archive_id", "url"), failed)
 
@@ -206,7 +213,11 @@ def test_inferred_types(spark, data_dir):
 
 def test_load_without_a_schema_pools_all_workbooks(spark, tmp_path):
     noon = datetime(2023, 1, 1, 12)
-    first = [["code", "n.1", "when", "CODE", "big", 2024], [1, 1, noon, "007", 1e19, True], [2, None, None, None, 1, None]]
+    first = [
+        ["code", "n.1", "when", "CODE", "big", 2024],
+        [1, 1, noon, "007", 1e19, True],
+        [2, None, None, None, 1, None],
+    ]
     second = [["code", "price", "blank", "sheet_row"], ["C2", 2.5, None, 7], [1e20, 2, None, None]]
     rows = [download(number, zipped({"a.xlsx": workbook(sheet)})) for number, sheet in enumerate([first, second])]
     table = workbook_loads.zipped_xlsx_load(spark, add_file(tmp_path, "retail_archives", rows))
@@ -236,7 +247,8 @@ def latest_good_downloads(rows):
 
 
 def test_refresh(spark, data_dir):
-    assert_rows(workbook_loads.retail_archive_refresh(spark, data_dir), latest_good_downloads(read_rows(data_dir, "retail_archives")))
+    expected = latest_good_downloads(read_rows(data_dir, "retail_archives"))
+    assert_rows(workbook_loads.retail_archive_refresh(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("direction", [1, -1])
