@@ -103,10 +103,9 @@ def _busy_intervals(calls: DataFrame) -> DataFrame:
 
 def unit_busy_time(calls: DataFrame) -> DataFrame:
     """Total each unit's busy time. Assignments that overlap or touch form one spell and count once."""
-    intervals = _busy_intervals(calls).distinct().withColumn("n_intervals", F.lit(1))
     length = F.col("end") - F.col("start")
     return (
-        merge_intervals(intervals, ["unit_id"], totals=["n_intervals"])
+        merge_intervals(_busy_intervals(calls), ["unit_id"])
         .groupBy("unit_id")
         .agg(
             F.sum("n_intervals").alias("n_intervals"),

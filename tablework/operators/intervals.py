@@ -1,67 +1,36 @@
 """Intervals on a clock of whole seconds, held in columns ``start`` and ``end``.
 
-Intervals are cut at fixed times and reduced to one row per key and starting second before any window runs. A window
-then sees at most one row for each second of its period, however many rows the key has.
+Both operators sweep through time with running aggregates, so their work depends neither on how many intervals one key
+has nor on how long an interval is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.clock import SECONDS_PER_DAY
+from tablework.operators.ordered import OrderedRows
 
 
-def _cut(intervals: DataFrame, keys: Sequence[str], totals: Sequence[str], period: int) -> DataFrame:
-    """Cut intervals into one piece for each period that they touch. Totals stay with the first piece."""
-    first, last = F.floor(F.col("start") / period), F.floor(F.col("end") / period)
-    opens = F.col("period") * period
-    return (
-        intervals.withColumn("period", F.explode(F.sequence(first, last)))
-        .select(
-            *keys,
-            "period",
-            F.greatest("start", opens).alias("start"),
-            F.least("end", opens + period).alias("end"),
-            *(F.when(F.col("period") == first, F.col(name)).otherwise(0).alias(name) for name in totals),
-        )
-        .groupBy(*keys, "period", "start")
-        .agg(F.max("end").alias("end"), *(F.sum(name).alias(name) for name in totals))
-    )
-
-
-def _merge_within(pieces: DataFrame, group: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    """Merge the pieces of each group that overlap or touch."""
-    in_order = Window.partitionBy(*group).orderBy("start")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("_opening", F.when(reach >= F.col("start"), None).otherwise(F.col("start")))
-        .withColumn("_opening", F.max("_opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*group, F.col("_opening").alias("start"))
-        .agg(F.max("end").alias("end"), *(F.sum(name).alias(name) for name in totals))
-    )
-
-
-def merge_intervals(
-    intervals: DataFrame,
-    keys: Sequence[str],
-    totals: Sequence[str] = (),
-    gap: int = 0,
-    period: int = 14 * SECONDS_PER_DAY,
-) -> DataFrame:
+def merge_intervals(intervals: DataFrame, keys: Sequence[str], totals: Sequence[str] = (), gap: int = 0) -> DataFrame:
     """Merge each key's intervals that lie at most ``gap`` seconds apart, through chains of any length.
 
-    Returns ``keys``, ``start``, ``end`` and the summed ``totals``. Merging happens inside each ``period`` first; only
-    the pieces that touch a period's edges, two at most, then meet those of the key's other periods.
+    Returns ``keys``, ``start``, ``end``, the number of distinct intervals in ``n_intervals`` and the summed ``totals``.
     """
-    pieces = _cut(intervals.withColumn("end", F.col("end") + gap), keys, totals, period)
-    opens = F.col("period") * period
-    inside = (F.col("start") > opens) & (F.col("end") < opens + period)
-    merged = _merge_within(pieces, [*keys, "period"], totals).withColumn("period", F.when(inside, F.col("period")))
-    stitched = _merge_within(merged, [*keys, "period"], totals)
-    return stitched.select(*keys, "start", (F.col("end") - gap).alias("end"), *totals)
+    sums = [F.sum(name).alias(name) for name in totals]
+    distinct = intervals.groupBy(*keys, "start", "end").agg(F.lit(1).alias("n_intervals"), *sums)
+    is_continuation = F.col("start") <= F.col("_reach") + gap
+    swept = (
+        OrderedRows.of(distinct, keys, ["start", "end"])
+        .with_preceding(maxima={"_reach": "end"})
+        .with_columns(_opening=F.when(is_continuation, None).otherwise(F.col("start")))
+        .with_preceding(maxima={"_opened": "_opening"})
+    )
+    merged = swept.rows.groupBy(*keys, F.coalesce("_opening", "_opened").alias("start"))
+    return merged.agg(F.max("end").alias("end"), F.sum("n_intervals").alias("n_intervals"), *sums)
 
 
 def daily_peaks(intervals: DataFrame, member: str) -> DataFrame:
@@ -69,20 +38,21 @@ def daily_peaks(intervals: DataFrame, member: str) -> DataFrame:
 
     Intervals include their start but not their end. Returns ``peak`` and ``peak_second``, one row per day.
     """
-    pieces = _cut(intervals, [member], (), SECONDS_PER_DAY).where(F.col("start") < F.col("end"))
     steps = (
-        _merge_within(pieces, [member, "period"], ())
-        .select("period", F.expr("stack(2, start, 1, end, -1) AS (second, step)"))
-        .groupBy("period", "second")
+        merge_intervals(intervals, [member])
+        .select(F.expr("stack(2, start, 1, end, -1) AS (second, step)"))
+        .groupBy("second")
         .agg(F.sum("step").alias("step"))
     )
-    so_far = Window.partitionBy("period").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    # Each row closes a stretch of time, ``since`` the row before it, in which the ``level`` did not change.
+    stretches = OrderedRows.of(steps, [], ["second"]).with_preceding({"level": "step"}, {"since": "second"}).rows
+    first_day, last_day = F.floor(F.col("since") / SECONDS_PER_DAY), F.floor((F.col("second") - 1) / SECONDS_PER_DAY)
+    reached_at = F.greatest("since", F.col("day") * SECONDS_PER_DAY)
+    highest_first = F.struct(-F.col("level"), "since")
     return (
-        steps.withColumn("level", F.sum("step").over(so_far))
-        .groupBy("period")
-        .agg(
-            F.max("level").alias("peak"),
-            F.min_by("second", F.struct(-F.col("level"), "second")).alias("peak_second"),
-        )
-        .drop("period")
+        stretches.where(F.col("level") > 0)
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .groupBy("day")
+        .agg(F.max("level").alias("peak"), F.min_by(reached_at, highest_first).alias("peak_second"))
+        .drop("day")
     )

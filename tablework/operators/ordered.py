@@ -7,7 +7,7 @@ what came before from a summary of at most two rows per slice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,16 +25,24 @@ class OrderedRows:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    # The rows of each slice's first and last key: no other key can continue in another slice.
+    at_cuts: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
         """Slice ``rows``. The cuts come from a sample, so they are fixed by a checkpoint before anything uses them."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced), tuple(keys), tuple(order))
+        sliced = at_cuts = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        if keys:
+            key = F.struct(*keys)
+            ends = sliced.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("_ends"))
+            at_cuts = sliced.join(F.broadcast(ends), _SLICE).where(F.array_contains("_ends", key)).drop("_ends")
+        # Left to hashing, several slices would meet in one task.
+        one_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        return cls(one_per_task, tuple(keys), tuple(order), at_cuts)
 
     def with_columns(self, **columns: Column) -> OrderedRows:
         """Derive columns row by row, keeping the slices."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        return self._changed_by(lambda rows: rows.withColumns(columns))
 
     def with_preceding(
         self, totals: Mapping[str, str] | None = None, maxima: Mapping[str, str] | None = None
@@ -52,21 +60,17 @@ class OrderedRows:
 
         in_slice = [fold(source).alias(name) for name, (fold, source) in aggregates.items()]
         carry = F.struct(*(fold(name).over(earlier_slices).alias(name) for name, (fold, _) in aggregates.items()))
-        carried = self._rows_at_cuts().groupBy(*group).agg(*in_slice).select(*group, carry.alias("_carry"))
+        carried = F.broadcast(self.at_cuts.groupBy(*group).agg(*in_slice).select(*group, carry.alias("_carry")))
 
         local = {name: fold(source).over(earlier_rows) for name, (fold, source) in aggregates.items()}
         combined = {name: F.zeroifnull(name) + F.zeroifnull(f"_carry.{name}") for name in totals}
         combined |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
-        joined = self.rows.withColumns(local).join(F.broadcast(carried), group, "left")
-        return replace(self, rows=joined.withColumns(combined).drop("_carry"))
-
-    def _rows_at_cuts(self) -> DataFrame:
-        """Keep the rows of each slice's first and last key: no other key can continue in another slice."""
-        if not self.keys:
-            return self.rows
-        key = F.struct(*self.keys)
-        ends = self.rows.groupBy(_SLICE).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
-        return self.rows.join(F.broadcast(ends), _SLICE).where((key == F.col("_first")) | (key == F.col("_last")))
+        return self._changed_by(
+            lambda rows: rows.withColumns(local).join(carried, group, "left").withColumns(combined).drop("_carry")
+        )
+
+    def _changed_by(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
+        return replace(self, rows=step(self.rows), at_cuts=step(self.at_cuts))
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -151,7 +151,7 @@ def slow_alerts(store: Store) -> DataFrame:
 
 
 def _join_episodes(pieces: DataFrame, quiet_secs: int) -> DataFrame:
-    return merge_intervals(pieces, ["address"], totals=["n_responses"], gap=quiet_secs)
+    return merge_intervals(pieces, ["address"], totals=["n_responses"], gap=quiet_secs).drop("n_intervals")
 
 
 def keep_address_episodes(calls: DataFrame, store: Store, quiet_secs: int = QUIET_SECS) -> DataStreamWriter:

@@ -11,7 +11,7 @@ from tablework.operators.columns import MAX_COLUMNS, collect_columns
 from tablework.operators.components import connected_components
 from tablework.operators.cooccurrence import frequent_pairs
 from tablework.operators.estimates import frequent_values
-from tablework.operators.intervals import merge_intervals
+from tablework.operators.intervals import daily_peaks, merge_intervals
 from tablework.operators.joins import asof_join, lookup
 from tablework.operators.ordered import OrderedRows
 from tests.support.tables import assert_rows
@@ -31,23 +31,35 @@ def test_running_values_cross_the_slices_of_a_hot_key(spark):
         seen[key] += [] if value is None else [value]
     assert_rows(result.select("key", "place", "total", "greatest"), expected)
     assert ordered.rows.where("key = 'a'").select("_slice").distinct().count() > 3
+    assert result.groupBy(F.spark_partition_id()).agg(F.count_distinct("_slice").alias("n")).where("n > 1").isEmpty()
 
 
-@pytest.mark.parametrize(("gap", "period"), [(0, 10), (7, 10), (25, 10), (3, 10_000)])
-def test_intervals_merge_across_periods(spark, gap, period):
+@pytest.mark.parametrize("gap", [0, 3, 7, 25])
+def test_intervals_merge_across_slices(spark, gap):
     rng = random.Random(gap)
     starts = [rng.randrange(-500, 3000) for _ in range(250)]
     rows = [(rng.choice("aaab"), start, start + rng.choice([0, 0, 1, 10, 65]), 1) for start in starts]
+    rows += [*rows[:20], ("a", 1000, 2200, 1)]
     intervals = spark.createDataFrame(rows, "key string, start long, end long, n int")
-    merged = merge_intervals(intervals, ["key"], ["n"], gap, period)
 
     expected = []
-    for key, start, end, n in sorted(rows):
+    for (key, start, end, _), n in sorted(Counter(rows).items()):
         if expected and expected[-1][0] == key and start <= expected[-1][2] + gap:
-            expected[-1] = (key, expected[-1][1], max(end, expected[-1][2]), expected[-1][3] + n)
+            _, first, last, n_intervals, n_rows = expected[-1]
+            expected[-1] = (key, first, max(end, last), n_intervals + 1, n_rows + n)
         else:
-            expected.append((key, start, end, n))
-    assert_rows(merged, expected)
+            expected.append((key, start, end, 1, n))
+    assert_rows(merge_intervals(intervals, ["key"], ["n"], gap), expected)
+
+
+def test_long_intervals_cost_no_more_than_short_ones(spark):
+    """Cut into days, these intervals would make two billion pieces."""
+    last_day = 20_000
+    intervals = spark.range(100_000).selectExpr("id % 500 AS member", "id AS start", f"{last_day} * 86400L + 1 AS end")
+    spells = [(member, member, last_day * 86_400 + 1, 200) for member in range(500)]
+    assert_rows(merge_intervals(intervals, ["member"]), spells)
+    peaks = [(500, max(499, day * 86_400)) for day in range(last_day + 1)]
+    assert_rows(daily_peaks(intervals, "member"), peaks)
 
 
 @pytest.mark.parametrize("finish_edges", [0, 60, 10_000])
