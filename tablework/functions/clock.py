@@ -16,13 +16,19 @@ DATE_FORM = ("MM/dd/yyyy", 10)
 TIME_FORM = ("MM/dd/yyyy hh:mm:ss a", 22)
 ISO_FORM = ("yyyy-MM-dd'T'HH:mm:ss.SSS", 23)
 
+# Spark settles this while it plans a query, with the very zone that it gives the parser.
+_SESSION_IS_UTC = "date_format(timestamp_seconds(0), 'VV') IN ('UTC', 'Etc/UTC', 'GMT', 'Z')"
+
 
 def _read_as_utc(text: Column | str, form: tuple[str, int], strict: bool) -> Column:
-    """Parse text as if it were UTC. The width test rejects most junk before the parser has to throw on it."""
+    """Parse text as if it were UTC. The width test rejects most junk before the parser has to throw on it.
+
+    Reading an offset doubles the cost, so the text is given one only where the session's zone would shift it.
+    """
     pattern, width = form
-    parsed = F.when(
-        F.octet_length(text) == width, F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
-    )
+    as_written = F.try_to_timestamp(text, F.lit(pattern))
+    with_offset = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
+    parsed = F.when(F.octet_length(text) == width, F.when(F.expr(_SESSION_IS_UTC), as_written).otherwise(with_offset))
     if not strict:
         return parsed
     complaint = F.concat(F.lit(f"Not a valid {pattern}: "), text)

@@ -9,16 +9,23 @@ from tablework.calls import questions, timing
 from tablework.functions import clock, geo, numbers
 from tablework.functions.text import column_names, has_suffix, match_key
 from tablework.operators.columns import stringify
+from tablework.session import overridden
 from tests.support.awkward import UNREADABLE_TIMES
 from tests.support.tables import frame, tuples
 
 
+@pytest.fixture(params=["UTC", "America/Los_Angeles", "Europe/London"])
+def any_zone(spark, request):
+    with overridden(spark, {"spark.sql.session.timeZone": request.param}):
+        yield
+
+
 def evaluate(spark, build, values, data_type="string"):
     rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
     return [row[0] for row in rows.select(build(F.col("value"))).collect()]
 
 
-def test_twelve_hour_clock(spark):
+def test_twelve_hour_clock(spark, any_zone):
     texts = ["01/02/2023 12:00:00 AM", "01/02/2023 12:00:00 pm", "01/02/2023 11:59:59 Pm", "12/31/1969 11:00:00 PM"]
     assert evaluate(spark, clock.parse_timestamp, texts) == [
         datetime(2023, 1, 2, 0),
@@ -28,15 +35,23 @@ def test_twelve_hour_clock(spark):
     ]
 
 
-def test_time_that_the_sessions_zone_skips_is_kept_as_written(spark):
+def test_time_that_the_sessions_zone_skips_is_kept_as_written(spark, any_zone):
     assert evaluate(spark, clock.parse_timestamp, ["03/12/2023 02:30:00 AM"]) == [datetime(2023, 3, 12, 2, 30)]
 
 
-def test_unreadable_times_are_null(spark):
+def test_changing_the_zone_after_a_query_is_built_moves_no_time(spark, any_zone):
+    texts = spark.createDataFrame([("07/01/2023 01:00:00 PM",)], "text string")
+    for zone in ("UTC", "Asia/Tokyo"):
+        parsed = texts.select(clock.parse_timestamp("text"))
+        with overridden(spark, {"spark.sql.session.timeZone": zone}):
+            assert parsed.first()[0] == datetime(2023, 7, 1, 13)
+
+
+def test_unreadable_times_are_null(spark, any_zone):
     assert set(evaluate(spark, clock.clock_seconds, UNREADABLE_TIMES)) == {None}
 
 
-def test_dates(spark):
+def test_dates(spark, any_zone):
     texts = ["02/29/2024", "12/31/1969", "02/29/2023", "2/9/2024", "2024-02-29"]
     assert evaluate(spark, clock.parse_date, texts) == [date(2024, 2, 29), date(1969, 12, 31), None, None, None]
 

@@ -49,6 +49,12 @@ def test_each_time_is_parsed_once(spark, small, name):
     assert plan(JOBS[name](spark, small)).count("gettimestamp(") == 2
 
 
+def test_a_session_in_utc_parses_no_offsets(spark, small):
+    with overridden(spark, {"spark.sql.session.timeZone": "UTC"}):
+        parsing = plan(call_reports.slow_responses(spark, small))
+    assert parsing.count("gettimestamp(") == 2 and "concat(" not in parsing
+
+
 def test_filters_reach_the_files(spark, small):
     assert re.search(r"PushedFilters: \[.*In\(zipcode", plan(call_reports.zip_neighborhoods(spark, small)))
     worst = call_reports.worst_neighborhoods(spark, small)
