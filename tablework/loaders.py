@@ -66,8 +66,10 @@ def load_workbooks(
 
     Names come from the headers and types from the cells, unless ``columns`` maps each name to a header and a type.
     """
-    keep = ["url", "sheet_row"]
-    downloads = fetch_urls(_url_table(spark, urls).withColumn("archive_id", F.xxhash64("url")), client)
+    keep, addresses = ["url", "sheet_row"], _url_table(spark, urls)
+    downloads = fetch_urls(addresses.withColumn("archive_id", F.xxhash64("url")), client)
+    # Empty partitions would hide that a few downloads leave cores idle, and so keep large sheets from being shared out.
+    downloads = downloads.coalesce(max(addresses.count(), 1))
     sheets = checkpoint(workbooks.read_sheets(downloads, ["url", "error"]))
     _refuse(workbooks.failed_downloads(sheets).select("url", F.coalesce("error", "reason")))
     if columns:

@@ -9,10 +9,12 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablework.plans import lookups, streams, workbook_loads
 from tablework.sources import archives, workbooks
 from tablework.sources.sheet_xml import FirstSheet
+from tablework.sources.tables import read_table
 from tablework.storage.store import Store
 from tests.support.awkward import archive_rows
 from tests.support.tables import add_file, assert_rows, frame, read_rows, tuples
@@ -88,6 +90,40 @@ def test_reading_undoes_writing(rows, date1904):
     assert decode(workbook(rows, date1904)) == [(number, row) for number, row in enumerate(cells, 1) if row]
 
 
+NUMBERED_ROWS = "".join(f'<row r="{3 * n}"><c><v>{n}</v></c></row><row><c><v>0</v></c></row>' for n in range(1, 30))
+
+
+@pytest.mark.parametrize("shares", [2, 5, 200])
+@pytest.mark.parametrize(
+    ("sheet_data", "is_cut"),
+    [
+        (NUMBERED_ROWS, True),
+        ("<row><c><v>1</v></c></row>" * 40, False),
+        (NUMBERED_ROWS + '<!-- <row r="500"> -->' * 99, False),
+        (NUMBERED_ROWS + '<?note <row r="500"> ?>' * 99, False),
+        ("", False),
+    ],
+    ids=["numbered", "unnumbered", "comments", "instructions", "empty"],
+)
+def test_shares_of_a_sheet_hold_every_row_once(sheet_data, is_cut, shares):
+    sheet = FirstSheet(archives.open_zip(workbook_of_xml(sheet_data)))
+    parts = [list(sheet.rows(share, shares)) for share in range(shares)]
+    assert [row for part in parts for row in part] == list(sheet.rows())
+    assert any(parts[1:]) == is_cut
+
+
+def test_a_lone_large_workbook_is_decoded_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "SHARE_BYTES", 100)
+    rows = [["Code", "Price"], *([f"c{n}", n / 4] for n in range(300))]
+    good, bad = zipped({"a.xlsx": workbook(rows)}), zipped({"a.xlsx": bytes(range(256))})
+    data_dir = add_file(tmp_path, "retail_archives", [download(1, good), download(2, bad)])
+    sheets = workbooks.read_sheets(read_table(spark, data_dir, "retail_archives"))
+    table = workbooks.typed_table(sheets, workbooks.infer_types(sheets), ["sheet_row"])
+    assert_rows(table, [(number, *row) for number, row in enumerate(rows[1:], 2)])
+    assert_rows(workbooks.download_outcomes(sheets), [(1, "ok"), (2, "bad_workbook")])
+    assert table.select(F.spark_partition_id()).distinct().count() == min(spark.sparkContext.defaultParallelism, 16)
+
+
 def test_member_is_picked_by_name_or_the_reason_is_given(spark, awkward_tables):
     assert_rows(
         workbook_loads.archive_pick_member(spark, awkward_tables),
