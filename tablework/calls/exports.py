@@ -1,4 +1,4 @@
-"""CSV exports of the call log: loading them, checking them, and merging their corrections."""
+"""CSV exports of the call log: checking them, and merging their corrections."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ from tablework.operators.joins import lookup
 from tablework.operators.ordered import OrderedRows
 from tablework.operators.ranking import latest_per_key
 from tablework.session import checkpoint
-from tablework.sources.csv_files import parse_lines, read_csv
-from tablework.sources.staging import STAGED_CSV_OPTIONS, stage_csv
+from tablework.sources.csv_files import parse_lines
 from tablework.sources.tables import BIGINT, CALL_SCHEMA, TIMESTAMP
 
 # Of two lines about one response, the later in this order is the newer.
@@ -20,12 +19,6 @@ VERSION = ("exported_at", "export_id", "line_no")
 OUTCOME_COLUMNS = ("call_final_disposition", "on_scene_dttm", "available_dttm")
 
 
-def load_exports(lines: DataFrame, folder: str) -> DataFrame:
-    """Stage the exports as CSV files in ``folder`` and read those under the declared schema."""
-    staged = stage_csv(lines, folder, CALL_SCHEMA.names)
-    return read_csv(lines.sparkSession, staged, CALL_SCHEMA, **STAGED_CSV_OPTIONS)
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
     """Parse every data line and give the first ``reason`` for which it is unsound, or null if it is sound."""
     width = len(CALL_SCHEMA)

@@ -27,14 +27,16 @@ def url_stage(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 def fire_calls_csv_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the exports as CSV files in ``<target>/staged`` and read them under the declared 35-column schema."""
-    return exports.load_exports(read_table(spark, data_dir, "call_csv_lines"), Store(spark, target).path("staged"))
+    lines = read_table(spark, data_dir, "call_csv_lines")
+    return staging.stage_and_read(lines, Store(spark, target).path("staged"), CALL_SCHEMA)
 
 
 def fire_calls_typed_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn the exports into the stored table ``calls``, with the delay and typed dates, partitioned by year."""
     store = Store(spark, target)
     typed = timing.with_types(fire_calls_csv_load(spark, data_dir, store.root))
-    by_year = typed.withColumn("call_year", F.year(timing.call_day(typed)))
+    # Each export holds rows of many years, so without the rebalancing every task would write a sliver of each.
+    by_year = typed.withColumn("call_year", F.year(timing.call_day(typed))).hint("rebalance", F.col("call_year"))
     return store.replace("calls", by_year, partition_by=["call_year"]).drop("call_year")
 
 

@@ -18,8 +18,8 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Stage the exports as CSV files and append each file's typed rows to a stored table, exactly once."""
     store = Store(spark, target)
-    folder = stage_csv(read_table(spark, data_dir, "call_csv_lines"), store.path("staged"), CALL_SCHEMA.names)
-    catch_up(spark, calls.keep_ingested_calls(spark, folder, store, files_per_batch))
+    stage_csv(read_table(spark, data_dir, "call_csv_lines"), store.path("staged"), CALL_SCHEMA.names)
+    catch_up(spark, calls.keep_ingested_calls(spark, store.path("staged"), store, files_per_batch))
     rows = calls.ingested_calls(store)
     return rows.select("export_id", "row_id", "call_type", "neighborhood", "incident_date", DELAY)
 

@@ -70,24 +70,34 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ``n_fields`` counts a line's fields and ``bad_column`` names the first one that could not be converted. The schema
     may hold text, integer and boolean columns.
     """
-    text = F.col("line_text")
-    unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
-    split = with_computed(
-        spread(lines, "export_id", "line_no").where(is_data_line()),
-        _fields=F.from_csv(parsable_text(len(schema)), ", ".join(f"{quoted(name)} STRING" for name in schema.names)),
-        n_fields=F.size(F.split(unquoted, ",")),
-    )
-    texts = {name: f"_fields.{quoted(name)}" for name in schema.names}
-    values = {field.name: _convert(F.col(texts[field.name]), field) for field in schema if field.dataType != TEXT}
+    split = with_computed(spread(lines, "export_id", "line_no").where(is_data_line()), _fields=_fields(len(schema)))
+    texts = {name: F.expr(f"get(_fields, {place})") for place, name in enumerate(schema.names)}
+    values = {field.name: _convert(texts[field.name], field) for field in schema if field.dataType != TEXT}
     failures = [F.when(F.isnotnull(texts[name]) & F.isnull(quoted(name)), name) for name in values]
-    return with_computed(split, **values).select(
+    unquoted_fields = F.split(F.regexp_replace("line_text", _QUOTED_FIELD, ""), ",")
+    n_fields = F.when(_has_quotes(), F.size(unquoted_fields)).otherwise(F.size("_fields"))
+    return with_computed(split, n_fields=n_fields, **values).select(
         *map(quoted, lines.columns),
         "n_fields",
-        *(quoted(name) if name in values else texts[name] for name in schema.names),
+        *(quoted(name) if name in values else texts[name].alias(name) for name in schema.names),
         F.coalesce(*failures, F.lit(None).cast(TEXT)).alias("bad_column"),
     )
 
 
+def _has_quotes() -> Column:
+    return F.col("line_text").contains('"')
+
+
+def _fields(width: int) -> Column:
+    """A line's first ``width`` fields or more, as texts. Only a line with quotes needs the far slower CSV parser."""
+    names = [f"_{place}" for place in range(width)]
+    record = F.from_csv(parsable_text(width), ", ".join(f"{name} STRING" for name in names))
+    # Handing the record to a function keeps Spark from parsing the line anew for each of its fields.
+    parsed = F.transform(F.array(record), lambda fields: F.array(*(fields[name] for name in names)))[0]
+    cut = F.transform(F.split("line_text", ","), lambda field: F.when(field != "", field))
+    return F.when(_has_quotes(), parsed).otherwise(cut)
+
+
 def _convert(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, IntegralType):
         return parse_integer(text, field.dataType.simpleString())

@@ -11,10 +11,11 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablework.operators.joins import lookup
 from tablework.session import checkpoint, scratch_folder
-from tablework.sources.csv_files import is_data_line, parsable_text
+from tablework.sources.csv_files import is_data_line, parsable_text, read_csv
 from tablework.sources.tables import BIGINT, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
 from tablework.storage.files import checksum, last_name, make_folder, publish_chunks, read_chunks
@@ -33,8 +34,8 @@ def write_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return checkpoint(expand_rows(payloads, ["path", "content"], _write_file, _WRITTEN, keep))
 
 
-def stage_csv(lines: DataFrame, folder: str, names: Sequence[str], lines_per_block: int = LINES_PER_BLOCK) -> str:
-    """Stage the data lines of each export as a CSV file, or as several if it is long, and return their folder.
+def stage_csv(lines: DataFrame, folder: str, names: Sequence[str], lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Stage the data lines of each export as a CSV file, or as several if it is long, and list each ``file_name``.
 
     Every file starts with a header of the given ``names`` in place of the export's own, which means nothing. Files of
     exports that are no longer in ``lines`` stay where they are.
@@ -42,8 +43,20 @@ def stage_csv(lines: DataFrame, folder: str, names: Sequence[str], lines_per_blo
     folder = make_folder(lines.sparkSession, folder)
     header = F.lit(",".join(names) + "\n")
     blocks = _blocks(lines.where(is_data_line()).withColumn("line_text", parsable_text(len(names))), lines_per_block)
-    write_files(blocks.select(_block_path(folder).alias("path"), F.concat(header, "content").alias("content")))
-    return folder
+    files = blocks.select(_block_path(folder).alias("path"), F.concat(header, "content").alias("content"))
+    return write_files(files, keep=["path"]).select(F.substring_index("path", "/", -1).alias("file_name"))
+
+
+def stage_and_read(lines: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """Stage the exports and read their files under ``schema``, leaving out any that only an earlier run staged."""
+    spark = lines.sparkSession
+    is_rerun = last_name(spark, f"{folder}/export_*.csv") is not None
+    staged = stage_csv(lines, folder, schema.names)
+    rows = read_csv(spark, folder, schema, **STAGED_CSV_OPTIONS)
+    if not is_rerun:
+        return rows
+    named = rows.withColumn("_file", F.col("_metadata.file_name"))
+    return lookup(named, staged.toDF("_file"), ["_file"], "semi", measure=True).drop("_file")
 
 
 def staged_export_id() -> Column:

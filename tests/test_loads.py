@@ -28,12 +28,21 @@ def test_csv_binds_by_position_and_keeps_every_row(spark, tmp_path):
 
 def test_a_long_export_is_staged_in_parts_and_read_whole(spark, awkward_tables, tmp_path):
     lines = read_table(spark, awkward_tables, "call_csv_lines")
-    folder = staging.stage_csv(lines, str(tmp_path), CALL_SCHEMA.names, lines_per_block=50)
+    staged = staging.stage_csv(lines, str(tmp_path), CALL_SCHEMA.names, lines_per_block=50)
+    assert_rows(staged, [(file.name,) for file in tmp_path.iterdir()])
     assert len(list(tmp_path.glob("export_5_part_*.csv"))) == 7
-    rows = csv_files.read_csv(spark, folder, CALL_SCHEMA)
+    rows = csv_files.read_csv(spark, str(tmp_path), CALL_SCHEMA)
     assert_matches_sql(rows, awkward_tables, expected_sql("fire_calls_csv_load"))
 
 
+def test_a_rerun_does_not_read_the_files_of_withdrawn_exports(spark, awkward_tables, tmp_path):
+    target = str(tmp_path / "out")
+    call_loads.fire_calls_csv_load(spark, awkward_tables, target)
+    data_dir = add_file(tmp_path, "call_csv_lines", [line for line in awkward.line_rows() if line["export_id"] != 5])
+    rows = call_loads.fire_calls_csv_load(spark, data_dir, target)
+    assert_matches_sql(rows, data_dir, expected_sql("fire_calls_csv_load"))
+
+
 def test_a_long_export_is_copied_byte_for_byte_and_a_rerun_completes_it(spark, awkward_tables, tmp_path):
     lines = read_table(spark, awkward_tables, "call_csv_lines")
     staging.stage_exports(lines.where("export_id < 5 AND NOT (export_id = 2 AND line_no > 9)"), str(tmp_path), 25)
