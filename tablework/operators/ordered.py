@@ -58,6 +58,7 @@ class OrderedRows:
         group = [*self.keys, _SLICE]
         earlier_rows, earlier_slices = _earlier(group, self.order), _earlier(self.keys, [_SLICE])
 
+        # At most two rows for each slice, which bounds both the window over them and their broadcast.
         in_slice = [fold(source).alias(name) for name, (fold, source) in aggregates.items()]
         carry = F.struct(*(fold(name).over(earlier_slices).alias(name) for name, (fold, _) in aggregates.items()))
         carried = F.broadcast(self.at_cuts.groupBy(*group).agg(*in_slice).select(*group, carry.alias("_carry")))
