@@ -48,7 +48,8 @@ def refresh_sales(downloads: DataFrame, store: Store) -> None:
     """Bring the stored ``sales`` up to date, so that they hold the lines of each URL's latest good download.
 
     The table ``downloads`` records the outcome of every download seen so far, failures included. Only downloads that
-    are not in it are decoded, and both tables change in one step.
+    are not in it are decoded, and both tables change in one step. The lines already stored are written anew only if
+    some of them are superseded.
     """
     if "downloads" in store:
         unseen = checkpoint(downloads.select("archive_id").join(store.read("downloads"), "archive_id", "anti"))
@@ -58,11 +59,12 @@ def refresh_sales(downloads: DataFrame, store: Store) -> None:
         # The bound reaches the files, so most bodies that were loaded before are not even read.
         downloads = lookup(downloads.where(F.col("archive_id") >= lowest), unseen, ["archive_id"], "semi", measure=True)
     with cached(read_sheets(downloads, ["archive_id", "url", "fetched_at"])) as sheets, store.transaction() as changes:
-        outcomes = changes.append("downloads", download_outcomes(sheets))
-        lines = sales_lines(sheets, ["archive_id", "url"], quantity_type="double")
-        if "downloads" in store:
-            outcomes, lines = outcomes.unionByName(store.read("downloads")), lines.unionByName(store.read("sales"))
-        changes.replace("sales", lookup(lines, _current(outcomes).select("archive_id"), ["archive_id"], "semi"))
+        changes.append("downloads", download_outcomes(sheets))
+        current = checkpoint(_current(changes.read("downloads")).select("archive_id"))
+        lines, write = sales_lines(sheets, ["archive_id", "url"], quantity_type="double"), changes.append
+        if "downloads" in store and not _current(store.read("downloads")).join(current, "archive_id", "anti").isEmpty():
+            lines, write = lines.unionByName(store.read("sales")), changes.replace
+        write("sales", lookup(lines, current, ["archive_id"], "semi", measure=True))
 
 
 def _current(outcomes: DataFrame) -> DataFrame:

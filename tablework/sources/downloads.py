@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.clock import utc_timestamp
+from tablework.operators.joins import lookup
 from tablework.session import checkpoint
 from tablework.sources.tables import BIGINT, BYTES, INT, TEXT, TIMESTAMP, schema_of
 from tablework.sources.tasks import expand_rows
@@ -149,19 +150,19 @@ def settle_downloads(downloads: DataFrame, *, strict: bool = False) -> DataFrame
     """Reduce a download log to one row per URL: its latest success or, without one, its latest attempt.
 
     ``body`` and ``n_bytes`` are null for a failure. If ``strict``, a URL that never succeeded stops the job instead.
+    The choice is made without the bodies, which then stay where they are unless the URLs are too many to broadcast.
     """
     ok = F.col("http_status").eqNullSafe(OK)
-    attempt = F.struct(ok.alias("ok"), "fetched_at", "archive_id")
-    settled = downloads.groupBy("url").agg(
+    attempts = downloads.groupBy("url").agg(
         F.count("*").alias("n_attempts"),
         F.count_if(~ok).alias("n_failed"),
-        F.max_by("archive_id", attempt).alias("archive_id"),
-        F.max_by("http_status", attempt).alias("http_status"),
-        F.max_by(F.when(ok, F.coalesce("body", F.lit(b""))), attempt).alias("body"),
+        F.max_by("archive_id", F.struct(ok.alias("ok"), "fetched_at", "archive_id")).alias("archive_id"),
     )
+    settled = lookup(downloads, checkpoint(attempts.drop("url")), ["archive_id"], measure=True)
     if strict:
         complaint = F.format_string("Download of %s failed with status %s", "url", "http_status")
-        settled = settled.where(F.isnull(F.assert_true(ok, complaint)))
+        settled = settled.where(F.isnull(F.assert_true(F.col("n_failed") < F.col("n_attempts"), complaint)))
+    body = F.when(ok, F.coalesce("body", F.lit(b"")))
     return settled.select(
         "url",
         "n_attempts",
@@ -169,6 +170,6 @@ def settle_downloads(downloads: DataFrame, *, strict: bool = False) -> DataFrame
         "archive_id",
         "http_status",
         ok.alias("ok"),
-        F.octet_length("body").cast("bigint").alias("n_bytes"),
-        "body",
+        F.octet_length(body).cast("bigint").alias("n_bytes"),
+        body.alias("body"),
     )

@@ -29,7 +29,9 @@ def test_on_awkward_tables(spark, awkward_tables, many_partitions, name):
     assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, expected_sql(name))
 
 
-@pytest.mark.parametrize("name", ["fire_calls_upsert", "api_table_reconciliation", "dataset_load", "dataset_metadata"])
+@pytest.mark.parametrize(
+    "name", ["fire_calls_upsert", "api_table_reconciliation", "url_fetch", "dataset_load", "dataset_metadata"]
+)
 def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_tables, many_partitions, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, expected_sql(name))

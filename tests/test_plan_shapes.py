@@ -8,6 +8,7 @@ from tablework.calls import questions
 from tablework.plans import call_loads, call_reports, workbook_loads
 from tablework.plans.registry import all_jobs
 from tablework.session import overridden, spread
+from tablework.sources.downloads import settle_downloads
 from tablework.sources.tables import read_table
 from tablework.sources.workbooks import read_sheets
 from tablework.storage.store import Store
@@ -79,6 +80,10 @@ def test_archives_from_enough_files_are_decoded_without_a_shuffle(spark, tmp_pat
     assert columns_read(sheets) == [{"archive_id", "http_status", "body"}]
 
 
+def test_downloads_are_settled_without_shuffling_their_bodies(spark, small):
+    assert "Exchange hashpartitioning" not in plan(settle_downloads(read_table(spark, small, "retail_archives")))
+
+
 def test_one_file_is_spread_only_if_it_is_small(spark, large):
     assert "Exchange" in plan(spread(read_table(spark, large, "retail_archives"), "archive_id"))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):

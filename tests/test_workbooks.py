@@ -300,6 +300,20 @@ def test_refresh_in_steps_gives_the_same_in_any_order(spark, tmp_path, direction
     assert Store(spark, target).read("downloads").count() == len(rows)
 
 
+def test_refresh_rewrites_stored_lines_only_if_some_are_superseded(spark, tmp_path):
+    def refresh(archive_id, url, quantity):
+        body = zipped({"a.xlsx": workbook([["Quantity", "UnitPrice"], [quantity, 2]])})
+        data_dir = add_file(tmp_path, "retail_archives", [download(archive_id, body, url)])
+        described = workbook_loads.retail_archive_refresh(spark, data_dir, str(tmp_path / "out"))
+        return described, {folder for folder in Store(spark, str(tmp_path / "out")).folders() if "/sales/" in folder}
+
+    _, first = refresh(1, "https://shop.example/a", 1)
+    _, second = refresh(2, "https://shop.example/b", 10)
+    described, third = refresh(3, "https://shop.example/a", -100)
+    assert first < second and third.isdisjoint(second)
+    assert_rows(described, [("https://shop.example/a", 3, 1, 0.0, -200.0), ("https://shop.example/b", 2, 1, 20.0, 0.0)])
+
+
 def test_streamed_daily_sales(spark, data_dir, tmp_path):
     rows = read_rows(data_dir, "retail_archives")
     deliveries = {(row["url"], row["body"]): lines for row in rows if (lines := naive_lines(row)) is not None}
