@@ -1,76 +1,50 @@
-"""Connected components by repeatedly merging neighbours (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by alternating large-star and small-star steps (Kiveris and others, SoCC 2014).
 
-In each pass every node joins the neighbour, or itself, that has the lowest hash. That removes a fixed share of the
-nodes in expectation, so even a long chain needs only a logarithmic number of passes, and finished components leave
-the work. A pass is a pre-aggregated grouping and two joins, which a hub with most of the edges does not slow down.
+Every edge points from its larger node to its smaller one. Both steps move edges towards smaller nodes without changing
+what is connected, until each component is a star around its smallest node. Cliques and hubs take a pass or two, and a
+chain a number of passes that grows with the logarithm of its length. A step is a pre-aggregated grouping and a join
+that Spark splits on hot keys, so a hub with most of the edges does not end up in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.operators.joins import lookup
-from tablework.session import checkpoint
-
-# Once no more than this many edges are left (8 MB), one task finishes them faster than further passes would.
-FINISH_EDGES = 500_000
+from tablework.session import materialize
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as bigint columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, the smallest node connected to it, for every node that has a neighbour.
     """
-    edges, merges = _simplified(edges), []
-    while edges.count() > finish_edges:
-        parents = checkpoint(_choose_parents(edges, seed=len(merges)))
-        merges.append(parents)
-        for end in ("a", "b"):
-            edges = lookup(edges, parents.toDF(end, "_parent"), [end]).drop(end).withColumnRenamed("_parent", end)
-        edges = _simplified(edges)
+    edges = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    while not _are_stars(edges := materialize(edges.distinct(), "edges")):
+        edges = _small_star(_large_star(edges))
+    centres = edges.select("low").distinct().select("low", "low")
+    return edges.union(centres).toDF("node", "component")
 
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
-    if not merges:
-        return checkpoint(labels)
-    for parents in reversed(merges):
-        inherited = lookup(parents, labels.toDF("parent", "component"), ["parent"], "left")
-        labels = checkpoint(inherited.select("node", F.coalesce("component", "parent").alias("component")))
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return lookup(labels, smallest, ["component"]).select("node", F.col("smallest").alias("component"))
 
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Drop loops and repeats."""
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand every node's larger neighbours over to its smallest one."""
+    onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+    return lookup(edges, onward, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
 
-    lower = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.select(lower.alias("parent"), F.explode(F.array("a", "b")).alias("node"))
-        .groupBy("node")
-        .agg(F.min_by("parent", rank("parent")).alias("parent"))
-    )
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hand every node's smaller neighbours over to its smallest one."""
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return lookup(edges, _lowest_neighbours(edges), ["high"]).select(moved.alias("high"), F.col("lowest").alias("low"))
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook roots onto smaller roots and flatten the trees until every edge lies inside one tree."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    a, b = places.reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while ((higher := roots[roots]) != roots).any():
-            roots = higher
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+def _are_stars(edges: DataFrame) -> bool:
+    """Tell whether every node that points at another has no further edge."""
+    ends = edges.select(F.posexplode(F.array("high", "low")).alias("side", "node"))
+    nodes = ends.groupBy("node").agg(F.min("side").alias("side"), F.count("*").alias("degree"))
+    return nodes.where("side = 0 AND degree > 1").count() == 0

@@ -61,6 +61,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: compressed, readable by column, and of a size that Spark can plan by."""
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are written from them."""

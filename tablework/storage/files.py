@@ -7,6 +7,7 @@ to Spark. Tasks cannot reach those, and stream their bytes through Arrow's file
 from __future__ import annotations
 
 import hashlib
+import io
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -91,6 +92,12 @@ def read_chunks(location: str) -> Iterator[bytes]:
             yield chunk
 
 
+def open_file(location: str) -> io.BufferedReader:
+    """Open a file inside a task for many small reads at any position."""
+    filesystem, path = _arrow_path(location)
+    return io.BufferedReader(filesystem.open_input_file(path), CHUNK_BYTES)
+
+
 def checksum(chunks: Iterable[bytes], on_chunk: Callable[[bytes], object] = len) -> tuple[int, str]:
     """Return the size and SHA-256 of some bytes, showing each chunk to ``on_chunk`` on the way."""
     digest, size = hashlib.sha256(), 0

@@ -62,8 +62,7 @@ def test_long_intervals_cost_no_more_than_short_ones(spark):
     assert_rows(daily_peaks(intervals, "member"), peaks)
 
 
-@pytest.mark.parametrize("finish_edges", [0, 60, 10_000])
-def test_components_of_a_chain_a_hub_and_small_groups(spark, finish_edges):
+def test_components_of_a_chain_a_hub_and_small_groups(spark, many_partitions):
     rng = random.Random(3)
     chain = rng.sample(range(-100, 200), 120)
     edges = [*zip(chain, chain[1:]), *((1500, spoke) for spoke in range(1400, 1600)), (7000, 7000)]
@@ -74,7 +73,7 @@ def test_components_of_a_chain_a_hub_and_small_groups(spark, finish_edges):
         if a != b:
             joined = groups.get(a, {a}) | groups.get(b, {b})
             groups.update(dict.fromkeys(joined, joined))
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), finish_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert_rows(labels, [(node, min(group)) for node, group in groups.items()])
 
 
