@@ -15,14 +15,16 @@ from tablework.operators.joins import lookup
 from tablework.session import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """Label the nodes of an undirected graph, given as bigint columns ``a`` and ``b``.
 
     Returns ``node`` and ``component``, the smallest node connected to it, for every node that has a neighbour.
+    ``n_edges``, a rough upper bound on the distinct edges, only helps to size the first step.
     """
     edges = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    while not _are_stars(edges := materialize(edges.distinct(), "edges")):
-        edges = _small_star(_large_star(edges))
+    while not _are_stars(edges := materialize(edges.distinct(), "edges", n_edges)):
+        # No step adds edges.
+        n_edges, edges = edges.count(), _small_star(_large_star(edges))
     centres = edges.select("low").distinct().select("low", "low")
     return edges.union(centres).toDF("node", "component")
 

@@ -27,6 +27,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_PER_TASK = 250_000
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session that splits skewed joins. No result depends on its time zone or ANSI mode."""
@@ -61,13 +63,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: compressed, readable by column, and of a size that Spark can plan by."""
+def materialize(rows: DataFrame, label: str = "rows", n_rows: int | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: compressed, readable by column, and of a size that Spark can plan by.
+
+    ``n_rows``, a rough upper bound for a narrow table, keeps it from being written as a great many tiny files.
+    """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, mode="append")
+    (rows if n_rows is None else in_fewer_tasks(rows, n_rows)).write.parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def in_fewer_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Give each task enough of about ``n_rows`` narrow rows to be worth starting, but leave no core without one."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are written from them."""
