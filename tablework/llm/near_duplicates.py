@@ -23,15 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.llm.text import Words, map_texts, ranges, run_bounds
-from tablework.llm.tiles import map_groups, map_tiles, spanning_links, tile_sides
+from tablework.llm.tiles import map_groups, map_tiles, smallest_connected, spanning_links, tile_sides
 from tablework.operators.components import connected_components
 from tablework.operators.joins import lookup
-from tablework.session import materialize
+from tablework.session import in_fewer_tasks, materialize
 
 N_TOKENS = 128
 LEVELS = 3
 
 _LINKS = "a bigint, b bigint"
+_CONFIRMED = f"{_LINKS}, is_settled boolean"
 _BLOCK_SHINGLES = 1 << 18
 _MATRIX_CELLS = 1 << 22
 
@@ -62,18 +63,20 @@ def near_duplicates(
     sketched = materialize(map_texts(documents, partial(_sketch, shingle_words), outputs, ["doc_id"]), "sketches")
 
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
+    n_rows = linkable.count()
     alike = [F.first(name).alias(name) for name in ("n_shingles", "signature")]
     sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), *alike)
-    sets = materialize(sets, "sets")
+    sets = materialize(sets, "sets", n_rows)
     originals = sets.where("n_copies > 1").select("digest", F.col("doc_id").alias("b"))
     copies = lookup(linkable.select("digest", F.col("doc_id").alias("a")), originals, ["digest"]).select("a", "b")
 
-    candidates = _candidates(sets.select("doc_id", "signature"), threshold, recall, node_size)
-    groups = connected_components(candidates).toDF("doc_id", "group")
+    candidates = _candidates(sets.select("doc_id", "signature"), n_rows, threshold, recall, node_size)
+    groups = connected_components(candidates, n_rows).toDF("doc_id", "group")
+    members = _with_loads(groups.join(sets.select("doc_id", "n_shingles"), "doc_id"), n_rows, block_size)
     confirm = partial(_confirm, shingle_words, Fraction(str(threshold)).limit_denominator(10**6))
-    links = _confirmed_links(documents, groups.join(sets.select("doc_id", "n_shingles"), "doc_id"), confirm, block_size)
+    links = _confirmed_links(documents, members, confirm)
 
-    components = connected_components(links.union(copies)).toDF("doc_id", "component_id")
+    components = connected_components(links.union(copies), n_rows).toDF("doc_id", "component_id")
     labelled = lookup(sketched.select("doc_id", "n_shingles"), components, ["doc_id"], "left")
     component = F.coalesce("component_id", "doc_id")
     return labelled.select(
@@ -122,20 +125,20 @@ def _children(n_tokens: int) -> Column:
     return F.array(*(F.xxhash64("node", F.lit(way), *(token(way, n) for n in range(n_tokens))) for way in range(2)))
 
 
-def _candidates(signatures: DataFrame, threshold: float, recall: float, node_size: int) -> DataFrame:
+def _candidates(signatures: DataFrame, n_rows: int, threshold: float, recall: float, node_size: int) -> DataFrame:
     """Grow all trees a level at a time. Only ids and node names are shuffled to find out how large the nodes are."""
     n_tokens, n_trees = tree_shape(threshold, recall)
     growing = signatures.withColumn("node", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n_trees))))
-    leaves = []
+    leaves, n_growing = [], n_rows * n_trees
     for _ in range(LEVELS):
         entries = growing.select("doc_id", F.explode(_children(n_tokens)).alias("node"))
         nodes = entries.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("smallest"))
-        level = materialize(lookup(entries, nodes.where("size > 1"), ["node"]), "nodes")
+        level = materialize(lookup(entries, nodes.where("size > 1"), ["node"]), "nodes", 2 * n_growing)
         leaves.append(level.where(F.col("size") <= node_size).select("node", "doc_id"))
         large = level.where(F.col("size") > node_size)
-        if large.isEmpty():
+        if not (n_growing := large.count()):
             break
-        growing = large.select("node", "doc_id").join(signatures, "doc_id")
+        growing = in_fewer_tasks(large.select("node", "doc_id").join(signatures, "doc_id"), n_growing)
 
     members = reduce(DataFrame.union, leaves).join(signatures, "doc_id")
     compare = partial(_compare_signatures, _least_agreement(threshold, (1 - recall) / 10))
@@ -156,69 +159,78 @@ def _compare_signatures(least: int, nodes: pa.Table, bounds: np.ndarray) -> Iter
         yield spanning_links(nodes["doc_id"].to_numpy(), *np.concatenate(pairs, axis=1))
 
 
-def _confirmed_links(documents: DataFrame, members: DataFrame, confirm: partial, block_size: int) -> DataFrame:
-    """Link the members of each candidate group exactly.
-
-    First all blocks meet their group's first block. That finishes a small group, and in a large one it connects most
-    members at linear cost. Only those left outside its largest component then have to meet every block.
-    """
+def _with_loads(members: DataFrame, n_rows: int, block_size: int) -> DataFrame:
+    """Give each member its ``load``, the share of a block that it takes, and the ``n_blocks`` that its group fills."""
     load = F.greatest(F.lit(1 / block_size), F.col("n_shingles") / _BLOCK_SHINGLES)
-    members = members.groupBy("doc_id", "group").agg(F.max(load).alias("load"))
+    members = materialize(members.groupBy("doc_id", "group").agg(F.max(load).alias("load")), "members", n_rows)
     blocks = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_blocks"))
-    members = materialize(lookup(members, blocks, ["group"]), "members")
-    texts = materialize(lookup(documents, members, ["doc_id"], measure=True).drop("load"), "texts")
+    return materialize(lookup(members, blocks, ["group"]), "members", n_rows)
+
+
+def _confirmed_links(documents: DataFrame, members: DataFrame, confirm: partial) -> DataFrame:
+    """Link the members of each candidate group exactly.
 
+    First all blocks meet their group's first block. That finishes a small group. In a large one it settles, at linear
+    cost, every member that joins the first block's largest component. Only the others then have to meet every block.
+    """
+    texts = materialize(lookup(documents, members, ["doc_id"], measure=True), "texts")
     spread = F.xxhash64("doc_id")
-    first_pass = texts.withColumns({"block": F.pmod(spread, "n_blocks"), "n_open": F.lit(1)})
-    links = materialize(map_tiles(first_pass, confirm, _LINKS), "links")
-    crowded = members.where("n_blocks > 1").drop("n_blocks")
-    if crowded.isEmpty():
-        return links
-
-    parts = connected_components(lookup(links, crowded.select(F.col("doc_id").alias("a")), ["a"], "semi"))
-    crowded = lookup(crowded, parts.toDF("doc_id", "part"), ["doc_id"], "left")
-    crowded = materialize(crowded.withColumn("part", F.coalesce("part", "doc_id")), "parts")
-    loads = crowded.groupBy("group", "part").agg(F.sum("load").alias("load"))
-    layouts = loads.groupBy("group").agg(
-        F.max_by("part", F.struct("load", "part")).alias("largest"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_open"),
-        F.ceil(F.max("load")).alias("n_settled"),
+    first_pass = texts.drop("load").withColumns({"block": F.pmod(spread, "n_blocks"), "n_open": F.lit(1)})
+    links = materialize(map_tiles(first_pass, confirm, _CONFIRMED), "links")
+    if not (n_crowded := members.where("n_blocks > 1").count()):
+        return links.select("a", "b")
+
+    settled = links.where("is_settled").select(F.col("a").alias("doc_id"), "is_settled").distinct()
+    crowded = texts.where("n_blocks > 1").drop("n_blocks").join(settled, "doc_id", "left")
+    crowded = materialize(crowded.fillna({"is_settled": False}), "crowds", n_crowded)
+    layouts = crowded.groupBy("group").agg(
+        F.expr("ceil(sum(IF(is_settled, 0, load))) AS n_open"),
+        F.expr("ceil(sum(IF(is_settled, load, 0))) AS n_settled"),
     )
-    settled = F.col("n_open") + F.pmod(spread, "n_settled")
-    placed = lookup(crowded, layouts.where("n_open > 0"), ["group"]).select(
-        "doc_id",
-        F.when(F.col("part") == F.col("largest"), settled).otherwise(F.pmod(spread, "n_open")).alias("block"),
-        "n_open",
-        (F.col("n_open") + F.col("n_settled")).alias("n_blocks"),
+    n_open, n_settled = F.col("n_open"), F.col("n_settled")
+    block = F.when(F.col("is_settled"), n_open + F.pmod(spread, n_settled)).otherwise(F.pmod(spread, n_open))
+    second_pass = lookup(crowded, layouts.where(n_open > 0), ["group"]).select(
+        "doc_id", "text", "group", block.alias("block"), n_open, (n_open + n_settled).alias("n_blocks")
     )
-    second_pass = texts.where("n_blocks > 1").drop("n_blocks").join(placed, "doc_id")
-    return links.union(map_tiles(second_pass, confirm, _LINKS))
+    return links.union(map_tiles(second_pass, confirm, _CONFIRMED)).select("a", "b")
 
 
 def _confirm(shingle_words: int, threshold: Fraction, tiles: pa.Table, bounds: np.ndarray) -> Iterator[tuple]:
+    """Link each member to the smallest id that the tile connects it to, and tell whether that settles it.
+
+    The largest component within the first block is the same in every tile that has this block, so all members that
+    are settled against one block are connected to each other.
+    """
     ids, texts = tiles["doc_id"].to_numpy(), tiles["text"].fill_null("")
     for left, right in tile_sides(tiles, bounds):
         rows = slice(left.start, right.stop)
         shingles, offsets = Words.between_spaces(texts[rows].to_pylist()).shingles(shingle_words)
-        n_left, first_right, sizes = left.stop - left.start, right.start - left.start, np.diff(offsets)
-        common = _intersections(shingles, sizes, n_left, first_right)
-        union = sizes[:n_left, None] + sizes[first_right:] - common
-        a, b = np.nonzero((common * threshold.denominator >= union * threshold.numerator) & (common > 0))
-        yield spanning_links(ids[rows], a, b + first_right)
-
-
-def _intersections(shingles: np.ndarray, sizes: np.ndarray, n_left: int, first_right: int) -> np.ndarray:
-    """Count what the first ``n_left`` sets share with those from ``first_right`` on, as products of 0/1 matrices."""
+        sizes = np.diff(offsets)
+        common = _intersections(shingles, sizes)
+        union = sizes[:, None] + sizes - common
+        pairs = np.argwhere(np.triu((common * threshold.denominator >= union * threshold.numerator) & (common > 0), 1))
+        nodes, node_of_row = np.unique(ids[rows], return_inverse=True)
+        n_first = left.stop - left.start
+        within_first = smallest_connected(len(nodes), *node_of_row[pairs[pairs[:, 1] < n_first].T])
+        anchor = np.bincount(within_first[node_of_row[:n_first]]).argmax()
+        roots = smallest_connected(len(nodes), *node_of_row[pairs.T])
+        is_settled = roots == roots[anchor]
+        is_told = is_settled | (nodes[roots] != nodes)
+        yield nodes[is_told], nodes[roots][is_told], is_settled[is_told]
+
+
+def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Count what each two different sets share, by multiplying 0/1 matrices of the shingles that several sets hold."""
     order = np.argsort(shingles)
     runs = run_bounds(shingles[order])
     n_holders = np.diff(runs)
     firsts, n_holders = runs[:-1][n_holders > 1], n_holders[n_holders > 1]
     holder = np.repeat(np.arange(len(sizes)), sizes)[order]
-    common = np.zeros((n_left, len(sizes) - first_right), np.int64)
+    common = np.zeros((len(sizes), len(sizes)), np.int64)
     width = max(1, _MATRIX_CELLS // len(sizes))
     for start in range(0, len(firsts), width):
         counts = n_holders[start : start + width]
         holds = np.zeros((len(sizes), len(counts)), np.float32)
         holds[holder[ranges(firsts[start : start + width], counts)], np.repeat(np.arange(len(counts)), counts)] = 1
-        common += (holds[:n_left] @ holds[first_right:].T).astype(np.int64)
+        common += (holds @ holds.T).astype(np.int64)
     return common
