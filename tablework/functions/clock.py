@@ -50,6 +50,11 @@ def to_timestamp(seconds: Column | str) -> Column:
     return _after_epoch(seconds, "1")
 
 
+def to_seconds(timestamp: str) -> Column:
+    """Turn a ``timestamp_ntz`` column into clock seconds."""
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col(timestamp))
+
+
 def utc_timestamp(instant: Column | str) -> Column:
     """Show an instant as the ``timestamp_ntz`` of a UTC clock. A cast would use the session's zone."""
     return _after_epoch(F.unix_micros(instant), "0.000001")

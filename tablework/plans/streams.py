@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablework.calls.exports import OUTCOME_COLUMNS
 from tablework.calls.timing import DELAY
-from tablework.sources.staging import stage_csv
+from tablework.sources.staging import stage_csv, unstaged_lines
 from tablework.sources.tables import CALL_SCHEMA, read_table, stream_table
 from tablework.storage.store import Store
 from tablework.streaming import calls, retail
-from tablework.streaming.sink import catch_up
+from tablework.streaming.sink import STATE_ON_DISK, catch_up
 
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stage the exports as CSV files and append each file's typed rows to a stored table, exactly once."""
+    """Stage new exports as CSV files and append each file's typed rows to a stored table, exactly once."""
     store = Store(spark, target)
-    stage_csv(read_table(spark, data_dir, "call_csv_lines"), store.path("staged"), CALL_SCHEMA.names)
+    lines = unstaged_lines(read_table(spark, data_dir, "call_csv_lines"), store.path("staged"))
+    stage_csv(lines, store.path("staged"), CALL_SCHEMA.names)
     catch_up(spark, calls.keep_ingested_calls(spark, store.path("staged"), store, files_per_batch))
     rows = calls.ingested_calls(store)
     return rows.select("export_id", "row_id", "call_type", "neighborhood", "incident_date", DELAY)
@@ -58,7 +59,8 @@ def stream_slow_response_alerts(
 ) -> DataFrame:
     """Raise one alert for each response slower than five minutes, with no repeats across restarts."""
     store = Store(spark, target)
-    catch_up(spark, calls.keep_slow_alerts(stream_table(spark, data_dir, "fire_calls", files_per_batch), store))
+    alerts = calls.keep_slow_alerts(stream_table(spark, data_dir, "fire_calls", files_per_batch), store)
+    catch_up(spark, alerts, STATE_ON_DISK)
     return calls.slow_alerts(store).select("row_id", DELAY)
 
 

@@ -12,6 +12,7 @@ from tablework.operators.ranking import latest_per_key
 from tablework.retail.sales import amount, signed_totals
 from tablework.session import cached, checkpoint
 from tablework.sources.workbooks import bind_columns, download_outcomes, failed_downloads, read_sheets
+from tablework.storage import folds
 from tablework.storage.store import Store
 
 # Each column of a sales table, with its header in the workbooks and its type.
@@ -48,8 +49,8 @@ def refresh_sales(downloads: DataFrame, store: Store) -> None:
     """Bring the stored ``sales`` up to date, so that they hold the lines of each URL's latest good download.
 
     The table ``downloads`` records the outcome of every download seen so far, failures included. Only downloads that
-    are not in it are decoded, and both tables change in one step. The lines already stored are written anew only if
-    some of them are superseded.
+    are not in it are decoded, and both tables change in one step. Only new lines are written: they replace those of
+    their URL when the table is read.
     """
     if "downloads" in store:
         unseen = checkpoint(downloads.select("archive_id").join(store.read("downloads"), "archive_id", "anti"))
@@ -59,12 +60,13 @@ def refresh_sales(downloads: DataFrame, store: Store) -> None:
         # The bound reaches the files, so most bodies that were loaded before are not even read.
         downloads = lookup(downloads.where(F.col("archive_id") >= lowest), unseen, ["archive_id"], "semi", measure=True)
     with cached(read_sheets(downloads, ["archive_id", "url", "fetched_at"])) as sheets, store.transaction() as changes:
-        changes.append("downloads", download_outcomes(sheets))
-        current = checkpoint(_current(changes.read("downloads")).select("archive_id"))
-        lines, write = sales_lines(sheets, ["archive_id", "url"], quantity_type="double"), changes.append
-        if "downloads" in store and not _current(store.read("downloads")).join(current, "archive_id", "anti").isEmpty():
-            lines, write = lines.unionByName(store.read("sales")), changes.replace
-        write("sales", lookup(lines, current, ["archive_id"], "semi", measure=True))
+        new = changes.append("downloads", download_outcomes(sheets))
+        winners = checkpoint(_current(changes.read("downloads")).join(new, "archive_id", "semi"))
+        lines = sales_lines(sheets, ["archive_id", "url"], quantity_type="double")
+        lines = lookup(lines, winners.select("archive_id"), ["archive_id"], "semi", measure=True)
+        # A hidden row for each URL lets a download without lines replace the earlier ones too.
+        with_marks = lines.unionByName(winners.select("url"), allowMissingColumns=True)
+        changes.append("sales", with_marks, folds.replacing(["url"], shown="archive_id IS NOT NULL"))
 
 
 def _current(outcomes: DataFrame) -> DataFrame:

@@ -47,6 +47,17 @@ def stage_csv(lines: DataFrame, folder: str, names: Sequence[str], lines_per_blo
     return write_files(files, keep=["path"]).select(F.substring_index("path", "/", -1).alias("file_name"))
 
 
+def unstaged_lines(lines: DataFrame, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Keep the lines whose file :func:`stage_csv` has not written yet. The files are listed, not read."""
+    if not last_name(lines.sparkSession, f"{folder}/export_*.csv"):
+        return lines
+    files = lines.sparkSession.read.load(folder, format="binaryFile", pathGlobFilter="export_*.csv")
+    block = F.regexp_extract(F.col("_metadata.file_name"), r"_part_(-?\d+)", 1).try_cast("bigint")
+    staged = checkpoint(files.select(staged_export_id().alias("export_id"), block.alias("block")))
+    blocked = lines.withColumn("block", _block_number(lines_per_block))
+    return lookup(blocked, staged, ["export_id", "block"], "anti", measure=True).drop("block")
+
+
 def stage_and_read(lines: DataFrame, folder: str, schema: StructType) -> DataFrame:
     """Stage the exports and read their files under ``schema``, leaving out any that only an earlier run staged."""
     spark = lines.sparkSession
@@ -65,57 +76,66 @@ def staged_export_id() -> Column:
 
 
 def stage_exports(lines: DataFrame, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Copy each export, byte for byte, into the one file ``<folder>/export_<id>.csv``, unless it is there in full.
+    """Copy each export, byte for byte, into the one file ``<folder>/export_<id>.csv``, unless it is there already.
 
     Returns ``export_id``, ``n_lines``, ``n_bytes`` and ``sha256``. A checksum has to be taken front to back, so after
-    the blocks are written in parallel one task per file streams them into place, a few megabytes at a time.
+    the blocks are written in parallel one task per file streams them into place, a few megabytes at a time. A
+    fingerprint of the lines that each file was made from is kept in ``<folder>-fingerprints``, so that a rerun notices
+    any correction, even one that leaves the size as it was.
     """
     spark = lines.sparkSession
     folder, parts = make_folder(spark, folder), scratch_folder(spark, "blocks")
-    if last_name(spark, f"{folder}/export_*.csv"):
-        complete = _complete_exports(lines, folder)
-        lines = lookup(lines, complete, ["export_id"], "anti", measure=True)
-    else:
-        complete = lines.limit(0).select("export_id")
-
-    blocks = _blocks(lines, lines_per_block).withColumn("path", _block_path(parts))
-    exports = (
-        write_files(blocks, keep=["export_id", "block", "n_lines"])
-        .groupBy("export_id")
-        .agg(F.sum("n_lines").alias("n_lines"), F.sort_array(F.collect_list("block")).alias("blocks"))
-        .unionByName(complete, allowMissingColumns=True)
+    notes, is_rerun = make_folder(spark, f"{folder}-fingerprints"), bool(last_name(spark, f"{folder}/export_*.csv"))
+    exports = lines.groupBy("export_id").agg(
+        F.count("*").alias("n_lines"),
+        F.sum(F.octet_length("line_text") + 1).alias("length"),
+        F.sum(F.xxhash64("line_no", "line_text").cast("decimal(38, 0)")).cast("string").alias("fingerprint"),
     )
+    if is_rerun:
+        exports = checkpoint(exports)
+        lines = lookup(lines, _unchanged_exports(exports, folder, notes), ["export_id"], "anti", measure=True)
+
+    blocks = write_files(_blocks(lines, lines_per_block).withColumn("path", _block_path(parts)), ["export_id", "block"])
+    new_blocks = blocks.groupBy("export_id").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
 
-    def finish(export_id: int, new_blocks: list[int] | None) -> Iterator[tuple[int, str]]:
-        path = f"{folder}/export_{export_id}.csv"
-        if new_blocks is None:
+    def finish(export_id: int, fingerprint: str, numbers: list[int] | None) -> Iterator[tuple[int, str]]:
+        path, note = f"{folder}/export_{export_id}.csv", f"{notes}/export_{export_id}.txt"
+        if numbers is None:
             yield checksum(read_chunks(path))
-        else:
-            sources = (f"{parts}/export_{export_id}_part_{block}.csv" for block in new_blocks)
-            yield publish_chunks(path, chain.from_iterable(map(read_chunks, sources)))
+            return
+        # The old fingerprint goes first, so that a stop never leaves it beside the new content.
+        if is_rerun:
+            publish_chunks(note, [])
+        sources = (f"{parts}/export_{export_id}_part_{number}.csv" for number in numbers)
+        written = publish_chunks(path, chain.from_iterable(map(read_chunks, sources)))
+        publish_chunks(note, [fingerprint.encode()])
+        yield written
 
     # The rows here are tiny but stand for whole files, so they are spread by count and not by their size.
-    by_file = exports.repartition(spark.sparkContext.defaultParallelism, "export_id")
-    return checkpoint(expand_rows(by_file, ["export_id", "blocks"], finish, _WRITTEN, ["export_id", "n_lines"]))
+    by_file = exports.join(new_blocks, "export_id", "left").repartition(spark.sparkContext.defaultParallelism)
+    inputs = ["export_id", "fingerprint", "blocks"]
+    return checkpoint(expand_rows(by_file, inputs, finish, _WRITTEN, ["export_id", "n_lines"]))
 
 
-def _complete_exports(lines: DataFrame, folder: str) -> DataFrame:
-    """List the exports whose file is there at its full size. The files are listed, not read."""
-    files = lines.sparkSession.read.load(folder, format="binaryFile", pathGlobFilter="export_*.csv")
-    sizes = lines.groupBy("export_id").agg(
-        F.count("*").alias("n_lines"), F.sum(F.octet_length("line_text") + 1).alias("length")
-    )
-    present = files.select(staged_export_id().alias("export_id"), "length")
-    return checkpoint(sizes.join(present, ["export_id", "length"], "semi").drop("length"))
+def _unchanged_exports(exports: DataFrame, folder: str, notes: str) -> DataFrame:
+    """List the exports whose file is there at its full size and was made from the same lines."""
+    spark, export_id = exports.sparkSession, staged_export_id().alias("export_id")
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="export_*.csv").select(export_id, "length")
+    noted = spark.read.text(notes).select(export_id, F.col("value").alias("fingerprint"))
+    return checkpoint(exports.join(files, files.columns, "semi").join(noted, noted.columns, "semi").select("export_id"))
 
 
 def _blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", F.concat("line_text", F.lit("\n")).alias("text"))))
-    return lines.groupBy("export_id", F.expr(f"line_no DIV {lines_per_block}").alias("block")).agg(
-        F.array_join(in_order["text"], "").alias("content"), F.count("*").alias("n_lines")
+    return lines.groupBy("export_id", _block_number(lines_per_block).alias("block")).agg(
+        F.array_join(in_order["text"], "").alias("content")
     )
 
 
+def _block_number(lines_per_block: int) -> Column:
+    return F.expr(f"line_no DIV {lines_per_block}")
+
+
 def _block_path(folder: str) -> Column:
     return F.format_string("%s/export_%s_part_%s.csv", F.lit(folder), "export_id", "block")
 

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablework.session import scratch_folder
 from tablework.storage.files import last_name, publish_text, read_text
-
-Fold = Callable[[DataFrame], DataFrame]
+from tablework.storage.folds import Fold
 
 # This many appends of one generation are rewritten as one of the next, so a row is rewritten only log(n) times.
 APPENDS_PER_COMPACTION = 8
@@ -51,11 +51,11 @@ class Store:
         tables = self._commit["tables"].values()
         return [f"{self.root}/{part['folder']}" for table in tables for part in table["parts"]]
 
-    def read(self, name: str, fold: Fold | None = None) -> DataFrame:
-        """Read a table. ``fold`` combines the rows of separate appends, as given to :meth:`Transaction.append`."""
+    def read(self, name: str) -> DataFrame:
+        """Read a table, with its appends combined by the fold that they were made with."""
         if name not in self:
             raise LookupError(f"No table {name!r} has been committed in {self.root}")
-        return self._open(self._commit["tables"][name], fold)
+        return self._open(self._commit["tables"][name])
 
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[Transaction]:
@@ -77,9 +77,15 @@ class Store:
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         return {"folder": folder, "generation": generation}
 
-    def _open(self, table: dict, fold: Fold | None = None) -> DataFrame:
-        rows = self._scan(table["schema"], table["parts"])
-        return fold(rows) if fold and len(table["parts"]) > 1 else rows
+    def _open(self, table: dict) -> DataFrame:
+        if not table.get("fold"):
+            return self._scan(table["schema"], table["parts"])
+        fold = Fold(**table["fold"])
+        return self._folded(table["schema"], table["parts"], fold).where(fold.shown)
+
+    def _folded(self, schema: dict, parts: list[dict], fold: Fold) -> DataFrame:
+        appends = [self._scan(schema, [part]) for part in parts]
+        return fold.apply(appends) if len(appends) > 1 else appends[0]
 
     def _scan(self, schema: dict, parts: list[dict]) -> DataFrame:
         folders = [f"{self.root}/{part['folder']}" for part in parts]
@@ -93,9 +99,9 @@ class Transaction:
         self._store = store
         self.tables = tables
 
-    def read(self, name: str, fold: Fold | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """Read a table with the changes made so far."""
-        return self._store._open(self.tables[name], fold)
+        return self._store._open(self.tables[name])
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -105,9 +111,9 @@ class Transaction:
     def append(self, name: str, rows: DataFrame, fold: Fold | None = None) -> DataFrame:
         """Add ``rows`` to an unpartitioned table and return them as stored.
 
-        With ``fold`` the rows are partial results, such as the newest version of each key within one batch. The fold
-        must give the same answer however its input is grouped; it is applied when appends are compacted or read.
-        An upsert then costs as much as its batch, not as much as its table.
+        With ``fold`` the rows are changes that are already folded among themselves, such as the newest version of each
+        key within one batch. The commit records the fold, and it is applied whenever appends are read or compacted. An
+        upsert then costs as much as its batch, not as much as its table.
         """
         store, schema = self._store, rows.schema.jsonValue()
         added = store._write(name, rows)
@@ -116,8 +122,7 @@ class Transaction:
             generation = tail[0]["generation"]
             if generation != tail[-1]["generation"]:
                 break
-            pooled = store._scan(schema, tail)
-            compacted = fold(pooled) if fold else pooled.hint("rebalance")
+            compacted = (store._folded(schema, tail, fold) if fold else store._scan(schema, tail)).hint("rebalance")
             parts[-APPENDS_PER_COMPACTION:] = [store._write(name, compacted, generation=generation + 1)]
-        self.tables[name] = {"schema": schema, "parts": parts}
+        self.tables[name] = {"schema": schema, "parts": parts, "fold": fold and asdict(fold)}
         return store._scan(schema, [added])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,15 +14,12 @@ from tablework.operators.ranking import latest_per_key
 from tablework.sources.csv_files import stream_csv
 from tablework.sources.staging import STAGED_CSV_OPTIONS, staged_export_id
 from tablework.sources.tables import CALL_SCHEMA
+from tablework.storage import folds
 from tablework.storage.store import Store, Transaction
 from tablework.streaming.sink import resumable, to_store
 
 QUIET_SECS = 3600
 
-# Of the updates that a streaming aggregate has made to a group, the one from the latest batch holds.
-_latest_hours = partial(latest_per_key, keys=["hour_start", "call_type"], order=["batch_id"])
-_latest_days = partial(latest_per_key, keys=["day", "battalion"], order=["batch_id"])
-
 
 def keep_ingested_calls(
     spark: SparkSession, folder: str, store: Store, files_per_batch: int | None = None
@@ -41,17 +36,13 @@ def ingested_calls(store: Store) -> DataFrame:
     return store.spark.read.schema(layout).parquet(store.path("calls"))
 
 
-def _newest_versions(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["row_id"], VERSION, totals=["n_lines"])
-
-
 def keep_latest_responses(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert export lines by ``row_id`` and quarantine the unsound ones. An older line never replaces a newer one."""
 
     def upsert(batch: DataFrame, _batch_id: int, changes: Transaction) -> None:
         checked = check_lines(batch)
-        versions = _newest_versions(sound_rows(checked).withColumn("n_lines", F.lit(1)))
-        changes.append("responses", versions, fold=_newest_versions)
+        versions = latest_per_key(sound_rows(checked).withColumn("n_lines", F.lit(1)), ["row_id"], VERSION, ["n_lines"])
+        changes.append("responses", versions, folds.keeping_latest(["row_id"], VERSION, ["n_lines"]))
         changes.append("quarantine", quarantined_lines(checked))
 
     return to_store(lines, store, upsert)
@@ -59,17 +50,13 @@ def keep_latest_responses(lines: DataFrame, store: Store) -> DataStreamWriter:
 
 def latest_responses(store: Store) -> DataFrame:
     """Read the latest version of every response, with the number of its lines."""
-    return store.read("responses", fold=_newest_versions)
+    return store.read("responses")
 
 
 def _period_of_receipt(length: str) -> Column:
     return F.window(clock.to_timestamp("received"), length)
 
 
-def _stamped(updates: DataFrame, batch_id: int) -> DataFrame:
-    return updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-
 def keep_hourly_counts(calls: DataFrame, store: Store, slow_secs: int = SLOW_SECS) -> DataStreamWriter:
     """Count responses and slow responses per clock hour and call type. The state is one row for each of those."""
     counts = (
@@ -79,15 +66,15 @@ def keep_hourly_counts(calls: DataFrame, store: Store, slow_secs: int = SLOW_SEC
         .select(F.col("window.start").alias("hour_start"), "call_type", "n_responses", "n_slow")
     )
 
-    def upsert(batch: DataFrame, batch_id: int, changes: Transaction) -> None:
-        changes.append("hourly_counts", _stamped(batch, batch_id), fold=_latest_hours)
+    def upsert(batch: DataFrame, _batch_id: int, changes: Transaction) -> None:
+        changes.append("hourly_counts", batch, folds.replacing(["hour_start", "call_type"]))
 
     return to_store(counts, store, upsert, mode="update")
 
 
 def hourly_counts(store: Store) -> DataFrame:
     """Read the counts of every hour and call type."""
-    return store.read("hourly_counts", fold=_latest_hours).drop("batch_id")
+    return store.read("hourly_counts")
 
 
 def keep_sliding_delays(calls: DataFrame, store: Store, days: int = 7) -> DataStreamWriter:
@@ -104,10 +91,10 @@ def keep_sliding_delays(calls: DataFrame, store: Store, days: int = 7) -> DataSt
         .select(F.col("window.start").alias("day"), "battalion", "n", "total", "longest")
     )
 
-    def update_windows(batch: DataFrame, batch_id: int, changes: Transaction) -> None:
-        changes.append("daily_delays", _stamped(batch, batch_id), fold=_latest_days)
+    def update_windows(batch: DataFrame, _batch_id: int, changes: Transaction) -> None:
+        changes.append("daily_delays", batch, folds.replacing(["day", "battalion"]))
         windows = (
-            changes.read("daily_delays", fold=_latest_days)
+            changes.read("daily_delays")
             .groupBy(F.window("day", f"{days} days", "1 day")["start"].alias("window_start"), "battalion")
             .agg(
                 F.sum("n").alias("n_responses"),
@@ -130,7 +117,7 @@ def keep_slow_alerts(calls: DataFrame, store: Store, slow_secs: int = SLOW_SECS)
 
     An aggregate remembers the first and last batch time of each alert, and an alert is new while they are equal.
     Unlike dropping duplicates, that combines the copies of a row before they are shuffled. The state has one entry
-    per alert, so give a long-running stream the RocksDB state store.
+    per alert, so start the stream under :data:`~tablework.streaming.sink.STATE_ON_DISK`.
     """
     sightings = (
         arrivals(calls.where(F.isnotnull("row_id")), slow_secs)
@@ -150,10 +137,6 @@ def slow_alerts(store: Store) -> DataFrame:
     return store.read("alerts")
 
 
-def _join_episodes(pieces: DataFrame, quiet_secs: int) -> DataFrame:
-    return merge_intervals(pieces, ["address"], totals=["n_responses"], gap=quiet_secs).drop("n_intervals")
-
-
 def keep_address_episodes(calls: DataFrame, store: Store, quiet_secs: int = QUIET_SECS) -> DataStreamWriter:
     """Group the responses at each address into episodes that more than ``quiet_secs`` of quiet separate.
 
@@ -162,19 +145,20 @@ def keep_address_episodes(calls: DataFrame, store: Store, quiet_secs: int = QUIE
     """
     rows = received(calls.where(F.isnotnull("address")))
     moments = rows.selectExpr("address", "received AS start", "received AS end", "1 AS n_responses")
-    join = partial(_join_episodes, quiet_secs=quiet_secs)
+    fold = folds.joining_periods(["address"], "first_received", "last_received", quiet_secs)
 
     def add_episodes(batch: DataFrame, _batch_id: int, changes: Transaction) -> None:
-        changes.append("episodes", join(batch), fold=join)
+        episodes = merge_intervals(batch, ["address"], totals=["n_responses"], gap=quiet_secs).select(
+            "address",
+            clock.to_timestamp("start").alias("first_received"),
+            clock.to_timestamp("end").alias("last_received"),
+            "n_responses",
+        )
+        changes.append("episodes", episodes, fold)
 
     return to_store(moments, store, add_episodes)
 
 
-def address_episodes(store: Store, quiet_secs: int = QUIET_SECS) -> DataFrame:
+def address_episodes(store: Store) -> DataFrame:
     """Read the episodes, those that are still open included."""
-    return store.read("episodes", fold=partial(_join_episodes, quiet_secs=quiet_secs)).select(
-        "address",
-        clock.to_timestamp("start").alias("first_received"),
-        clock.to_timestamp("end").alias("last_received"),
-        "n_responses",
-    )
+    return store.read("episodes")

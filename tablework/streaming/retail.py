@@ -11,16 +11,13 @@ from tablework.retail.deliveries import sales_lines
 from tablework.retail.sales import signed_totals
 from tablework.session import cached
 from tablework.sources.workbooks import download_outcomes, failed_downloads, read_sheets
+from tablework.storage import folds
 from tablework.storage.store import Store, Transaction
 from tablework.streaming.sink import to_store
 
 _DELIVERY = ["url", "sha256"]
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("sales_day").agg(*(F.sum(name).alias(name) for name in totals.columns if name != "sales_day"))
-
-
 def keep_daily_sales(downloads: DataFrame, store: Store) -> DataStreamWriter:
     """Add each new delivery to the ``daily_sales`` and record the ``failed_downloads``.
 
@@ -43,11 +40,11 @@ def keep_daily_sales(downloads: DataFrame, store: Store) -> DataStreamWriter:
                 .groupBy(F.col("invoice_date").cast("date").alias("sales_day"))
                 .agg(F.count("*").alias("n_lines"), *signed_totals(F.col("sales_amount")))
             )
-            changes.append("daily_sales", totals, fold=_add_up)
+            changes.append("daily_sales", totals, folds.adding(["sales_day"]))
 
     return to_store(downloads, store, add_batch)
 
 
 def daily_sales(store: Store) -> DataFrame:
     """Read the totals of every day."""
-    return store.read("daily_sales", fold=_add_up)
+    return store.read("daily_sales")

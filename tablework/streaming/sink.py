@@ -12,6 +12,14 @@ from tablework.storage.store import Store, Transaction
 
 BatchWriter = Callable[[DataFrame, int, Transaction], None]
 
+# Settings that keep a stream's state in RocksDB instead of the executors' heaps, for state that grows with the input.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def to_store(stream: DataFrame, store: Store, write_batch: BatchWriter, mode: str = "append") -> DataStreamWriter:
     """Prepare a stream that hands each batch, its id and a transaction to ``write_batch``.
@@ -38,11 +46,11 @@ def resumable(stream: DataFrame, store: Store) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", store.path("checkpoint"))
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, settings: dict[str, str] | None = None) -> None:
     """Process all input that is there now and stop. Call ``writer.start()`` instead to keep running."""
     # Spark would otherwise start one task for each file of a batch, only to look its size up.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with overridden(spark, listing):
+    with overridden(spark, {**listing, **(settings or {})}):
         query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()

@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablework.session import scratch_folder, shared_folder
+from tablework.storage import folds
+from tablework.storage import store as store_module
 from tablework.storage.files import publish_chunks, read_chunks
 from tablework.storage.store import APPENDS_PER_COMPACTION, Store
 from tests.support.tables import assert_rows
@@ -38,18 +39,31 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
 
 
 def test_appends_are_folded_and_compacted(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
     n_appends = APPENDS_PER_COMPACTION + 2
     for _ in range(n_appends):
         with Store(spark, str(tmp_path)).transaction() as changes:
-            changes.append("counts", spark.range(0, 2, numPartitions=1).selectExpr("id", "1L AS n"), fold=add_up)
+            ones = spark.range(0, 2, numPartitions=1).selectExpr("id", "1L AS n")
+            changes.append("counts", ones, folds.adding(["id"]))
     store = Store(spark, str(tmp_path))
-    assert_rows(store.read("counts", fold=add_up), [(0, n_appends), (1, n_appends)])
+    assert_rows(store.read("counts"), [(0, n_appends), (1, n_appends)])
     assert len(store.folders()) == 3
 
 
+def test_later_rows_replace_or_delete_their_key_before_and_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_COMPACTION", 3)
+    steps = [
+        ([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "x")], [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "x")]),
+        ([(1, "d"), (2, None), (None, "y")], [(1, "d"), (3, "c"), (None, "x"), (None, "y")]),
+        ([(1, "e"), (1, "f")], [(1, "e"), (1, "f"), (3, "c"), (None, "x"), (None, "y")]),
+        ([(2, "g"), (3, None)], [(1, "e"), (1, "f"), (2, "g"), (None, "x"), (None, "y")]),
+    ]
+    for added, expected in steps:
+        with Store(spark, str(tmp_path)).transaction() as changes:
+            rows = spark.createDataFrame(added, "key int, value string")
+            changes.append("table", rows, folds.replacing(["key"], shown="value IS NOT NULL"))
+        assert_rows(Store(spark, str(tmp_path)).read("table"), expected)
+
+
 def test_a_file_appears_whole_or_not_at_all(tmp_path):
     def broken_off():
         yield b"half"

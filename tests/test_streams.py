@@ -22,6 +22,15 @@ SOURCES = {
     "stream_retail_daily_sales": ("retail_archives", awkward.archive_rows),
 }
 
+STORED_AS = {
+    "stream_call_upsert": "responses",
+    "stream_hourly_call_counts": "hourly_counts",
+    "stream_sliding_response_delay": "sliding_delays",
+    "stream_slow_response_alerts": "alerts",
+    "stream_address_sessions": "episodes",
+    "stream_retail_daily_sales": "daily_sales",
+}
+
 
 def interrupt(patch, after_commit):
     """Make the next commit fail, either just before it becomes visible or just after."""
@@ -50,7 +59,9 @@ def test_stops_on_either_side_of_a_commit_lose_and_repeat_nothing(spark, awkward
         assert Store(spark, target).batch_id == int(after_commit)
 
     add_file(data_dir, table, rows[2::3])
-    assert_rows(job(spark, data_dir, target), tuples(job(spark, awkward_tables)))
+    result, expected = job(spark, data_dir, target), tuples(job(spark, awkward_tables))
+    assert_rows(result, expected)
+    assert_rows(Store(spark, target).read(STORED_AS[name]).select(*result.columns), expected)
     assert Store(spark, target).batch_id == 2
 
 
@@ -72,6 +83,21 @@ def test_each_export_file_is_ingested_once_across_runs(spark, awkward_tables, tm
     assert_matches_sql(result, awkward_tables, expected_sql("stream_csv_ingest"))
 
 
+def test_only_new_exports_are_staged(spark, tmp_path):
+    lines, staged = awkward.line_rows(), tmp_path / "out" / "staged"
+    for export_id in (1, 2):
+        before = {file.name: file.stat().st_mtime_ns for file in staged.glob("*.csv")}
+        data_dir = add_file(tmp_path, "call_csv_lines", [line for line in lines if line["export_id"] == export_id])
+        streams.stream_csv_ingest(spark, data_dir, str(tmp_path / "out"))
+    after = {file.name: file.stat().st_mtime_ns for file in staged.glob("*.csv")}
+    assert len(before) == 1 and len(after) == 2 and before.items() <= after.items()
+
+
+def test_the_state_of_the_alerts_is_kept_in_rocksdb(spark, awkward_tables, tmp_path):
+    streams.stream_slow_response_alerts(spark, awkward_tables, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+
 def test_a_file_counts_once_whatever_its_date(spark, awkward_tables, tmp_path):
     """The first file is a month old and is later written anew; the last one arrives with a date from last year."""
     rows, target, now = awkward.call_rows(), str(tmp_path / "out"), time.time()
