@@ -8,8 +8,9 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tablework.functions.text import quoted
 
-# Names found in data become columns only up to this number; beyond it the data is not a table.
-MAX_COLUMNS = 4096
+# The session setting that says how many names found in data may become columns. Its default is four times what a sheet
+# can hold; far beyond that the names are data, and planning such a table would exhaust the memory of the application.
+MAX_COLUMNS_SETTING, MAX_COLUMNS = "spark.tablework.maxColumns", 65_536
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -35,7 +36,8 @@ def stringify(rows: DataFrame) -> DataFrame:
 
 def collect_columns(described: DataFrame) -> list:
     """Fetch a table that has one row per future column, refusing it if it is too long to be a schema."""
-    columns = described.limit(MAX_COLUMNS + 1).collect()
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The data names more than {MAX_COLUMNS} columns; keep it in long form instead.")
+    most = int(described.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(MAX_COLUMNS)))
+    columns = described.limit(most + 1).collect()
+    if len(columns) > most:
+        raise ValueError(f"The data names more than {most} columns; use the long form or raise {MAX_COLUMNS_SETTING}")
     return columns

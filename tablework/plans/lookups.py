@@ -12,7 +12,7 @@ from tablework.functions import clock
 from tablework.functions.text import has_suffix
 from tablework.operators import ranking
 from tablework.retail.sales import amount
-from tablework.sources.archives import unpack
+from tablework.sources.archives import list_files
 from tablework.sources.tables import read_table
 
 
@@ -182,5 +182,5 @@ def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_files(spark: SparkSession, data_dir: str, suffix: str = ".xlsx") -> DataFrame:
     """List the files named like workbooks in all archives, at any depth."""
-    files = unpack(read_table(spark, data_dir, "retail_archives"))
-    return files.where(has_suffix(F.col("member"), suffix)).select("archive_id", "member", "n_bytes")
+    files = list_files(read_table(spark, data_dir, "retail_archives"))
+    return files.where(has_suffix(F.col("member"), suffix))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.retail import deliveries
-from tablework.session import cached, checkpoint
 from tablework.sources import archives, workbooks
 from tablework.sources.downloads import settle_downloads
 from tablework.sources.tables import read_table
@@ -23,8 +22,8 @@ def url_fetch(spark: SparkSession, data_dir: str, strict: bool = False, target:
 
 
 def zip_explode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store every file of every archive with its bytes as ``files``, and list them with sizes and checksums."""
-    return Store(spark, target).replace("files", archives.unpack(_downloads(spark, data_dir))).drop("content")
+    """Store the bytes of every file of every archive as ``files``, in chunks, and list sizes and checksums."""
+    return archives.unpacked_files(Store(spark, target).replace("files", archives.unpack(_downloads(spark, data_dir))))
 
 
 def archive_pick_member(spark: SparkSession, data_dir: str, suffix: str = ".xlsx", strict: bool = False) -> DataFrame:
@@ -38,22 +37,18 @@ def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.sheet_cells(workbooks.read_sheets(_downloads(spark, data_dir)))
 
 
-def _load_without_schema(downloads: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    with cached(workbooks.read_sheets(downloads, ["archive_id", "url"])) as sheets, store.transaction() as changes:
-        types = checkpoint(workbooks.infer_types(sheets))
-        rows = changes.replace("rows", workbooks.typed_table(sheets, types))
-        changes.replace("failed_downloads", workbooks.failed_downloads(sheets))
-    return rows, types
-
-
 def zipped_xlsx_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pool all workbooks in the stored table ``rows``, with names from their headers and types from their cells."""
-    return _load_without_schema(_downloads(spark, data_dir), Store(spark, target))[0]
+    store = Store(spark, target)
+    workbooks.load_without_schema(_downloads(spark, data_dir), store)
+    return store.read("rows")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Do the same load, and return the type that was chosen for each column with the evidence for it."""
-    return _load_without_schema(_downloads(spark, data_dir), Store(spark, target))[1].drop("place")
+    """Do the same load, and return the type that fits each header with the evidence for it."""
+    store = Store(spark, target)
+    workbooks.load_without_schema(_downloads(spark, data_dir), store, types=workbooks.infer_types)
+    return store.read("types")
 
 
 def retail_sales_amount(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -5,21 +5,20 @@ Archives are opened in memory, in the task that read them, so nothing is unpacke
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import struct
 import zlib
 from collections.abc import Iterator
-from zipfile import BadZipFile, ZipFile
+from functools import partial
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tablework.functions.text import has_suffix
 from tablework.sources.downloads import OK
-from tablework.sources.tables import BYTES, TEXT, schema_of
+from tablework.sources.tables import BIGINT, BYTES, INT, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
 
 # Everything that reading damaged, encrypted or oddly compressed bytes can raise.
@@ -35,8 +34,11 @@ DAMAGE = (
     ValueError,
 )
 
-# An unpacked file becomes one Spark value, and those end at 2 GB.
-MAX_MEMBER_BYTES = 1 << 30
+# An unpacked file is delivered in chunks of this size, so it may be larger than a Spark value or a task's memory.
+CHUNK_BYTES = 16 << 20
+
+# So much of an archive stays in memory while it is checked. Whatever lies beyond is unpacked a second time.
+_KEPT_BYTES = 64 << 20
 
 
 def open_zip(body: bytes | None) -> ZipFile:
@@ -49,74 +51,103 @@ def open_zip(body: bytes | None) -> ZipFile:
 
 
 def unpack(downloads: DataFrame) -> DataFrame:
-    """Return one row for every file in every successful download, with its unpacked ``content``.
+    """Unpack every file of every successful download into rows of ``content``, numbered from 0 in ``chunk_no``.
 
-    An archive without files gives one row with the ``outcome`` 'empty'; one that cannot be wholly unpacked gives one
-    row with 'bad_archive', or with 'too_large' if that is because of a file's size.
+    Each row has the file's ``member`` name, its ``member_no`` in the archive, and the ``n_bytes`` and ``sha256`` of the
+    whole file. An archive without files gives one row with the ``outcome`` 'empty', and one that cannot be wholly
+    unpacked one with 'bad_archive'.
     """
-    unpacked = schema_of(outcome=TEXT, member=TEXT, content=BYTES)
-    return expand_rows(downloads.where(F.col("http_status") == OK), ["body"], _unpack, unpacked, ["archive_id"]).select(
-        "archive_id",
-        "outcome",
-        "member",
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-        "content",
+    chunks = schema_of(
+        outcome=TEXT, member=TEXT, n_bytes=BIGINT, sha256=TEXT, member_no=INT, chunk_no=INT, content=BYTES
     )
+    produce = partial(_unpack, CHUNK_BYTES, _KEPT_BYTES)
+    return expand_rows(downloads.where(F.col("http_status") == OK), ["body"], produce, chunks, ["archive_id"])
+
+
+def unpacked_files(chunks: DataFrame) -> DataFrame:
+    """Reduce the rows of :func:`unpack` to one for each file, without its bytes."""
+    return chunks.where("chunk_no IS NULL OR chunk_no = 0").drop("member_no", "chunk_no", "content")
+
 
+def _unpack(chunk_bytes: int, room: int, body: bytes | None) -> Iterator[tuple]:
+    """Check and measure every file first, so that a damaged archive gives none of them."""
 
-def _unpack(body: bytes | None) -> Iterator[tuple]:
-    """Check every file first and then yield them one at a time, so that memory holds one file, not the archive."""
+    def chunks_of(entry: ZipInfo) -> Iterator[bytes]:
+        with archive.open(entry) as stream:
+            yield stream.read(chunk_bytes)
+            yield from iter(partial(stream.read, chunk_bytes), b"")
+
+    files = []
     try:
         archive = open_zip(body)
-        files = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
-        if any(entry.file_size > MAX_MEMBER_BYTES for entry in files):
-            yield "too_large", None, None
-            return
-        for entry in files:
-            with archive.open(entry) as stream:
-                while stream.read(1 << 20):
-                    pass
+        for entry in _files(archive):
+            digest, size, kept = hashlib.sha256(), 0, []
+            for chunk in chunks_of(entry):
+                digest.update(chunk)
+                size, room = size + len(chunk), room - len(chunk)
+                kept = [*kept, chunk] if room >= 0 else None
+            files.append((entry, size, digest.hexdigest(), kept))
     except DAMAGE:
-        yield "bad_archive", None, None
+        yield "bad_archive", *[None] * 6
         return
     if not files:
-        yield "empty", None, None
-    for entry in files:
-        yield "ok", entry.filename, archive.read(entry)
+        yield "empty", *[None] * 6
+    for member_no, (entry, size, sha256, kept) in enumerate(files):
+        for chunk_no, chunk in enumerate(kept or chunks_of(entry)):
+            yield "ok", entry.filename, size, sha256, member_no, chunk_no, chunk
+
+
+def _files(archive: ZipFile) -> list[ZipInfo]:
+    return [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
+
+
+def list_files(downloads: DataFrame) -> DataFrame:
+    """List the ``member`` name and ``n_bytes`` of every file, as the archives' directories state them.
+
+    Nothing is unpacked. Failed downloads and archives without a directory give no rows.
+    """
+
+    def listed(body: bytes | None) -> list[tuple]:
+        try:
+            return [(entry.filename, entry.file_size) for entry in _files(open_zip(body))]
+        except DAMAGE:
+            return []
+
+    succeeded = downloads.where(F.col("http_status") == OK)
+    return expand_rows(succeeded, ["body"], listed, schema_of(member=TEXT, n_bytes=BIGINT), ["archive_id"])
+
+
+def open_member(status: int | None, body: bytes | None, suffix: str) -> tuple[str, ZipFile | None, str | None]:
+    """Choose a download's file inside a task. Returns the outcome, and for 'ok' the archive and the file's name."""
+    if status != OK:
+        return "bad_status", None, None
+    try:
+        archive = open_zip(body)
+    except DAMAGE:
+        return "bad_archive", None, None
+    names = _candidates(archive, suffix)
+    return ("ok", archive, min(names)) if names else ("no_workbook", None, None)
+
+
+def _candidates(archive: ZipFile, suffix: str) -> list[str]:
+    return [name for name in archive.namelist() if "/" not in name and name.lower().endswith(suffix.lower())]
 
 
 def pick_member(downloads: DataFrame, suffix: str = ".xlsx", *, strict: bool = False) -> DataFrame:
     """Choose in each download the first top-level file, by code point, whose name ends in ``suffix``.
 
-    Adds ``outcome`` ('bad_status', 'bad_archive', 'no_workbook' or 'ok'), ``n_candidates`` and ``member``. If
-    ``strict``, any download without such a file stops the job instead.
+    ``outcome`` ('bad_status', 'bad_archive', 'no_workbook' or 'ok'), ``n_candidates`` and ``member`` take the place of
+    the body. If ``strict``, any download without such a file stops the job instead.
     """
-    succeeded = F.col("http_status").eqNullSafe(OK)
-    member_names = F.arrow_udf(_member_names, ArrayType(TEXT))
-    listed = downloads.withColumn("_names", member_names(F.when(succeeded, F.col("body")))).withColumn(
-        "_candidates", F.filter("_names", lambda name: ~name.contains("/") & has_suffix(name, suffix))
-    )
-    outcome = (
-        F.when(~succeeded, "bad_status")
-        .when(F.isnull("_candidates"), "bad_archive")
-        .when(F.array_size("_candidates") == 0, "no_workbook")
-        .otherwise("ok")
-    )
-    picked = listed.withColumns(
-        {"outcome": outcome, "n_candidates": F.array_size("_candidates"), "member": F.array_min("_candidates")}
-    ).drop("_names", "_candidates")
+
+    def pick(status: int | None, body: bytes | None) -> Iterator[tuple]:
+        outcome, archive, member = open_member(status, body, suffix)
+        n_candidates = len(_candidates(archive, suffix)) if archive else 0 if outcome == "no_workbook" else None
+        yield outcome, n_candidates, member
+
+    choice, others = schema_of(outcome=TEXT, n_candidates=INT, member=TEXT), downloads.drop("body").columns
+    picked = expand_rows(downloads, ["http_status", "body"], pick, choice, others)
     if not strict:
         return picked
     complaint = F.format_string("No %s file in archive %s (%s): %s", F.lit(suffix), "archive_id", "url", "outcome")
     return picked.where(F.isnull(F.assert_true(F.col("outcome") == "ok", complaint)))
-
-
-def _member_names(bodies: pa.Array) -> pa.Array:
-    def names(body: bytes | None) -> list[str] | None:
-        try:
-            return open_zip(body).namelist()
-        except DAMAGE:
-            return None
-
-    return pa.array([names(body.as_py()) for body in bodies], pa.list_(pa.string()))

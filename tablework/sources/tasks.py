@@ -33,7 +33,7 @@ def expand_rows(
                 for result in produce(*(value.as_py() for value in values)):
                     sources.append(place)
                     results.append(result)
-                    size += sum(len(value) for value in result if isinstance(value, bytes))
+                    size += sum(len(value) for value in result if isinstance(value, (bytes, str)))
                     if len(results) >= _BATCH_ROWS or size >= _BATCH_BYTES:
                         yield _to_batch(kept, sources, results, output_fields)
                         sources, results, size = [], [], 0

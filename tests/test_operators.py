@@ -7,13 +7,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tablework.operators.columns import MAX_COLUMNS, collect_columns
+from tablework.operators.columns import MAX_COLUMNS, MAX_COLUMNS_SETTING, collect_columns
 from tablework.operators.components import connected_components
 from tablework.operators.cooccurrence import frequent_pairs
 from tablework.operators.estimates import frequent_values
 from tablework.operators.intervals import daily_peaks, merge_intervals
 from tablework.operators.joins import asof_join, lookup
 from tablework.operators.ordered import OrderedRows
+from tablework.session import overridden
 from tests.support.tables import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -151,6 +152,9 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     assert all(0 <= found[name].estimate - n <= 75 and found[name].n_total == 300_000 for name, n in truth.items())
 
 
-def test_too_many_names_are_refused_as_a_schema(spark):
+def test_the_widest_sheet_is_a_schema_and_the_limit_is_a_setting(spark):
+    assert len(collect_columns(spark.range(16_384))) == 16_384
     with pytest.raises(ValueError, match="long form"):
         collect_columns(spark.range(MAX_COLUMNS + 1))
+    with overridden(spark, {MAX_COLUMNS_SETTING: "5"}), pytest.raises(ValueError, match="more than 5"):
+        collect_columns(spark.range(6))

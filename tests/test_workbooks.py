@@ -118,7 +118,7 @@ def test_a_lone_large_workbook_is_decoded_by_several_tasks(spark, tmp_path, monk
     good, bad = zipped({"a.xlsx": workbook(rows)}), zipped({"a.xlsx": bytes(range(256))})
     data_dir = add_file(tmp_path, "retail_archives", [download(1, good), download(2, bad)])
     sheets = workbooks.read_sheets(read_table(spark, data_dir, "retail_archives"))
-    table = workbooks.typed_table(sheets, workbooks.infer_types(sheets), ["sheet_row"])
+    table = workbooks.typed_table(sheets, ["sheet_row"])
     assert_rows(table, [(number, *row) for number, row in enumerate(rows[1:], 2)])
     assert_rows(workbooks.download_outcomes(sheets), [(1, "ok"), (2, "bad_workbook")])
     assert table.select(F.spark_partition_id()).distinct().count() == min(spark.sparkContext.defaultParallelism, 16)
@@ -163,6 +163,32 @@ def test_unpacking_is_whole_or_not_at_all(spark, tmp_path):
     assert_rows(Store(spark, target).read("files").dropna().select("member", "content"), files[1:])
 
 
+def test_a_file_over_a_gibibyte_is_delivered_in_chunks_with_its_neighbours(spark):
+    piece, n_pieces, digest = bytes(range(256)) * 4096, 1025, hashlib.sha256()
+    with zipfile.ZipFile(body := io.BytesIO(), "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.writestr("small.xlsx", b"x")
+        with archive.open("large.txt", "w") as large:
+            for _ in range(n_pieces):
+                large.write(piece)
+                digest.update(piece)
+    downloads = frame(spark, "retail_archives", [download(1, body.getvalue())])
+    sizes = {"small.xlsx": 1, "large.txt": n_pieces * len(piece)}
+    assert_rows(archives.list_files(downloads), [(1, *size) for size in sizes.items()])
+    chunks = archives.unpack(downloads).withColumn("length", F.length("content")).groupBy("member", "n_bytes", "sha256")
+    assert_rows(
+        chunks.agg(F.sum("length"), F.max("chunk_no")),
+        [
+            ("small.xlsx", 1, hashlib.sha256(b"x").hexdigest(), 1, 0),
+            ("large.txt", sizes["large.txt"], digest.hexdigest(), sizes["large.txt"], 64),
+        ],
+    )
+
+
+def test_listing_reads_only_the_directory(spark):
+    damaged = zipped({"a.xlsx": "checksummed"}, zipfile.ZIP_STORED).replace(b"checksummed", b"checksummeD")
+    assert_rows(archives.list_files(frame(spark, "retail_archives", [download(1, damaged)])), [(1, "a.xlsx", 11)])
+
+
 def test_unpacked_files_of_the_sample_tables(spark, small):
     expected = []
     for row in read_rows(small, "retail_archives"):
@@ -263,7 +289,7 @@ def test_load_without_a_schema_pools_all_workbooks(spark, tmp_path):
         ("price", "double"),
         ("blank", "string"),
         ("when", "timestamp_ntz"),
-        ("CODE_2", "string"),
+        ("CODE.1", "string"),
         ("sheet_row_2", "bigint"),
         ("big", "double"),
         ("2024", "boolean"),
@@ -276,6 +302,36 @@ def test_load_without_a_schema_pools_all_workbooks(spark, tmp_path):
     ]
 
 
+def test_blank_and_repeated_headers_keep_their_own_columns(spark):
+    first = [["Id", "Price", "Price", None, "price.1"], [1, None, 2.5, "x", True, None, 7], [2, 4, None, None, None]]
+    second = [["PRICE", "price"], [8, 9]]
+    rows = [download(number, zipped({"a.xlsx": workbook(sheet)})) for number, sheet in enumerate([first, second])]
+    sheets = workbooks.read_sheets(frame(spark, "retail_archives", rows)).cache()
+    table = workbooks.typed_table(sheets, ["archive_id"])
+    assert table.columns[1:] == ["Id", "PRICE", "price.1", "Price.2", "Unnamed: 3", "Unnamed: 5", "Unnamed: 6"]
+    assert_rows(
+        table,
+        [
+            (0, 1, None, "true", 2.5, "x", None, 7),
+            (0, 2, 4, None, None, None, None, None),
+            (1, None, 8, "9", None, None, None, None),
+        ],
+    )
+    assert_rows(workbooks.bind_columns(sheets, {"p": ("Price", "double")}, []), [(None,), (4.0,), (None,)])
+    described = workbooks.describe_columns(sheets).where("archive_id = 0 AND sheet_column IN (3, 5, 6)")
+    assert_rows(described, [(0, 3, "Price.2", 1, 2.5), (0, 5, "price.1", 1, None), (0, 6, "Unnamed: 5", 0, None)])
+    sheets.unpersist()
+
+
+def test_whole_numbers_beyond_a_double_stay_exact(spark):
+    header = '<row><c t="inlineStr"><is><t>Id</t></is></c></row>'
+    book = workbook_of_xml(f"{header}<row><c><v>9007199254740993</v></c></row>")
+    sheets = workbooks.read_sheets(frame(spark, "retail_archives", [download(1, zipped({"a.xlsx": book}))]))
+    bound = workbooks.bind_columns(sheets, {"number": ("Id", "bigint"), "text": ("Id", "string")}, [])
+    assert tuples(bound) == [(9007199254740993, "9007199254740993")]
+    assert tuples(workbooks.sheet_cells(sheets).select("kind", "text_value")) == [("number", None)]
+
+
 def latest_good_downloads(rows):
     ordered = sorted(rows, key=lambda row: (row["fetched_at"], row["archive_id"]))
     latest = {row["url"]: (row["archive_id"], lines) for row in ordered if (lines := naive_lines(row)) is not None}
@@ -300,9 +356,9 @@ def test_refresh_in_steps_gives_the_same_in_any_order(spark, tmp_path, direction
     assert Store(spark, target).read("downloads").count() == len(rows)
 
 
-def test_refresh_rewrites_stored_lines_only_if_some_are_superseded(spark, tmp_path):
-    def refresh(archive_id, url, quantity):
-        body = zipped({"a.xlsx": workbook([["Quantity", "UnitPrice"], [quantity, 2]])})
+def test_refresh_leaves_stored_files_alone_even_if_their_lines_are_superseded(spark, tmp_path):
+    def refresh(archive_id, url, *quantities):
+        body = zipped({"a.xlsx": workbook([["Quantity", "UnitPrice"], *([n, 2] for n in quantities)])})
         data_dir = add_file(tmp_path, "retail_archives", [download(archive_id, body, url)])
         described = workbook_loads.retail_archive_refresh(spark, data_dir, str(tmp_path / "out"))
         return described, {folder for folder in Store(spark, str(tmp_path / "out")).folders() if "/sales/" in folder}
@@ -310,8 +366,10 @@ def test_refresh_rewrites_stored_lines_only_if_some_are_superseded(spark, tmp_pa
     _, first = refresh(1, "https://shop.example/a", 1)
     _, second = refresh(2, "https://shop.example/b", 10)
     described, third = refresh(3, "https://shop.example/a", -100)
-    assert first < second and third.isdisjoint(second)
+    assert first < second < third
     assert_rows(described, [("https://shop.example/a", 3, 1, 0.0, -200.0), ("https://shop.example/b", 2, 1, 20.0, 0.0)])
+    refresh(4, "https://shop.example/b")
+    assert tuples(Store(spark, str(tmp_path / "out")).read("sales").select("archive_id", "quantity")) == [(3, -100)]
 
 
 def test_streamed_daily_sales(spark, data_dir, tmp_path):
