@@ -16,6 +16,7 @@ from tablework.session import checkpoint, scratch_folder
 from tablework.sources import json_pages, workbooks
 from tablework.sources.csv_files import read_csv
 from tablework.sources.downloads import Client, copy_urls, fetch_pages, fetch_urls
+from tablework.storage.store import Store
 
 # One address, a list of them, or a table with a ``url`` column.
 Urls = str | Sequence[str] | DataFrame
@@ -46,15 +47,24 @@ def load_csv(
 
 
 def load_records(
-    spark: SparkSession, url_template: str, limit: int = 2000, page_size: int = 1000, client: Client = Client()
+    spark: SparkSession,
+    url_template: str,
+    limit: int | None = 2000,
+    page_size: int = 1000,
+    client: Client = Client(),
+    gaps: Store | None = None,
 ) -> DataFrame:
-    """Load the first ``limit`` records of a paged JSON resource, with a text column for every key that any has.
+    """Load the first ``limit`` records of a paged JSON resource, or all, with a text column for every key that any has.
 
-    ``url_template`` holds ``{offset}`` and ``{limit}``, and must ask for a stable order.
+    ``url_template`` holds ``{offset}`` and ``{limit}``, and must ask for a stable order. With a store for the ``gaps``,
+    pages that stay broken are listed there as ``missing_pages`` instead of raising.
     """
     pages = checkpoint(json_pages.settle_pages(fetch_pages(spark, url_template, limit, page_size, client)))
-    reason = F.format_string("no JSON array of records (status %s)", "last_status")
-    _refuse(json_pages.missing_pages(pages).select(F.format_string("Offset %s", "page_offset"), reason))
+    missing, reason = json_pages.missing_pages(pages), "no JSON array of records (status %s)"
+    if gaps:
+        gaps.replace("missing_pages", missing)
+    else:
+        _refuse(missing.select(F.format_string("Offset %s", "page_offset"), F.format_string(reason, "last_status")))
     records = json_pages.page_records(pages)
     return json_pages.records_table(records, json_pages.record_columns(records))
 
@@ -74,7 +84,7 @@ def load_workbooks(
     _refuse(workbooks.failed_downloads(sheets).select("url", F.coalesce("error", "reason")))
     if columns:
         return workbooks.bind_columns(sheets, columns, keep)
-    return workbooks.typed_table(sheets, workbooks.infer_types(sheets), keep)
+    return workbooks.typed_table(sheets, keep)
 
 
 def _url_table(spark: SparkSession, urls: Urls) -> DataFrame:

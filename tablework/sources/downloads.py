@@ -6,10 +6,13 @@ checkpointed at once: a lost executor later on never sends the requests again.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 from http.client import HTTPException, IncompleteRead
 from typing import Any
 from urllib.error import HTTPError
@@ -30,6 +33,9 @@ OK = 200
 
 _TRANSIENT_STATUSES = (None, 408, 429, 500, 502, 503, 504)
 
+# Larger waves keep more executors busy, and ask for more pages past the end of the resource.
+_FIRST_WAVE_PAGES, _LARGEST_WAVE_PAGES = 32, 1 << 16
+
 
 @dataclass(frozen=True)
 class Client:
@@ -115,23 +121,54 @@ def copy_urls(urls: DataFrame, folder: str, client: Client = Client()) -> DataFr
 
 
 def fetch_pages(
-    spark: SparkSession, url_template: str, n_records: int = 2000, page_size: int = 1000, client: Client = Client()
+    spark: SparkSession,
+    url_template: str,
+    n_records: int | None = None,
+    page_size: int = 1000,
+    client: Client = Client(),
 ) -> DataFrame:
-    """Request the first ``n_records`` of a paged resource, all pages at once, and return the log of fetches.
+    """Request a paged resource to its end, or its first ``n_records``, and return the log of fetches.
 
-    ``url_template`` holds ``{offset}`` and ``{limit}`` and must ask for a stable order, or pages may overlap.
+    ``url_template`` holds ``{offset}`` and ``{limit}`` and must ask for a stable order, or pages may overlap. A page
+    that is no JSON array is requested again like one that failed. Pages are requested side by side in growing waves,
+    until the last one that answers in a wave is short, or none does; the log then ends with the page that shows it.
     """
-    offset = F.col("id").cast("string")
-    limit = F.least(F.lit(page_size), n_records - F.col("id")).cast("string")
-    url = F.replace(F.replace(F.lit(url_template), F.lit("{offset}"), offset), F.lit("{limit}"), limit)
-    pages = spark.range(0, n_records, page_size).select(F.col("id").alias("page_offset"), url.alias("url"))
-    return fetch_urls(pages, client).select(
-        F.col("page_offset").alias("fetch_id"),
-        "page_offset",
-        "fetched_at",
-        "http_status",
-        F.col("body").cast("string").alias("body"),
-    )
+    log, start, n_pages = [], 0, _FIRST_WAVE_PAGES
+    while True:
+        stop = start + n_pages * page_size if n_records is None else min(start + n_pages * page_size, n_records)
+        pages = spark.range(start, stop, page_size).toDF("page_offset")
+        wave = _fetch_wave(pages, url_template, page_size, stop, client)
+        is_full = F.col("n_found") >= F.col("n_asked")
+        last_full = wave.agg(F.max(F.when(is_full, F.col("page_offset")))).first()[0]
+        after_full = wave if last_full is None else wave.where(F.col("page_offset") > last_full)
+        end = after_full.agg(F.min(F.when(~is_full, F.col("page_offset")))).first()[0]
+        if end is None and last_full is None:
+            end = start
+        log.append(wave if end is None else wave.where(F.col("page_offset") <= end))
+        if end is not None or stop == n_records:
+            fetches = reduce(DataFrame.union, log).withColumn("fetch_id", F.col("page_offset"))
+            return fetches.select("fetch_id", "page_offset", "fetched_at", "http_status", "body")
+        start, n_pages = stop, min(4 * n_pages, _LARGEST_WAVE_PAGES)
+
+
+def _fetch_wave(pages: DataFrame, url_template: str, page_size: int, stop: int, client: Client) -> DataFrame:
+    def fetch(offset: int) -> Iterator[tuple]:
+        n_asked, answers = min(page_size, stop - offset), []
+
+        def count_records(chunks: Iterator[bytes]) -> int:
+            answers.append(b"".join(chunks).decode(errors="replace"))
+            with suppress(ValueError, RecursionError):
+                if isinstance(records := json.loads(answers[-1]), list):
+                    return len(records)
+            raise HTTPException("the body is no JSON array")
+
+        url = url_template.replace("{offset}", str(offset)).replace("{limit}", str(n_asked))
+        status, n_found, _ = client.get(url, count_records)
+        status, body = (OK, answers[-1]) if answers else (status, None)
+        yield datetime.now(UTC).replace(tzinfo=None), status, body, n_asked, n_found
+
+    fetched = schema_of(fetched_at=TIMESTAMP, http_status=INT, body=TEXT, n_asked=BIGINT, n_found=BIGINT)
+    return checkpoint(expand_rows(client.distribute(pages), ["page_offset"], fetch, fetched, ["page_offset"]))
 
 
 def files_as_downloads(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -27,14 +27,17 @@ def settle_pages(fetches: DataFrame, keys: Sequence[str] | None = None) -> DataF
     """Return one row per requested page, with ``n_fetches``, the ``last_status`` and its ``records``.
 
     The records are null if no fetch was usable. Each is a map of all its keys or, which is cheaper, a struct of the
-    given ``keys``. Every body is parsed once.
+    given ``keys``.
     """
     record = MapType(TEXT, TEXT) if keys is None else schema_of(**dict.fromkeys(keys, TEXT))
     # Spark's parser forgives a lone object and trailing junk. Inside an envelope that has to close, both are errors.
     body = F.when(F.col("http_status") == OK, F.col("body"))
     enveloped = F.concat(F.lit('{"records":'), body, F.lit(',"closed":true}'))
     envelope = schema_of(records=ArrayType(record), closed=BOOLEAN, damage=TEXT)
-    parsed = with_computed(spread(fetches, "fetch_id"), page=F.from_json(enveloped, envelope, _STRICT_JSON))
+    # A body could still close that envelope's value and add keys of its own, but then it is no element of an array.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    page = F.from_json(F.when(is_one_value, enveloped), envelope, _STRICT_JSON)
+    parsed = with_computed(spread(fetches, "fetch_id"), page=page)
     usable = F.expr("page.closed AND page.damage IS NULL AND forall(page.records, record -> record IS NOT NULL)")
     recency = F.struct("fetched_at", "fetch_id")
     return parsed.groupBy("page_offset").agg(

@@ -2,12 +2,14 @@
 
 import json
 from datetime import datetime
+from urllib.request import urlopen
 
 import pytest
 
 from tablework.loaders import LoadError, load_csv, load_records, load_workbooks
 from tablework.sources.downloads import Client
 from tablework.sources.tables import INT, TEXT, schema_of
+from tablework.storage.store import Store
 from tests.support.tables import assert_rows
 from tests.support.workbooks import workbook, zipped
 
@@ -54,6 +56,25 @@ def test_a_page_that_is_cut_off_is_an_error(spark, tmp_path):
         load_records(spark, tmp_path.as_uri() + "/{offset}", limit=2, page_size=1, client=FILES)
 
 
+def test_a_resource_is_read_to_its_end_past_a_gap_and_a_broken_answer(spark, tmp_path):
+    for offset in range(0, 101, 2):
+        records = [{"id": n} for n in range(offset, min(offset + 2, 101))]
+        publish(tmp_path, str(offset), "[{" if offset == 10 else json.dumps(records))
+
+    def cut_off_at_first(url, timeout):
+        seen = tmp_path / f"seen-{url.rpartition('/')[2]}"
+        if url.endswith("/70") and not seen.exists():
+            seen.touch()
+            url = url.removesuffix("70") + "10"
+        return urlopen(url, timeout=timeout)
+
+    client = Client(schemes=("file",), attempts=2, pause_secs=0, opener=cut_off_at_first)
+    gaps = Store(spark, str(tmp_path / "out"))
+    table = load_records(spark, tmp_path.as_uri() + "/{offset}", None, 2, client, gaps)
+    assert_rows(table.select("id"), [(str(n),) for n in range(101) if n not in (10, 11)])
+    assert_rows(gaps.read("missing_pages").select("page_offset", "last_status"), [(10, 200)])
+
+
 def test_workbooks_are_typed_by_their_cells_or_as_declared(spark, tmp_path):
     noon = datetime(2024, 5, 1, 12)
     first = publish(tmp_path, "a.zip", zipped({"a.xlsx": workbook([["Code", "Price", "At"], ["007", 2, noon]])}))
