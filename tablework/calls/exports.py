@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tablework.operators.joins import lookup
 from tablework.operators.ordered import OrderedRows
 from tablework.operators.ranking import latest_per_key
-from tablework.session import checkpoint
+from tablework.session import checkpoint, materialize
 from tablework.sources.csv_files import parse_lines
 from tablework.sources.tables import BIGINT, CALL_SCHEMA, TIMESTAMP
+from tablework.storage import folds
+from tablework.storage.store import Store, Transaction
 
 # Of two lines about one response, the later in this order is the newer.
 VERSION = ("exported_at", "export_id", "line_no")
@@ -18,6 +20,9 @@ VERSION = ("exported_at", "export_id", "line_no")
 # The values that corrections usually change.
 OUTCOME_COLUMNS = ("call_final_disposition", "on_scene_dttm", "available_dttm")
 
+# A stored change replaces all earlier rows of its response.
+BY_ROW_ID = folds.replacing(["row_id"])
+
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Parse every data line and give the first ``reason`` for which it is unsound, or null if it is sound."""
@@ -43,6 +48,30 @@ def quarantined_lines(checked: DataFrame) -> DataFrame:
     return unsound.select("export_id", "line_no", "reason", "n_fields", bad_column, "line_text")
 
 
+def take_new_exports(lines: DataFrame, store: Store, changes: Transaction) -> DataFrame | None:
+    """Parse, once, the exports that ``store`` has not taken yet, and return their :func:`sound_rows`.
+
+    They are recorded in the table ``exports`` and their unsound lines in ``quarantine``, both as part of ``changes``.
+    An export that has grown since counts as new. If a later run finds nothing new, nothing changes and it gives None.
+    """
+    new = lines.groupBy("export_id").agg(F.count("*").alias("n_lines"))
+    if "exports" in store:
+        new = checkpoint(new.join(store.read("exports"), new.columns, "anti"))
+        if (lowest := new.agg(F.min("export_id")).first()[0]) is None:
+            return None
+        # The bound reaches the files, so most lines that were taken before are not even read.
+        recent = lines.where(F.col("export_id") >= lowest)
+        lines = lookup(recent, new.select("export_id"), ["export_id"], "semi", measure=True)
+    checked = check_lines(lines).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    checked = materialize(checked, "lines")
+    unsound = quarantined_lines(checked)
+    if "quarantine" in store:
+        unsound = unsound.join(store.read("quarantine"), ["export_id", "line_no"], "anti")
+    changes.append("quarantine", unsound)
+    changes.append("exports", new, folds.replacing(["export_id"]))
+    return sound_rows(checked)
+
+
 def as_mergeable(calls: DataFrame) -> DataFrame:
     """Give a call table the columns in which merges record what they did to a row and which line it came from."""
     unset = {name: F.lit(None).cast(TIMESTAMP if name == "exported_at" else BIGINT) for name in VERSION}
@@ -55,7 +84,7 @@ def pending_changes(table: DataFrame, sound: DataFrame) -> DataFrame:
     Because the table remembers versions, exports can be merged in any order and any number of times. A response that
     an export brought in stays 'inserted' when a later export corrects it.
     """
-    latest = checkpoint(latest_per_key(sound, ["row_id"], VERSION))
+    latest = latest_per_key(sound, ["row_id"], VERSION)
     held = (
         lookup(table, latest.select("row_id"), ["row_id"], "semi", measure=True)
         .groupBy("row_id")
@@ -63,12 +92,25 @@ def pending_changes(table: DataFrame, sound: DataFrame) -> DataFrame:
     )
     action = F.when(F.coalesce("was_new", F.lit(True)), "inserted").otherwise("updated")
     newer = latest.join(held, "row_id", "left").where(F.isnull("held") | (F.struct(*VERSION) > F.col("held")))
-    return checkpoint(newer.withColumn("merge_action", action).select(*table.columns))
+    return newer.withColumn("merge_action", action).select(*table.columns)
+
 
+def merge_exports(calls: DataFrame, lines: DataFrame, store: Store) -> None:
+    """Merge the new exports into the stored table ``calls``, which the first run starts from the given ``calls``.
 
-def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Replace all rows of each changed ``row_id`` by its change. All other rows stay, repeats and null ids too."""
-    return lookup(table, changes.select("row_id"), ["row_id"], "anti", measure=True).unionByName(changes)
+    That run writes the merged table. Later ones write only the responses that changed, which replace all earlier rows
+    of their ``row_id`` when the table is read. All other rows stay, repeats and null ids too.
+    """
+    with store.transaction() as changes:
+        if (sound := take_new_exports(lines, store, changes)) is None:
+            return
+        if "calls" in store:
+            merged = pending_changes(store.read("calls"), sound)
+        else:
+            table = as_mergeable(calls)
+            kept = lookup(table, sound.select("row_id").distinct(), ["row_id"], "anti", measure=True)
+            merged = kept.unionByName(pending_changes(table, sound))
+        changes.append("calls", merged, BY_ROW_ID)
 
 
 def revision_history(sound: DataFrame) -> DataFrame:

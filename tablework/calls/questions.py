@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablework.calls.timing import DELAY, SLOW_SECS, arrivals, delay, in_year, rows_per_day
+from tablework.calls.timing import DELAY, SLOW_SECS, arrivals, call_day, delay, in_year, rows_per_day
+from tablework.operators.columns import with_computed
 from tablework.operators.ranking import top_k, value_counts
 
 MEDICAL = "Medical Incident"
 DOWNTOWN_ZIPS = (94102, 94103)
 
-# All that the questions read of a typed log.
-QUESTION_COLUMNS = ("call_type", "zipcode", "num_alarms", "neighborhood", DELAY, "incident_date")
-
 
 def row_count(calls: DataFrame) -> DataFrame:
     """Count the rows."""
@@ -102,36 +99,56 @@ def worst_neighborhoods(calls: DataFrame, year: int = 2018, k: int = 20) -> Data
     return top_k(means, "avg_delay_secs", "neighborhood", k)
 
 
-def report(calls: DataFrame) -> DataFrame:
+def report(calls: DataFrame, week_year: int = 2023, worst_year: int = 2018) -> DataFrame:
     """Answer all the questions in one table of ``question``, ``label`` and ``answer``.
 
-    The log is scanned once for each question, so give it a typed, columnar copy and not the CSV files.
+    One scan reduces the log to a few thousand groups. Each then counts towards every question that it bears on.
     """
-
-    def answers(question: str, rows: DataFrame, answer: str, label: Column = F.lit("all")) -> DataFrame:
-        return rows.select(
-            F.lit(question).alias("question"),
-            label.cast("string").alias("label"),
-            F.col(answer).cast("double").alias("answer"),
-        )
-
-    # A zip code without rows still gets its answer.
-    one_row = calls.sparkSession.range(0, 1, numPartitions=1)
-    asked_zips = one_row.select(F.explode(F.lit(list(DOWNTOWN_ZIPS))).alias("zipcode"))
-    per_zip = zip_neighborhoods(calls).unionByName(asked_zips, allowMissingColumns=True).groupBy("zipcode")
-    summary = response_summary(calls).toDF("alarms", "avg", "min", "max").unpivot([], None, "measure", "value")
-    return reduce(
-        DataFrame.unionByName,
-        [
-            answers("rows", row_count(calls), "n_rows"),
-            answers("call_types", call_type_count(calls), "n_call_types"),
-            answers("non_medical", row_count(other_than(calls)), "n_rows"),
-            answers("slow", row_count(slow_delays(calls)), "n_rows"),
-            answers("top_type", top_call_types(calls), "n_calls", F.col("call_type")),
-            answers("year", rows_per_year(calls).dropna(), "n_calls", F.col("call_year")),
-            answers("week", rows_per_week(calls), "n_calls", F.col("call_week")),
-            answers("zip", per_zip.agg(F.count("neighborhood").alias("n")), "n", F.col("zipcode")),
-            answers("response", summary, "value", F.col("measure")),
-            answers("worst", worst_neighborhoods(calls), "avg_delay_secs", F.col("neighborhood")),
-        ],
+    rows = with_computed(calls, day=call_day(calls), delay=delay(calls))
+    zipcode = F.when(F.col("zipcode").isin(*DOWNTOWN_ZIPS), F.col("zipcode"))
+    groups = rows.groupBy(
+        "call_type",
+        F.year("day").alias("year"),
+        F.when(F.year("day") == week_year, F.weekofyear("day")).alias("week"),
+        zipcode.alias("zipcode"),
+        F.when(F.isnotnull(zipcode) | (F.year("day") == worst_year), F.col("neighborhood")).alias("neighborhood"),
+    ).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("delay") > SLOW_SECS).alias("n_slow"),
+        F.count_if(F.col("delay") > 0).alias("n_arrived"),
+        F.expr("sum(IF(delay > 0, num_alarms, NULL)) AS alarms"),
+        *(F.expr(f"{name}(IF(delay > 0, delay, NULL)) AS {name}_delay") for name in ("sum", "min", "max")),
+    )
+    # Groups without rows make sure that the questions about the whole log and about each zip code get an answer.
+    asked = calls.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit([*DOWNTOWN_ZIPS])).alias("zipcode"))
+    groups = groups.unionByName(asked, allowMissingColumns=True).fillna(0, ["n", "n_slow"])
+
+    # Each question with the label that a group falls under, and how the groups under a label give its answer.
+    mean_delay = "sum(sum_delay) / nullif(sum(n_arrived), 0)"
+    questions = [
+        ("rows", "'all'", "sum(n)"),
+        ("call_types", "'all'", "size(collect_set(call_type))"),
+        ("non_medical", "'all'", f"sum(IF(call_type != '{MEDICAL}', n, 0))"),
+        ("slow", "'all'", "sum(n_slow)"),
+        ("top_type", "call_type", "sum(n)"),
+        ("year", "year", "sum(n)"),
+        ("week", "week", "sum(n)"),
+        ("zip", "zipcode", "size(collect_set(neighborhood))"),
+        ("response", "'alarms'", "sum(alarms)"),
+        ("response", "'avg'", mean_delay),
+        ("response", "'min'", "min(min_delay)"),
+        ("response", "'max'", "max(max_delay)"),
+        ("worst", f"IF(year = {int(worst_year)} AND n_arrived > 0, neighborhood, NULL)", mean_delay),
+    ]
+    labels = F.array(*(F.expr(f"string({label})") for _, label, _ in questions))
+    answer = F.get(F.array(*(F.expr(f"double({total})") for *_, total in questions)), "number")
+    answers = (
+        groups.select("*", F.posexplode(labels).alias("number", "label"))
+        .where(F.isnotnull("label"))
+        .groupBy("number", "label")
+        .agg(answer.alias("answer"))
+        .withColumn("question", F.get(F.lit([name for name, *_ in questions]), "number"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("number").orderBy(F.desc("answer"), "label")))
     )
+    is_listed = F.expr("CASE question WHEN 'top_type' THEN rank <= 10 WHEN 'worst' THEN rank <= 20 ELSE true END")
+    return answers.where(is_listed).select("question", "label", "answer")

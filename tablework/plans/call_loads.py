@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.calls import exports, open_data, questions, timing
+from tablework.calls import exports, open_data, questions, summary, timing
 from tablework.operators.profiling import count_filled
 from tablework.session import cached
 from tablework.sources import csv_files, json_pages, staging
@@ -41,10 +41,8 @@ def fire_calls_typed_load(spark: SparkSession, data_dir: str, target: str | None
 
 
 def fire_calls_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Go from the exports to one table that answers all standard questions. The CSV files are parsed once."""
-    store = Store(spark, target)
-    typed = timing.with_types(fire_calls_csv_load(spark, data_dir, store.root))
-    return questions.report(store.replace("report_input", typed.select(*questions.QUESTION_COLUMNS)))
+    """Go from the exports to one table that answers all standard questions. The CSV files are read once."""
+    return questions.report(timing.with_types(fire_calls_csv_load(spark, data_dir, target)))
 
 
 def fire_calls_csv_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -57,25 +55,21 @@ def fire_calls_csv_validation(spark: SparkSession, data_dir: str, target: str |
 
 
 def fire_calls_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the exports into the stored table ``calls`` by ``row_id``; the first run starts it from the call log.
+    """Merge new exports into the stored table ``calls`` by ``row_id``; the first run starts it from the call log.
 
-    Unsound lines go to the ``quarantine``. A run that finds nothing new writes no table.
+    Unsound lines go to the ``quarantine``. A later run writes only what changed, and nothing if no export is new.
     """
     store = Store(spark, target)
-    table = store.read("calls") if "calls" in store else exports.as_mergeable(read_table(spark, data_dir, "fire_calls"))
-    checked = exports.check_lines(read_table(spark, data_dir, "call_csv_lines"))
-    with store.transaction() as changes:
-        pending = exports.pending_changes(table, exports.sound_rows(checked))
-        if "calls" not in store or not pending.isEmpty():
-            changes.replace("calls", exports.apply_changes(table, pending))
-        unsound = exports.quarantined_lines(checked)
-        if "quarantine" in store:
-            unsound = unsound.join(store.read("quarantine"), ["export_id", "line_no"], "anti")
-        if "quarantine" not in store or not unsound.isEmpty():
-            changes.append("quarantine", unsound)
+    exports.merge_exports(*(read_table(spark, data_dir, name) for name in ("fire_calls", "call_csv_lines")), store)
     return store.read("calls").drop(*exports.VERSION)
 
 
+def call_summary_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep the stored ``figures`` per year and neighborhood current as exports add and correct responses."""
+    calls, lines = (read_table(spark, data_dir, name) for name in ("fire_calls", "call_csv_lines"))
+    return summary.refresh_figures(calls, lines, Store(spark, target))
+
+
 def call_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the versions of every response across the exports, to see what was corrected and when."""
     checked = exports.check_lines(read_table(spark, data_dir, "call_csv_lines"))

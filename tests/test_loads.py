@@ -54,7 +54,17 @@ def test_a_long_export_is_copied_byte_for_byte_and_a_rerun_completes_it(spark, a
     assert on_disk == {f"export_{row.export_id}.csv": row.sha256 for row in listing.collect()}
 
 
-@pytest.mark.parametrize("name", ["fire_calls_typed_load", "fire_calls_upsert", "call_api_full_load"])
+def test_a_correction_of_the_same_size_is_staged_again(spark, tmp_path):
+    for text in ("aaa", "bbb", "aaa"):
+        lines = frame(spark, "call_csv_lines", [{"export_id": 1, "line_no": 1, "line_text": text}])
+        listing = staging.stage_exports(lines, str(tmp_path / "files"))
+        assert tuples(listing) == [(1, 1, 4, hashlib.sha256(f"{text}\n".encode()).hexdigest())]
+        assert (tmp_path / "files" / "export_1.csv").read_text() == f"{text}\n"
+
+
+@pytest.mark.parametrize(
+    "name", ["fire_calls_typed_load", "fire_calls_upsert", "call_api_full_load", "call_summary_refresh"]
+)
 def test_a_load_stopped_before_its_commit_shows_nothing_and_can_be_rerun(
     spark, awkward_tables, tmp_path, monkeypatch, name
 ):
@@ -103,6 +113,53 @@ def test_exports_can_be_merged_in_any_order_and_again(spark, awkward_tables, tmp
     assert Store(spark, target).folders() == before
 
 
+def test_a_later_merge_writes_only_the_response_that_changed(spark, tmp_path):
+    calls, target = awkward.call_rows(), str(tmp_path / "out")
+    add_file(tmp_path, "fire_calls", calls)
+    for export_id in (1, 2):
+        before = set(Store(spark, target).folders())
+        line = awkward.csv_line({**calls[0], "row_id": "corrected", "box": f"box {export_id}"})
+        data_dir = add_file(tmp_path, "call_csv_lines", awkward.export_lines(export_id, [line]))
+        merged = call_loads.fire_calls_upsert(spark, data_dir, target)
+    after = set(Store(spark, target).folders())
+    (written,) = (folder for folder in after - before if "/calls/" in folder)
+    assert before < after and spark.read.parquet(written).count() == 1 and merged.count() == len(calls) + 1
+    assert tuples(merged.where("row_id = 'corrected'").select("box", "merge_action")) == [("box 2", "inserted")]
+
+
+def test_figures_withdraw_what_a_corrected_response_contributed(spark, tmp_path):
+    def response(row_id, neighborhood, minutes):
+        times = {"received_dttm": "03/01/2020 01:00:00 PM", "on_scene_dttm": f"03/01/2020 01:{minutes:02d}:00 PM"}
+        blank = dict.fromkeys(CALL_SCHEMA.names)
+        return {**blank, **times, "row_id": row_id, "neighborhood": neighborhood, "call_date": "03/01/2020"}
+
+    def refresh(export_id, day, *rows):
+        lines = awkward.export_lines(export_id, [awkward.csv_line(row) for row in rows], day)
+        return call_loads.call_summary_refresh(spark, add_file(tmp_path, "call_csv_lines", lines), target)
+
+    target, calls = str(tmp_path / "out"), [("a", "Hill", 50), ("a", "Hill", 50), ("b", "Hill", 5), ("c", "Bay", 0)]
+    add_file(tmp_path, "fire_calls", [response(*call) for call in calls])
+    figures = refresh(1, 5, response("a", None, 6))
+    moved = (2020, None, 1, 1, 360.0, 360)
+    assert_rows(figures, [(2020, "Hill", 1, 0, 300.0, 300), (2020, "Bay", 1, 0, None, None), moved])
+    # This export is older, so only its correction of another response counts.
+    figures = refresh(2, 4, response("a", "Bay", 1), response("c", "Hill", 1))
+    assert_rows(figures, [(2020, "Hill", 2, 0, 180.0, 300), moved])
+    before = Store(spark, target).folders()
+    call_loads.call_summary_refresh(spark, str(tmp_path), target)
+    assert Store(spark, target).folders() == before
+
+
+def test_a_body_with_more_than_one_array_is_no_page(spark):
+    bodies = ['[{"n":"a"}],"x":1', '[{"n":"a"}],"x":[1]', '[{"n":"a"}],[]', ' [{"n":"a"}] ']
+    fetches = [
+        {"fetch_id": n, "page_offset": n, "fetched_at": datetime(2025, 1, 1), "http_status": 200, "body": body}
+        for n, body in enumerate(bodies)
+    ]
+    missing = json_pages.missing_pages(json_pages.settle_pages(frame(spark, "call_api_pages", fetches)))
+    assert_rows(missing.select("page_offset"), [(0,), (1,), (2,)])
+
+
 def test_pages_without_a_usable_fetch_are_listed(spark, awkward_tables, tmp_path):
     call_loads.call_api_full_load(spark, awkward_tables, str(tmp_path))
     missing = Store(spark, str(tmp_path)).read("missing_pages")
@@ -153,8 +210,9 @@ def test_features_and_targets_stay_aligned(spark, awkward_tables, tmp_path, capl
         assert_rows(getattr(dataset_reports, f"dataset_{name}")(spark, awkward_tables), expected)
 
 
-def test_an_unknown_dataset_is_an_error_and_one_without_variables_is_not(spark, awkward_tables):
+def test_an_unknown_dataset_is_an_error_and_one_without_variables_is_not(spark, awkward_tables, tmp_path):
     with pytest.raises(LookupError, match="no dataset 98"):
         dataset_reports.dataset_variables_as_text(spark, awkward_tables, dataset_id=98)
-    variables = dataset_reports.dataset_variables_as_text(spark, awkward_tables, dataset_id=6)
+    variables = dataset_reports.dataset_variables_as_text(spark, awkward_tables, dataset_id=6, target=str(tmp_path))
+    assert Store(spark, str(tmp_path)).read("catalog_entry").first().dataset_id == 6
     assert (variables.count(), len(variables.columns)) == (0, 8)
