@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from datetime import date
 
@@ -9,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.calls.places import location_counts
@@ -34,6 +35,8 @@ _WAIT_STEP_SECS, _TYPICAL_WAIT_SECS, _DAY_PART_SECS = 10, 90, 3 * 3600
 # What a call type group is guessed from, most telling first.
 _GROUP_CLUES = (("type", "final_priority"), ("type", "priority"), ("type",), ("final_priority",), ())
 
+_log = logging.getLogger(__name__)
+
 
 def demand_centres(calls: DataFrame, k: int = 12) -> DataFrame:
     """Find ``k`` centres of demand, numbered from west to east, with the responses that are nearest to each.
@@ -97,37 +100,30 @@ def slow_response_risk(calls: DataFrame, first_year: int = 2024, slow_secs: int
         return upcoming.select("row_id", "is_slow", F.lit(0.5).alias("slow_probability"))
 
     hasher = FeatureHasher(inputCols=list(_DISPATCH_INPUTS), outputCol="features", numFeatures=1 << 12)
-    learner = LogisticRegression(family="binomial", weightCol="count", regParam=10 / n_rows, maxIter=30, tol=1e-4)
-    scored = learner.fit(hasher.transform(history)).transform(hasher.transform(upcoming))
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=10 / n_rows, maxIter=100, tol=1e-4)
+    model = learner.fit(hasher.transform(history))
+    if model.summary.totalIterations >= learner.getMaxIter():
+        _log.warning("The model of slow responses had not converged after %s iterations", learner.getMaxIter())
+    scored = model.transform(hasher.transform(upcoming))
     return scored.select("row_id", "is_slow", vector_to_array("probability")[1].alias("slow_probability"))
 
 
-def weekly_forecast(
-    calls: DataFrame, first_week: date = date(2024, 1, 1), weeks: int = 52, history_weeks: int = 520
-) -> DataFrame:
+def weekly_forecast(calls: DataFrame, first_week: date = date(2024, 1, 1), weeks: int = 52) -> DataFrame:
     """Forecast the rows of each week from ``first_week`` on, beside the actual number.
 
-    A trend and two yearly waves are fitted to the logarithm of the earlier weeks' volumes, which makes growth and
-    season multiply and keeps a stormy week from pulling the curve up.
+    A trend and two yearly waves are fitted to the logarithm of the volumes of all earlier :func:`_regular_weeks`, which
+    makes growth and season multiply and keeps a stormy week from pulling the curve up.
     """
     days = rows_per_day(calls).withColumn("week", F.floor(F.datediff("call_day", F.lit(first_week)) / 7))
-    # One row per week of the history and the forecast, which bounds the broadcast below.
-    volumes = checkpoint(
-        days.where(F.col("week").between(-history_weeks, weeks)).groupBy("week").agg(F.sum("n_rows").alias("actual"))
-    )
-    # The log's first week is left out of the history, as it is seldom complete.
-    start = min(volumes.agg(F.min("week") + 1).first()[0] or 0, 0)
+    # One row per week. Years have four digits, which bounds the broadcast and the window below.
+    volumes = checkpoint(days.where(F.col("week") < weeks).groupBy("week").agg(F.sum("n_rows").alias("actual")))
     years = F.col("week") / _WEEKS_PER_YEAR
     waves = [wave(years * (2 * math.pi * cycles)) for cycles in (1, 2) for wave in (F.sin, F.cos)]
-    series = (
-        calls.sparkSession.range(start, weeks, numPartitions=1)
-        .toDF("week")
-        .join(F.broadcast(volumes), "week", "left")
-        .fillna(0)
-        .withColumns({"features": array_to_vector(F.array(years, *waves)), "label": F.log1p("actual")})
-    )
-    past, future = series.where(F.col("week") < 0), series.where(F.col("week") >= 0)
-    if -start >= _WEEKS_PER_YEAR:
+    columns = {"features": array_to_vector(F.array(years, *waves)), "label": F.log1p("actual")}
+    past = checkpoint(_regular_weeks(volumes.where(F.col("week") < 0)).withColumns(columns))
+    future = calls.sparkSession.range(0, weeks, numPartitions=1).toDF("week").join(F.broadcast(volumes), "week", "left")
+    future = future.fillna(0).withColumns(columns)
+    if past.count() >= _WEEKS_PER_YEAR:
         future = LinearRegression(solver="normal", regParam=1e-3).fit(past).transform(future)
     else:
         future = future.withColumn("prediction", F.zeroifnull(past.agg(F.avg("label")).scalar()))
@@ -138,6 +134,22 @@ def weekly_forecast(
     )
 
 
+def _regular_weeks(volumes: DataFrame) -> DataFrame:
+    """Keep the weeks in which the log was really being kept, however long ago.
+
+    Such a week has a quarter of the usual volume or more, and so have the week before it and three more within four
+    weeks of it. That leaves out stray and default dates, outages, and the log's first week, which is seldom complete.
+    """
+    usual = volumes.agg(F.percentile("actual", 0.5, F.col("actual"))).scalar()
+    by_week = Window.orderBy("week")
+    return (
+        volumes.where(F.col("actual") >= usual / 4)
+        .withColumn("follows", F.lag("week").over(by_week) == F.col("week") - 1)
+        .withColumn("n_near", F.count("*").over(by_week.rangeBetween(-4, 4)))
+        .where("follows AND n_near >= 5")
+    )
+
+
 def impute_type_groups(calls: DataFrame, held_out_every: int = 5) -> DataFrame:
     """Predict the call type group of the rows that lack one, and of held-out calls that show how well it works.
 

@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.datasets.catalog import Catalog, cell, is_numeric
@@ -19,14 +19,13 @@ from tablework.functions.numbers import finite, parse_number
 from tablework.operators.clustering import fit_kmeans
 from tablework.operators.columns import with_computed
 from tablework.operators.joins import lookup
-from tablework.operators.ranking import top_k_per_group
 from tablework.session import checkpoint, in_parallel, spread
 from tablework.storage.store import Store
 
 HELD_OUT_EVERY = 5
 
-# A regression gives this many of a categorical feature's commonest levels a weight of their own.
-_LEVELS_PER_FEATURE = 32
+# A level's effect on the target is shrunk as if so many more of its records had the mean target.
+_LEVEL_SMOOTHING = 2
 # A number further than five standard deviations from a class counts as five, so one wild cell cannot outvote the rest.
 _FARTHEST_SQUARED = 25
 
@@ -107,28 +106,49 @@ def _likelihoods(evidence: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(records: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Add ``features``: numbers scaled as in the ``evidence``, and 0 or 1 for its commonest levels. Gaps count as 0.
+def scaled_numbers(catalog: Catalog, records: DataFrame, sample: DataFrame) -> DataFrame:
+    """Add ``features``: the numeric features in their order, scaled to mean 0 and variance 1 as in the ``sample``.
 
-    Records of datasets that have no evidence get a lone 0.
+    A cell that is no number counts as 0, and so does a constant feature. A dataset without any gets a lone 0.
     """
-    terms = evidence.groupBy(*_TERM).agg(
-        F.count("*").alias("n"),
-        F.avg("number").alias("mean"),
-        F.when(F.min("number") < F.max("number"), F.stddev_pop("number")).alias("scale"),
+    variable, numeric = ["dataset_id", "var_position"], catalog.features().where(is_numeric())
+    moments = _evidence(catalog, sample, numeric).groupBy(*variable).agg(
+        F.avg("number").alias("mean"), F.when(F.min("number") < F.max("number"), F.stddev_pop("number")).alias("scale")
     )
-    kept = top_k_per_group(terms, ["dataset_id", "var_position"], [F.desc("n"), "level"], _LEVELS_PER_FEATURE)
-    layout = F.sort_array(F.collect_list(F.struct("var_position", "level", "mean", "scale")))
-    layouts = checkpoint(kept.groupBy("dataset_id").agg(layout.alias("layout")))
+    layout = F.sort_array(F.collect_list(F.struct("var_position", "mean", "scale"))).alias("layout")
+    layouts = checkpoint(numeric.join(moments, variable, "left").groupBy("dataset_id").agg(layout))
 
-    def value(term: Column) -> Column:
-        text = cell(term["var_position"])
-        scaled = finite(F.try_divide(parse_number(text) - term["mean"], term["scale"]))
-        return F.zeroifnull(F.when(term["level"] == "", scaled).otherwise((text == term["level"]).cast("double")))
+    def scaled(term: Column) -> Column:
+        number = parse_number(cell(term["var_position"]))
+        return F.zeroifnull(finite(F.try_divide(number - term["mean"], term["scale"])))
 
     laid_out = lookup(records, layouts, ["dataset_id"], "left", measure=True)
-    values = F.coalesce(F.transform("layout", value), F.array(F.lit(0.0)))
-    return laid_out.withColumn("features", values).drop("cells", "layout")
+    features = F.coalesce(F.transform("layout", scaled), F.array(F.lit(0.0)))
+    return laid_out.withColumn("features", features).drop("layout")
+
+
+def _with_level_effects(catalog: Catalog, points: DataFrame, teaches: Column) -> DataFrame:
+    """Extend ``features`` by one number for each categorical feature: how far its level moves the mean target.
+
+    Every level counts, however many there are. A training record sees the effect in the other folds only, so a level
+    that is all its own tells nothing about it.
+    """
+    categorical = catalog.features().where(~is_numeric())
+    training = points.where(teaches).groupBy("dataset_id").agg(F.avg("target").alias("usual"))
+    folded = points.select("record_id", "dataset_id", "cells", F.when(teaches, F.col("target")).alias("target"))
+    cells = _evidence(catalog, folded, categorical).withColumn("fold", F.pmod("record_id", F.lit(HELD_OUT_EVERY)))
+    by_fold = cells.groupBy(*_TERM, "fold").agg(F.expr("count(target) AS n"), F.expr("nvl(sum(target), 0) AS total"))
+    n_others, total = (F.sum(name).over(Window.partitionBy(*_TERM)) - F.col(name) for name in ("n", "total"))
+    effect = (total - n_others * F.col("usual")) / (n_others + _LEVEL_SMOOTHING)
+    effects = checkpoint(lookup(by_fold, training, ["dataset_id"]).select(*_TERM, "fold", effect.alias("effect")))
+
+    by_position = F.map_from_entries(F.collect_list(F.struct("var_position", "effect"))).alias("effects")
+    by_record = lookup(cells, effects, [*_TERM, "fold"]).groupBy("record_id").agg(by_position)
+    positions = categorical.groupBy("dataset_id").agg(F.sort_array(F.collect_list("var_position")).alias("positions"))
+    extended = catalog.attach(points, positions, "left").join(by_record, "record_id", "left")
+    values = F.transform("positions", lambda position: F.zeroifnull(F.try_element_at("effects", position)))
+    extended = extended.withColumn("features", F.concat("features", F.coalesce(values, F.array())))
+    return extended.drop("positions", "effects")
 
 
 def _per_dataset(
@@ -139,7 +159,7 @@ def _per_dataset(
     The points are stored by dataset first, so that the passes of each fit read only their own.
     """
     spark = points.sparkSession
-    stored = Store(spark).replace("points", points, partition_by=["dataset_id"])
+    stored = Store(spark).replace("points", points.drop("cells"), partition_by=["dataset_id"])
     ids = [row.dataset_id for row in stored.where(needed).select("dataset_id").distinct().collect()]
     vectors = stored.withColumn("features", array_to_vector(F.col("features")))
     results = in_parallel(spark, predict, (vectors.where(F.col("dataset_id") == dataset_id) for dataset_id in ids))
@@ -149,7 +169,7 @@ def _per_dataset(
 def regress(catalog: Catalog) -> DataFrame:
     """Predict the target of each held-out record of each regression dataset, beside its ``actual`` one.
 
-    Each dataset gets a lightly regularised linear regression, solved exactly from one pass over its records.
+    Each dataset gets a lightly regularised linear regression on its numbers and on the effects of its categories.
     """
     records = _records(catalog, "Regression").withColumn("target", finite(parse_number(F.col("target"))))
     teaches = ~_is_held_out() & F.isnotnull("target")
@@ -159,7 +179,7 @@ def regress(catalog: Catalog) -> DataFrame:
         predicted = model.transform(points.where(_is_held_out()))
         return predicted.selectExpr("record_id", "dataset_id", "target AS actual", "prediction AS predicted")
 
-    points = _with_features(records, _evidence(catalog, records.where(teaches), catalog.features()))
+    points = _with_level_effects(catalog, scaled_numbers(catalog, records, records.where(teaches)), teaches)
     return _per_dataset(points, teaches, predict, "record_id LONG, dataset_id LONG, actual DOUBLE, predicted DOUBLE")
 
 
@@ -171,5 +191,5 @@ def cluster(catalog: Catalog, k: int = 4) -> DataFrame:
         assigned = fit_kmeans(points, k, tolerance=5e-3, starts=2).transform(points)
         return assigned.selectExpr("record_id", "dataset_id", "cluster + 1 AS cluster_no")
 
-    points = _with_features(records, _evidence(catalog, records, catalog.features().where(is_numeric())))
+    points = scaled_numbers(catalog, records, records)
     return _per_dataset(points, F.lit(True), predict, "record_id LONG, dataset_id LONG, cluster_no INT")

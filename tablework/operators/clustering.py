@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
 from tablework.session import in_parallel
 
+_log = logging.getLogger(__name__)
+
 
 def fit_kmeans(points: DataFrame, k: int, tolerance: float, weight: str | None = None, starts: int = 3) -> KMeansModel:
     """Cluster the ``features`` of ``points`` until no centre moves by more than ``tolerance``.
@@ -20,6 +24,8 @@ def fit_kmeans(points: DataFrame, k: int, tolerance: float, weight: str | None =
 
     def fit(seed: int) -> tuple[int, float, KMeansModel]:
         model = estimator.copy().setSeed(seed).fit(points)
+        if model.summary.numIter >= estimator.getMaxIter():
+            _log.warning("A start of k-means had not converged after %s iterations", estimator.getMaxIter())
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
 
     return min(in_parallel(points.sparkSession, fit, range(starts)), key=lambda result: result[:2])[2]

@@ -1,63 +1,82 @@
-"""Product recommendations from what is bought together."""
+"""Product recommendations by factorising all purchases (Hu, Koren and Volinsky, ICDM 2008)."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.operators.cooccurrence import frequent_pairs
 from tablework.operators.joins import lookup
 from tablework.operators.ordered import OrderedRows
 from tablework.operators.ranking import top_k_per_group
 from tablework.retail.customers import purchases
 from tablework.session import checkpoint
 
+# The factors of so many products, some 30 MB, are sent to the tasks at a time.
+PRODUCTS_PER_BLOCK = 250_000
 
-def recommend(lines: DataFrame, before: date = date(2023, 10, 1), k: int = 10, neighbours: int = 20) -> DataFrame:
+_SCORES_AT_ONCE = 1 << 22
+_RECOMMENDED = "customer_id bigint, rec_rank int, stock_code string"
+
+
+def recommend(lines: DataFrame, before: date = date(2023, 10, 1), k: int = 10, rank: int = 32) -> DataFrame:
     """Recommend to every customer ``k`` products that they have not bought, learning from purchases ``before`` a date.
 
-    Each product votes for the ``neighbours`` that most often share an invoice with it, once for every time the
-    customer bought it. Places that get no votes go to the most widely bought products, so a list is short only if the
-    customer has bought nearly everything. No customer is ever scored against the whole catalogue.
+    Alternating least squares gives each customer and product ``rank`` factors; every purchase counts, and repeated ones
+    count more. All products are then scored, a block at a time, and ties go to the more widely bought. A list is short
+    only if the customer has bought nearly everything.
     """
-    cutoff = F.lit(before.isoformat()).cast("timestamp_ntz")
+    spark, cutoff = lines.sparkSession, F.lit(before.isoformat()).cast("timestamp_ntz")
     bought = purchases(lines).where(F.isnotnull("stock_code") & (F.col("invoice_date") < cutoff))
-    history = checkpoint(bought.groupBy("customer_id", "stock_code").agg(F.count("*").alias("n_bought")))
-
-    votes = lookup(history, _neighbours(bought, neighbours), ["stock_code"]).selectExpr(
-        "customer_id", "neighbour AS stock_code", "n_bought * weight AS votes"
-    )
-    owned = history.selectExpr("customer_id", "stock_code", "true AS is_owned")
-    candidates = (
-        votes.unionByName(_best_sellers(history, k), allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "stock_code")
-        .agg(F.sum("votes").alias("votes"), F.min("place").alias("place"), F.max("is_owned").alias("is_owned"))
-        .where(F.isnull("is_owned"))
-    )
-    order = [F.desc("votes"), F.asc_nulls_last("place"), "stock_code"]
-    ranked = top_k_per_group(candidates, ["customer_id"], order, k, "rec_rank")
-    return ranked.select("customer_id", "rec_rank", "stock_code")
-
-
-def _neighbours(bought: DataFrame, n: int) -> DataFrame:
-    """Weigh each product's ``n`` closest companions by the thousandths of its invoices that they are on.
-
-    Whole weights add up the same in any order, so the ranking does not depend on how the data is partitioned.
-    """
-    both_ways = frequent_pairs(bought, "invoice_no", "stock_code", min_together=2).selectExpr(
-        "n_together", "stack(2, item_a, item_b, n_a, item_b, item_a, n_b) AS (stock_code, neighbour, n_invoices)"
-    )
-    closest = top_k_per_group(both_ways, ["stock_code"], [F.desc("n_together"), "neighbour"], n)
-    return closest.selectExpr("stock_code", "neighbour", "1000 * n_together DIV n_invoices AS weight")
-
-
-def _best_sellers(history: DataFrame, k: int) -> DataFrame:
-    """Offer each customer so many of the most widely bought products that ``k`` are left without their own."""
-    buyers = history.groupBy("stock_code").agg((-F.count("*")).alias("fewer_buyers"), F.lit(1).alias("one"))
-    chart = OrderedRows.of(buyers, [], ["fewer_buyers", "stock_code"]).with_preceding(totals={"place": "one"}).rows
-    n_owned = history.groupBy("customer_id").count()
-    wanted = n_owned.selectExpr("customer_id", f"explode(sequence(0L, count + {k} - 1)) AS place")
-    return lookup(wanted, chart.select("place", "stock_code"), ["place"])
+    history = checkpoint(bought.groupBy("customer_id", "stock_code").agg(F.count("*").alias("rating")))
+    products, customers = _numbered(history, "stock_code", "item"), _numbered(history, "customer_id", "user")
+    if not (n_products := products.count()):
+        return spark.createDataFrame([], _RECOMMENDED)
+    ratings = checkpoint(lookup(lookup(history, products, ["stock_code"]), customers, ["customer_id"]))
+    learner = ALS(rank=rank, implicitPrefs=True, alpha=2.0, regParam=0.5, maxIter=8, seed=0)
+    model = learner.setNumBlocks(spark.sparkContext.defaultParallelism).fit(ratings)
+
+    # A customer's list of products is no longer than the catalogue.
+    owned = ratings.groupBy("user", "customer_id").agg(F.collect_list("item").alias("owned"))
+    tastes = checkpoint(owned.join(model.userFactors.toDF("user", "factors"), "user"))
+    offers = []
+    for first in range(0, n_products, PRODUCTS_PER_BLOCK):
+        block = model.itemFactors.where(F.col("id").between(first, first + PRODUCTS_PER_BLOCK - 1)).toArrow()
+        factors = _matrix(block.sort_by("id")["features"].combine_chunks())
+        best = tastes.mapInArrow(partial(_best, factors, first, k), "customer_id bigint, item int, score double")
+        offers.append(checkpoint(best))
+    ranked = top_k_per_group(reduce(DataFrame.union, offers), ["customer_id"], [F.desc("score"), "item"], k, "rec_rank")
+    return lookup(ranked, products, ["item"]).select("customer_id", "rec_rank", "stock_code")
+
+
+def _numbered(history: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the values of a key from 0, the commonest first."""
+    counted = history.groupBy(key).agg((-F.count("*")).alias("rarity"), F.lit(1).alias("one"))
+    numbered = OrderedRows.of(counted, [], ["rarity", key]).with_preceding(totals={name: "one"}).rows
+    return checkpoint(numbered.select(key, F.col(name).cast("int")))
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _best(products: np.ndarray, first: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each customer's ``k`` best new products of a block. Rounding keeps noise from deciding ties."""
+    step = max(1, _SCORES_AT_ONCE // len(products))
+    for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        scores = (_matrix(part["factors"]).astype(float) @ products.T).round(4)
+        owners = np.repeat(np.arange(len(part)), part["owned"].value_lengths())
+        items = part["owned"].flatten().to_numpy() - first
+        in_block = (items >= 0) & (items < len(products))
+        scores[owners[in_block], items[in_block]] = -np.inf
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, top, axis=1)))
+        chosen = top[rows, places]
+        columns = [part["customer_id"].take(rows), (chosen + first).astype(np.int32), scores[rows, chosen]]
+        yield pa.record_batch(columns, ["customer_id", "item", "score"])

@@ -16,6 +16,7 @@ from tablework.datasets import models as dataset_models
 from tablework.datasets.catalog import Catalog
 from tablework.plans import call_reports, dataset_reports, retail_reports
 from tablework.plans.sql import expected_sql
+from tablework.retail import recommendations
 from tablework.retail.recommendations import recommend
 from tablework.sources.tables import read_table
 from tests.support.tables import assert_rows, frame, read_rows, run_sql, tuples
@@ -169,6 +170,29 @@ def test_weekly_forecast(spark, data_dir, large):
         assert sum(abs(actual - forecast) for _, actual, forecast in rows) <= 0.95 * last_years_error
 
 
+def test_stray_dates_do_not_steer_the_forecast(spark, small):
+    calls = read_table(spark, small, "fire_calls")
+    strays = [{"call_date": day} for day in ["01/05/2015", "01/01/0001", *["01/01/1900", "01/01/1970"] * 100]]
+    with_strays = calls.union(frame(spark, "fire_calls", strays))
+    assert_rows(call_models.weekly_forecast(with_strays), tuples(call_models.weekly_forecast(calls)))
+
+
+def test_a_regression_learns_every_level_of_a_category(spark):
+    variables = [("level", "Feature", "Categorical"), ("own", "Feature", "Categorical"), ("y", "Target", "Integer")]
+    names = ("var_position", "var_name", "var_role", "var_type")
+    levels = np.random.default_rng(0).integers(300, size=5000).tolist()
+    records = [{"record_id": i, "cells": [f"L{n}", f"own {i}", str(n * n % 97)]} for i, n in enumerate(levels)]
+    tables = {
+        "dataset_catalog": [{"task": "Regression"}],
+        "dataset_variables": [dict(zip(names, (place, *variable))) for place, variable in enumerate(variables, 1)],
+        "dataset_records": records,
+    }
+    frames = (frame(spark, name, [{**row, "dataset_id": 1} for row in rows]) for name, rows in tables.items())
+    catalog = Catalog(*frames)
+    actual, predicted = np.array(tuples(dataset_models.regress(catalog).select("actual", "predicted"))).T
+    assert len(actual) == 1000 and np.sqrt(np.mean((actual - predicted) ** 2)) < 0.2 * actual.std()
+
+
 def test_forecast_ignores_the_weeks_it_forecasts(spark, small):
     calls = read_table(spark, small, "fire_calls")
     earlier = calls.where(~F.col("call_date").endswith("2024"))
@@ -223,6 +247,8 @@ def test_recommendations(spark, data_dir, large):
     assert data_dir != large or hits >= 1.2 * popular_hits
 
 
-def test_recommendations_ignore_later_lines(spark, awkward_tables):
+def test_recommendations_ignore_later_lines_and_the_size_of_blocks(spark, awkward_tables, monkeypatch):
     lines = read_table(spark, awkward_tables, "retail_lines")
-    assert_rows(recommend(lines.where("invoice_date < TIMESTAMP_NTZ '2023-10-01 00:00:00'")), tuples(recommend(lines)))
+    expected = tuples(recommend(lines))
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 7)
+    assert_rows(recommend(lines.where("invoice_date < TIMESTAMP_NTZ '2023-10-01 00:00:00'")), expected)
