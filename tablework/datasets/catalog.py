@@ -14,10 +14,13 @@ from tablework.functions.text import column_names
 from tablework.operators.columns import collect_columns
 from tablework.operators.joins import fits_broadcast, lookup
 from tablework.sources.tables import read_table
+from tablework.storage.store import Store
 
 NUMERIC_TYPES = ("Continuous", "Integer")
 MISSING_MARKS = ("", "?")
 
+_TABLES = ("dataset_catalog", "dataset_variables", "dataset_records")
+
 _log = logging.getLogger(__name__)
 
 
@@ -43,8 +46,12 @@ class Catalog:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Catalog:
         """Open the catalog's tables in a folder."""
-        names = ("dataset_catalog", "dataset_variables", "dataset_records")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        return cls(*(read_table(spark, data_dir, name) for name in _TABLES))
+
+    @classmethod
+    def stored(cls, store: Store) -> Catalog:
+        """Open the datasets that were imported into a store."""
+        return cls(*map(store.read, _TABLES))
 
     def dataset(self, dataset_id: int) -> Dataset:
         """Look a dataset up by its id and log its entry. An unknown id is an error."""

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablework.datasets import models, statistics
+from tablework.datasets import importing, models, projection, statistics
 from tablework.datasets.catalog import Catalog
 from tablework.operators.columns import stringify
+from tablework.session import scratch_folder
+from tablework.sources import staging
+from tablework.sources.tables import read_table
 from tablework.storage.store import Store
 
 # The introductory dataset: four numeric features and three classes.
@@ -35,9 +39,22 @@ def dataset_targets(spark: SparkSession, data_dir: str, dataset_id: int = DEFAUL
     return Catalog.read(spark, data_dir).dataset(dataset_id).table("Target")
 
 
-def dataset_variables_as_text(spark: SparkSession, data_dir: str, dataset_id: int = DEFAULT_DATASET) -> DataFrame:
-    """Give a dataset's dictionary of variables with every column as text, and log its catalog entry."""
-    return stringify(Catalog.read(spark, data_dir).dataset(dataset_id).variables)
+def dataset_variables_as_text(
+    spark: SparkSession, data_dir: str, dataset_id: int = DEFAULT_DATASET, target: str | None = None
+) -> DataFrame:
+    """Give a dataset's dictionary of variables with every column as text, and store its ``catalog_entry``."""
+    dataset = Catalog.read(spark, data_dir).dataset(dataset_id)
+    Store(spark, target).replace("catalog_entry", dataset.entries)
+    return stringify(dataset.variables)
+
+
+def dataset_import(spark: SparkSession, data_dir: str, target: str | None = None, position: int = 26) -> DataFrame:
+    """Import each CSV export as a dataset whose target is at ``position``, and describe the variables as stored."""
+    store, folder = Store(spark, target), scratch_folder(spark, "imports")
+    staging.stage_exports(read_table(spark, data_dir, "call_csv_lines"), f"{folder}/files")
+    name = F.format_string("Export %s", "dataset_id")
+    importing.import_csv_files(store, f"{folder}/files", staging.staged_export_id(), name, position, line_end="\n")
+    return store.read("dataset_profiles")
 
 
 def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +90,10 @@ def dataset_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Split each clustering dataset into groups of similar records."""
     return models.cluster(Catalog.read(spark, data_dir), k)
+
+
+def dataset_principal_components(
+    spark: SparkSession, data_dir: str, n_components: int = 2, target: str | None = None
+) -> DataFrame:
+    """Project each dataset's records on its leading principal components, and store their ``component_weights``."""
+    return projection.principal_components(Catalog.read(spark, data_dir), Store(spark, target), n_components)

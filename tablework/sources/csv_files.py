@@ -84,6 +84,17 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def split_fields(line: Column) -> Column:
+    """Split a line into the texts of all its fields, however many it has. An empty field is the empty text."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"(?s)({_QUOTED_FIELD}|[^,]*+),"), 1)
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('\\"'), F.lit('"'))
+        return F.when(field.rlike(rf"(?s)\A{_QUOTED_FIELD}\z"), inside).otherwise(field)
+
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
+
 def _has_quotes() -> Column:
     return F.col("line_text").contains('"')
 

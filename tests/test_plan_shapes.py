@@ -17,6 +17,9 @@ from tests.support.tables import add_file
 
 JOBS = all_jobs()
 
+# The reports that write files or multiply matrices, which Spark has no functions for.
+IN_ARROW_BATCHES = {"dataset_import", "dataset_principal_components", "retail_product_recommendations"}
+
 
 @pytest.fixture(autouse=True)
 def whole_plans(spark):
@@ -33,10 +36,35 @@ def columns_read(rows):
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*?)>", plan(rows))]
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """Gather the plan of everything that is checkpointed or written, which a job's final plan no longer shows."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan(rows)) or write(rows)))
+    return plans
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.__module__.endswith("_reports")])
-def test_reports_use_neither_python_nor_cross_joins(spark, awkward_tables, name):
-    result = JOBS[name](spark, awkward_tables)
-    assert not re.search("EvalPython|InArrow|InPandas|CartesianProduct|NestedLoopJoin", plan(result))
+def test_reports_use_neither_python_nor_cross_joins(spark, awkward_tables, stored_plans, name):
+    plans = "\n".join([plan(JOBS[name](spark, awkward_tables)), *stored_plans])
+    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plans)
+    assert bool(re.search("InArrow|InPandas", plans)) == (name in IN_ARROW_BATCHES)
+
+
+def test_the_report_scans_its_files_once(spark, small):
+    assert plan(call_loads.fire_calls_report(spark, small)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("name", ["xlsx_scan", "workbook_files"])
+def test_a_body_enters_python_once(spark, small, name):
+    assert len(re.findall("EvalPython|InArrow", plan(JOBS[name](spark, small)))) == 1
+
+
+def test_a_merge_parses_each_line_once(spark, awkward_tables, stored_plans):
+    call_loads.fire_calls_upsert(spark, awkward_tables)
+    assert sum("from_csv" in one for one in stored_plans) == 1
 
 
 def test_top_k_reads_one_column_and_does_not_sort_everything(spark, small):
