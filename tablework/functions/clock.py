@@ -51,8 +51,8 @@ def to_timestamp(seconds: Column | str) -> Column:
 
 
 def to_seconds(timestamp: str) -> Column:
-    """Turn a ``timestamp_ntz`` column into clock seconds."""
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col(timestamp))
+    """Turn a ``timestamp_ntz`` column into clock seconds. ``timestampdiff`` would use the session's zone."""
+    return (F.col(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")
 
 
 def utc_timestamp(instant: Column | str) -> Column:
