@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablework.functions.text import column_names
 from tablework.operators.ordered import OrderedRows
 
 BROADCAST_BYTES = 64 << 20
@@ -33,10 +34,11 @@ def lookup(
     Spark learns the size of a checkpointed table only after it has shuffled both sides. Where ``rows`` are too many or
     too wide for that, ``measure`` weighs the table first and broadcasts it if it fits.
     """
-    keyed = table.dropna(subset=list(keys)).withColumn("_key", F.struct(*keys)).drop(*keys)
+    (packed,) = column_names(["_key"], taken=[*rows.columns, *table.columns])
+    keyed = table.dropna(subset=list(keys)).withColumn(packed, F.struct(*keys)).drop(*keys)
     if measure and fits_broadcast(table):
         keyed = F.broadcast(keyed)
-    return rows.withColumn("_key", F.struct(*keys)).join(keyed, "_key", how).drop("_key")
+    return rows.withColumn(packed, F.struct(*keys)).join(keyed, packed, how).drop(packed)
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, name: str = "match") -> DataFrame:
