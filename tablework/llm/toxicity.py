@@ -227,11 +227,13 @@ def _calibrated(model: ToxicityModel, examples: dict[str, list]) -> ToxicityMode
     x = np.column_stack([np.ones(len(strengths) + 2), [*strengths, 0, 0]])
     y, weights, penalty = np.append(labels, [0, 1]), np.append(weights, [0.75, 0.25]), np.diag([0, 0.05])
     fitted, step = np.zeros(2), np.ones(2)
-    while np.abs(step).max() > 1e-9:
+    while np.abs(step).max() > 1e-8:
         p = _logistic(x @ fitted)
         curvature = (x.T * weights * p * (1 - p)) @ x + penalty
         step = np.linalg.solve(curvature, x.T @ (weights * (y - p)) - penalty @ fitted)
-        fitted += step / max(1.0, np.abs(step).max())
+        # Shortened so, a step always lowers the logistic loss (Sun and Tran-Dinh, Mathematical Programming 2019).
+        reach = max(np.abs(x @ step).max(), 1e-12)
+        fitted += step * math.log1p(reach) / reach
     return replace(model, intercept=float(fitted[0]), slope=max(0.0, float(fitted[1])))
 
 
