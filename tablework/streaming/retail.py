@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tablework.operators.joins import lookup
 from tablework.retail.deliveries import sales_lines
 from tablework.retail.sales import signed_totals
-from tablework.session import cached
+from tablework.session import cached, checkpoint
+from tablework.sources.downloads import OK
 from tablework.sources.workbooks import download_outcomes, failed_downloads, read_sheets
 from tablework.storage import folds
 from tablework.storage.store import Store, Transaction
@@ -22,17 +23,18 @@ def keep_daily_sales(downloads: DataFrame, store: Store) -> DataStreamWriter:
     """Add each new delivery to the ``daily_sales`` and record the ``failed_downloads``.
 
     A delivery is a URL with the exact bytes it gave. The table ``deliveries`` lists those already counted and is
-    committed together with the totals, so one that comes again, in any batch, counts once.
+    committed together with the totals, so one that comes again counts once, and in a later batch is not even decoded.
     """
 
     def add_batch(batch: DataFrame, _batch_id: int, changes: Transaction) -> None:
         hashed = batch.withColumn("sha256", F.sha2("body", 256))
+        if "deliveries" in store:
+            repeats = hashed.where(F.col("http_status") == OK).join(store.read("deliveries"), _DELIVERY, "semi")
+            hashed = lookup(hashed, checkpoint(repeats.select("archive_id")), ["archive_id"], "anti", measure=True)
         with cached(read_sheets(hashed, ["archive_id", *_DELIVERY])) as sheets:
             changes.append("failed_downloads", failed_downloads(sheets))
             good = download_outcomes(sheets).where(F.col("outcome") == "ok")
             new = good.groupBy(*_DELIVERY).agg(F.min("archive_id").alias("archive_id"))
-            if "deliveries" in store:
-                new = new.join(store.read("deliveries"), _DELIVERY, "anti")
             counted = changes.append("deliveries", new).select("archive_id")
             lines = lookup(sales_lines(sheets, quantity_type="double"), counted, ["archive_id"], "semi")
             totals = (

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablework.plans import lookups, streams, workbook_loads
-from tablework.sources import archives, workbooks
+from tablework.sources import archives, sheet_xml, workbooks
 from tablework.sources.sheet_xml import FirstSheet
 from tablework.sources.tables import read_table
 from tablework.storage.store import Store
@@ -112,6 +112,14 @@ def test_shares_of_a_sheet_hold_every_row_once(sheet_data, is_cut, shares):
     assert any(parts[1:]) == is_cut
 
 
+@pytest.mark.parametrize("most_kept", [0, 1 << 20])
+def test_a_sheet_is_checked_whole_whether_it_is_kept_or_streamed(monkeypatch, most_kept):
+    monkeypatch.setattr(sheet_xml, "_MOST_BYTES_KEPT", most_kept)
+    assert [number for number, _ in decode(workbook_of_xml(NUMBERED_ROWS))][:4] == [3, 4, 6, 7]
+    damaged = zipped({"a.xlsx": workbook_of_xml(NUMBERED_ROWS + "<row>")})
+    assert workbooks.open_sheet(200, damaged) == ("bad_workbook", None)
+
+
 def test_a_lone_large_workbook_is_decoded_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workbooks, "SHARE_BYTES", 100)
     rows = [["Code", "Price"], *([f"c{n}", n / 4] for n in range(300))]
