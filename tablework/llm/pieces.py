@@ -14,7 +14,7 @@ import heapq
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import count, islice
 
 import numpy as np
@@ -41,9 +41,12 @@ _ENCODED = f"ids array<int>, score double, alternatives array<struct<score: doub
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A SentencePiece model with its pieces in a double-array trie, which NumPy walks from all positions at once."""
+    """A SentencePiece model with its pieces in a double-array trie, which NumPy walks from all positions at once.
 
-    model: bytes
+    The ``reader`` is the library's view of the model, which knows its normalisation rules.
+    """
+
+    reader: SentencePieceProcessor
     scores: np.ndarray
     spellings: pa.Array
     byte_ids: np.ndarray | None
@@ -67,12 +70,7 @@ class Vocabulary:
         scores = [reader.get_score(i) for i in ids]
         scores += [min(scores[i] for i in texts) - UNKNOWN_PENALTY, -np.inf]
         byte_ids = np.array(sorted(bytes_by_id, key=bytes_by_id.get), np.int32) if bytes_by_id else None
-        return cls(model, np.array(scores), pa.array(spellings, pa.binary()), byte_ids, *_double_array(texts))
-
-    @cached_property
-    def reader(self) -> SentencePieceProcessor:
-        """The library's view of the model, which knows its normalisation rules."""
-        return SentencePieceProcessor(model_proto=self.model)
+        return cls(reader, np.array(scores), pa.array(spellings, pa.binary()), byte_ids, *_double_array(texts))
 
     def normalised(self, text: str) -> str:
         """Normalise a text as the model asks. A space mark in the text itself stays distinct from a space."""
