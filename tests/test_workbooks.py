@@ -112,6 +112,11 @@ def test_shares_of_a_sheet_hold_every_row_once(sheet_data, is_cut, shares):
     assert any(parts[1:]) == is_cut
 
 
+def test_a_cell_with_a_garbled_place_follows_the_one_before():
+    rows = decode(workbook_of_xml('<row><c r="B1"><v>1</v></c><c r="$A$1"><v>2</v></c></row>'))
+    assert rows == [(1, [(2, "number", None, 1), (3, "number", None, 2)])]
+
+
 @pytest.mark.parametrize("most_kept", [0, 1 << 20])
 def test_a_sheet_is_checked_whole_whether_it_is_kept_or_streamed(monkeypatch, most_kept):
     monkeypatch.setattr(sheet_xml, "_MOST_BYTES_KEPT", most_kept)
