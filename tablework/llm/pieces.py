@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, islice
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ UNKNOWN_PENALTY = 10.0
 # Two further entries at the end of the score table, and so reached by negative numbers.
 _NO_PIECE, _UNKNOWN = -1, -2
 
+# Few stretches are longer than this, too few to advance through them together.
+_LONG_STRETCH = 64
+
 _CHANGES = "array<struct<start: int, end: int, ids: array<int>>>"
 _ENCODED = f"ids array<int>, score double, alternatives array<struct<score: double, changes: {_CHANGES}>>"
 
@@ -193,6 +197,9 @@ class _Lattice:
         """Find at each position the best score, the length of its last piece, and the least that another one loses."""
         size, lengths = len(self.is_crossed), np.diff(self.cuts)
         self.forward, self.detour, self.last_length = np.zeros(size), np.zeros(size), np.zeros(size, np.int16)
+        for number in np.flatnonzero(lengths > _LONG_STRETCH):
+            self._viterbi_alone(self.cuts[number], self.cuts[number + 1])
+            lengths[number] = 0
         order = np.argsort(-lengths, kind="stable")
         starts, n_reaching = self.cuts[order], np.cumsum(np.bincount(lengths)[::-1])[::-1]
         recent = deque([np.zeros(len(starts))], len(self.pieces))
@@ -207,6 +214,15 @@ class _Lattice:
             recent.appendleft(best)
             self.forward[ends], self.detour[ends], self.last_length[ends] = best, best - second, last
 
+    def _viterbi_alone(self, start: int, end: int) -> None:
+        """Do the same for one long stretch, such as a run of spaces, with plain numbers instead of arrays."""
+        recent = deque([0.0], len(self.pieces))
+        for place in range(start + 1, end + 1):
+            scores = map(add, recent, self.vocabulary.scores.take(self.pieces[:, place]).tolist())
+            (second, _), (best, length) = sorted([(-np.inf, 0), *zip(scores, count(1))])[-2:]
+            recent.appendleft(best)
+            self.forward[place], self.detour[place], self.last_length[place] = best, best - second, length
+
     def best_path(self) -> np.ndarray:
         """Give the positions at which the pieces of the best segmentation end."""
         is_on_path, ends = np.zeros(len(self.is_crossed), bool), self.cuts[1:]
