@@ -27,6 +27,9 @@ MASKS = ("#######", "###-#--###", "##--###--##")
 _MAX_FILTER_WORDS = 1 << 22
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
+# Hits that go on for longer than so many words are cut into several stretches, since every alignment carries its own.
+_STRETCH_WORDS = 2048
+
 _SEEDED = "words array<bigint>, seeds array<struct<seed: bigint, place: int>>"
 
 
@@ -44,7 +47,7 @@ def find_overlaps(
     Returns ``key``, ``item_id``, ``start`` and ``end`` (code points of the text from 0, end exclusive) and
     ``n_matched`` words. No such overlap is missed: masks that cannot guarantee that are refused. Words are runs of
     letters and digits, in any case. An item too short for the rule has to appear whole, and one under ``min_words``
-    cannot be told from chance and is ignored.
+    cannot be told from chance and is ignored. Where hits go on for thousands of words, an overlap may come in parts.
 
     Texts of any length are read whole. Null and empty texts and items overlap nothing; null keys and item ids pass
     through. Repeated rows are listed once, and equal items under two ids both. Other columns are ignored, and an empty
@@ -112,13 +115,14 @@ def _seeds(masks: Sequence[str], words: Words, hashes: np.ndarray, seed_filter:
     return seeds[order], firsts[order]
 
 
-def _seeded(hashes: np.ndarray, seeds: np.ndarray, firsts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
-    """Give the words and seeds of the stretches between ``starts`` and ``ends``, which hold all the seeds."""
-    seed_offsets = np.append(np.searchsorted(firsts, starts), len(firsts))
-    places = (firsts - np.repeat(starts, np.diff(seed_offsets))).astype(np.int32)
+def _seeded(
+    hashes: np.ndarray, seeds: np.ndarray, firsts: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_seeds: np.ndarray
+) -> dict:
+    """Give the words of the stretches between ``starts`` and ``ends``, and deal the seeds out to them in order."""
+    places = (firsts - np.repeat(starts, n_seeds)).astype(np.int32)
     return {
         "words": _lists(hashes[ranges(starts, ends - starts)].view(np.int64), ends - starts),
-        "seeds": _lists(pa.StructArray.from_arrays([seeds, places], ["seed", "place"]), np.diff(seed_offsets)),
+        "seeds": _lists(pa.StructArray.from_arrays([seeds, places], ["seed", "place"]), n_seeds),
     }
 
 
@@ -129,7 +133,9 @@ def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
 def _seed_items(masks: Sequence[str], texts: list[str]) -> dict:
     words = Words.of_letters(texts)
     hashes = words.hashes()
-    return _seeded(hashes, *_seeds(masks, words, hashes), words.offsets[:-1], words.offsets[1:])
+    seeds, firsts = _seeds(masks, words, hashes)
+    n_seeds = np.diff(np.searchsorted(firsts, words.offsets))
+    return _seeded(hashes, seeds, firsts, words.offsets[:-1], words.offsets[1:], n_seeds)
 
 
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
@@ -150,11 +156,12 @@ def _seed_stretches(masks: Sequence[str], window: int, seed_filter: np.ndarray,
     text = np.searchsorted(words.offsets, firsts, "right") - 1
     lows, highs = np.maximum(firsts - window, words.offsets[text]), np.minimum(firsts + window, words.offsets[text + 1])
     opens = lows >= np.concatenate([[0], highs[:-1]])
+    opens |= np.diff((firsts - firsts[opens][np.cumsum(opens) - 1]) // _STRETCH_WORDS, prepend=0) > 0
     starts, ends, rows = lows[opens], highs[np.roll(opens, -1)], text[opens]
     inside, origins = ranges(starts, ends - starts), np.repeat(words.text_offsets[rows], ends - starts)
     return {
         "row": rows,
-        **_seeded(hashes, seeds, firsts, starts, ends),
+        **_seeded(hashes, seeds, firsts, starts, ends, np.diff(np.flatnonzero(opens), append=len(seeds))),
         "starts": _lists((words.starts[inside] - origins).astype(np.int32), ends - starts),
         "ends": _lists((words.ends[inside] - origins).astype(np.int32), ends - starts),
     }

@@ -29,8 +29,9 @@ def test_the_masks_are_lossless_and_others_are_refused(spark):
         find_overlaps(table(spark, []), table(spark, [], ITEMS), substitutions=3)
 
 
-@pytest.mark.parametrize("filter_words", [1, 1 << 22])
-def test_planted_passages_with_substitutions(spark, many_partitions, monkeypatch, filter_words):
+@pytest.mark.parametrize("filter_words, stretch_words", [(1, 5), (1 << 22, 2048)])
+def test_planted_passages_with_substitutions(spark, many_partitions, monkeypatch, filter_words, stretch_words):
+    monkeypatch.setattr(decontamination, "_STRETCH_WORDS", stretch_words)
     monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", filter_words)
     rng = random.Random(0)
     items = [prose(rng, n) for n in (6, 8, 10, 12, 13, 13, 14, 20, 40)]
@@ -66,6 +67,12 @@ def test_odd_rows(spark):
     assert_rows(mark_contaminated(documents, items), [(i, *marks.get(i, (False, [], 0))) for i, _ in rows])
 
 
+def test_a_text_that_repeats_an_item_without_end(spark):
+    item = prose(random.Random(2), 15)
+    marked = mark_contaminated(table(spark, [(1, f"{item} " * 20_000)]), table(spark, [(7, item)], ITEMS))
+    assert_rows(marked, [(1, True, [7], 15)])
+
+
 def test_empty_tables(spark):
     text = "a b c d e f g h"
     assert_rows(mark_contaminated(table(spark, [(1, text)]), table(spark, [], ITEMS)), [(1, False, [], 0)])
