@@ -161,7 +161,7 @@ def _compare_signatures(least: int, nodes: pa.Table, bounds: np.ndarray) -> Iter
 
 def _with_loads(members: DataFrame, n_rows: int, block_size: int) -> DataFrame:
     """Give each member its ``load``, the share of a block that it takes, and the ``n_blocks`` that its group fills."""
-    load = F.greatest(F.lit(1 / block_size), F.col("n_shingles") / _BLOCK_SHINGLES)
+    load = F.greatest(F.lit(1 / block_size), F.least(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1.0)))
     members = materialize(members.groupBy("doc_id", "group").agg(F.max(load).alias("load")), "members", n_rows)
     blocks = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_blocks"))
     return materialize(lookup(members, blocks, ["group"]), "members", n_rows)
