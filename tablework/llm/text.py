@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,16 +16,28 @@ from pyspark.sql.types import StructType
 # Texts are worked on in runs of about this size, which keeps their arrays in the processor's cache.
 _RUN_BYTES = 1 << 18
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 # Any odd number would do as the base of the polynomial hashes.
 HASH_BASE = 0x9E3779B97F4A7C15
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send small Arrow batches to Python, unless it names a size itself.
+
+    Spark's default suits short rows. With texts, each task holds several copies of a large batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 def map_texts(rows: DataFrame, compute: Callable[..., dict], outputs: str, keep: Sequence[str], inputs=()) -> DataFrame:
     """Call ``compute`` with a list of whole texts, and an array for each of ``inputs``, until all rows are done.
 
     A null ``text`` arrives as empty. ``compute`` returns the ``outputs`` by name, with one value for each text, unless
     it adds ``row``: the text that each value belongs to. The result starts with the ``keep`` columns.
     """
+    prefer_small_batches(rows.sparkSession)
     produced = StructType.fromDDL(outputs)
     fields = to_arrow_schema(produced)
 
