@@ -1,8 +1,9 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, SoCC 2014).
 
 Every edge points from its larger node to its smaller one. Both steps move edges towards smaller nodes without changing
-what is connected, until each component is a star around its smallest node. Cliques and hubs take a pass or two, and a
-chain a number of passes that grows with the logarithm of its length. A step is a pre-aggregated grouping and a join
+what is connected. Once no node points at two others the graph is a forest, and following its pointers several at a time
+finishes it, until each component is a star around its smallest node. Cliques and hubs take a pass or two, and a chain a
+number of passes that grows with the logarithm of its length. All groupings are pre-aggregated and all joins are ones
 that Spark splits on hot keys, so a hub with most of the edges does not end up in one task.
 """
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from tablework.operators.joins import lookup
 from tablework.session import materialize
 
+# Each pass over a forest divides its depth by this.
+_HOPS = 4
+
 
 def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """Label the nodes of an undirected graph, given as bigint columns ``a`` and ``b``.
@@ -21,10 +25,14 @@ def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFr
     Returns ``node`` and ``component``, the smallest node connected to it, for every node that has a neighbour.
     ``n_edges``, a rough upper bound on the distinct edges, only helps to size the first step.
     """
-    edges = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    while not _are_stars(edges := materialize(edges.distinct(), "edges", n_edges)):
-        # No step adds edges.
-        n_edges, edges = edges.count(), _small_star(_large_star(edges))
+    edges = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
+    while True:
+        # No step adds edges, so the last count still bounds them.
+        edges = materialize(edges, "edges", n_edges)
+        n_edges, n_forks, n_inner = _shape(edges)
+        if not (n_forks or n_inner):
+            break
+        edges = _small_star(_large_star(edges)).distinct() if n_forks else _shortcut(edges)
     centres = edges.select("low").distinct().select("low", "low")
     return edges.union(centres).toDF("node", "component")
 
@@ -45,8 +53,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lookup(edges, _lowest_neighbours(edges), ["high"]).select(moved.alias("high"), F.col("lowest").alias("low"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Tell whether every node that points at another has no further edge."""
-    ends = edges.select(F.posexplode(F.array("high", "low")).alias("side", "node"))
-    nodes = ends.groupBy("node").agg(F.min("side").alias("side"), F.count("*").alias("degree"))
-    return nodes.where("side = 0 AND degree > 1").count() == 0
+def _shortcut(forest: DataFrame) -> DataFrame:
+    """Point every node of a forest at the ancestor that is some hops away, or at its root if that is nearer."""
+    edges, parents = forest, forest.toDF("low", "parent")
+    for _ in range(_HOPS - 1):
+        edges = lookup(edges, parents, ["low"], "left").select("high", F.coalesce("parent", "low").alias("low"))
+    return edges
+
+
+def _shape(edges: DataFrame) -> tuple[int, int, int]:
+    """Count the edges, the nodes that point at several others, and the nodes that both point and are pointed at."""
+    ends = edges.selectExpr("posexplode(array(high, low)) AS (side, node)")
+    nodes = ends.groupBy("node").agg(F.expr("count_if(side = 0) AS n_out"), F.expr("count_if(side = 1) AS n_in"))
+    return nodes.selectExpr("zeroifnull(sum(n_out))", "count_if(n_out > 1)", "count_if(n_out > 0 AND n_in > 0)").first()

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablework.operators.columns import MAX_COLUMNS, MAX_COLUMNS_SETTING, collect_columns
+from tablework.operators import components
 from tablework.operators.components import connected_components
 from tablework.operators.cooccurrence import frequent_pairs
 from tablework.operators.estimates import frequent_values
 from tablework.operators.intervals import daily_peaks, merge_intervals
 from tablework.operators.joins import asof_join, lookup
 from tablework.operators.ordered import OrderedRows
-from tablework.session import overridden
+from tablework.session import materialize, overridden
 from tests.support.tables import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -78,6 +79,14 @@ def test_components_of_a_chain_a_hub_and_small_groups(spark, many_partitions):
     assert_rows(labels, [(node, min(group)) for node, group in groups.items()])
 
 
+def test_a_chain_in_order_is_shortened_several_hops_at_a_time(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(components, "materialize", lambda *given: passes.append(given) or materialize(*given))
+    labels = connected_components(spark.range(64).selectExpr("id AS a", "id + 1 AS b"))
+    assert_rows(labels, [(node, 0) for node in range(65)])
+    assert len(passes) == 4
+
+
 @pytest.mark.parametrize("min_together", [1, 2, 3])
 def test_pairs_are_exact_with_groups_of_every_size(spark, min_together):
     rng = random.Random(4)
