@@ -4,8 +4,9 @@ The pieces that occur in a text form a lattice, and a segmentation scores the su
 Viterbi pass gives the best score up to every position. An A* search then walks back from the end with those scores as
 its heuristic. They are exact, so segmentations come out best first and no step is wasted.
 
-With a unigram model the best segmentation is the one that the ``sentencepiece`` library gives. A BPE model scores
-pieces by their rank instead, so its best path spells the same text but often differs from the library's merges.
+With a unigram model the best segmentation is the one that the ``sentencepiece`` library gives. A BPE model only ranks
+its pieces, and a sum of ranks would favour many short ones, so the ranks are read as log-probabilities by Zipf's law.
+The best path is then about as long as the library's merges make it, and mostly the same pieces.
 """
 
 from __future__ import annotations
@@ -71,10 +72,12 @@ class Vocabulary:
             bytes([bytes_by_id[i]]) if i in bytes_by_id else (texts[i] if i in texts else reader.decode([i])).encode()
             for i in ids
         ]
-        scores = [reader.get_score(i) for i in ids]
-        scores += [min(scores[i] for i in texts) - UNKNOWN_PENALTY, -np.inf]
+        scores, matched = np.array([reader.get_score(i) for i in ids]), sorted(texts)
+        if not _is_unigram(reader):
+            scores[matched] = _zipf_scores(scores[matched])
+        scores = np.append(scores, [scores[matched].min() - UNKNOWN_PENALTY, -np.inf])
         byte_ids = np.array(sorted(bytes_by_id, key=bytes_by_id.get), np.int32) if bytes_by_id else None
-        return cls(reader, np.array(scores), pa.array(spellings, pa.binary()), byte_ids, *_double_array(texts))
+        return cls(reader, scores, pa.array(spellings, pa.binary()), byte_ids, *_double_array(texts))
 
     def normalised(self, text: str) -> str:
         """Normalise a text as the model asks. A space mark in the text itself stays distinct from a space."""
@@ -142,6 +145,20 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, key: str = "doc_id
     return encoded.select(key, F.col("ids").cast("array<int>")).mapInArrow(run, schema)
 
 
+def _is_unigram(reader: SentencePieceProcessor) -> bool:
+    """Tell whether a model's scores are log-probabilities. The library lists alternatives for no other kind."""
+    try:
+        return bool(reader.nbest_encode("a", nbest_size=2))
+    except RuntimeError:
+        return False
+
+
+def _zipf_scores(priorities: np.ndarray) -> np.ndarray:
+    """Make the n-th highest priority 1/n as probable as the first. In single precision, sums of these stay exact."""
+    weights = 1 / (1 + np.argsort(np.argsort(-priorities, kind="stable")))
+    return np.log(weights / weights.sum()).astype(np.float32)
+
+
 def _double_array(texts: dict[int, str]) -> tuple[np.ndarray, ...]:
     """Lay a trie out so that the child of a node by a letter is ``base[node] + letter``, if its ``parent`` agrees."""
     alphabet = sorted(set(map(ord, "".join(texts.values()))))
