@@ -3,7 +3,8 @@
 A hash rotates a vector pseudo-randomly, by three turns of sign flips and fast Hadamard transforms, and names the signed
 axis that it lies nearest to. Several hashes make a bucket. In each table a vector is at home in one bucket and also
 visits the few that it nearly fell into. Buckets compare their vectors exactly, in tiles, and count links without
-emitting them. Counting the links of distinct vectors that are all close takes quadratic time, spread over many tasks.
+emitting them; one that only repeats a bucket of an earlier table is left out. Counting the links of distinct vectors
+that are all close takes quadratic time, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.text import HASH_BASE, offsets_of, ranges, scramble
+from tablework.llm.text import HASH_BASE, offsets_of, scramble
 from tablework.llm.tiles import map_tiles, smallest_connected, tile_sides
 from tablework.operators.components import connected_components
 from tablework.operators.joins import lookup
@@ -144,11 +145,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def _unit_matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(embeddings).to_numpy()
-    padded = np.zeros((len(lengths), width))
-    padded.flat[ranges(width * np.arange(len(lengths)), lengths)] = pc.list_flatten(embeddings).to_numpy()
-    return _unit(padded)
+def _padded(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    padded = np.zeros((len(lengths), width), values.dtype)
+    padded[np.arange(width) < lengths[:, None]] = values
+    return padded
 
 
 def _visits(visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
@@ -158,37 +159,49 @@ def _visits(visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
 
 def _with_buckets(hashing: CrossPolytopeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        names = hashing.buckets(_unit_matrix(batch["embedding"], hashing.width), batch["scope"].to_numpy())
+        names = hashing.buckets(_unit(_padded(batch["embedding"], hashing.width)), batch["scope"].to_numpy())
         offsets = offsets_of(np.full(len(batch), names[0].size)).astype(np.int32)
         yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, names.ravel()))
 
 
 def _compare_buckets(hashed: DataFrame, hashing: CrossPolytopeHash, threshold: float, block_size: int) -> DataFrame:
     """Send vectors only to buckets where they meet another. Large ones get blocks of residents and of visitors."""
+    is_home = F.col("slot") % hashing.n_probes == 0
     entries = hashed.select("vec_id", F.posexplode("buckets").alias("slot", "group"))
-    entries = entries.withColumn("is_home", F.col("slot") % hashing.n_probes == 0)
-    sizes = entries.groupBy("group").agg(F.count_if("is_home").alias("n_home"), F.count("*").alias("size"))
+    sizes = entries.groupBy("group").agg(F.count_if(is_home).alias("n_home"), F.count("*").alias("size"))
+    entries = materialize(lookup(entries, sizes.where("n_home > 0 AND size > 1"), ["group"]), "entries")
     is_large = F.col("size") > block_size
-    layouts = sizes.where("n_home > 0 AND size > 1").select(
+    layouts = _without_repeats(entries, is_home).select(
         "group",
         F.when(is_large, F.ceil(F.col("n_home") / block_size)).otherwise(1).alias("n_open"),
         F.when(is_large, F.ceil((F.col("size") - F.col("n_home")) / block_size)).otherwise(0).alias("n_visiting"),
     )
     spread, n_open, n_visiting = F.xxhash64("vec_id"), F.col("n_open"), F.col("n_visiting")
-    is_open = F.col("is_home") | (n_visiting == 0)
+    is_open = is_home | (n_visiting == 0)
     block = F.when(is_open, F.pmod(spread, n_open)).otherwise(n_open + F.pmod(spread, n_visiting))
     placed = lookup(entries, layouts, ["group"]).select(
         "vec_id", "group", "slot", block.alias("block"), n_open, (n_open + n_visiting).alias("n_blocks")
     )
-    compare = partial(_compare, hashing, threshold)
-    return map_tiles(placed.join(hashed.drop("scope"), "vec_id"), compare, "vec_id bigint, n_links bigint, root bigint")
+    # A bucket has to know where its vectors met before, but nothing about later tables.
+    so_far = F.slice("buckets", 1, F.col("slot") - F.col("slot") % hashing.n_probes + hashing.n_probes)
+    members = placed.join(hashed.drop("scope"), "vec_id").withColumn("buckets", so_far)
+    return map_tiles(members, partial(_compare, hashing, threshold), "vec_id bigint, n_links bigint, root bigint")
+
+
+def _without_repeats(entries: DataFrame, is_home: Column) -> DataFrame:
+    """Of buckets with the same residents and visitors keep that of the first table, where all their pairs have met."""
+    rosters = entries.groupBy("group", "n_home", "size").agg(
+        F.min("slot").alias("slot"),
+        F.struct(F.min("vec_id"), F.bit_xor(F.xxhash64("vec_id", is_home))).alias("roster"),
+    )
+    return rosters.groupBy("roster", "n_home", "size").agg(F.min_by("group", "slot").alias("group"))
 
 
 def _compare(hashing: CrossPolytopeHash, threshold: float, tiles: pa.Table, bounds: np.ndarray) -> Iterator[tuple]:
     """Give each linked vector the weight of its links here, and the smallest id that they connect it to."""
-    vectors, pairs = _unit_matrix(tiles["embedding"], hashing.width), [np.zeros((2, 0), np.int64)]
+    vectors, pairs = _unit(_padded(tiles["embedding"], hashing.width)), [np.zeros((2, 0), np.int64)]
     ids, weights, slots = (tiles[name].to_numpy() for name in ("vec_id", "weight", "slot"))
-    buckets = pc.list_flatten(tiles["buckets"]).to_numpy().reshape(len(ids), hashing.n_tables, hashing.n_probes)
+    buckets = _padded(tiles["buckets"], hashing.n_tables * hashing.n_probes).reshape(len(ids), hashing.n_tables, -1)
     for left, right in tile_sides(tiles, bounds):
         close = np.argwhere(vectors[left] @ vectors[right].T >= threshold).T + [[left.start], [right.start]]
         if (is_pair := close[0] < close[1]).any():

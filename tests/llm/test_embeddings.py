@@ -4,7 +4,9 @@ import math
 
 import numpy as np
 
+from tablework.llm import embeddings
 from tablework.llm.embeddings import hadamard, near_duplicate_vectors
+from tablework.llm.tiles import map_tiles
 from tests.llm.corpus import components, table
 from tests.support.tables import assert_rows
 
@@ -48,6 +50,15 @@ def test_recall_just_over_the_threshold_and_no_link_just_under_it(spark):
     assert sum(n_links[i] for i in range(800)) >= 792 and not any(n_links[i] for i in range(800, 1000))
 
 
+def test_a_pair_that_meets_in_every_table_is_compared_in_the_first_only(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(embeddings, "map_tiles", lambda rows, *more: sent.append(rows) or map_tiles(rows, *more))
+    vector = np.random.default_rng(2).normal(size=64)
+    result = near_duplicate_vectors(table(spark, [(1, vector.tolist(), 0), (2, (2 * vector).tolist(), 0)], SCHEMA))
+    assert_rows(result, [(1, 1, 1, True), (2, 1, 1, False)])
+    assert_rows(sent[0].selectExpr("vec_id", "slot", "size(buckets)"), [(1, 0, 4), (2, 0, 4)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     lonely = [(10 + i, vector, 1) for i, vector in enumerate(unusable * 2)]
