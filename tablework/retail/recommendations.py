@@ -75,8 +75,15 @@ def _best(products: np.ndarray, first: int, k: int, batches: Iterator[pa.RecordB
         items = part["owned"].flatten().to_numpy() - first
         in_block = (items >= 0) & (items < len(products))
         scores[owners[in_block], items[in_block]] = -np.inf
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, top, axis=1)))
-        chosen = top[rows, places]
+        rows, chosen = highest(scores, k)
         columns = [part["customer_id"].take(rows), (chosen + first).astype(np.int32), scores[rows, chosen]]
         yield pa.record_batch(columns, ["customer_id", "item", "score"])
+
+
+def highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give row and column of each row's ``k`` highest finite scores, without sorting. Ties go to the first columns."""
+    k = min(k, scores.shape[1])
+    least = np.partition(scores, -k, axis=1)[:, [-k]]
+    is_above, is_tied = scores > least, scores == least
+    has_room = np.cumsum(is_tied, axis=1) <= k - is_above.sum(axis=1, keepdims=True)
+    return np.nonzero((is_above | (is_tied & has_room)) & np.isfinite(scores))
