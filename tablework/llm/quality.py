@@ -96,7 +96,7 @@ def fit_quality(
 
     # Rules stay unscaled, so that one which covers few examples needs more evidence to get a weight.
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5)
-    fitted = lasso.fit(_with_features(examples, [_holds(rule) for rule in candidates]))
+    fitted = lasso.setWeightCol("count").fit(_patterns(examples, candidates))
     kept = [(float(weight), rule) for weight, rule in zip(fitted.coefficients.toArray(), candidates) if weight]
     return RuleEnsemble(fitted.intercept, tuple(kept))
 
@@ -116,14 +116,20 @@ def _holds(conditions: tuple[Condition, ...]) -> Column:
     return F.expr(" AND ".join(above + [f"{name} <= {high!r}D" for name, _, high in conditions if high < math.inf]))
 
 
-def _with_features(examples: DataFrame, features: list[Column]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.array(*features).cast("array<double>")).alias("features"))
+def _as_features(values: Column) -> Column:
+    return array_to_vector(values.cast("array<double>")).alias("features")
+
+
+def _patterns(examples: DataFrame, rules: list[tuple[Condition, ...]]) -> DataFrame:
+    """Count the examples of a label that meet the same rules, and store them so that no pass carries the rules."""
+    counts = examples.groupBy("label", F.array(*map(_holds, rules)).alias("holds")).count()
+    return checkpoint(counts.orderBy("label", "holds").select("label", "count", _as_features(F.col("holds"))))
 
 
 def _tree_rules(examples: DataFrame, n_trees: int, depth: int) -> list[tuple[Condition, ...]]:
     """Grow a forest and read the path to each of its nodes off its outline, whose indentation gives the depth."""
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, maxBins=128, featureSubsetStrategy="0.4", seed=0)
-    outline = forest.fit(_with_features(examples, [F.col(name) for name in STATISTICS])).toDebugString
+    outline = forest.fit(examples.select("label", _as_features(F.array(*STATISTICS)))).toDebugString
     rules, path = set(), []
     for indent, number, sign, bound in re.findall(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", outline, re.M):
         path = [*(step for step in path if step[0] < len(indent)), (len(indent), STATISTICS[int(number)], sign, bound)]
