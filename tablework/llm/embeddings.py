@@ -2,9 +2,10 @@
 
 A hash rotates a vector pseudo-randomly, by three turns of sign flips and fast Hadamard transforms, and names the signed
 axis that it lies nearest to. Several hashes make a bucket. In each table a vector is at home in one bucket and also
-visits the few that it nearly fell into. Buckets compare their vectors exactly, in tiles, and count links without
-emitting them; one that only repeats a bucket of an earlier table is left out. Counting the links of distinct vectors
-that are all close takes quadratic time, spread over many tasks.
+visits the few that it nearly fell into. One shuffle of ids and bucket names finds the buckets in which vectors meet.
+Only those fetch their vectors, compare them exactly, in tiles, and count links without emitting them; one that only
+repeats a bucket of an earlier table is left out. Counting the links of distinct vectors that are all close takes
+quadratic time, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,18 +18,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablework.llm.text import HASH_BASE, offsets_of, scramble
+from tablework.llm.text import HASH_BASE, ranges, run_bounds, scramble
 from tablework.llm.tiles import map_tiles, smallest_connected, tile_sides
 from tablework.operators.components import connected_components
 from tablework.operators.joins import lookup
 from tablework.session import materialize
 
-_ROTATED_CELLS = 1 << 19
+_ROTATED_CELLS = 1 << 17
 _TRIAL_PAIRS = 4000
 
+# Stands for a bucket in which a vector meets no other.
+_UNSHARED = 0
+
+_ENTRIES = "vec_id bigint, slot int, group bigint, place int"
+
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
@@ -85,12 +91,13 @@ class CrossPolytopeHash:
 
 def hadamard(values: np.ndarray) -> np.ndarray:
     """Apply the fast Walsh-Hadamard transform along the first axis, whose length is a power of two."""
-    result, half = np.array(values, order="C"), 1
-    while half < len(result):
-        low, high = result.reshape(len(result) // (2 * half), 2, -1).swapaxes(0, 1)
-        low[:], high[:] = low + high, low - high
-        half *= 2
-    return result / math.sqrt(len(result))
+    result, half = np.divide(values, math.sqrt(len(values)), order="C"), len(values) // 2
+    spare = np.empty_like(result)
+    for _ in range(half.bit_length()):
+        np.add(result[0::2], result[1::2], out=spare[:half])
+        np.subtract(result[0::2], result[1::2], out=spare[half:])
+        result, spare = spare, result
+    return result
 
 
 def near_duplicate_vectors(
@@ -104,31 +111,32 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and so does a row
     without a label or id; all these are kept. Vectors of different lengths are never linked. Rows that share an id are
-    one vector: the greatest by label and embedding. Other columns are ignored, and no rows give no rows.
+    one vector: that with the least digest. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold < 1 or not 0 < recall < 1 or not 1 <= n_probes <= 32:
         raise ValueError("threshold and recall must lie between 0 and 1, and n_probes from 1 to 32")
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", F.col("embedding").cast("array<double>"))
-    is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = rows.dropna().where(is_finite & F.exists("embedding", lambda x: x != 0))
-    usable = usable.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("vector"))
-    digest = F.unhex(F.sha2(F.to_json("vector"), 256))
-    usable = materialize(usable.select("vec_id", "vector.*", digest.alias("digest")), "vectors")
+    # Single precision is widened only inside the tasks, which halves what is shuffled.
+    precision = "array<float>" if ("embedding", "array<float>") in embeddings.dtypes else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", F.col("embedding").cast(precision))
+    usable = rows.dropna().where(_has_direction(F.col("embedding")))
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
+    usable = usable.withColumn("digest", digest)
 
     # Exact copies go on as the one with the smallest id, which weighs as much as all of them.
-    copies = usable.groupBy("digest").agg(F.min("vec_id").alias("original"), F.count("*").alias("weight"))
-    members = materialize(lookup(usable.select("vec_id", "digest"), copies, ["digest"]).drop("digest"), "copies")
-    distinct = usable.join(members.where("vec_id = original"), "vec_id")
-    distinct = distinct.select("vec_id", "weight", "embedding", F.xxhash64("label", F.size("embedding")).alias("scope"))
-    n_vectors, dimension = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    digests = usable.groupBy("vec_id").agg(F.min("digest").alias("digest"))
+    copies = digests.groupBy("digest").agg(F.min("vec_id").alias("original"), F.count("*").alias("weight"))
+    members = materialize(lookup(digests, copies, ["digest"]), "copies")
+    identity = ["vec_id", "digest"]
+    distinct = usable.join(members.where("vec_id = original"), identity).dropDuplicates(identity)
+    scope = F.xxhash64("label", F.size("embedding")).alias("scope")
+    distinct = materialize(distinct.select("vec_id", "weight", "embedding", scope), "vectors")
+    n_vectors, dimension = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     hashing = CrossPolytopeHash.tuned(dimension or 1, n_vectors, threshold, recall, n_probes)
-    schema = "vec_id bigint, weight bigint, embedding array<double>, scope bigint, buckets array<bigint>"
-    hashed = distinct.mapInArrow(partial(_with_buckets, hashing), schema)
 
-    found = materialize(_compare_buckets(materialize(hashed, "hashed"), hashing, threshold, block_size), "links")
+    found = materialize(_compare_buckets(distinct, hashing, threshold, block_size), "links")
     components = connected_components(found.selectExpr("vec_id AS a", "root AS b")).toDF("original", "component")
     totals = found.groupBy(F.col("vec_id").alias("original")).agg(F.sum("n_links").alias("n_others"))
-    linked = lookup(members, totals.join(components, "original"), ["original"], "left")
+    linked = lookup(members.drop("digest"), totals.join(components, "original"), ["original"], "left")
     labelled = lookup(rows.select("vec_id"), linked, ["vec_id"], "left")
     component = F.coalesce("component", "original", "vec_id")
     return labelled.select(
@@ -139,9 +147,15 @@ def near_duplicate_vectors(
     )
 
 
+def _has_direction(vector: Column) -> Column:
+    """Tell whether all numbers are there and finite, and not all zero. A null among them makes the answer null."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return ~F.array_contains(vector, math.nan) & (largest > 0) & (largest < math.inf)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     # Scaling by the largest component first keeps the squares of huge and tiny numbers in range.
-    vectors = vectors / np.abs(vectors).max(axis=-1, keepdims=True)
+    vectors = np.divide(vectors, np.abs(vectors).max(axis=-1, keepdims=True), dtype=np.float64)
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
@@ -154,22 +168,36 @@ def _padded(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def _visits(visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
     """Tell, from the probes of one table, whether each visitor looks into the home of its resident."""
-    return (visitors == residents[:, :1]).any(axis=1)
+    return (visitors == residents[:, :1]).any(axis=1) & (residents[:, 0] != _UNSHARED)
 
 
-def _with_buckets(hashing: CrossPolytopeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _entries(hashing: CrossPolytopeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List each vector's buckets, and its ``place`` from 1 among those of the batch in the same one; 0 if alone."""
     for batch in filter(len, batches):
         names = hashing.buckets(_unit(_padded(batch["embedding"], hashing.width)), batch["scope"].to_numpy())
-        offsets = offsets_of(np.full(len(batch), names[0].size)).astype(np.int32)
-        yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, names.ravel()))
+        order = np.argsort(names, axis=None)
+        groups, (rows, slots) = names.ravel()[order], np.divmod(order, names[0].size)
+        sizes = np.diff(run_bounds(groups))
+        places = ranges(np.minimum(sizes - 1, 1), sizes)
+        columns = [batch["vec_id"].take(rows), slots.astype(np.int32), groups, places.astype(np.int32)]
+        yield pa.record_batch(columns, ["vec_id", "slot", "group", "place"])
+
 
+def _shared_entries(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
+    """Keep the entries of buckets that have several, in one shuffle.
 
-def _compare_buckets(hashed: DataFrame, hashing: CrossPolytopeHash, threshold: float, block_size: int) -> DataFrame:
+    An entry that is alone in its batch only has to meet the first of every other batch to find that out. So a task
+    gets a bucket's entries like partial aggregates, at most one from each batch, however many the bucket has.
+    """
+    entries = vectors.select("vec_id", "embedding", "scope").mapInArrow(partial(_entries, hashing), _ENTRIES)
+    n_met = F.count("*").over(Window.partitionBy("group", F.greatest("place", F.lit(1))))
+    return entries.withColumn("n_met", n_met).where("place > 0 OR n_met > 1").select("vec_id", "slot", "group")
+
+
+def _compare_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, threshold: float, block_size: int) -> DataFrame:
     """Send vectors only to buckets where they meet another. Large ones get blocks of residents and of visitors."""
     is_home = F.col("slot") % hashing.n_probes == 0
-    entries = hashed.select("vec_id", F.posexplode("buckets").alias("slot", "group"))
-    sizes = entries.groupBy("group").agg(F.count_if(is_home).alias("n_home"), F.count("*").alias("size"))
-    entries = materialize(lookup(entries, sizes.where("n_home > 0 AND size > 1"), ["group"]), "entries")
+    entries = materialize(_shared_entries(vectors, hashing), "entries")
     is_large = F.col("size") > block_size
     layouts = _without_repeats(entries, is_home).select(
         "group",
@@ -179,22 +207,32 @@ def _compare_buckets(hashed: DataFrame, hashing: CrossPolytopeHash, threshold: f
     spread, n_open, n_visiting = F.xxhash64("vec_id"), F.col("n_open"), F.col("n_visiting")
     is_open = is_home | (n_visiting == 0)
     block = F.when(is_open, F.pmod(spread, n_open)).otherwise(n_open + F.pmod(spread, n_visiting))
-    placed = lookup(entries, layouts, ["group"]).select(
-        "vec_id", "group", "slot", block.alias("block"), n_open, (n_open + n_visiting).alias("n_blocks")
-    )
-    # A bucket has to know where its vectors met before, but nothing about later tables.
+    seat = F.struct("group", "slot", block.alias("block"), n_open, (n_open + n_visiting).alias("n_blocks"))
+    seated = lookup(entries, layouts, ["group"]).groupBy("vec_id").agg(F.collect_list(seat).alias("seats"))
+
+    # A bucket has to know where its vectors met others before, but nothing about later tables.
+    slots = F.sequence(F.lit(0), F.lit(hashing.n_tables * hashing.n_probes - 1))
+    buckets = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("group_at", slot), F.lit(_UNSHARED)))
     so_far = F.slice("buckets", 1, F.col("slot") - F.col("slot") % hashing.n_probes + hashing.n_probes)
-    members = placed.join(hashed.drop("scope"), "vec_id").withColumn("buckets", so_far)
+    members = (
+        seated.withColumn("group_at", F.map_from_arrays("seats.slot", "seats.group"))
+        .withColumn("buckets", buckets)
+        .join(vectors, "vec_id")
+        .select("vec_id", "weight", "embedding", "buckets", F.inline("seats"))
+        .withColumn("buckets", so_far)
+    )
     return map_tiles(members, partial(_compare, hashing, threshold), "vec_id bigint, n_links bigint, root bigint")
 
 
 def _without_repeats(entries: DataFrame, is_home: Column) -> DataFrame:
     """Of buckets with the same residents and visitors keep that of the first table, where all their pairs have met."""
-    rosters = entries.groupBy("group", "n_home", "size").agg(
+    rosters = entries.groupBy("group").agg(
+        F.count_if(is_home).alias("n_home"),
+        F.count("*").alias("size"),
         F.min("slot").alias("slot"),
         F.struct(F.min("vec_id"), F.bit_xor(F.xxhash64("vec_id", is_home))).alias("roster"),
     )
-    return rosters.groupBy("roster", "n_home", "size").agg(F.min_by("group", "slot").alias("group"))
+    return rosters.where("n_home > 0").groupBy("roster", "n_home", "size").agg(F.min_by("group", "slot").alias("group"))
 
 
 def _compare(hashing: CrossPolytopeHash, threshold: float, tiles: pa.Table, bounds: np.ndarray) -> Iterator[tuple]:

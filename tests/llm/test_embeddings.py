@@ -7,6 +7,7 @@ import numpy as np
 from tablework.llm import embeddings
 from tablework.llm.embeddings import hadamard, near_duplicate_vectors
 from tablework.llm.tiles import map_tiles
+from tablework.session import overridden
 from tests.llm.corpus import components, table
 from tests.support.tables import assert_rows
 
@@ -59,6 +60,31 @@ def test_a_pair_that_meets_in_every_table_is_compared_in_the_first_only(spark, m
     assert_rows(sent[0].selectExpr("vec_id", "slot", "size(buckets)"), [(1, 0, 4), (2, 0, 4)])
 
 
+def test_vectors_meet_within_and_across_batches(spark):
+    rng = np.random.default_rng(3)
+    centres, sizes = rng.normal(size=(5, 64)), [1, 2, 3, 7, 20]
+    crowds = rng.permutation(np.repeat(np.arange(len(sizes)), sizes)).tolist()
+    rows = [(i, at_cosine(rng, centres[crowd], 0.99).tolist(), 0) for i, crowd in enumerate(crowds)]
+    expected = [(i, sizes[crowd] - 1, crowds.index(crowd), crowds.index(crowd) == i) for i, crowd in enumerate(crowds)]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_rows(near_duplicate_vectors(table(spark, rows, SCHEMA)), expected)
+
+
+def test_single_precision_is_compared_in_double_precision(spark):
+    vectors = np.float32([[1, 0], [0.93, 0.3675595], [3e38, 3e38], [1e-45, 1e-45]]).tolist()
+    cosine = vectors[1][0] / math.hypot(*vectors[1])
+    rows = table(spark, [(i, vector, i // 2) for i, vector in enumerate(vectors)], SCHEMA.replace("double", "float"))
+    for threshold, n_links in [(cosine - 1e-12, 1), (cosine + 1e-12, 0)]:
+        found = near_duplicate_vectors(rows, threshold).select("vec_id", "n_links")
+        assert_rows(found, [(0, n_links), (1, n_links), (2, 1), (3, 1)])
+
+
+def test_different_vectors_under_one_id_count_once(spark):
+    rows = [(1, [1.0, 0.01], 0), (1, [1.0, 0.02], 0), (2, [1.0, 0.0], 0)]
+    expected = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
+    assert_rows(near_duplicate_vectors(table(spark, rows, SCHEMA)), expected)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     lonely = [(10 + i, vector, 1) for i, vector in enumerate(unusable * 2)]
