@@ -6,11 +6,9 @@ A missing or malformed cell never drops a record; it just says nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,8 @@ from tablework.functions.numbers import finite, parse_number
 from tablework.operators.clustering import fit_kmeans
 from tablework.operators.columns import with_computed
 from tablework.operators.joins import lookup
-from tablework.session import checkpoint, in_parallel, spread
+from tablework.operators.regression import fit_ridge, prediction
+from tablework.session import checkpoint, in_parallel, materialize, spread
 from tablework.storage.store import Store
 
 HELD_OUT_EVERY = 5
@@ -151,45 +150,36 @@ def _with_level_effects(catalog: Catalog, points: DataFrame, teaches: Column) ->
     return extended.drop("positions", "effects")
 
 
-def _per_dataset(
-    points: DataFrame, needed: Column, predict: Callable[[DataFrame], DataFrame], schema: str
-) -> DataFrame:
-    """Run ``predict`` on the points of each dataset that has a ``needed`` one, several datasets at a time.
-
-    The points are stored by dataset first, so that the passes of each fit read only their own.
-    """
-    spark = points.sparkSession
-    stored = Store(spark).replace("points", points.drop("cells"), partition_by=["dataset_id"])
-    ids = [row.dataset_id for row in stored.where(needed).select("dataset_id").distinct().collect()]
-    vectors = stored.withColumn("features", array_to_vector(F.col("features")))
-    results = in_parallel(spark, predict, (vectors.where(F.col("dataset_id") == dataset_id) for dataset_id in ids))
-    return reduce(DataFrame.unionByName, results) if results else spark.createDataFrame([], schema)
-
-
 def regress(catalog: Catalog) -> DataFrame:
     """Predict the target of each held-out record of each regression dataset, beside its ``actual`` one.
 
-    Each dataset gets a lightly regularised linear regression on its numbers and on the effects of its categories.
+    Each dataset gets a lightly regularised linear regression on its numbers and on the effects of its categories. One
+    pass fits all datasets at once.
     """
     records = _records(catalog, "Regression").withColumn("target", finite(parse_number(F.col("target"))))
     teaches = ~_is_held_out() & F.isnotnull("target")
-
-    def predict(points: DataFrame) -> DataFrame:
-        model = LinearRegression(labelCol="target", solver="normal", regParam=1e-3).fit(points.where(teaches))
-        predicted = model.transform(points.where(_is_held_out()))
-        return predicted.selectExpr("record_id", "dataset_id", "target AS actual", "prediction AS predicted")
-
     points = _with_level_effects(catalog, scaled_numbers(catalog, records, records.where(teaches)), teaches)
-    return _per_dataset(points, teaches, predict, "record_id LONG, dataset_id LONG, actual DOUBLE, predicted DOUBLE")
+    points = materialize(points.select("record_id", "dataset_id", "target", "features"), "points")
+    weights = checkpoint(fit_ridge(points.where(teaches), "dataset_id"))
+    return lookup(points.where(_is_held_out()), weights, ["dataset_id"], measure=True).select(
+        "record_id", "dataset_id", F.col("target").alias("actual"), prediction().alias("predicted")
+    )
 
 
 def cluster(catalog: Catalog, k: int = 4) -> DataFrame:
-    """Split the records of each clustering dataset into ``k`` groups by k-means on their scaled numeric features."""
+    """Split the records of each clustering dataset into ``k`` groups by k-means on their scaled numeric features.
+
+    Several datasets are fitted at a time. Their points are stored apart first, so that each fit reads only its own.
+    """
     records = _records(catalog, "Clustering").drop("target")
+    spark, points = records.sparkSession, scaled_numbers(catalog, records, records).drop("cells")
+    stored = Store(spark).replace("points", points, partition_by=["dataset_id"])
 
-    def predict(points: DataFrame) -> DataFrame:
-        assigned = fit_kmeans(points, k, tolerance=5e-3, starts=2).transform(points)
+    def assign(dataset_id: int) -> DataFrame:
+        own = stored.where(F.col("dataset_id") == dataset_id).withColumn("features", array_to_vector(F.col("features")))
+        assigned = fit_kmeans(own, k, tolerance=5e-3, starts=2).transform(own)
         return assigned.selectExpr("record_id", "dataset_id", "cluster + 1 AS cluster_no")
 
-    points = scaled_numbers(catalog, records, records)
-    return _per_dataset(points, F.lit(True), predict, "record_id LONG, dataset_id LONG, cluster_no INT")
+    if not (ids := [row.dataset_id for row in stored.select("dataset_id").distinct().collect()]):
+        return spark.createDataFrame([], "record_id LONG, dataset_id LONG, cluster_no INT")
+    return reduce(DataFrame.unionByName, in_parallel(spark, assign, ids))

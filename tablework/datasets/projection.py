@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablework.datasets.catalog import Catalog, is_numeric
 from tablework.datasets.models import scaled_numbers
 from tablework.operators.joins import lookup
+from tablework.operators.regression import dot
 from tablework.session import spread
 from tablework.storage.store import Store
 
@@ -48,7 +49,7 @@ def principal_components(catalog: Catalog, store: Store, n_components: int = 2)
         weights = weights.selectExpr("dataset_id", "component_no", "of.variables.*", "of.weights AS weight")
         changes.replace("component_weights", weights)
 
-    score = F.aggregate(F.zip_with("features", "weights", lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+    score = dot("features", "weights")
     projected = lookup(points, components, ["dataset_id"], measure=True)
     return projected.select("dataset_id", "record_id", "component_no", score.alias("score"), "variance_share")
 
