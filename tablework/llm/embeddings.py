@@ -27,7 +27,7 @@ from tablework.operators.components import connected_components
 from tablework.operators.joins import lookup
 from tablework.session import materialize
 
-_ROTATED_CELLS = 1 << 17
+_ROTATED_CELLS = 1 << 18
 _TRIAL_PAIRS = 4000
 
 # Stands for a bucket in which a vector meets no other.
@@ -79,12 +79,12 @@ class CrossPolytopeHash:
         costs = np.zeros((*rotations.shape[1:3], 1), np.float32)
         names = np.zeros(costs.shape, np.uint64)
         for rotated in rotations:
-            axes = np.argsort(-np.abs(rotated), axis=-1)[..., : self.n_probes]
+            axes = _least(-np.abs(rotated), self.n_probes)
             nearest = np.take_along_axis(rotated, axes, axis=-1)
             shortfalls, vertices = (np.abs(nearest[..., :1]) - np.abs(nearest)) ** 2, 2 * axes + (nearest < 0)
             costs = (costs[..., None] + shortfalls[..., None, :]).reshape(*costs.shape[:2], -1)
             names = names[..., None] * np.uint64(2 * self.width) + vertices[..., None, :].astype(np.uint64)
-            cheapest = np.argsort(costs, axis=-1, kind="stable")[..., : self.n_probes]
+            cheapest = _least(costs, self.n_probes)
             costs, names = (np.take_along_axis(x.reshape(costs.shape), cheapest, axis=-1) for x in (costs, names))
         return names
 
@@ -159,6 +159,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
+def _least(values: np.ndarray, n: int) -> np.ndarray:
+    """Give the places of the ``n`` least values along the last axis, in order. For a few that beats sorting."""
+    rest = values.copy(order="C").reshape(-1, values.shape[-1])
+    rows, places = np.arange(len(rest)), np.empty((len(rest), n), np.intp)
+    for rank in range(n):
+        places[:, rank] = rest.argmin(axis=1)
+        rest[rows, places[:, rank]] = np.inf
+    return places.reshape(*values.shape[:-1], n)
+
+
 def _padded(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
     padded = np.zeros((len(lengths), width), values.dtype)
