@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -60,6 +61,13 @@ def read_rows(folder, name, *columns):
     return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def sql_rows(folder, name, statement):
+    """Run DuckDB SQL over one corpus table."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        return connection.sql(statement).fetchall()
+
+
 def shingle_set(text, width):
     found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     return {tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, min(len(found), 1)))}
