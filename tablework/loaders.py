@@ -6,16 +6,18 @@ list the others, use the steps in :mod:`tablework.sources` that these functions
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablework.session import checkpoint, scratch_folder
-from tablework.sources import json_pages, workbooks
+from tablework.session import checkpoint, materialize, scratch_folder
+from tablework.sources import json_pages, paged, transfers, workbooks
 from tablework.sources.csv_files import read_csv
-from tablework.sources.downloads import Client, copy_urls, fetch_pages, fetch_urls
+from tablework.sources.downloads import Client, LoadError, fetch_urls
+from tablework.storage.files import make_folder
 from tablework.storage.store import Store
 
 # One address, a list of them, or a table with a ``url`` column.
@@ -24,8 +26,25 @@ Urls = str | Sequence[str] | DataFrame
 _FAILURES_SHOWN = 5
 
 
-class LoadError(RuntimeError):
-    """Some of a table's sources could not be downloaded or read."""
+def download_file(
+    spark: SparkSession,
+    url: str,
+    target: str,
+    client: Client = Client(),
+    part_bytes: int = transfers.PART_BYTES,
+    n_parts: int | None = None,
+) -> DataFrame:
+    """Copy one huge file to ``target`` in byte ranges that many tasks fetch, and list those parts.
+
+    If that fails, calling it again fetches only the parts that are missing, unless the source has changed. They are
+    kept beside the target, in a folder that Spark's readers skip.
+    """
+    folder, name = posixpath.split(target)
+    folder = make_folder(spark, folder or ".")
+    file = spark.range(1).select(F.lit(url).alias("url"), F.lit(f"{folder}/{name}").alias("path"))
+    transfer = transfers.transfer_files(file, f"{folder}/_{name}-parts", client, part_bytes, n_parts)
+    _refuse(transfer.files.where(F.isnotnull("error")).select("url", "error"))
+    return transfer.parts.drop("path")
 
 
 def load_csv(
@@ -34,14 +53,16 @@ def load_csv(
     schema: StructType,
     folder: str | None = None,
     client: Client = Client(),
+    part_bytes: int = transfers.PART_BYTES,
     **options: str,
 ) -> DataFrame:
-    """Stream CSV files of any size to shared storage and read them under ``schema``, with Spark's CSV ``options``.
+    """Copy CSV files of any size to shared storage and read them under ``schema``, with Spark's CSV ``options``.
 
-    The copies stay in ``folder`` if one is given. Everything in it is read, so give each table its own.
+    The copies stay in ``folder`` if one is given, and a load that broke off then resumes part by part. Everything in
+    the folder is read, so give each table its own.
     """
-    folder = folder or scratch_folder(spark, "csv")
-    copies = copy_urls(_url_table(spark, urls), folder, client)
+    folder = folder or f"{scratch_folder(spark, 'csv')}/files"
+    copies = transfers.copy_urls(_url_table(spark, urls), folder, client, part_bytes)
     _refuse(copies.where(F.isnotnull("error")).select("url", "error"))
     return read_csv(spark, folder, schema, **options)
 
@@ -52,21 +73,25 @@ def load_records(
     limit: int | None = 2000,
     page_size: int = 1000,
     client: Client = Client(),
-    gaps: Store | None = None,
+    store: Store | None = None,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Load the first ``limit`` records of a paged JSON resource, or all, with a text column for every key that any has.
 
-    ``url_template`` holds ``{offset}`` and ``{limit}``, and must ask for a stable order. With a store for the ``gaps``,
-    pages that stay broken are listed there as ``missing_pages`` instead of raising.
+    ``url_template`` holds ``{offset}`` and ``{limit}``, and must ask for a stable order. The table starts with each
+    record's position, ``record_no``, and the given ``keys``. With a ``store``, positions that stay unreadable are
+    listed there as ``missing_positions`` instead of raising, and a later call asks only for those and for new records.
     """
-    pages = checkpoint(json_pages.settle_pages(fetch_pages(spark, url_template, limit, page_size, client)))
-    missing, reason = json_pages.missing_pages(pages), "no JSON array of records (status %s)"
-    if gaps:
-        gaps.replace("missing_pages", missing)
+    resource = paged.PagedResource(url_template, page_size, client=client)
+    if store:
+        paged.mirror_resource(resource, store, limit)
+        records = store.read("records").where(F.lit(True) if limit is None else F.col("record_no") < limit)
     else:
-        _refuse(missing.select(F.format_string("Offset %s", "page_offset"), F.format_string(reason, "last_status")))
-    records = json_pages.page_records(pages)
-    return json_pages.records_table(records, json_pages.record_columns(records))
+        pages = paged.scan_pages(spark, resource, end=resource.find_end(limit), stop_at_error=True)
+        pages = materialize(pages, "pages")
+        _refuse(paged.missing_positions(pages).select(F.format_string("Position %s", "record_no"), "error"))
+        records = paged.numbered_records(pages)
+    return json_pages.records_table(records, json_pages.record_columns(records, keys))
 
 
 def load_workbooks(

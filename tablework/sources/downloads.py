@@ -6,18 +6,15 @@ checkpointed at once: a lost executor later on never sends the requests again.
 
 from __future__ import annotations
 
-import json
 import time
-from collections.abc import Callable, Iterator
-from contextlib import suppress
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 from http.client import HTTPException, IncompleteRead
 from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
-from urllib.request import urlopen
+from urllib.request import Request, urlopen
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +22,21 @@ from pyspark.sql import functions as F
 from tablework.functions.clock import utc_timestamp
 from tablework.operators.joins import lookup
 from tablework.session import checkpoint
-from tablework.sources.tables import BIGINT, BYTES, INT, TEXT, TIMESTAMP, schema_of
+from tablework.sources.tables import BYTES, INT, TEXT, TIMESTAMP, schema_of
 from tablework.sources.tasks import expand_rows
-from tablework.storage.files import CHUNK_BYTES, make_folder, publish_chunks
+from tablework.storage.files import CHUNK_BYTES
 
 OK = 200
 
 _TRANSIENT_STATUSES = (None, 408, 429, 500, 502, 503, 504)
 
-# Larger waves keep more executors busy, and ask for more pages past the end of the resource.
-_FIRST_WAVE_PAGES, _LARGEST_WAVE_PAGES = 32, 1 << 16
+
+class LoadError(RuntimeError):
+    """Some of a table's sources could not be downloaded or read."""
+
+
+class BadAnswer(Exception):
+    """A response has a good status but is not what was asked for."""
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class Client:
     """How requests are made.
 
     ``parallel`` bounds the requests under way at once, and defaults to the cluster's cores. URLs come from data, so
-    only the listed ``schemes`` are opened. ``opener`` can add authentication or a proxy.
+    only the listed ``schemes`` are opened. ``opener`` can add authentication or a proxy; like ``urlopen`` it is given
+    an address, or a ``Request`` where there are headers.
     """
 
     timeout_secs: float = 60
@@ -54,32 +57,54 @@ class Client:
 
     def get(self, url: str | None, consume: Callable[[Iterator[bytes]], Any]) -> tuple[int | None, Any, str | None]:
         """Request a URL and return its status, what ``consume`` made of the body, and the error if there was one."""
+        return self.request(url, lambda response: consume(body_chunks(response)))
+
+    def request(
+        self,
+        url: str | None,
+        read: Callable[[Any], Any],
+        headers: Callable[[], dict[str, str]] | None = None,
+        accepted: Container[int] = (OK,),
+        retry_refusals: bool = False,
+    ) -> tuple[int | None, Any, str | None]:
+        """Like :meth:`get`, but ``read`` sees the whole response, and may raise :class:`BadAnswer` to get another.
+
+        ``headers`` is called for every attempt. With ``retry_refusals`` no status is taken as final.
+        """
         for attempt in range(self.attempts):
             time.sleep(self.pause_secs * (2**attempt - 1))
             try:
                 if urlsplit(url or "").scheme not in self.schemes:
                     raise ValueError(f"the scheme is not one of {', '.join(self.schemes)}")
-                with self.opener(url, timeout=self.timeout_secs) as response:
+                asked = Request(url, headers=headers()) if headers else url
+                with self.opener(asked, timeout=self.timeout_secs) as response:
                     status = response.status or OK
-                    if status == OK:
-                        return status, consume(_body_chunks(response)), None
+                    if status in accepted:
+                        return status, read(response), None
                     error = f"status {status}"
+            except BadAnswer as flaw:
+                error = str(flaw)
+                continue
             except HTTPError as refusal:
                 status, error = refusal.code, f"status {refusal.code}"
             except (OSError, HTTPException) as failure:
-                status, error = None, str(failure)
+                status, error = None, str(failure) or type(failure).__name__
             except ValueError as mistake:
                 return None, None, str(mistake)
-            if status not in _TRANSIENT_STATUSES:
+            if status not in _TRANSIENT_STATUSES and not retry_refusals:
                 break
         return status, None, error
 
+    def n_tasks(self, spark: SparkSession) -> int:
+        """Say how many tasks may make requests at once."""
+        return self.parallel or spark.sparkContext.defaultParallelism
+
     def distribute(self, urls: DataFrame) -> DataFrame:
         """Deal the URLs out evenly; one partition makes one request at a time."""
-        return urls.repartition(self.parallel or urls.sparkSession.sparkContext.defaultParallelism)
+        return urls.repartition(self.n_tasks(urls.sparkSession))
 
 
-def _body_chunks(response) -> Iterator[bytes]:
+def body_chunks(response) -> Iterator[bytes]:
     """Stream a body. Reading in chunks does not notice a dropped connection, so the promised length is checked."""
     missing = int(response.headers.get("Content-Length") or 0)
     while chunk := response.read(CHUNK_BYTES):
@@ -103,74 +128,6 @@ def fetch_urls(urls: DataFrame, client: Client = Client()) -> DataFrame:
     return checkpoint(expand_rows(client.distribute(urls), ["url"], fetch, answers, urls.columns))
 
 
-def copy_urls(urls: DataFrame, folder: str, client: Client = Client()) -> DataFrame:
-    """Stream each row's ``url``, of any size, into ``folder``, whole or not at all.
-
-    Adds ``path``, ``http_status``, ``n_bytes``, ``sha256`` and ``error``. A file is named by the hash of its URL, so
-    a rerun replaces it and no URL can point outside the folder.
-    """
-    folder = make_folder(urls.sparkSession, folder)
-    planned = urls.withColumn("path", F.concat(F.lit(folder + "/"), F.sha2("url", 256)))
-
-    def copy(url: str | None, path: str) -> Iterator[tuple]:
-        status, written, error = client.get(url, lambda chunks: publish_chunks(path, chunks))
-        yield status, *(written or (None, None)), error
-
-    results = schema_of(http_status=INT, n_bytes=BIGINT, sha256=TEXT, error=TEXT)
-    return checkpoint(expand_rows(client.distribute(planned), ["url", "path"], copy, results, planned.columns))
-
-
-def fetch_pages(
-    spark: SparkSession,
-    url_template: str,
-    n_records: int | None = None,
-    page_size: int = 1000,
-    client: Client = Client(),
-) -> DataFrame:
-    """Request a paged resource to its end, or its first ``n_records``, and return the log of fetches.
-
-    ``url_template`` holds ``{offset}`` and ``{limit}`` and must ask for a stable order, or pages may overlap. A page
-    that is no JSON array is requested again like one that failed. Pages are requested side by side in growing waves,
-    until the last one that answers in a wave is short, or none does; the log then ends with the page that shows it.
-    """
-    log, start, n_pages = [], 0, _FIRST_WAVE_PAGES
-    while True:
-        stop = start + n_pages * page_size if n_records is None else min(start + n_pages * page_size, n_records)
-        pages = spark.range(start, stop, page_size).toDF("page_offset")
-        wave = _fetch_wave(pages, url_template, page_size, stop, client)
-        is_full = F.col("n_found") >= F.col("n_asked")
-        last_full = wave.agg(F.max(F.when(is_full, F.col("page_offset")))).first()[0]
-        after_full = wave if last_full is None else wave.where(F.col("page_offset") > last_full)
-        end = after_full.agg(F.min(F.when(~is_full, F.col("page_offset")))).first()[0]
-        if end is None and last_full is None:
-            end = start
-        log.append(wave if end is None else wave.where(F.col("page_offset") <= end))
-        if end is not None or stop == n_records:
-            fetches = reduce(DataFrame.union, log).withColumn("fetch_id", F.col("page_offset"))
-            return fetches.select("fetch_id", "page_offset", "fetched_at", "http_status", "body")
-        start, n_pages = stop, min(4 * n_pages, _LARGEST_WAVE_PAGES)
-
-
-def _fetch_wave(pages: DataFrame, url_template: str, page_size: int, stop: int, client: Client) -> DataFrame:
-    def fetch(offset: int) -> Iterator[tuple]:
-        n_asked, answers = min(page_size, stop - offset), []
-
-        def count_records(chunks: Iterator[bytes]) -> int:
-            answers.append(b"".join(chunks).decode(errors="replace"))
-            with suppress(ValueError, RecursionError):
-                if isinstance(records := json.loads(answers[-1]), list):
-                    return len(records)
-            raise HTTPException("the body is no JSON array")
-
-        url = url_template.replace("{offset}", str(offset)).replace("{limit}", str(n_asked))
-        status, n_found, _ = client.get(url, count_records)
-        status, body = (OK, answers[-1]) if answers else (status, None)
-        yield datetime.now(UTC).replace(tzinfo=None), status, body, n_asked, n_found
-
-    fetched = schema_of(fetched_at=TIMESTAMP, http_status=INT, body=TEXT, n_asked=BIGINT, n_found=BIGINT)
-    return checkpoint(expand_rows(client.distribute(pages), ["page_offset"], fetch, fetched, ["page_offset"]))
-
-
 def files_as_downloads(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Present files that already lie on storage as a log of successful downloads."""
     files = spark.read.format("binaryFile").load(paths)

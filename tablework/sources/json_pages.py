@@ -23,11 +23,10 @@ POSITION = ("page_offset", "place")
 _STRICT_JSON = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def settle_pages(fetches: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Return one row per requested page, with ``n_fetches``, the ``last_status`` and its ``records``.
+def parse_fetches(fetches: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Add to each fetch its ``records``, which are null if it is not usable.
 
-    The records are null if no fetch was usable. Each is a map of all its keys or, which is cheaper, a struct of the
-    given ``keys``.
+    A record is a map of all its keys or, which is cheaper, a struct of the given ``keys``.
     """
     record = MapType(TEXT, TEXT) if keys is None else schema_of(**dict.fromkeys(keys, TEXT))
     # Spark's parser forgives a lone object and trailing junk. Inside an envelope that has to close, both are errors.
@@ -37,13 +36,21 @@ def settle_pages(fetches: DataFrame, keys: Sequence[str] | None = None) -> DataF
     # A body could still close that envelope's value and add keys of its own, but then it is no element of an array.
     is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     page = F.from_json(F.when(is_one_value, enveloped), envelope, _STRICT_JSON)
-    parsed = with_computed(spread(fetches, "fetch_id"), page=page)
     usable = F.expr("page.closed AND page.damage IS NULL AND forall(page.records, record -> record IS NOT NULL)")
+    return with_computed(fetches, page=page).withColumn("records", F.when(usable, F.col("page.records"))).drop("page")
+
+
+def settle_pages(fetches: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Return one row per requested page, with ``n_fetches``, the ``last_status`` and its ``records``.
+
+    The records are those of :func:`parse_fetches`, and null if no fetch was usable.
+    """
     recency = F.struct("fetched_at", "fetch_id")
-    return parsed.groupBy("page_offset").agg(
+    by_page = parse_fetches(spread(fetches, "fetch_id"), keys).groupBy("page_offset")
+    return by_page.agg(
         F.count("*").alias("n_fetches"),
         F.max_by("http_status", recency).alias("last_status"),
-        F.max_by("page.records", F.when(usable, recency)).alias("records"),
+        F.max_by("records", F.when(F.isnotnull("records"), recency)).alias("records"),
     )
 
 
@@ -76,10 +83,10 @@ def record_columns(records: DataFrame, required: Sequence[str] = ()) -> dict[str
     """Find every key that any record has, and map a column name to each. The ``required`` keys always come first."""
     found = collect_columns(records.select(F.explode(F.map_keys("record")).alias("key")).distinct())
     keys = list(dict.fromkeys([*required, *sorted(row.key for row in found)]))
-    return dict(zip(column_names(keys, taken=POSITION), keys))
+    return dict(zip(column_names(keys, taken=records.drop("record").columns), keys))
 
 
 def records_table(records: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Lay records out with one text column for each of the :func:`record_columns`."""
-    record = F.col("record")
-    return records.select(*POSITION, *(record[key].alias(name) for name, key in columns.items()))
+    """Put one text column for each of the :func:`record_columns` in the place of ``record``."""
+    values = (F.col("record")[key].alias(name) for name, key in columns.items())
+    return records.select(*records.drop("record").columns, *values)

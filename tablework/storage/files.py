@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import hashlib
 import io
+import os
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyarrow import fs as arrow_fs
@@ -78,7 +80,7 @@ def _draft_of(location: str) -> str:
 
 def _arrow_path(location: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, host = urlsplit(location)[:2]
-    if scheme in ("", "file"):
+    if is_mounted(location):
         return arrow_fs.LocalFileSystem(), posixpath.normpath("/" + location.removeprefix("file:").lstrip("/"))
     filesystem, root = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
     return filesystem, root.rstrip("/") + location.removeprefix(f"{scheme}://{host}")
@@ -92,35 +94,86 @@ def read_chunks(location: str) -> Iterator[bytes]:
             yield chunk
 
 
-def open_file(location: str) -> io.BufferedReader:
+def open_file(location: str, buffer_bytes: int = CHUNK_BYTES) -> io.BufferedReader:
     """Open a file inside a task for many small reads at any position."""
     filesystem, path = _arrow_path(location)
-    return io.BufferedReader(filesystem.open_input_file(path), CHUNK_BYTES)
+    return io.BufferedReader(filesystem.open_input_file(path), buffer_bytes)
 
 
-def checksum(chunks: Iterable[bytes], on_chunk: Callable[[bytes], object] = len) -> tuple[int, str]:
-    """Return the size and SHA-256 of some bytes, showing each chunk to ``on_chunk`` on the way."""
+def file_size(location: str) -> int | None:
+    """Measure a file inside a task. One that is not there has no size."""
+    filesystem, path = _arrow_path(location)
+    return filesystem.get_file_info(path).size
+
+
+def move_file(location: str, destination: str) -> None:
+    """Rename a file inside a task, in place of any that has the new name."""
+    filesystem, path = _arrow_path(location)
+    filesystem.move(path, _arrow_path(destination)[1])
+
+
+def is_mounted(location: str) -> bool:
+    """Tell whether a location is on a mounted file system, where several tasks can write into one file."""
+    return urlsplit(location).scheme in ("", "file")
+
+
+def write_at(location: str, position: int, chunks: Iterable[bytes]) -> None:
+    """Overwrite or extend a stretch of an existing file on a mounted file system."""
+    with open(_arrow_path(location)[1], "r+b") as file:
+        file.seek(position)
+        file.writelines(chunks)
+        file.flush()
+        os.fsync(file.fileno())
+
+
+def checksum(chunks: Iterable[bytes]) -> tuple[int, str]:
+    """Return the size and SHA-256 of some bytes."""
     digest, size = hashlib.sha256(), 0
     for chunk in chunks:
-        on_chunk(chunk)
         digest.update(chunk)
         size += len(chunk)
     return size, digest.hexdigest()
 
 
-def publish_chunks(location: str, chunks: Iterable[bytes]) -> tuple[int, str]:
-    """Write a file inside a task, whole or not at all, and return its size and SHA-256.
+class Draft:
+    """A file that is being written and will appear at ``location``, which may still change within its folder."""
+
+    def __init__(self, location: str, stream):
+        self.location, self.n_bytes = location, 0
+        self._stream, self._digest = stream, hashlib.sha256()
+
+    @property
+    def sha256(self) -> str:
+        """The checksum of what has been written so far."""
+        return self._digest.hexdigest()
+
+    def extend(self, chunks: Iterable[bytes]) -> None:
+        """Append bytes. If they break off, those that came stay."""
+        for chunk in chunks:
+            self._stream.write(chunk)
+            self._digest.update(chunk)
+            self.n_bytes += len(chunk)
+
+
+@contextmanager
+def publishing(location: str) -> Iterator[Draft]:
+    """Write a file inside a task. It appears whole when the block ends, and not at all if the block raises.
 
     Every attempt writes its own draft and renames it, so retried and speculative tasks cannot mix their bytes.
     """
-    filesystem, path = _arrow_path(location)
-    draft = _draft_of(path)
-    stream = filesystem.open_output_stream(draft, compression=None)
+    filesystem, hidden = _arrow_path(_draft_of(location))
+    stream = filesystem.open_output_stream(hidden, compression=None)
     try:
         with stream:
-            written = checksum(chunks, stream.write)
-        filesystem.move(draft, path)
+            yield (draft := Draft(location, stream))
+        filesystem.move(hidden, _arrow_path(draft.location)[1])
     except BaseException:
-        filesystem.delete_file(draft)
+        filesystem.delete_file(hidden)
         raise
-    return written
+
+
+def publish_chunks(location: str, chunks: Iterable[bytes]) -> tuple[int, str]:
+    """Write a file inside a task, whole or not at all, and return its size and SHA-256."""
+    with publishing(location) as draft:
+        draft.extend(chunks)
+    return draft.n_bytes, draft.sha256

@@ -2,7 +2,6 @@
 
 import hashlib
 import io
-import json
 import os
 from pathlib import Path
 from urllib.error import HTTPError, URLError
@@ -11,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 
 from tablework.retail.deliveries import load_sales
-from tablework.sources import downloads, json_pages
+from tablework.sources import downloads, transfers
 from tablework.storage.store import Store
 from tests.support.tables import assert_rows
 from tests.support.workbooks import workbook, zipped
@@ -77,7 +76,7 @@ def test_copies_are_whole_and_a_rerun_adds_none(spark, tmp_path):
     (tmp_path / "big.csv").write_bytes(content)
     urls = spark.createDataFrame([((tmp_path / name).as_uri(),) for name in ("big.csv", "gone.csv")], "url string")
     for _ in range(2):
-        copied, failed = downloads.copy_urls(urls, str(tmp_path / "copies"), FILES).orderBy("url").collect()
+        copied, failed = transfers.copy_urls(urls, str(tmp_path / "copies"), FILES).orderBy("url").collect()
     assert (copied.n_bytes, copied.sha256) == (len(content), hashlib.sha256(content).hexdigest())
     assert failed.n_bytes is None and "No such file" in failed.error
     assert list((tmp_path / "copies").iterdir()) == [Path(copied.path.removeprefix("file:"))]
@@ -96,15 +95,6 @@ def test_a_task_that_dies_halfway_through_a_copy_leaves_one_whole_file(spark, tm
 
     urls = spark.createDataFrame([("https://data.example/a",)], "url string")
     client = downloads.Client(opener=lambda url, timeout: DyingAnswer(content))
-    copied = downloads.copy_urls(urls, str(tmp_path), client).first()
+    copied = transfers.copy_urls(urls, str(tmp_path), client).first()
     assert copied.sha256 == hashlib.sha256(content).hexdigest() and len(list(tmp_path.glob("_draft-*"))) == 1
     assert [row.content for row in spark.read.format("binaryFile").load(str(tmp_path)).collect()] == [content]
-
-
-def test_paging_loses_and_repeats_nothing(spark, tmp_path):
-    for offset, limit in [(0, 10), (10, 10), (20, 5)]:
-        (tmp_path / f"{offset}-{limit}").write_text(json.dumps([{"n": n} for n in range(offset, offset + limit)]))
-    template = tmp_path.as_uri() + "/{offset}-{limit}"
-    fetches = downloads.fetch_pages(spark, template, n_records=25, page_size=10, client=FILES)
-    records = json_pages.page_records(json_pages.settle_pages(fetches, ["n"]))
-    assert_rows(records.select("record.n"), [(str(n),) for n in range(25)])

@@ -45,21 +45,21 @@ def test_records_get_the_union_of_their_keys(spark, tmp_path):
     publish(tmp_path, "0-2", json.dumps([{"id": 1}, {"id": 2, "tags": ["a"]}]))
     publish(tmp_path, "2-1", json.dumps([{"id": None, "note": "é"}]))
     table = load_records(spark, tmp_path.as_uri() + "/{offset}-{limit}", limit=3, page_size=2, client=FILES)
-    assert table.columns == ["page_offset", "place", "id", "note", "tags"]
-    assert_rows(table, [(0, 0, "1", None, None), (0, 1, "2", None, '["a"]'), (2, 0, None, "é", None)])
+    assert table.columns == ["record_no", "id", "note", "tags"]
+    assert_rows(table, [(0, "1", None, None), (1, "2", None, '["a"]'), (2, None, "é", None)])
 
 
 def test_a_page_that_is_cut_off_is_an_error(spark, tmp_path):
     publish(tmp_path, "0", json.dumps([{"id": 1}]))
     publish(tmp_path, "1", '[{"id": 2}')
-    with pytest.raises(LoadError, match=r"Offset 1: no JSON array of records \(status 200\)"):
+    with pytest.raises(LoadError, match="Position 1: no JSON array of records"):
         load_records(spark, tmp_path.as_uri() + "/{offset}", limit=2, page_size=1, client=FILES)
 
 
 def test_a_resource_is_read_to_its_end_past_a_gap_and_a_broken_answer(spark, tmp_path):
-    for offset in range(0, 101, 2):
+    for offset in range(300):
         records = [{"id": n} for n in range(offset, min(offset + 2, 101))]
-        publish(tmp_path, str(offset), "[{" if offset == 10 else json.dumps(records))
+        publish(tmp_path, str(offset), "[{" if offset in (10, 11) else json.dumps(records))
 
     def cut_off_at_first(url, timeout):
         seen = tmp_path / f"seen-{url.rpartition('/')[2]}"
@@ -69,10 +69,10 @@ def test_a_resource_is_read_to_its_end_past_a_gap_and_a_broken_answer(spark, tmp
         return urlopen(url, timeout=timeout)
 
     client = Client(schemes=("file",), attempts=2, pause_secs=0, opener=cut_off_at_first)
-    gaps = Store(spark, str(tmp_path / "out"))
-    table = load_records(spark, tmp_path.as_uri() + "/{offset}", None, 2, client, gaps)
-    assert_rows(table.select("id"), [(str(n),) for n in range(101) if n not in (10, 11)])
-    assert_rows(gaps.read("missing_pages").select("page_offset", "last_status"), [(10, 200)])
+    store = Store(spark, str(tmp_path / "out"))
+    table = load_records(spark, tmp_path.as_uri() + "/{offset}", None, 2, client, store)
+    assert_rows(table, [(n, str(n)) for n in range(101) if n not in (10, 11)])
+    assert_rows(store.read("missing_positions").drop("error"), [(10, 200), (11, 200)])
 
 
 def test_workbooks_are_typed_by_their_cells_or_as_declared(spark, tmp_path):
