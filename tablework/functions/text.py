@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +38,17 @@ def column_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
         used.add(candidate.lower())
         names.append(candidate)
     return names
+
+
+def suffixed_names(wanted: Iterable[str], reserved: Iterable[str], taken: Iterable[str] = ()) -> Iterator[str]:
+    """Keep a file's own column names wherever they differ, in lower case, from the earlier and the ``taken`` ones.
+
+    A repeat gets the smallest suffix, ``.1``, ``.2`` and so on, with which it is none of the ``reserved`` names either.
+    """
+    reserved, given = {name.lower() for name in reserved}, {name.lower() for name in taken}
+    for name in wanted:
+        if name.lower() in given:
+            suffixed = (f"{name}.{copy}" for copy in count(1))
+            name = next(new for new in suffixed if new.lower() not in reserved and new.lower() not in given)
+        given.add(name.lower())
+        yield name

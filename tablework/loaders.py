@@ -7,14 +7,14 @@ list the others, use the steps in :mod:`tablework.sources` that these functions
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablework.session import checkpoint, materialize, scratch_folder
-from tablework.sources import json_pages, paged, transfers, workbooks
+from tablework.session import materialize, scratch_folder
+from tablework.sources import json_pages, paged, sheet_types, transfers, workbooks
 from tablework.sources.csv_files import read_csv
 from tablework.sources.downloads import Client, LoadError, fetch_urls
 from tablework.storage.files import make_folder
@@ -95,21 +95,38 @@ def load_records(
 
 
 def load_workbooks(
-    spark: SparkSession, urls: Urls, columns: Mapping[str, tuple[str, str]] | None = None, client: Client = Client()
+    spark: SparkSession,
+    urls: Urls,
+    columns: workbooks.Columns | None = None,
+    client: Client = Client(),
+    download_first: bool = False,
 ) -> DataFrame:
     """Pool the first sheets of zipped workbooks in one table, each row with its ``url`` and ``sheet_row``.
 
     Names come from the headers and types from the cells, unless ``columns`` maps each name to a header and a type.
+    Then each workbook is decoded by the task that downloads it, and nothing but the finished table is stored. For a few
+    huge workbooks, ``download_first`` is faster, since it lets several tasks share each.
     """
     keep, addresses = ["url", "sheet_row"], _url_table(spark, urls)
-    downloads = fetch_urls(addresses.withColumn("archive_id", F.xxhash64("url")), client)
+
+    def checked(decoded: DataFrame) -> DataFrame:
+        decoded = materialize(decoded, "sheets")
+        _refuse(workbooks.failed_downloads(decoded).select("url", F.coalesce("error", "reason")))
+        return decoded
+
+    if columns and not download_first:
+        return workbooks.sheet_rows(checked(workbooks.fetch_sheets(addresses, columns, client)), keep)
+
+    numbered = addresses.withColumn("archive_id", F.xxhash64("url"))
+    downloads = fetch_urls(numbered, client, scratch_folder(spark, "bodies"))
+    n_downloads, n_large = downloads.agg(F.count("*"), F.count("body_path")).first()
     # Empty partitions would hide that a few downloads leave cores idle, and so keep large sheets from being shared out.
-    downloads = downloads.coalesce(max(addresses.count(), 1))
-    sheets = checkpoint(workbooks.read_sheets(downloads, ["url", "error"]))
-    _refuse(workbooks.failed_downloads(sheets).select("url", F.coalesce("error", "reason")))
+    downloads, join_strings = downloads.coalesce(max(n_downloads, 1)), n_large > 0
     if columns:
-        return workbooks.bind_columns(sheets, columns, keep)
-    return workbooks.typed_table(sheets, keep)
+        sheets = workbooks.read_sheets(downloads, columns, ["url", "error"], join_strings=join_strings)
+        return workbooks.sheet_rows(checked(sheets), keep)
+    summaries = checked(sheet_types.summarize_sheets(downloads, ["url", "error"]))
+    return sheet_types.typed_table(downloads, summaries, keep, join_strings)
 
 
 def _url_table(spark: SparkSession, urls: Urls) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.retail import deliveries
-from tablework.sources import archives, workbooks
-from tablework.sources.downloads import settle_downloads
+from tablework.sources import archives, download_log, sheet_types, workbooks, zip_members
+from tablework.sources.downloads import INLINE_BYTES
 from tablework.sources.tables import read_table
 from tablework.storage.store import Store
 
@@ -16,14 +18,25 @@ def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_fetch(spark: SparkSession, data_dir: str, strict: bool = False, target: str | None = None) -> DataFrame:
-    """Settle each URL from its recorded attempts, store it with its body as ``downloads``, and list the results."""
-    settled = settle_downloads(_downloads(spark, data_dir), strict=strict)
-    return Store(spark, target).replace("downloads", settled).drop("body")
+    """Log the recorded attempts with each distinct body once, and settle every URL as ``downloads``.
+
+    ``download_log.with_bodies`` adds the bodies to that table. A rerun logs only the attempts that are new.
+    """
+    store = Store(spark, target)
+    download_log.record_downloads(_downloads(spark, data_dir), store)
+    settled = download_log.settle_downloads(store.read("attempts"), strict=strict)
+    return store.replace("downloads", settled).drop("sha256")
+
 
+def zip_explode(
+    spark: SparkSession, data_dir: str, target: str | None = None, inline_bytes: int = INLINE_BYTES
+) -> DataFrame:
+    """Store the bytes of every file of every archive as ``files``, in chunks, and list sizes and checksums.
 
-def zip_explode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the bytes of every file of every archive as ``files``, in chunks, and list sizes and checksums."""
-    return archives.unpacked_files(Store(spark, target).replace("files", archives.unpack(_downloads(spark, data_dir))))
+    The files of an archive of more than ``inline_bytes`` are unpacked by several tasks.
+    """
+    chunks = zip_members.unpack_downloads(_downloads(spark, data_dir), inline_bytes)
+    return archives.unpacked_files(Store(spark, target).replace("files", chunks))
 
 
 def archive_pick_member(spark: SparkSession, data_dir: str, suffix: str = ".xlsx", strict: bool = False) -> DataFrame:
@@ -32,22 +45,34 @@ def archive_pick_member(spark: SparkSession, data_dir: str, suffix: str = ".xlsx
     return picked.select("archive_id", "outcome", "n_candidates", "member")
 
 
-def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the first sheet of every workbook into typed cells, whatever columns it has."""
-    return workbooks.sheet_cells(workbooks.read_sheets(_downloads(spark, data_dir)))
+def xlsx_scan(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, join_strings: bool = False
+) -> DataFrame:
+    """Decode the first sheet of every workbook into typed cells: all, or those under the headers ``columns``."""
+    return workbooks.scan_cells(_downloads(spark, data_dir), columns, join_strings=join_strings)
+
+
+def workbook_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every product in the workbooks with its commonest description, to keep a product list current.
+
+    Only two columns are decoded, and no task holds a workbook's strings.
+    """
+    columns = {name: deliveries.SHEET_COLUMNS[name] for name in ("stock_code", "description")}
+    sheets = workbooks.read_sheets(_downloads(spark, data_dir), columns, join_strings=True)
+    return deliveries.product_list(workbooks.sheet_rows(sheets, []))
 
 
 def zipped_xlsx_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pool all workbooks in the stored table ``rows``, with names from their headers and types from their cells."""
     store = Store(spark, target)
-    workbooks.load_without_schema(_downloads(spark, data_dir), store)
+    sheet_types.load_without_schema(_downloads(spark, data_dir), store)
     return store.read("rows")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Do the same load, and return the type that fits each header with the evidence for it."""
     store = Store(spark, target)
-    workbooks.load_without_schema(_downloads(spark, data_dir), store, types=workbooks.infer_types)
+    sheet_types.load_without_schema(_downloads(spark, data_dir), store, types=sheet_types.infer_types)
     return store.read("types")
 
 

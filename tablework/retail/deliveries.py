@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.operators.joins import lookup
-from tablework.operators.ranking import latest_per_key
+from tablework.operators.ranking import commonest, latest_per_key
 from tablework.retail.sales import amount, signed_totals
 from tablework.session import cached, checkpoint
-from tablework.sources.workbooks import bind_columns, download_outcomes, failed_downloads, read_sheets
+from tablework.sources.workbooks import download_outcomes, failed_downloads, read_sheets, sheet_rows
 from tablework.storage import folds
 from tablework.storage.store import Store
 
@@ -27,19 +27,29 @@ SHEET_COLUMNS = {
     "country": ("Country", "string"),
 }
 
+# A fractional quantity does not fit a 'bigint'. Jobs that total money read it like this, so that it counts.
+MONEY_COLUMNS = {**SHEET_COLUMNS, "quantity": ("Quantity", "double")}
 
-def sales_lines(sheets: DataFrame, keep: Sequence[str] = ("archive_id",), quantity_type: str = "bigint") -> DataFrame:
-    """Lay decoded sheets out as sales lines with their ``sales_amount``. No line is filtered out.
 
-    A fractional quantity does not fit a 'bigint'; jobs that total money ask for 'double' so that it counts.
-    """
-    columns = {**SHEET_COLUMNS, "quantity": ("Quantity", quantity_type)}
-    return bind_columns(sheets, columns, keep).withColumn("sales_amount", amount())
+def sales_lines(sheets: DataFrame, keep: Sequence[str] = ("archive_id",)) -> DataFrame:
+    """Lay decoded sheets out as sales lines with their ``sales_amount``. No line is filtered out."""
+    return sheet_rows(sheets, keep).withColumn("sales_amount", amount())
+
+
+def product_list(lines: DataFrame) -> DataFrame:
+    """Give each ``stock_code`` its commonest ``description``, of equally common ones the first, and its counts."""
+    counted = lines.where(F.isnotnull("stock_code")).groupBy("stock_code", "description").count()
+    return counted.groupBy("stock_code").agg(
+        commonest("description", "count").alias("description"),
+        F.count("description").alias("n_descriptions"),
+        F.sum("count").alias("n_lines"),
+    )
 
 
 def load_sales(downloads: DataFrame, store: Store) -> DataFrame:
     """Store the ``sales`` lines of every good download and the ``failed_downloads``, and return the lines."""
-    with cached(read_sheets(downloads, ["archive_id", "url"])) as sheets, store.transaction() as changes:
+    sheets = read_sheets(downloads, SHEET_COLUMNS, ["archive_id", "url"])
+    with cached(sheets), store.transaction() as changes:
         sales = changes.replace("sales", sales_lines(sheets))
         changes.replace("failed_downloads", failed_downloads(sheets))
     return sales
@@ -59,10 +69,11 @@ def refresh_sales(downloads: DataFrame, store: Store) -> None:
             return
         # The bound reaches the files, so most bodies that were loaded before are not even read.
         downloads = lookup(downloads.where(F.col("archive_id") >= lowest), unseen, ["archive_id"], "semi", measure=True)
-    with cached(read_sheets(downloads, ["archive_id", "url", "fetched_at"])) as sheets, store.transaction() as changes:
+    sheets = read_sheets(downloads, MONEY_COLUMNS, ["archive_id", "url", "fetched_at"])
+    with cached(sheets), store.transaction() as changes:
         new = changes.append("downloads", download_outcomes(sheets))
         winners = checkpoint(_current(changes.read("downloads")).join(new, "archive_id", "semi"))
-        lines = sales_lines(sheets, ["archive_id", "url"], quantity_type="double")
+        lines = sales_lines(sheets, ["archive_id", "url"])
         lines = lookup(lines, winners.select("archive_id"), ["archive_id"], "semi", measure=True)
         # A hidden row for each URL lets a download without lines replace the earlier ones too.
         with_marks = lines.unionByName(winners.select("url"), allowMissingColumns=True)

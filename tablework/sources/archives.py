@@ -1,6 +1,7 @@
 """ZIP archives in a download log (``archive_id``, ``http_status``, ``body``).
 
 Archives are opened in memory, in the task that read them, so nothing is unpacked to disk and nothing is left behind.
+Large ones are better shared out among tasks by :mod:`tablework.sources.zip_members`.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from tablework.sources.downloads import OK
 from tablework.sources.tables import BIGINT, BYTES, INT, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
+from tablework.storage.files import open_file
 
 # Everything that reading damaged, encrypted or oddly compressed bytes can raise.
 DAMAGE = (
@@ -40,16 +43,55 @@ CHUNK_BYTES = 16 << 20
 # So much of an archive stays in memory while it is checked. Whatever lies beyond is unpacked a second time.
 _KEPT_BYTES = 64 << 20
 
+_READ_AHEAD_BYTES = 256 << 10
 
-def open_zip(body: bytes | None) -> ZipFile:
-    """Open a complete ZIP archive."""
-    archive = ZipFile(io.BytesIO(body or b""))
+# What the header of every file in an archive starts with.
+FILE_SIGNATURE = b"PK\x03\x04"
+
+
+class StorageFailure(Exception):
+    """A stored archive could not be read. That says nothing about the archive, so the task fails and is retried."""
+
+
+class _StoredFile(io.BufferedReader):
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Stop at the start, as a file in memory does, when the directory of a tiny archive is looked for before it."""
+        return super().seek(max(offset, -self.raw.size()) if whence == io.SEEK_END else offset, whence)
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as failure:
+            raise StorageFailure(failure) from failure
+
+
+def open_stored(path: str) -> BinaryIO:
+    """Open an archive's file inside a task, so that trouble with the storage is never taken for :data:`DAMAGE`."""
+    return _StoredFile(open_file(path).detach(), _READ_AHEAD_BYTES)
+
+
+def open_zip(body: bytes | BinaryIO | None) -> ZipFile:
+    """Open a complete ZIP archive. Only its directory is read."""
+    file = body if isinstance(body, io.IOBase) else io.BytesIO(body or b"")
+    starts_with_file, archive = file.read(len(FILE_SIGNATURE)) == FILE_SIGNATURE, ZipFile(file)
     # A cut-off archive may end inside another one that it stores uncompressed; the directory found is then that one's.
-    if body.startswith(b"PK\x03\x04") and not any(entry.header_offset == 0 for entry in archive.infolist()):
+    if starts_with_file and not any(entry.header_offset == 0 for entry in archive.infolist()):
         raise BadZipFile("the directory belongs to an inner archive")
     return archive
 
 
+def with_body_path(downloads: DataFrame) -> DataFrame:
+    """Give a log that holds all its bodies itself an empty column for those that lie in files."""
+    return downloads if "body_path" in downloads.columns else downloads.withColumn("body_path", F.lit(None).cast(TEXT))
+
+
+def in_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[bytes]:
+    """Read a file to its end. An empty one has one chunk too."""
+    with stream:
+        yield stream.read(chunk_bytes)
+        yield from iter(partial(stream.read, chunk_bytes), b"")
+
+
 def unpack(downloads: DataFrame) -> DataFrame:
     """Unpack every file of every successful download into rows of ``content``, numbered from 0 in ``chunk_no``.
 
@@ -73,14 +115,12 @@ def _unpack(chunk_bytes: int, room: int, body: bytes | None) -> Iterator[tuple]:
     """Check and measure every file first, so that a damaged archive gives none of them."""
 
     def chunks_of(entry: ZipInfo) -> Iterator[bytes]:
-        with archive.open(entry) as stream:
-            yield stream.read(chunk_bytes)
-            yield from iter(partial(stream.read, chunk_bytes), b"")
+        return in_chunks(archive.open(entry), chunk_bytes)
 
     files = []
     try:
         archive = open_zip(body)
-        for entry in _files(archive):
+        for entry in files_of(archive):
             digest, size, kept = hashlib.sha256(), 0, []
             for chunk in chunks_of(entry):
                 digest.update(chunk)
@@ -97,7 +137,8 @@ def _unpack(chunk_bytes: int, room: int, body: bytes | None) -> Iterator[tuple]:
             yield "ok", entry.filename, size, sha256, member_no, chunk_no, chunk
 
 
-def _files(archive: ZipFile) -> list[ZipInfo]:
+def files_of(archive: ZipFile) -> list[ZipInfo]:
+    """List an archive's entries without its folders."""
     return [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
 
 
@@ -107,17 +148,20 @@ def list_files(downloads: DataFrame) -> DataFrame:
     Nothing is unpacked. Failed downloads and archives without a directory give no rows.
     """
 
-    def listed(body: bytes | None) -> list[tuple]:
+    def listed(body: bytes | None, body_path: str | None) -> list[tuple]:
+        source = open_stored(body_path) if body_path else body
         try:
-            return [(entry.filename, entry.file_size) for entry in _files(open_zip(body))]
+            return [(entry.filename, entry.file_size) for entry in files_of(open_zip(source))]
         except DAMAGE:
             return []
 
-    succeeded = downloads.where(F.col("http_status") == OK)
-    return expand_rows(succeeded, ["body"], listed, schema_of(member=TEXT, n_bytes=BIGINT), ["archive_id"])
+    succeeded = with_body_path(downloads).where(F.col("http_status") == OK)
+    return expand_rows(succeeded, ["body", "body_path"], listed, schema_of(member=TEXT, n_bytes=BIGINT), ["archive_id"])
 
 
-def open_member(status: int | None, body: bytes | None, suffix: str) -> tuple[str, ZipFile | None, str | None]:
+def open_member(
+    status: int | None, body: bytes | BinaryIO | None, suffix: str
+) -> tuple[str, ZipFile | None, str | None]:
     """Choose a download's file inside a task. Returns the outcome, and for 'ok' the archive and the file's name."""
     if status != OK:
         return "bad_status", None, None
@@ -140,13 +184,13 @@ def pick_member(downloads: DataFrame, suffix: str = ".xlsx", *, strict: bool = F
     the body. If ``strict``, any download without such a file stops the job instead.
     """
 
-    def pick(status: int | None, body: bytes | None) -> Iterator[tuple]:
-        outcome, archive, member = open_member(status, body, suffix)
+    def pick(status: int | None, body: bytes | None, body_path: str | None) -> Iterator[tuple]:
+        outcome, archive, member = open_member(status, open_stored(body_path) if body_path else body, suffix)
         n_candidates = len(_candidates(archive, suffix)) if archive else 0 if outcome == "no_workbook" else None
         yield outcome, n_candidates, member
 
     choice, others = schema_of(outcome=TEXT, n_candidates=INT, member=TEXT), downloads.drop("body").columns
-    picked = expand_rows(downloads, ["http_status", "body"], pick, choice, others)
+    picked = expand_rows(with_body_path(downloads), ["http_status", "body", "body_path"], pick, choice, others)
     if not strict:
         return picked
     complaint = F.format_string("No %s file in archive %s (%s): %s", F.lit(suffix), "archive_id", "url", "outcome")

@@ -1,4 +1,4 @@
-"""Download tables of URLs on executors, and settle what the recorded attempts brought.
+"""Download tables of URLs on executors.
 
 Only status 200 is a success. Downloading has effects and may not give the same answer twice, so its results are
 checkpointed at once: a lost executor later on never sends the requests again.
@@ -11,6 +11,7 @@ from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException, IncompleteRead
+from itertools import chain
 from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -20,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.clock import utc_timestamp
-from tablework.operators.joins import lookup
 from tablework.session import checkpoint
-from tablework.sources.tables import BYTES, INT, TEXT, TIMESTAMP, schema_of
+from tablework.sources.tables import BIGINT, BYTES, INT, TEXT, TIMESTAMP, schema_of
 from tablework.sources.tasks import expand_rows
-from tablework.storage.files import CHUNK_BYTES
+from tablework.storage.files import CHUNK_BYTES, checksum, make_folder, publishing
 
 OK = 200
 
+# A body up to this size is best kept as a value in a table, and a larger one as a file of its own.
+INLINE_BYTES = 16 << 20
+
 _TRANSIENT_STATUSES = (None, 408, 429, 500, 502, 503, 504)
 
 
@@ -114,17 +117,35 @@ def body_chunks(response) -> Iterator[bytes]:
         raise IncompleteRead(b"", missing)
 
 
-def fetch_urls(urls: DataFrame, client: Client = Client()) -> DataFrame:
-    """Download each row's ``url`` and add ``fetched_at`` (UTC), ``http_status``, ``body`` and ``error``.
+def fetch_urls(
+    urls: DataFrame, client: Client = Client(), folder: str | None = None, inline_bytes: int = INLINE_BYTES
+) -> DataFrame:
+    """Download each row's ``url`` and add ``fetched_at`` (UTC), ``http_status``, ``error`` and what it brought.
 
-    With an ``archive_id`` column the result is a download log that the archive and workbook readers accept.
+    That is ``n_bytes``, ``sha256`` and ``body``. Given a ``folder``, a body of more than ``inline_bytes`` is instead
+    streamed into a file there, which is named by its digest and given as ``body_path``. With an ``archive_id`` column
+    the result is a download log that the archive and workbook readers accept.
     """
+    folder = folder and make_folder(urls.sparkSession, folder)
+
+    def keep(chunks: Iterator[bytes]) -> tuple:
+        held, n_bytes = [], 0
+        for chunk in chunks:
+            held.append(chunk)
+            if folder and (n_bytes := n_bytes + len(chunk)) > inline_bytes:
+                with publishing(f"{folder}/body") as draft:
+                    draft.extend(chain(held, chunks))
+                    draft.location = f"{folder}/{draft.sha256}"
+                return draft.n_bytes, draft.sha256, None, draft.location
+        return *checksum(held), b"".join(held), None
 
     def fetch(url: str | None) -> Iterator[tuple]:
-        answer = client.get(url, b"".join)
-        yield datetime.now(UTC).replace(tzinfo=None), *answer
+        status, kept, error = client.get(url, keep)
+        yield datetime.now(UTC).replace(tzinfo=None), status, error, *(kept or [None] * 4)
 
-    answers = schema_of(fetched_at=TIMESTAMP, http_status=INT, body=BYTES, error=TEXT)
+    answers = schema_of(
+        fetched_at=TIMESTAMP, http_status=INT, error=TEXT, n_bytes=BIGINT, sha256=TEXT, body=BYTES, body_path=TEXT
+    )
     return checkpoint(expand_rows(client.distribute(urls), ["url"], fetch, answers, urls.columns))
 
 
@@ -138,32 +159,3 @@ def files_as_downloads(spark: SparkSession, paths: str | list[str]) -> DataFrame
         F.lit(OK).alias("http_status"),
         F.col("content").alias("body"),
     )
-
-
-def settle_downloads(downloads: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Reduce a download log to one row per URL: its latest success or, without one, its latest attempt.
-
-    ``body`` and ``n_bytes`` are null for a failure. If ``strict``, a URL that never succeeded stops the job instead.
-    The choice is made without the bodies, which then stay where they are unless the URLs are too many to broadcast.
-    """
-    ok = F.col("http_status").eqNullSafe(OK)
-    attempts = downloads.groupBy("url").agg(
-        F.count("*").alias("n_attempts"),
-        F.count_if(~ok).alias("n_failed"),
-        F.max_by("archive_id", F.struct(ok.alias("ok"), "fetched_at", "archive_id")).alias("archive_id"),
-    )
-    settled = lookup(downloads, checkpoint(attempts.drop("url")), ["archive_id"], measure=True)
-    if strict:
-        complaint = F.format_string("Download of %s failed with status %s", "url", "http_status")
-        settled = settled.where(F.isnull(F.assert_true(F.col("n_failed") < F.col("n_attempts"), complaint)))
-    body = F.when(ok, F.coalesce("body", F.lit(b"")))
-    return settled.select(
-        "url",
-        "n_attempts",
-        "n_failed",
-        "archive_id",
-        "http_status",
-        ok.alias("ok"),
-        F.octet_length(body).cast("bigint").alias("n_bytes"),
-        body.alias("body"),
-    )

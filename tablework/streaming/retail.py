@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablework.operators.joins import lookup
-from tablework.retail.deliveries import sales_lines
+from tablework.retail.deliveries import MONEY_COLUMNS, sales_lines
 from tablework.retail.sales import signed_totals
 from tablework.session import cached, checkpoint
 from tablework.sources.downloads import OK
@@ -17,6 +17,7 @@ from tablework.storage.store import Store, Transaction
 from tablework.streaming.sink import to_store
 
 _DELIVERY = ["url", "sha256"]
+_COLUMNS = {name: MONEY_COLUMNS[name] for name in ("invoice_date", "quantity", "unit_price")}
 
 
 def keep_daily_sales(downloads: DataFrame, store: Store) -> DataStreamWriter:
@@ -31,12 +32,12 @@ def keep_daily_sales(downloads: DataFrame, store: Store) -> DataStreamWriter:
         if "deliveries" in store:
             repeats = hashed.where(F.col("http_status") == OK).join(store.read("deliveries"), _DELIVERY, "semi")
             hashed = lookup(hashed, checkpoint(repeats.select("archive_id")), ["archive_id"], "anti", measure=True)
-        with cached(read_sheets(hashed, ["archive_id", *_DELIVERY])) as sheets:
+        with cached(read_sheets(hashed, _COLUMNS, ["archive_id", *_DELIVERY])) as sheets:
             changes.append("failed_downloads", failed_downloads(sheets))
             good = download_outcomes(sheets).where(F.col("outcome") == "ok")
             new = good.groupBy(*_DELIVERY).agg(F.min("archive_id").alias("archive_id"))
             counted = changes.append("deliveries", new).select("archive_id")
-            lines = lookup(sales_lines(sheets, quantity_type="double"), counted, ["archive_id"], "semi")
+            lines = lookup(sales_lines(sheets), counted, ["archive_id"], "semi")
             totals = (
                 lines.where(F.isnotnull("invoice_date"))
                 .groupBy(F.col("invoice_date").cast("date").alias("sales_day"))

@@ -84,8 +84,9 @@ def test_workbooks_are_typed_by_their_cells_or_as_declared(spark, tmp_path):
     inferred = load_workbooks(spark, urls, client=FILES)
     assert inferred.dtypes[2:] == [("Code", "string"), ("Price", "double"), ("At", "timestamp_ntz")]
     assert_rows(inferred, [(first, 2, "007", 2.0, noon), (second, 2, "12", 0.5, None)])
-    declared = load_workbooks(spark, urls, {"price": ("Price", "bigint")}, FILES)
-    assert_rows(declared, [(first, 2, 2), (second, 2, None)])
+    for download_first in (False, True):
+        declared = load_workbooks(spark, urls, {"price": ("Price", "bigint")}, FILES, download_first)
+        assert_rows(declared, [(first, 2, 2), (second, 2, None)])
 
 
 @pytest.mark.parametrize(
@@ -93,5 +94,6 @@ def test_workbooks_are_typed_by_their_cells_or_as_declared(spark, tmp_path):
 )
 def test_an_archive_without_a_sheet_is_an_error(spark, tmp_path, content, reason):
     url = publish(tmp_path, "a.zip", content) if content else (tmp_path / "a.zip").as_uri()
-    with pytest.raises(LoadError, match=f"a.zip: .*{reason}"):
-        load_workbooks(spark, url, client=FILES)
+    for columns in (None, {"price": ("Price", "bigint")}):
+        with pytest.raises(LoadError, match=f"a.zip: .*{reason}"):
+            load_workbooks(spark, url, columns, FILES)

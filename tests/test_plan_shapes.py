@@ -5,12 +5,12 @@ import re
 import pytest
 
 from tablework.calls import questions
+from tablework.loaders import load_workbooks
 from tablework.plans import call_loads, call_reports, workbook_loads
 from tablework.plans.registry import all_jobs
 from tablework.session import overridden, spread
-from tablework.sources.downloads import settle_downloads
+from tablework.sources.downloads import Client
 from tablework.sources.tables import read_table
-from tablework.sources.workbooks import read_sheets
 from tablework.storage.store import Store
 from tests.support.awkward import archive_rows
 from tests.support.tables import add_file
@@ -104,12 +104,25 @@ def test_archives_from_enough_files_are_decoded_without_a_shuffle(spark, tmp_pat
     for _ in range(spark.sparkContext.defaultParallelism):
         data_dir = add_file(tmp_path, "retail_archives", archive_rows()[:1])
     assert "Exchange" not in plan(workbook_loads.xlsx_scan(spark, data_dir))
-    sheets = read_sheets(read_table(spark, data_dir, "retail_archives"))
-    assert columns_read(sheets) == [{"archive_id", "http_status", "body"}]
+    assert columns_read(workbook_loads.xlsx_scan(spark, data_dir)) == [{"archive_id", "http_status", "body"}]
 
 
-def test_downloads_are_settled_without_shuffling_their_bodies(spark, small):
-    assert "Exchange hashpartitioning" not in plan(settle_downloads(read_table(spark, small, "retail_archives")))
+def test_downloads_are_logged_without_shuffling_a_body_and_settled_without_reading_one(spark, small, stored_plans):
+    workbook_loads.url_fetch(spark, small)
+    *_, storing_bodies, settling = stored_plans
+    assert "body#" in storing_bodies and "Exchange hashpartitioning" not in storing_bodies
+    assert "n_attempts" in settling and not re.search(r"body#|body:", settling)
+
+
+def test_declared_columns_go_from_an_address_to_a_table_in_one_task(spark, tmp_path, stored_plans):
+    (archive := tmp_path / "a.zip").write_bytes(archive_rows()[0]["body"])
+    table = load_workbooks(spark, archive.as_uri(), {"price": ("UnitPrice", "double")}, Client(schemes=("file",)))
+    assert table.count() == 4
+    (only,) = stored_plans
+    after_decoding, before_it = only.split("MapInArrow")
+    assert "Exchange" not in after_decoding and "body" not in only and "Exchange" in before_it
+    stored = spark.read.parquet(*table.inputFiles())
+    assert stored.schema["values"].dataType.simpleString() == "struct<price:double>" and "cells" not in stored.columns
 
 
 def test_one_file_is_spread_only_if_it_is_small(spark, large):

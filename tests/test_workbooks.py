@@ -3,7 +3,7 @@
 import hashlib
 import io
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablework.plans import lookups, streams, workbook_loads
-from tablework.sources import archives, sheet_xml, workbooks
+from tablework.sources import archives, sheet_types, sheet_xml, workbooks
 from tablework.sources.sheet_xml import FirstSheet
 from tablework.sources.tables import read_table
 from tablework.storage.store import Store
@@ -130,10 +130,12 @@ def test_a_lone_large_workbook_is_decoded_by_several_tasks(spark, tmp_path, monk
     rows = [["Code", "Price"], *([f"c{n}", n / 4] for n in range(300))]
     good, bad = zipped({"a.xlsx": workbook(rows)}), zipped({"a.xlsx": bytes(range(256))})
     data_dir = add_file(tmp_path, "retail_archives", [download(1, good), download(2, bad)])
-    sheets = workbooks.read_sheets(read_table(spark, data_dir, "retail_archives"))
-    table = workbooks.typed_table(sheets, ["sheet_row"])
+    downloads = read_table(spark, data_dir, "retail_archives")
+    summaries = sheet_types.summarize_sheets(downloads)
+    table = sheet_types.typed_table(downloads, summaries, ["sheet_row"])
+    assert_rows(sheet_types.infer_types(summaries), [("Code", "string", 1, 300), ("Price", "double", 1, 300)])
     assert_rows(table, [(number, *row) for number, row in enumerate(rows[1:], 2)])
-    assert_rows(workbooks.download_outcomes(sheets), [(1, "ok"), (2, "bad_workbook")])
+    assert_rows(workbooks.download_outcomes(summaries), [(1, "ok"), (2, "bad_workbook")])
     assert table.select(F.spark_partition_id()).distinct().count() == min(spark.sparkContext.defaultParallelism, 16)
 
 
@@ -213,7 +215,8 @@ def test_unpacked_files_of_the_sample_tables(spark, small):
     assert_rows(lookups.workbook_files(spark, small), [file for file in expected if file[1].lower().endswith(".xlsx")])
 
 
-def test_cells(spark, data_dir):
+@pytest.mark.parametrize(("columns", "join_strings"), [(None, False), (None, True), (["Country", "Gift", "No"], False)])
+def test_cells(spark, data_dir, columns, join_strings):
     expected = []
     for row in read_rows(data_dir, "retail_archives"):
         header, rows = naive_sheet(row) or ({}, {})
@@ -221,7 +224,55 @@ def test_cells(spark, data_dir):
             for column, value in cells.items():
                 values = [value if type(value) is kind else None for kind in KINDS]
                 expected.append((row["archive_id"], number, column, header.get(column), KINDS[type(value)], *values))
-    assert_rows(workbook_loads.xlsx_scan(spark, data_dir), expected)
+    expected = [cell for cell in expected if columns is None or cell[3] in columns]
+    assert_rows(workbook_loads.xlsx_scan(spark, data_dir, columns, join_strings), expected)
+
+
+SHARED_TEXTS = ["unused", "Name", "Note", "", "ann", "private", "bob"]
+SHARING_BOOK = workbook_of_xml(
+    "".join(
+        f'<row r="{number}">' + "".join(f'<c t="s"><v>{string}</v></c>' for string in strings) + "</row>"
+        for number, strings in enumerate([(1, 2), (4, 5), (3, 5), (3, 3), (6, 99), (4, -1)], 1)
+    ),
+    "".join(f"<si><t>{text}</t></si>" for text in SHARED_TEXTS),
+)
+
+
+@pytest.fixture
+def sent_by_tasks(monkeypatch):
+    """Gather the tables that the decoding tasks send to Spark, as they are before any step of Spark's own."""
+    sent, expand_rows = [], workbooks.expand_rows
+    monkeypatch.setattr(workbooks, "expand_rows", lambda *given: sent.append(expand_rows(*given)) or sent[-1])
+    return sent
+
+
+@pytest.mark.parametrize("join_strings", [False, True])
+def test_unasked_cells_stay_in_the_task_but_no_row_does(spark, tmp_path, monkeypatch, sent_by_tasks, join_strings):
+    monkeypatch.setattr(workbooks, "SHARE_BYTES", 500)
+    add_file(tmp_path, "retail_archives", [download(1, zipped({"a.xlsx": SHARING_BOOK})), download(2, b"")])
+    downloads, columns = read_table(spark, str(tmp_path), "retail_archives"), {"outcome": ("Name", "string")}
+    sheets = workbooks.read_sheets(downloads, {**columns, "absent": ("No", "double")}, join_strings=join_strings)
+    names = [(2, "ann"), (3, None), (5, "bob"), (6, "ann")]
+    assert_rows(workbooks.sheet_rows(sheets, ["sheet_row"]), [(*row, None) for row in names])
+    assert_rows(workbooks.download_outcomes(sheets), [(1, "ok"), (2, "bad_archive")])
+    sent = str(tuples(sent_by_tasks[0]))
+    assert {text for text in SHARED_TEXTS if repr(text) in sent} == {"ann", "bob"}
+
+
+def test_a_sheet_that_holds_no_strings_gives_their_numbers_and_then_those_it_used():
+    sheet = FirstSheet(archives.open_zip(SHARING_BOOK), hold_strings=False)
+    assert sheet.headers == {1: "Name", 2: "Note"}
+    assert [cell for _, cells in sheet.data_rows(columns={2}) for cell in cells] == [(2, "text", None, 5)] * 2
+    assert list(sheet.used_strings()) == [(5, "private")]
+
+
+def test_types_are_inferred_from_one_row_for_each_column(spark, sent_by_tasks):
+    rows = [["Code", "Price", "Code"], *([f"c{n}", n / 4, 2.0**63 if n == 7 else n] for n in range(500))]
+    downloads = frame(spark, "retail_archives", [download(1, zipped({"a.xlsx": workbook(rows)}))])
+    types = sheet_types.infer_types(sheet_types.summarize_sheets(downloads))
+    assert_rows(types, [("Code", "string", 1, 1000), ("Price", "double", 1, 500)])
+    sent = sent_by_tasks[0].select("name", "n_string", "n_bigint", "n_double")
+    assert_rows(sent, [(None,) * 4, ("Code", 500, 0, 0), ("Price", 0, 125, 375), ("Code.1", 0, 499, 1)])
 
 
 def as_text(value):
@@ -264,8 +315,19 @@ def test_sales_lines_and_failed_downloads(spark, data_dir, tmp_path):
     assert_rows(Store(spark, str(tmp_path)).read("failed_downloads").select("archive_id", "url"), failed)
 
 
+def test_products_get_their_commonest_description(spark, data_dir):
+    products = defaultdict(Counter)
+    for line in (line for row in read_rows(data_dir, "retail_archives") for line in naive_lines(row) or []):
+        products[as_text(line.get("StockCode"))][as_text(line.get("Description"))] += 1
+    expected = []
+    for code, counts in products.items():
+        ranked = sorted((-count, text) for text, count in counts.items() if text is not None)
+        expected += [(code, ranked[0][1] if ranked else None, len(ranked), counts.total())] if code else []
+    assert_rows(workbook_loads.workbook_products(spark, data_dir), expected)
+
+
 def test_failures_have_reasons(spark):
-    failed = workbooks.failed_downloads(workbooks.read_sheets(frame(spark, "retail_archives", archive_rows())))
+    failed = workbooks.failed_downloads(sheet_types.summarize_sheets(frame(spark, "retail_archives", archive_rows())))
     reasons = {"bad_status": (4, 9, 10), "bad_archive": (8, 11), "no_workbook": (12, 13), "bad_workbook": (14, 15)}
     assert_rows(failed, [(archive_id, reason) for reason, ids in reasons.items() for archive_id in ids])
 
@@ -319,8 +381,9 @@ def test_blank_and_repeated_headers_keep_their_own_columns(spark):
     first = [["Id", "Price", "Price", None, "price.1"], [1, None, 2.5, "x", True, None, 7], [2, 4, None, None, None]]
     second = [["PRICE", "price"], [8, 9]]
     rows = [download(number, zipped({"a.xlsx": workbook(sheet)})) for number, sheet in enumerate([first, second])]
-    sheets = workbooks.read_sheets(frame(spark, "retail_archives", rows)).cache()
-    table = workbooks.typed_table(sheets, ["archive_id"])
+    downloads = frame(spark, "retail_archives", rows)
+    summaries = sheet_types.summarize_sheets(downloads)
+    table = sheet_types.typed_table(downloads, summaries, ["archive_id"])
     assert table.columns[1:] == ["Id", "PRICE", "price.1", "Price.2", "Unnamed: 3", "Unnamed: 5", "Unnamed: 6"]
     assert_rows(
         table,
@@ -330,19 +393,19 @@ def test_blank_and_repeated_headers_keep_their_own_columns(spark):
             (1, None, 8, "9", None, None, None, None),
         ],
     )
-    assert_rows(workbooks.bind_columns(sheets, {"p": ("Price", "double")}, []), [(None,), (4.0,), (None,)])
-    described = workbooks.describe_columns(sheets).where("archive_id = 0 AND sheet_column IN (3, 5, 6)")
+    prices = workbooks.sheet_rows(workbooks.read_sheets(downloads, {"p": ("Price", "double")}), [])
+    assert_rows(prices, [(None,), (4.0,), (None,)])
+    described = sheet_types.describe_columns(summaries).where("archive_id = 0 AND sheet_column IN (3, 5, 6)")
     assert_rows(described, [(0, 3, "Price.2", 1, 2.5), (0, 5, "price.1", 1, None), (0, 6, "Unnamed: 5", 0, None)])
-    sheets.unpersist()
 
 
 def test_whole_numbers_beyond_a_double_stay_exact(spark):
     header = '<row><c t="inlineStr"><is><t>Id</t></is></c></row>'
     book = workbook_of_xml(f"{header}<row><c><v>9007199254740993</v></c></row>")
-    sheets = workbooks.read_sheets(frame(spark, "retail_archives", [download(1, zipped({"a.xlsx": book}))]))
-    bound = workbooks.bind_columns(sheets, {"number": ("Id", "bigint"), "text": ("Id", "string")}, [])
-    assert tuples(bound) == [(9007199254740993, "9007199254740993")]
-    assert tuples(workbooks.sheet_cells(sheets).select("kind", "text_value")) == [("number", None)]
+    downloads = frame(spark, "retail_archives", [download(1, zipped({"a.xlsx": book}))])
+    sheets = workbooks.read_sheets(downloads, {"number": ("Id", "bigint"), "text": ("Id", "string")})
+    assert tuples(workbooks.sheet_rows(sheets, [])) == [(9007199254740993, "9007199254740993")]
+    assert tuples(workbooks.scan_cells(downloads).select("kind", "text_value")) == [("number", None)]
 
 
 def latest_good_downloads(rows):
