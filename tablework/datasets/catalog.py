@@ -1,19 +1,27 @@
-"""Look datasets up and lay their records out as typed tables."""
+"""Look datasets up and lay their records out as typed tables.
+
+A dataset's records are either rows of text cells in one table that all datasets share, or lie in typed files of its
+own, which its catalog entry names. From those, only the columns that are asked for are read.
+"""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from tablework.functions.numbers import parse_number
-from tablework.functions.text import column_names
+from tablework.datasets.files import DatasetFiles
+from tablework.functions.numbers import finite, parse_integer, parse_number, plain_digits
+from tablework.functions.text import suffixed_names
 from tablework.operators.columns import collect_columns
 from tablework.operators.joins import fits_broadcast, lookup
-from tablework.sources.tables import read_table
+from tablework.sources.tables import TEXT, read_table
 from tablework.storage.store import Store
 
 NUMERIC_TYPES = ("Continuous", "Integer")
@@ -26,8 +34,7 @@ _log = logging.getLogger(__name__)
 
 def cell(position: Column | str = "var_position") -> Column:
     """A record's cell at a position counted from 1; null if it is absent or marked as missing."""
-    text = F.get("cells", (F.col(position) if isinstance(position, str) else position) - 1)
-    return F.when(~text.isin(*MISSING_MARKS), text)
+    return _unless_missing(F.get("cells", (F.col(position) if isinstance(position, str) else position) - 1))
 
 
 def is_numeric() -> Column:
@@ -35,33 +42,77 @@ def is_numeric() -> Column:
     return F.coalesce(F.col("var_type").isin(*NUMERIC_TYPES), F.lit(False))
 
 
+def _unless_missing(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_MARKS), text)
+
+
+class Variable(NamedTuple):
+    """A variable as a column of a table. No other of its dataset has the same ``name`` in lower case."""
+
+    position: int
+    name: str
+    role: str
+    data_type: str
+
+
 @dataclass(frozen=True)
 class Catalog:
-    """The three tables that hold all datasets."""
+    """The three tables that describe all datasets and hold the records of those without files of their own."""
 
     entries: DataFrame
     variables: DataFrame
-    records: DataFrame
+    shared_records: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Catalog:
-        """Open the catalog's tables in a folder."""
-        return cls(*(read_table(spark, data_dir, name) for name in _TABLES))
+    def read(cls, spark: SparkSession, data_dir: str, use_headers: bool = False) -> Catalog:
+        """Open the catalog's tables in a folder, or in the store that it holds.
+
+        With ``use_headers``, variables are named as the folder's table ``dataset_headers`` says.
+        """
+        if _TABLES[0] in (store := Store(spark, data_dir)):
+            return cls.stored(store)
+        catalog = cls(*(read_table(spark, data_dir, name) for name in _TABLES))
+        return catalog.with_headers(read_table(spark, data_dir, "dataset_headers")) if use_headers else catalog
 
     @classmethod
     def stored(cls, store: Store) -> Catalog:
-        """Open the datasets that were imported into a store."""
+        """Open the datasets that were imported, linked or published into a store."""
         return cls(*map(store.read, _TABLES))
 
+    def with_headers(self, headers: DataFrame) -> Catalog:
+        """Name each variable by the ``header`` in its dataset's own file, unless that is absent or blank."""
+        named = self.variables.join(headers.where(F.trim("header") != ""), ["dataset_id", "var_position"], "left")
+        renamed = named.withColumn("var_name", F.coalesce("header", "var_name"))
+        return replace(self, variables=renamed.select(*self.variables.columns))
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """All records as ``record_id``, ``dataset_id`` and text ``cells``, wherever they lie."""
+        linked = self.entries.where(F.isnotnull("files")).toLocalIterator() if "files" in self.entries.columns else ()
+        return reduce(DataFrame.unionByName, (self._open(entry).records for entry in linked), self.shared_records)
+
     def dataset(self, dataset_id: int) -> Dataset:
         """Look a dataset up by its id and log its entry. An unknown id is an error."""
-        tables = (self.entries, self.variables, self.records)
-        entries, variables, records = (table.where(F.col("dataset_id") == dataset_id) for table in tables)
-        entry = entries.first()
+        entry = self.entries.where(F.col("dataset_id") == dataset_id).first()
         if entry is None:
             raise LookupError(f"The catalog has no dataset {dataset_id}")
         _log.info("Dataset %s: %s", dataset_id, entry.asDict())
-        return Dataset(entries, variables, records, entry)
+        return self._open(entry)
+
+    def datasets(self) -> Iterator[Dataset]:
+        """Go through all datasets, for work that needs the schema of each. They arrive a partition at a time.
+
+        The shared records are first stored apart by dataset, so that reading every dataset costs one scan in all.
+        """
+        apart = Store(self.entries.sparkSession).replace("records", self.shared_records, partition_by=["dataset_id"])
+        dictionaries = self.variables.groupBy("dataset_id").agg(F.collect_list(F.struct("*")).alias("dictionary"))
+        entries = self.entries.select("dataset_id", F.struct("*").alias("entry"))
+        for row in entries.join(dictionaries, "dataset_id", "left").toLocalIterator():
+            yield replace(replace(self, shared_records=apart)._open(row.entry), dictionary=row.dictionary or [])
+
+    def _open(self, entry: Row) -> Dataset:
+        tables, is_own = (self.entries, self.variables, self.shared_records), F.col("dataset_id") == entry.dataset_id
+        return Dataset(*(table.where(is_own) for table in tables), entry)
 
     def attach(self, records: DataFrame, description: DataFrame, how: str = "inner") -> DataFrame:
         """Join records by dataset to a table that was derived from the entries or variables and is no larger.
@@ -96,21 +147,41 @@ class Dataset(Catalog):
     """One dataset. Its tables keep ``record_id``, which is what keeps features and targets aligned."""
 
     metadata: Row
+    # The rows of its variables, where they have been fetched already.
+    dictionary: list[Row] | None = None
 
-    def table(self, role: str) -> DataFrame:
-        """Lay the records out with one column per variable of a role: doubles if it is numeric, else text."""
-        variables = [variable for variable in self._in_order if variable.var_role == role]
-        names = column_names((variable.var_name for variable in variables), taken=["record_id"])
+    @cached_property
+    def files(self) -> DatasetFiles | None:
+        """Its own files, if it has any."""
+        return DatasetFiles(*described) if (described := self.metadata.asDict().get("files")) else None
 
-        def value(variable: Row) -> Column:
-            text = cell(F.lit(variable.var_position))
-            return parse_number(text) if variable.var_type in NUMERIC_TYPES else text
+    @cached_property
+    def records(self) -> DataFrame:
+        """Its records as ``record_id``, ``dataset_id`` and text ``cells``."""
+        if not self.files:
+            return self.shared_records
+        positions = range(1, max(filter(None, self.files.positions), default=0) + 1)
+        cells = F.array(*map(self._text, positions)).cast("array<string>").alias("cells")
+        return self._rows.select("record_id", F.lit(self.metadata.dataset_id).cast("bigint").alias("dataset_id"), cells)
+
+    def columns(self, role: str | None = None) -> list[Variable]:
+        """List the variables of a role, or all, in order.
+
+        A name that repeats an earlier one of any role, or ``record_id``, gets the first free suffix ``.1``, ``.2``, ...
+        """
+        return [variable for variable in self._columns if role in (None, variable.role)]
 
-        return self.records.select("record_id", *(value(v).alias(name) for v, name in zip(variables, names)))
+    def table(self, role: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
+        """Lay the records out with the :meth:`columns` of a role, or only those with the given ``names``.
 
-    @cached_property
-    def _in_order(self) -> list[Row]:
-        return sorted(collect_columns(self.variables), key=lambda variable: variable.var_position)
+        An 'Integer' variable is a bigint, a 'Continuous' one a double, and any other text. Cells that are missing or do
+        not fit are null.
+        """
+        by_name = {variable.name: variable for variable in self.columns(role)}
+        if unknown := [name for name in names or () if name not in by_name]:
+            raise LookupError(f"Dataset {self.metadata.dataset_id} has no such column: {', '.join(unknown)}")
+        values = (self._value(by_name[name]).alias(name) for name in (by_name if names is None else names))
+        return self._rows.select("record_id", *values)
 
     def values(self) -> DataFrame:
         """Return one row per record and feature or target, with the cell as text and, if it is one, as a number."""
@@ -123,3 +194,34 @@ class Dataset(Catalog):
             cell().alias("text_value"),
             F.when(is_numeric(), parse_number(cell())).alias("number_value"),
         )
+
+    @cached_property
+    def _columns(self) -> list[Variable]:
+        dictionary = collect_columns(self.variables) if self.dictionary is None else self.dictionary
+        in_order = sorted(dictionary, key=lambda variable: variable.var_position)
+        given, types = [variable.var_name for variable in in_order], {"Integer": "bigint", "Continuous": "double"}
+        return [
+            Variable(variable.var_position, name, variable.var_role, types.get(variable.var_type, "string"))
+            for variable, name in zip(in_order, suffixed_names(given, reserved=given, taken=["record_id"]))
+        ]
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        return self.files.scan(self.entries.sparkSession) if self.files else self.shared_records
+
+    def _value(self, variable: Variable) -> Column:
+        name = f"_{variable.position}"
+        if self.files and variable.data_type != "string" and isinstance(self._rows.schema[name].dataType, NumericType):
+            number = F.col(name).cast(variable.data_type)
+            return finite(number) if variable.data_type == "double" else number
+        text = self._text(variable.position)
+        return {"bigint": parse_integer, "double": parse_number, "string": _unless_missing}[variable.data_type](text)
+
+    def _text(self, position: int) -> Column:
+        if not self.files:
+            return F.get("cells", position - 1)
+        if position not in self.files.positions:
+            return F.lit(None).cast(TEXT)
+        stored = self._rows.schema[f"_{position}"]
+        is_binary_fraction = isinstance(stored.dataType, (DoubleType, FloatType))
+        return plain_digits(F.col(stored.name)) if is_binary_fraction else F.col(stored.name).cast(TEXT)

@@ -1,24 +1,37 @@
 """Bring dataset files into a stored catalog, with no declared schema, ready for :meth:`Catalog.stored`.
 
-A file's first line, or a Parquet schema, names the variables, and their types are inferred from all their cells.
-Importing a dataset again replaces it in one step and writes nothing for the others.
+*Importing* copies the cells: a file's first line, or a Parquet schema, names the variables, and their types are
+inferred from all their cells. *Linking* leaves typed files where they are and only records how to read them. Either
+replaces an earlier dataset with the same id in one step, and writes nothing for the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StructType
 
 from tablework.datasets.catalog import cell
+from tablework.datasets.files import FILES_SCHEMA, DatasetFiles
 from tablework.functions.numbers import DECIMAL_PATTERN
 from tablework.functions.text import quoted
 from tablework.operators.columns import stringify
 from tablework.operators.joins import lookup
 from tablework.session import checkpoint, materialize
 from tablework.sources.csv_files import split_fields
-from tablework.sources.tables import SCHEMAS
+from tablework.sources.tables import BIGINT, SCHEMAS, schema_of
 from tablework.storage import folds
-from tablework.storage.store import Store
+from tablework.storage.store import Store, Transaction
+
+_VARIABLE_FIELDS = SCHEMAS["dataset_variables"].fields[:5]
+_COUNTS = schema_of(n_records=BIGINT, n_missing=BIGINT, n_distinct=BIGINT)
+_STORED_SCHEMAS = {
+    **SCHEMAS,
+    "dataset_catalog": StructType([*SCHEMAS["dataset_catalog"], *schema_of(files=FILES_SCHEMA)]),
+    "dataset_profiles": StructType([*_VARIABLE_FIELDS, *_COUNTS]),
+}
 
 
 def import_dataset(
@@ -47,6 +60,63 @@ def import_dataset(
         raise ValueError(f"A dataset's format is 'csv' or 'parquet', not {file_format!r}")
 
 
+def link_dataset(
+    store: Store,
+    dataset_id: int,
+    name: str,
+    location: str,
+    file_format: str = "parquet",
+    targets: Collection[str] = (),
+    task: str | None = None,
+    id_column: str | None = None,
+    schema: StructType | None = None,
+    **options: str,
+) -> None:
+    """Enter the files at ``location`` as one dataset, in any format that Spark reads with these ``options``.
+
+    Their columns are its variables, typed as in the ``schema``, by default Spark's own reading of the files. All
+    are features but the ``targets`` and the ``id_column``: distinct whole numbers, which only Parquet can do without.
+    """
+    if id_column is None and file_format != "parquet":
+        raise ValueError(f"{file_format} files need an id_column, since their rows have no numbers to align tables by")
+    schema = store.spark.read.load(location, file_format, schema, **options).schema
+    roles = {**dict.fromkeys(targets, "Target"), **({} if id_column is None else {id_column: "ID"})}
+    if unknown := sorted(roles.keys() - schema.names):
+        raise LookupError(f"The files have no such column: {', '.join(unknown)}")
+    variables = [
+        (dataset_id, position, field.name, roles.get(field.name, "Feature"), _variable_type(field.dataType))
+        for position, field in enumerate(schema, 1)
+    ]
+    id_place = None if id_column is None else schema.names.index(id_column)
+    files = DatasetFiles(file_format, location, options, schema.json(), id_place, list(range(1, len(schema) + 1)))
+    entry = store.spark.createDataFrame([(dataset_id, name, task)], "dataset_id LONG, dataset_name STRING, task STRING")
+    described = store.spark.createDataFrame(variables, StructType(_VARIABLE_FIELDS))
+    catalogue_files(store, entry.withColumn("files", files.as_column()), described)
+
+
+def catalogue_files(store: Store, entries: DataFrame, variables: DataFrame) -> None:
+    """Enter datasets whose ``entries`` describe their own ``files``, in place of all that the store has of them."""
+    with store.transaction() as changes:
+        entries = _replace(changes, "dataset_catalog", entries, entries)
+        _replace(changes, "dataset_variables", variables, entries)
+        for table in ("dataset_records", "dataset_profiles"):
+            _replace(changes, table, entries.select("dataset_id").limit(0), entries)
+
+
+def _variable_type(data_type: DataType) -> str:
+    kinds = {IntegralType: "Integer", FractionalType: "Continuous", BooleanType: "Binary"}
+    return next((name for kind, name in kinds.items() if isinstance(data_type, kind)), "Categorical")
+
+
+def _replace(changes: Transaction, table: str, rows: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Make ``rows`` all that a table has of some ``datasets``, and return them as stored."""
+    schema = _STORED_SCHEMAS[table]
+    # A hidden row for each dataset lets it replace its earlier rows even if it has none now.
+    shown = f"{next(name for name in schema.names if name != 'dataset_id')} IS NOT NULL"
+    with_marks = rows.to(schema).union(datasets.select("dataset_id").to(schema))
+    return changes.append(table, with_marks, folds.replacing(["dataset_id"], shown)).where(shown)
+
+
 def import_csv_files(
     store: Store,
     location: str,
@@ -88,17 +158,10 @@ def _catalogue(
     entries = headers.select("dataset_id", name.alias("dataset_name"), F.lit(task).alias("task"))
 
     with store.transaction() as changes:
-
-        def replace(table: str, rows: DataFrame, shown: str = "true") -> DataFrame:
-            rows = rows.to(SCHEMAS[table]) if table in SCHEMAS else rows
-            return changes.append(table, rows, folds.replacing(["dataset_id"], shown)).where(shown)
-
-        # A hidden row for each dataset lets a file without records replace the earlier ones too.
-        with_marks = numbered.unionByName(headers.select("dataset_id"), allowMissingColumns=True)
-        stored = replace("dataset_records", with_marks, shown="record_id IS NOT NULL")
-        profile = replace("dataset_profiles", _profile(headers, stored, target_position))
-        replace("dataset_variables", profile.withColumn("missing_values", F.col("n_missing") > 0))
-        replace("dataset_catalog", entries)
+        stored = _replace(changes, "dataset_records", numbered, headers)
+        profile = _replace(changes, "dataset_profiles", _profile(headers, stored, target_position), headers)
+        _replace(changes, "dataset_variables", profile.withColumn("missing_values", F.col("n_missing") > 0), headers)
+        _replace(changes, "dataset_catalog", entries, headers)
 
 
 def _profile(headers: DataFrame, records: DataFrame, target_position: int | None) -> DataFrame:

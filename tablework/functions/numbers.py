@@ -28,6 +28,14 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def plain_digits(number: Column) -> Column:
+    """Write a double without an exponent, so that :func:`parse_number` reads it back. Null unless it is finite."""
+    text = finite(number.cast("double")).cast("string")
+    # The smallest double has its digits within so many places.
+    spelled_out = F.call_function("format_number", number.cast("double"), F.lit("0." + "#" * 340))
+    return F.when(text.contains("E"), spelled_out).otherwise(text)
+
+
 def whole_number(number: Column) -> Column:
     """Return a double as a bigint if it is whole and within 64 bits."""
     return F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.datasets import importing, models, projection, statistics
+from tablework.datasets import importing, information, models, projection, publishing, statistics
 from tablework.datasets.catalog import Catalog
 from tablework.operators.columns import stringify
 from tablework.session import scratch_folder
@@ -20,7 +23,10 @@ DEFAULT_DATASET = 53
 def dataset_load(
     spark: SparkSession, data_dir: str, dataset_id: int = DEFAULT_DATASET, target: str | None = None
 ) -> DataFrame:
-    """Store a dataset's ``features``, ``targets`` and ``catalog_entry``, and return its values one to a row."""
+    """Store a dataset's ``features``, ``targets`` and ``catalog_entry``, and return its values one to a row.
+
+    If its catalog entry names files of its own, each of the two tables reads only its columns of those.
+    """
     dataset = Catalog.read(spark, data_dir).dataset(dataset_id)
     with Store(spark, target).transaction() as changes:
         changes.replace("features", dataset.table("Feature"))
@@ -29,23 +35,55 @@ def dataset_load(
     return dataset.values()
 
 
-def dataset_features(spark: SparkSession, data_dir: str, dataset_id: int = DEFAULT_DATASET) -> DataFrame:
-    """Give a dataset's records with one typed column per feature."""
-    return Catalog.read(spark, data_dir).dataset(dataset_id).table("Feature")
+def dataset_features(
+    spark: SparkSession,
+    data_dir: str,
+    dataset_id: int = DEFAULT_DATASET,
+    columns: Sequence[str] | None = None,
+    use_headers: bool = False,
+) -> DataFrame:
+    """Give a dataset's records with one typed column per feature, or only with some ``columns``."""
+    return Catalog.read(spark, data_dir, use_headers).dataset(dataset_id).table("Feature", columns)
 
 
-def dataset_targets(spark: SparkSession, data_dir: str, dataset_id: int = DEFAULT_DATASET) -> DataFrame:
+def dataset_targets(
+    spark: SparkSession, data_dir: str, dataset_id: int = DEFAULT_DATASET, use_headers: bool = False
+) -> DataFrame:
     """Give a dataset's records with one typed column per target."""
-    return Catalog.read(spark, data_dir).dataset(dataset_id).table("Target")
+    return Catalog.read(spark, data_dir, use_headers).dataset(dataset_id).table("Target")
+
+
+def dataset_features_by_header(
+    spark: SparkSession, data_dir: str, use_headers: bool = True, target: str | None = None
+) -> DataFrame:
+    """Store every dataset's typed features and targets under the names in its own file, and return their cells."""
+    return publishing.store_tables(Catalog.read(spark, data_dir, use_headers), Store(spark, target))
+
+
+def dataset_publish(
+    spark: SparkSession, data_dir: str, use_headers: bool = False, target: str | None = None
+) -> DataFrame:
+    """Give every dataset typed files of its own, and count each column's values as read back through the new catalog.
+
+    The other dataset jobs take ``target`` as their data folder from then on.
+    """
+    store = Store(spark, target)
+    publishing.publish(Catalog.read(spark, data_dir, use_headers), store)
+    return publishing.count_values(Catalog.stored(store))
 
 
 def dataset_variables_as_text(
     spark: SparkSession, data_dir: str, dataset_id: int = DEFAULT_DATASET, target: str | None = None
 ) -> DataFrame:
-    """Give a dataset's dictionary of variables with every column as text, and store its ``catalog_entry``."""
+    """Give a dataset's dictionary of variables with every column as text, and report its ``catalog_entry``.
+
+    The entry travels with the result, in the metadata of ``dataset_id``. With a ``target`` it is stored there as well.
+    """
     dataset = Catalog.read(spark, data_dir).dataset(dataset_id)
-    Store(spark, target).replace("catalog_entry", dataset.entries)
-    return stringify(dataset.variables)
+    if target:
+        Store(spark, target).replace("catalog_entry", dataset.entries)
+    entry = json.dumps(dataset.metadata.asDict(recursive=True))
+    return stringify(dataset.variables).withMetadata("dataset_id", {"catalog_entry": entry})
 
 
 def dataset_import(spark: SparkSession, data_dir: str, target: str | None = None, position: int = 26) -> DataFrame:
@@ -77,6 +115,11 @@ def dataset_feature_correlations(spark: SparkSession, data_dir: str) -> DataFram
     return statistics.feature_correlations(Catalog.read(spark, data_dir))
 
 
+def dataset_feature_ranking(spark: SparkSession, data_dir: str, n_levels: int = 10) -> DataFrame:
+    """Rank each dataset's features, numeric or not, by how much they tell about each of its targets."""
+    return information.rank_features(Catalog.read(spark, data_dir), n_levels)
+
+
 def dataset_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each classification dataset and predict its held-out records."""
     return models.classify(Catalog.read(spark, data_dir))

@@ -94,6 +94,7 @@ SCHEMAS = {
         missing_values=BOOLEAN,
     ),
     "dataset_records": schema_of(record_id=BIGINT, dataset_id=BIGINT, cells=ArrayType(TEXT)),
+    "dataset_headers": schema_of(dataset_id=BIGINT, var_position=INT, header=TEXT),
 }
 
 

@@ -266,7 +266,18 @@ def dataset_tables():
     catalog = [
         {"dataset_id": key, "dataset_name": f"Set {key}", "task": task} for task, keys in tasks.items() for key in keys
     ]
-    return {"dataset_catalog": catalog, "dataset_variables": variables, "dataset_records": records}
+    names = {
+        53: ["É", "é", "é.1", " ", "a,`b`", "RECORD_ID", None, "é.2", "surplus"],
+        2: ["ı", "", "i", "i ", "7"],
+        99: ["unlisted"],
+    }
+    headers = [
+        {"dataset_id": dataset_id, "var_position": position, "header": header}
+        for dataset_id, own in names.items()
+        for position, header in enumerate(own, 1)
+    ]
+    tables = {"catalog": catalog, "variables": variables, "records": records, "headers": headers}
+    return {f"dataset_{name}": rows for name, rows in tables.items()}
 
 
 def write_all(folder):

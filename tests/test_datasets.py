@@ -45,8 +45,8 @@ def test_the_sample_exports_are_imported_cell_for_cell(spark, small, tmp_path):
 def test_importing_again_replaces_one_dataset_and_leaves_the_others(spark, tmp_path):
     def records():
         catalog = Catalog.stored(Store(spark, str(tmp_path / "catalog")))
-        tables = (catalog.entries, catalog.variables, catalog.records)
-        assert [table.schema for table in tables] == [SCHEMAS[name] for name in SCHEMAS if name.startswith("dataset_")]
+        tables = {"catalog": catalog.entries.drop("files"), "variables": catalog.variables, "records": catalog.records}
+        assert all(table.schema == SCHEMAS[f"dataset_{name}"] for name, table in tables.items())
         assert catalog.records.select("record_id").distinct().count() == catalog.records.count()
         return catalog, tuples(catalog.records.drop("record_id"))
 

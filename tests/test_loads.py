@@ -10,7 +10,7 @@ import pytest
 from tablework.calls import questions, timing
 from tablework.plans import call_loads, dataset_reports, workbook_loads
 from tablework.plans.sql import expected_sql
-from tablework.sources import csv_files, json_pages, staging
+from tablework.sources import csv_files, download_log, json_pages, staging
 from tablework.sources.tables import BOOLEAN, CALL_SCHEMA, INT, TEXT, read_table, schema_of
 from tablework.storage import store as store_module
 from tablework.storage.store import Store
@@ -185,7 +185,8 @@ def test_the_sample_reaches_past_empty_and_failed_pages(spark):
 
 def test_settled_downloads_keep_their_bodies_or_fail_on_request(spark, awkward_tables, tmp_path):
     workbook_loads.url_fetch(spark, awkward_tables, target=str(tmp_path))
-    bodies = dict(tuples(Store(spark, str(tmp_path)).read("downloads").select("url", "body")))
+    store = Store(spark, str(tmp_path))
+    bodies = dict(tuples(download_log.with_bodies(store.read("downloads"), store).select("url", "body")))
     assert (bodies["a"], bodies["d"], bodies["f"]) == (awkward.archive_rows()[2]["body"], None, b"")
     with pytest.raises(Exception, match="Download of (d failed with status 206|e failed with status null)"):
         workbook_loads.url_fetch(spark, awkward_tables, strict=True)
@@ -196,13 +197,14 @@ def test_features_and_targets_stay_aligned(spark, awkward_tables, tmp_path, capl
         values = dataset_reports.dataset_load(spark, awkward_tables, target=str(tmp_path)).collect()
     store = Store(spark, str(tmp_path))
     names = store.read("features").columns
-    assert names == ["record_id", "size (mm)", "load.ratio", "Load.Ratio_2", "site", "record_id_2"]
+    assert names == ["record_id", "size (mm)", "load.ratio", "Load.Ratio.1", "site", "record_id.1"]
     assert "Set 53" in caplog.text and store.read("catalog_entry").first().dataset_name == "Set 53"
 
     by_place = {
         (value.record_id, value.var_position): value.text_value if value.var_position in (2, 5) else value.number_value
         for value in values
     }
+    by_place |= {place: int(number) for place, number in by_place.items() if place[1] == 3 and number is not None}
     record_ids = {value.record_id for value in values}
     for name, positions in {"features": (1, 3, 4, 5, 7), "targets": (2, 6)}.items():
         expected = [(record_id, *(by_place[record_id, position] for position in positions)) for record_id in record_ids]
@@ -216,3 +218,4 @@ def test_an_unknown_dataset_is_an_error_and_one_without_variables_is_not(spark,
     variables = dataset_reports.dataset_variables_as_text(spark, awkward_tables, dataset_id=6, target=str(tmp_path))
     assert Store(spark, str(tmp_path)).read("catalog_entry").first().dataset_id == 6
     assert (variables.count(), len(variables.columns)) == (0, 8)
+    assert json.loads(variables.schema["dataset_id"].metadata["catalog_entry"])["dataset_name"] == "Set 6"
