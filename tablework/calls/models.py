@@ -6,10 +6,10 @@ import logging
 import math
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +24,14 @@ from tablework.session import checkpoint
 
 _WEEKS_PER_YEAR = 365.2425 / 7
 
+# By what share a week's volume strays from the curve, beyond the noise of counting. And how far from zero each weight
+# of the curve is expected to be: the level, the growth in a year, and the two pairs of waves.
+_WEEKLY_SPREAD = 0.05
+_PRIOR_SPREADS = (math.inf, 0.05, 0.05, 0.05, 0.025, 0.025)
+
+# Even a week that stands alone keeps a trace of weight, so that it sets the level where there are no others.
+_LEAST_SUPPORT = 1e-5
+
 # k-means stops when no centre moves by more than this many degrees, about two metres.
 _CENTRE_TOLERANCE = 2e-5
 
@@ -111,43 +119,45 @@ def slow_response_risk(calls: DataFrame, first_year: int = 2024, slow_secs: int
 def weekly_forecast(calls: DataFrame, first_week: date = date(2024, 1, 1), weeks: int = 52) -> DataFrame:
     """Forecast the rows of each week from ``first_week`` on, beside the actual number.
 
-    A trend and two yearly waves are fitted to the logarithm of the volumes of all earlier :func:`_regular_weeks`, which
-    makes growth and season multiply and keeps a stormy week from pulling the curve up.
+    A trend and two yearly waves are fitted to the logarithm of the volumes of all earlier weeks, which makes growth and
+    season multiply and keeps a stormy week from pulling the curve up. Priors hold trend and waves near zero until the
+    log shows otherwise, so the same model serves a few weeks of history and many years.
     """
     days = rows_per_day(calls).withColumn("week", F.floor(F.datediff("call_day", F.lit(first_week)) / 7))
     # One row per week. Years have four digits, which bounds the broadcast and the window below.
     volumes = checkpoint(days.where(F.col("week") < weeks).groupBy("week").agg(F.sum("n_rows").alias("actual")))
     years = F.col("week") / _WEEKS_PER_YEAR
-    waves = [wave(years * (2 * math.pi * cycles)) for cycles in (1, 2) for wave in (F.sin, F.cos)]
-    columns = {"features": array_to_vector(F.array(years, *waves)), "label": F.log1p("actual")}
-    past = checkpoint(_regular_weeks(volumes.where(F.col("week") < 0)).withColumns(columns))
+    terms = [F.lit(1.0), years, *(wave(years * (2 * math.pi * cycles)) for cycles in (1, 2) for wave in (F.sin, F.cos))]
+    fitted = _fit_weeks(_with_trust(volumes.where(F.col("week") < 0)), terms)
     future = calls.sparkSession.range(0, weeks, numPartitions=1).toDF("week").join(F.broadcast(volumes), "week", "left")
-    future = future.fillna(0).withColumns(columns)
-    if past.count() >= _WEEKS_PER_YEAR:
-        future = LinearRegression(solver="normal", regParam=1e-3).fit(past).transform(future)
-    else:
-        future = future.withColumn("prediction", F.zeroifnull(past.agg(F.avg("label")).scalar()))
     return future.select(
         F.date_add(F.lit(first_week), (F.col("week") * 7).cast("int")).alias("week_start"),
-        "actual",
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("forecast"),
+        F.zeroifnull("actual").alias("actual"),
+        F.greatest(F.expm1(sum(weight * term for weight, term in zip(fitted, terms))), F.lit(0.0)).alias("forecast"),
     )
 
 
-def _regular_weeks(volumes: DataFrame) -> DataFrame:
-    """Keep the weeks in which the log was really being kept, however long ago.
+def _with_trust(volumes: DataFrame) -> DataFrame:
+    """Weigh each week by how sure it is that the log was really being kept, however long ago.
 
-    Such a week has a quarter of the usual volume or more, and so have the week before it and three more within four
-    weeks of it. That leaves out stray and default dates, outages, and the log's first week, which is seldom complete.
+    The weight falls steeply once the week, or the one before it, has under half the usual volume. That takes the pull
+    from stray and default dates, from outages, and from the log's first week, which is seldom complete.
     """
-    usual = volumes.agg(F.percentile("actual", 0.5, F.col("actual"))).scalar()
-    by_week = Window.orderBy("week")
-    return (
-        volumes.where(F.col("actual") >= usual / 4)
-        .withColumn("follows", F.lag("week").over(by_week) == F.col("week") - 1)
-        .withColumn("n_near", F.count("*").over(by_week.rangeBetween(-4, 4)))
-        .where("follows AND n_near >= 5")
-    )
+    before = F.sum("actual").over(Window.orderBy("week").rangeBetween(-1, -1))
+    supported = volumes.withColumn("support", F.least("actual", F.zeroifnull(before)))
+    usual = F.coalesce(supported.agg(F.percentile("actual", 0.5, F.col("support"))).scalar(), F.lit(1.0))
+    return supported.withColumn("trust", F.least(2 * F.col("support") / usual + _LEAST_SUPPORT, F.lit(1.0)) ** 4)
+
+
+def _fit_weeks(past: DataFrame, terms: list[Column]) -> list[float]:
+    """Solve the weighted normal equations, whose sums one aggregate gives, under the priors of the terms."""
+    trust = F.col("trust")
+    sums = [F.array(*(F.sum(trust * term * other) for other in [*terms, F.log1p("actual")])) for term in terms]
+    counting_noise, *equations = past.agg(F.sum(trust) / F.sum(trust * F.col("actual")), *sums).first()
+    if counting_noise is None:
+        return [0.0] * len(terms)
+    penalties = np.diag((counting_noise + _WEEKLY_SPREAD**2) / np.square(_PRIOR_SPREADS))
+    return np.linalg.solve(np.array(equations)[:, :-1] + penalties, np.array(equations)[:, -1]).tolist()
 
 
 def impute_type_groups(calls: DataFrame, held_out_every: int = 5) -> DataFrame:

@@ -170,6 +170,20 @@ def test_weekly_forecast(spark, data_dir, large):
         assert sum(abs(actual - forecast) for _, actual, forecast in rows) <= 0.95 * last_years_error
 
 
+@pytest.mark.parametrize("first_year", [2023, 2022])
+def test_a_short_history_still_beats_last_years_volumes(spark, large, first_year):
+    calls = read_table(spark, large, "fire_calls").where(F.right("call_date", F.lit(4)) >= str(first_year))
+    rows = tuples(call_models.weekly_forecast(calls))
+    last_year = tuples(call_models.weekly_forecast(calls, date(2023, 1, 2)))
+    last_years_error = sum(abs(now[1] - then[1]) for now, then in zip(sorted(rows), sorted(last_year)))
+    assert sum(abs(actual - forecast) for _, actual, forecast in rows) <= 0.95 * last_years_error
+
+
+def test_a_single_week_sets_the_level_of_the_forecast(spark):
+    forecast = call_models.weekly_forecast(frame(spark, "fire_calls", [{"call_date": "12/27/2023"}] * 40))
+    assert [row.forecast for row in forecast.collect()] == pytest.approx([40] * 52)
+
+
 def test_stray_dates_do_not_steer_the_forecast(spark, small):
     calls = read_table(spark, small, "fire_calls")
     strays = [{"call_date": day} for day in ["01/05/2015", "01/01/0001", *["01/01/1900", "01/01/1970"] * 100]]
