@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.operators.columns import stringify
-from tablework.retail import customers, recommendations, sales
+from tablework.retail import customers, recommendations, repurchase, sales
 from tablework.sources.tables import read_table
 
 
@@ -55,3 +55,10 @@ def retail_product_recommendations(
 ) -> DataFrame:
     """Recommend to each customer products that they have not bought yet."""
     return recommendations.recommend(_lines(spark, data_dir), date.fromisoformat(before), k)
+
+
+def retail_repurchase_model(
+    spark: SparkSession, data_dir: str, cutoff: str = "2023-10-01", horizon_days: int = 90
+) -> DataFrame:
+    """Predict whether each customer buys again soon after the cutoff, to find those who are about to be lost."""
+    return repurchase.repurchase_probabilities(_lines(spark, data_dir), date.fromisoformat(cutoff), horizon_days)
