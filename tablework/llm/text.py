@@ -18,9 +18,22 @@ _RUN_BYTES = 1 << 18
 
 _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
-# Any odd number would do as the base of the polynomial hashes.
+# An odd multiplier whose bits look random: 2^64 divided by the golden ratio.
 HASH_BASE = 0x9E3779B97F4A7C15
 
+_CODE_POINT_BITS = 21
+
+# The code points, first and beyond last, of Thai to Myanmar, Khmer, kana, Han in its three areas, and narrow kana.
+_SPACELESS = (
+    (0x0E00, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x20000, 0x40000),
+)
+
 
 def prefer_small_batches(spark: SparkSession) -> None:
     """Have the session send small Arrow batches to Python, unless it names a size itself.
@@ -84,9 +97,12 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, one to one, by the last step of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    shifted = values >> np.uint64(30)
+    mixed = values ^ shifted
+    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        mixed *= np.uint64(factor)
+        mixed ^= np.right_shift(mixed, np.uint64(shift), out=shifted)
+    return mixed
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,23 +130,39 @@ class Words:
     ends: np.ndarray
     text_offsets: np.ndarray
     _running: np.ndarray
-    _unshift: np.ndarray
 
     @classmethod
-    def marked(cls, points: np.ndarray, text_offsets: np.ndarray, in_word: np.ndarray) -> Words:
-        """Take every longest run of code points that ``in_word`` marks."""
+    def marked(
+        cls, points: np.ndarray, text_offsets: np.ndarray, in_word: np.ndarray, alone: np.ndarray | None = None
+    ) -> Words:
+        """Take every longest run of code points that ``in_word`` marks, and each that stands ``alone`` by itself."""
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        if alone is not None:
+            inner = np.flatnonzero(in_word[:-1] & in_word[1:] & (alone[:-1] | alone[1:])) + 1
+            edges = np.sort(np.concatenate([edges, inner, inner]))
         starts, ends = edges[0::2], edges[1::2]
+        # A word's hash sums its characters, each scrambled with its place. Polynomials collide on known patterns.
+        origins = np.concatenate([[0], starts])
+        placed = np.arange(1, len(points) + 1)
+        placed -= np.repeat(origins, np.diff(origins, append=len(points)))
+        placed <<= _CODE_POINT_BITS
+        placed |= points
         running = np.zeros(len(points) + 1, np.uint64)
-        np.cumsum((points + np.uint32(1)) * _powers(HASH_BASE, len(points)), out=running[1:])
-        unshift = _powers(pow(HASH_BASE, -1, 1 << 64), len(points))[starts]
-        return cls(np.searchsorted(starts, text_offsets), starts, ends, text_offsets, running, unshift)
+        np.cumsum(scramble(placed.view(np.uint64)), out=running[1:])
+        return cls(np.searchsorted(starts, text_offsets), starts, ends, text_offsets, running)
 
     @classmethod
-    def of_letters(cls, texts: Sequence[str]) -> Words:
-        """Take runs of letters and digits of any script, ignoring case."""
+    def of_letters(cls, texts: Sequence[str], split_spaceless: bool = False) -> Words:
+        """Take runs of letters and digits of any script, ignoring case.
+
+        With ``split_spaceless``, every letter of a script that is written without spaces is a word.
+        """
         points, text_offsets = code_points(lowered(texts))
-        return cls.marked(points, text_offsets, classify(points, np.char.isalnum))
+        alone = None
+        if split_spaceless and len(high := np.flatnonzero(points >= _SPACELESS[0][0])):
+            alone = np.zeros(len(points), bool)
+            alone[high] = np.searchsorted(np.ravel(_SPACELESS), points[high], "right") % 2
+        return cls.marked(points, text_offsets, classify(points, np.char.isalnum), alone)
 
     @classmethod
     def between_spaces(cls, texts: Sequence[str]) -> Words:
@@ -152,7 +184,7 @@ class Words:
     def hashes(self, prefix: int | None = None) -> np.ndarray:
         """Hash each word, or its first ``prefix`` characters, to 64 bits."""
         ends = self.ends if prefix is None else np.minimum(self.ends, self.starts + prefix)
-        return scramble((self._running[ends] - self._running[self.starts]) * self._unshift)
+        return scramble(self._running[ends] - self._running[self.starts])
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash each text's distinct runs of ``width`` words. Returns the hashes, sorted by text, and their offsets.
@@ -166,7 +198,7 @@ class Words:
         padded[ranges(firsts, counts)] = self.hashes()
         joined = np.zeros(len(padded) - width, np.uint64)
         for place in range(width):
-            joined = joined * np.uint64(HASH_BASE) + padded[place : place + len(joined)]
+            joined = scramble(joined) + padded[place : place + len(joined)]
         n_shingles = np.maximum(counts - width + 1, np.minimum(counts, 1))
         return distinct_within(scramble(joined[ranges(firsts, n_shingles)]), offsets_of(n_shingles))
 
@@ -180,12 +212,3 @@ def distinct_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     is_first[offsets] = True
     firsts = np.flatnonzero(is_first[:-1])
     return values[firsts], np.searchsorted(firsts, offsets)
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    """Give the first ``count`` powers of ``base``, from its zeroth, modulo 2 to the 64."""
-
-    def few(factor: int, n: int) -> np.ndarray:
-        return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, factor, np.uint64)]))
-
-    return np.outer(few(pow(base, 512, 1 << 64), count // 512 + 1), few(base, 512)).ravel()[:count]
