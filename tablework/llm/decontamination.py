@@ -7,15 +7,17 @@ The corpus is read once and never shuffled: a filter of bounded size lets only t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablework.functions.arrays import let
 from tablework.llm.text import HASH_BASE, Words, map_texts, offsets_of, ranges, scramble
 from tablework.operators.joins import lookup
 from tablework.session import materialize
@@ -30,7 +32,11 @@ _FILTER_SHIFTS = (40, 46, 52, 58)
 # Hits that go on for longer than so many words are cut into several stretches, since every alignment carries its own.
 _STRETCH_WORDS = 2048
 
-_SEEDED = "words array<bigint>, seeds array<struct<seed: bigint, place: int>>"
+# A seed that items hold more often than this is a stock phrase, and no longer tells them apart.
+_COMMON_SEED = 8
+
+_SEEDED = "words array<bigint>, seeds array<struct<seed: bigint, place: int, mask: int>>"
+_WAYS = "array<array<array<int>>>"
 
 
 def find_overlaps(
@@ -38,7 +44,6 @@ def find_overlaps(
     benchmark: DataFrame,
     window: int = 13,
     substitutions: int = 2,
-    min_words: int = 8,
     masks: Sequence[str] = MASKS,
     key: str = "doc_id",
 ) -> DataFrame:
@@ -46,26 +51,28 @@ def find_overlaps(
 
     Returns ``key``, ``item_id``, ``start`` and ``end`` (code points of the text from 0, end exclusive) and
     ``n_matched`` words. No such overlap is missed: masks that cannot guarantee that are refused. Words are runs of
-    letters and digits, in any case. An item too short for the rule has to appear whole, and one under ``min_words``
-    cannot be told from chance and is ignored. Where hits go on for thousands of words, an overlap may come in parts.
+    letters and digits, in any case, or single letters in scripts without spaces. An item too short for the rule has to
+    appear whole, however short it is, so keep bare answers such as "yes" out of the table. Where hits go on for
+    thousands of words, an overlap may come in parts.
 
     Texts of any length are read whole. Null and empty texts and items overlap nothing; null keys and item ids pass
     through. Repeated rows are listed once, and equal items under two ids both. Other columns are ignored, and an empty
     table on either side gives no rows.
     """
-    if not (is_lossless(masks, window, substitutions) and is_lossless(masks, min_words, 0)):
-        raise ValueError(f"The masks {masks} would miss overlaps of {window} words, or items of {min_words}")
-    items = map_texts(benchmark, partial(_seed_items, masks), _SEEDED, ["item_id"]).where(F.size("words") >= min_words)
+    if not is_lossless(masks, window, substitutions):
+        raise ValueError(f"The masks {masks} would miss overlaps of {window} words")
+    seed_items = partial(_seed_items, masks, window - substitutions)
+    items = map_texts(benchmark, seed_items, _SEEDED, ["item_id"]).where(F.size("words") > 0)
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
-    item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
 
-    around_hits = partial(_seed_stretches, masks, window, _seed_filter(item_seeds))
+    used = {number for (number,) in items.select(F.explode("seeds.mask")).distinct().collect()}
+    due = {number: mask for number, mask in _numbered(masks, window - substitutions).items() if number in used}
+    around_hits = partial(_seed_stretches, due, window, _seed_filter(items.select(F.inline("seeds"))))
     keyed = documents.select(F.col(key).alias("row_key"), "text")
     stretches = map_texts(keyed, around_hits, f"{_SEEDED}, starts array<int>, ends array<int>", ["row_key"])
     stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()), "stretches")
 
-    hits = stretches.select("stretch", F.inline("seeds")).join(item_seeds, "seed")
-    alignments = hits.selectExpr("stretch", "item", "place - item_place AS shift").distinct()
+    alignments = _alignments(stretches, items, masks, window, substitutions)
     aligned = alignments.join(items.selectExpr("item", "item_id", "words AS item_words"), "item")
     overlaps = _verified(aligned.join(stretches.drop("seeds"), "stretch"), window, window - substitutions)
     return overlaps.distinct().toDF(key, "item_id", "start", "end", "n_matched")
@@ -97,11 +104,64 @@ def _marks(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "#"]
 
 
-def _seeds(masks: Sequence[str], words: Words, hashes: np.ndarray, seed_filter: np.ndarray | None = None) -> tuple:
-    """Give, in order, the seeds that lie within one text and pass the filter, and the numbers of their first words."""
-    found = []
-    for number, mask in enumerate(masks):
-        seeds = np.full(max(0, len(hashes) - len(mask) + 1), number, np.uint64)
+def _numbered(masks: Sequence[str], n_agreeing: int) -> dict[int, str]:
+    """Number the spaced masks from 0, and the unbroken one for each length of short item by minus that length."""
+    return dict(enumerate(masks)) | {-length: "#" * length for length in range(1, n_agreeing)}
+
+
+def _alignments(
+    stretches: DataFrame, items: DataFrame, masks: Sequence[str], window: int, substitutions: int
+) -> DataFrame:
+    """List each ``stretch``, ``item`` and ``shift`` between their words that is worth verifying.
+
+    Joined as it is, a stock phrase would pair every item that has it with every text that has it. Its seeds are instead
+    completed, in every way, to as many words as an overlap needs, so that only true overlaps still meet.
+    """
+    item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
+    common = item_seeds.where("mask >= 0").groupBy("seed").count().where(F.col("count") > _COMMON_SEED).select("seed")
+    hits = stretches.select("stretch", F.inline("seeds"))
+    alignment = ["stretch", "item", (F.col("place") - F.col("item_place")).alias("shift")]
+    if common.isEmpty():
+        return hits.join(item_seeds, "seed").select(*alignment).distinct()
+
+    def completed(rows: DataFrame, owner: str) -> DataFrame:
+        def with_context(seed: Column) -> Column:
+            places = F.sequence(seed["place"] - window, seed["place"] + window)
+            return seed.withField("context", F.transform(places, lambda place: F.get("words", place)))
+
+        def full_seed(places: Column) -> Column:
+            more = F.transform(places, lambda place: F.get("context", place + window))
+            return let(more, lambda words: F.when(~F.exists(words, F.isnull), F.xxhash64("seed", places, words)))
+
+        seeds = lookup(rows.select(owner, F.inline(F.transform("seeds", with_context))), common, ["seed"], "semi")
+        ways = F.from_json(F.lit(json.dumps([_completions(mask, window, substitutions) for mask in masks])), _WAYS)
+        full_seeds = F.array_compact(F.transform(F.get(ways, "mask"), full_seed))
+        return seeds.select(owner, "place", F.explode(full_seeds).alias("seed"))
+
+    # Completions that stand at the same places of the same items give the same alignments, so they go on as one.
+    full = materialize(completed(items, "item").withColumnRenamed("place", "item_place"), "seeds")
+    rosters = full.groupBy("seed").agg(F.bit_xor(F.xxhash64("item", "item_place")).alias("roster"))
+    holders = lookup(full, rosters, ["seed"]).drop("seed").distinct()
+    sure = lookup(completed(stretches, "stretch"), rosters, ["seed"]).drop("seed").distinct().join(holders, "roster")
+    rare = hits.join(lookup(item_seeds, common, ["seed"], "anti"), "seed")
+    return rare.select(*alignment).union(sure.select(*alignment)).distinct()
+
+
+def _completions(mask: str, window: int, substitutions: int) -> list[tuple[int, ...]]:
+    """List the sets of further places, from the mask's start, with which its marks make an overlap."""
+    marks = _marks(mask)
+    firsts, n_more = range(marks[-1] - window + 1, marks[0] + 1), max(0, window - substitutions - len(marks))
+    free = ([place for place in range(first, first + window) if place not in marks] for first in firsts)
+    return sorted({chosen for places in free for chosen in combinations(places, n_more)})
+
+
+def _seeds(
+    masks: Mapping[int, str], words: Words, hashes: np.ndarray, seed_filter: np.ndarray | None = None
+) -> np.ndarray:
+    """Give, in order, the seeds that lie within one text and pass the filter, their first words, and their masks."""
+    found = [np.zeros((3, 0), np.int64)]
+    for number, mask in masks.items():
+        seeds = np.full(max(0, len(hashes) - len(mask) + 1), number).view(np.uint64)
         for place in _marks(mask):
             seeds = seeds * np.uint64(HASH_BASE) + hashes[place : place + len(seeds)]
         seeds, firsts = scramble(seeds).view(np.int64), np.arange(len(seeds))
@@ -109,20 +169,18 @@ def _seeds(masks: Sequence[str], words: Words, hashes: np.ndarray, seed_filter:
             passes = (seed_filter[seeds & (len(seed_filter) - 1)] >> ((seeds >> shift) & 63) & 1).astype(bool)
             seeds, firsts = seeds[passes], firsts[passes]
         fits = firsts + len(mask) <= words.offsets[np.searchsorted(words.offsets, firsts, "right")]
-        found.append([seeds[fits], firsts[fits]])
-    seeds, firsts = np.concatenate(found, axis=1)
-    order = np.argsort(firsts, kind="stable")
-    return seeds[order], firsts[order]
+        found.append([seeds[fits], firsts[fits], np.full(fits.sum(), number)])
+    found = np.concatenate(found, axis=1)
+    return found[:, np.argsort(found[1], kind="stable")]
 
 
-def _seeded(
-    hashes: np.ndarray, seeds: np.ndarray, firsts: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_seeds: np.ndarray
-) -> dict:
+def _seeded(hashes: np.ndarray, found: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_seeds: np.ndarray) -> dict:
     """Give the words of the stretches between ``starts`` and ``ends``, and deal the seeds out to them in order."""
-    places = (firsts - np.repeat(starts, n_seeds)).astype(np.int32)
+    seeds, firsts, masks = np.ascontiguousarray(found)
+    fields = [seeds, (firsts - np.repeat(starts, n_seeds)).astype(np.int32), masks.astype(np.int32)]
     return {
         "words": _lists(hashes[ranges(starts, ends - starts)].view(np.int64), ends - starts),
-        "seeds": _lists(pa.StructArray.from_arrays([seeds, places], ["seed", "place"]), n_seeds),
+        "seeds": _lists(pa.StructArray.from_arrays(fields, ["seed", "place", "mask"]), n_seeds),
     }
 
 
@@ -130,12 +188,15 @@ def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
-def _seed_items(masks: Sequence[str], texts: list[str]) -> dict:
-    words = Words.of_letters(texts)
+def _seed_items(masks: Sequence[str], n_agreeing: int, texts: list[str]) -> dict:
+    """Give an item its spaced seeds or, if it is short, one seed of all its words."""
+    words = Words.of_letters(texts, split_spaceless=True)
     hashes = words.hashes()
-    seeds, firsts = _seeds(masks, words, hashes)
-    n_seeds = np.diff(np.searchsorted(firsts, words.offsets))
-    return _seeded(hashes, seeds, firsts, words.offsets[:-1], words.offsets[1:], n_seeds)
+    _, firsts, numbers = found = _seeds(_numbered(masks, n_agreeing), words, hashes)
+    lengths = words.counts[words.texts[firsts]]
+    found = found[:, np.where(lengths < n_agreeing, numbers == -lengths, numbers >= 0)]
+    n_seeds = np.diff(np.searchsorted(found[1], words.offsets))
+    return _seeded(hashes, found, words.offsets[:-1], words.offsets[1:], n_seeds)
 
 
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
@@ -148,11 +209,11 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     return seed_filter
 
 
-def _seed_stretches(masks: Sequence[str], window: int, seed_filter: np.ndarray, texts: list[str]) -> dict:
+def _seed_stretches(masks: Mapping[int, str], window: int, seed_filter: np.ndarray, texts: list[str]) -> dict:
     """Cut out a window's worth of words on both sides of every likely hit, and join the stretches that meet."""
-    words = Words.of_letters(texts)
+    words = Words.of_letters(texts, split_spaceless=True)
     hashes = words.hashes()
-    seeds, firsts = _seeds(masks, words, hashes, seed_filter)
+    _, firsts, _ = found = _seeds(masks, words, hashes, seed_filter)
     text = np.searchsorted(words.offsets, firsts, "right") - 1
     lows, highs = np.maximum(firsts - window, words.offsets[text]), np.minimum(firsts + window, words.offsets[text + 1])
     opens = lows >= np.concatenate([[0], highs[:-1]])
@@ -161,7 +222,7 @@ def _seed_stretches(masks: Sequence[str], window: int, seed_filter: np.ndarray,
     inside, origins = ranges(starts, ends - starts), np.repeat(words.text_offsets[rows], ends - starts)
     return {
         "row": rows,
-        **_seeded(hashes, seeds, firsts, starts, ends, np.diff(np.flatnonzero(opens), append=len(seeds))),
+        **_seeded(hashes, found, starts, ends, np.diff(np.flatnonzero(opens), append=len(firsts))),
         "starts": _lists((words.starts[inside] - origins).astype(np.int32), ends - starts),
         "ends": _lists((words.ends[inside] - origins).astype(np.int32), ends - starts),
     }

@@ -20,7 +20,7 @@ def overlap(text, item):
         for item_place in (i for i, other in enumerate(item_words) if other == word):
             agreeing[place - item_place].append(place)
     needed = min(11, len(item_words))
-    return needed >= 8 and any(b - a < 13 for same in agreeing.values() for a, b in zip(same, same[needed - 1 :]))
+    return any(b - a < 13 for same in agreeing.values() for a, b in zip(same, same[needed - 1 :]))
 
 
 def test_the_masks_are_lossless_and_others_are_refused(spark):
@@ -29,8 +29,9 @@ def test_the_masks_are_lossless_and_others_are_refused(spark):
         find_overlaps(table(spark, []), table(spark, [], ITEMS), substitutions=3)
 
 
-@pytest.mark.parametrize("filter_words, stretch_words", [(1, 5), (1 << 22, 2048)])
-def test_planted_passages_with_substitutions(spark, many_partitions, monkeypatch, filter_words, stretch_words):
+@pytest.mark.parametrize("filter_words, stretch_words, common", [(1, 5, 8), (1 << 22, 2048, 8), (1 << 22, 5, 0)])
+def test_planted_passages_with_substitutions(spark, many_partitions, monkeypatch, filter_words, stretch_words, common):
+    monkeypatch.setattr(decontamination, "_COMMON_SEED", common)
     monkeypatch.setattr(decontamination, "_STRETCH_WORDS", stretch_words)
     monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", filter_words)
     rng = random.Random(0)
@@ -73,6 +74,31 @@ def test_a_text_that_repeats_an_item_without_end(spark):
     assert_rows(marked, [(1, True, [7], 15)])
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Questions made up for the test.
+    chinese = "如果一列火车每小时行驶六十公里那么它在三个小时之内能够行驶多少公里"
+    items = ["Which river runs through the old capital?", chinese, "Zyxwort", "東京の人口"]
+    texts = [
+        "Quiz: which river runs through the OLD capital, and why?",
+        "Which river runs through the new capital?",
+        f"请回答：{chinese[:8]}某{chinese[9:20]}。",
+        "a zyxwort, no zyxworts",
+        "では東京の人口は",
+    ]
+    found = find_overlaps(table(spark, list(enumerate(texts))), table(spark, list(enumerate(items)), ITEMS))
+    assert_rows(found, [(0, 0, 6, 46, 7), (2, 1, 4, 24, 19), (3, 2, 2, 9, 1), (4, 3, 2, 7, 5)])
+
+
+def test_a_stock_phrase_pairs_no_clean_text_with_any_item(spark, monkeypatch):
+    verified, verify = [], decontamination._verified
+    monkeypatch.setattr(decontamination, "_verified", lambda rows, *rule: verified.append(rows) or verify(rows, *rule))
+    phrase = "which of the following statements is true about the"
+    items = [(n, f"{phrase} i{n} j{n} k{n} l{n} m{n}") for n in range(200)]
+    texts = [(n, f"a{n} {phrase} b{n} c{n} d{n} e{n}") for n in range(400)] + [(-1, f"{phrase} i7 other other l7")]
+    assert_rows(find_overlaps(table(spark, texts), table(spark, items, ITEMS)).select("doc_id", "item_id"), [(-1, 7)])
+    assert verified[0].count() == 1
+
+
 def test_empty_tables(spark):
     text = "a b c d e f g h"
     assert_rows(mark_contaminated(table(spark, [(1, text)]), table(spark, [], ITEMS)), [(1, False, [], 0)])
