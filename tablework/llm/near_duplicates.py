@@ -1,9 +1,12 @@
 """Near-duplicate texts by a chosen-path set similarity join (Christiani, Pagh and Sivertsen, ICDE 2018).
 
 1. Each text becomes a set of word shingles and a signature of minwise tokens. Equal sets go on as one.
-2. Independent trees branch the signatures by tokens that each node selects at random. A node that has become small
-   compares all its signatures; one that is still large at the last level is a crowd of similar texts and stays whole.
-3. What the nodes connect forms candidate groups. Only their texts are fetched and compared on their full sets.
+2. Independent trees branch the signatures by tokens that each node selects at random, as deep as it takes. A node that
+   has become small compares all its signatures. One whose members agree so well that branching hardly shrinks it is a
+   crowd, and is taken out whole.
+3. What the nodes connect forms candidate groups. Only their texts are fetched and compared on their full sets. Where
+   many of a group are close without being copies, such as pages of one template, they branch on by their rarest
+   shingles, which loses no link.
 
 Nodes and tiles emit at most one link for each member, never the pairs.
 """
@@ -15,11 +18,11 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.llm.text import Words, map_texts, ranges, run_bounds
@@ -29,10 +32,20 @@ from tablework.operators.joins import lookup
 from tablework.session import in_fewer_tasks, materialize
 
 N_TOKENS = 128
-LEVELS = 3
+
+# The ways down from a node at the first levels, which all texts pass, and at all deeper ones.
+_FIRST_WAYS, _DEEP_WAYS = (2, 2, 2), 3
+
+# After the first levels, a large node that still has more than one in so many of its parent's members is a crowd.
+_LEAST_SHRINKING = 4
+
+# Up to so many blocks of a crowd may meet all its others, which is less work than ranking its shingles.
+_FEW_OPEN_BLOCKS = 2
 
 _LINKS = "a bigint, b bigint"
 _CONFIRMED = f"{_LINKS}, is_settled boolean"
+# Rows that share an id may have different texts.
+_MEMBER = ["doc_id", "member"]
 _BLOCK_SHINGLES = 1 << 18
 _MATRIX_CELLS = 1 << 22
 
@@ -73,8 +86,7 @@ def near_duplicates(
     candidates = _candidates(sets.select("doc_id", "signature"), n_rows, threshold, recall, node_size)
     groups = connected_components(candidates, n_rows).toDF("doc_id", "group")
     members = _with_loads(groups.join(sets.select("doc_id", "n_shingles"), "doc_id"), n_rows, block_size)
-    confirm = partial(_confirm, shingle_words, Fraction(str(threshold)).limit_denominator(10**6))
-    links = _confirmed_links(documents, members, confirm)
+    links = _confirmed_links(documents, members, shingle_words, Fraction(str(threshold)).limit_denominator(10**6))
 
     components = connected_components(links.union(copies), n_rows).toDF("doc_id", "component_id")
     labelled = lookup(sketched.select("doc_id", "n_shingles"), components, ["doc_id"], "left")
@@ -99,50 +111,60 @@ def _sketch(shingle_words: int, texts: list[str]) -> dict:
 def tree_shape(threshold: float, recall: float) -> tuple[int, int]:
     """Choose the tokens that select a child, and the number of trees.
 
-    A node has two ways down. With this many tokens on each, a pair at the threshold stays together on one of them on
-    average, so its chance of reaching the last level is that of a branching process on the edge of dying out.
+    With this many tokens, a pair at the threshold stays together on every second way down. Its paths form a branching
+    process, which three ways keep alive at any depth with a chance that the loop converges to.
     """
     n_tokens = max(1, int(math.log(0.5) / math.log(min(threshold, 0.95))))
     survival = 1.0
-    for _ in range(LEVELS):
-        survival = 1 - (1 - survival * min(threshold, 0.95) ** n_tokens) ** 2
+    for n_ways in [*[_deep_ways(threshold)] * 100, *reversed(_FIRST_WAYS)]:
+        survival = 1 - (1 - survival * min(threshold, 0.95) ** n_tokens) ** n_ways
     return n_tokens, math.ceil(math.log(1 - recall) / math.log(1 - survival))
 
 
+def _deep_ways(threshold: float) -> int:
+    """Under a threshold of one half even a single token parts most pairs, and more ways make up for it."""
+    return math.ceil(_DEEP_WAYS / min(1, 2 * threshold))
+
+
 def _least_agreement(threshold: float, risk: float) -> int:
     """Count the tokens that a pair at the threshold has in common, with all but the given risk."""
     chances = (math.comb(N_TOKENS, n) * threshold**n * (1 - threshold) ** (N_TOKENS - n) for n in range(N_TOKENS + 1))
     return next(n for n, so_far in enumerate(accumulate(chances)) if so_far > risk)
 
 
-def _children(n_tokens: int) -> Column:
-    """Name the two nodes that a signature goes to from its ``node``."""
+def _children(n_tokens: int, n_ways: int) -> Column:
+    """Name the nodes that a signature goes to from its ``node``."""
 
-    def token(way: int, number: int) -> Column:
-        place = F.pmod(F.xxhash64("node", F.lit(way), F.lit(number)), F.lit(N_TOKENS)).cast("int")
-        return F.substring("signature", 2 * place + 1, 2)
+    def child(way: int) -> Column:
+        places = (F.expr(f"int(pmod(xxhash64(node, {way}, {number}), {N_TOKENS}))") for number in range(n_tokens))
+        return F.xxhash64("node", F.lit(way), *(F.substring("signature", 2 * place + 1, 2) for place in places))
 
-    return F.array(*(F.xxhash64("node", F.lit(way), *(token(way, n) for n in range(n_tokens))) for way in range(2)))
+    return F.array(*map(child, range(n_ways)))
 
 
 def _candidates(signatures: DataFrame, n_rows: int, threshold: float, recall: float, node_size: int) -> DataFrame:
     """Grow all trees a level at a time. Only ids and node names are shuffled to find out how large the nodes are."""
     n_tokens, n_trees = tree_shape(threshold, recall)
-    growing = signatures.withColumn("node", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n_trees))))
-    leaves, n_growing = [], n_rows * n_trees
-    for _ in range(LEVELS):
-        entries = growing.select("doc_id", F.explode(_children(n_tokens)).alias("node"))
+    roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n_trees)))
+    growing, n_growing, leaves, crowds = signatures.withColumn("node", roots), n_rows * n_trees, [], []
+    for depth, n_ways in enumerate(chain(_FIRST_WAYS, repeat(_deep_ways(threshold))), 1):
+        parent_size = [F.col("size").alias("parent_size")] if depth >= len(_FIRST_WAYS) else []
+        entries = growing.select("doc_id", *parent_size, F.explode(_children(n_tokens, n_ways)).alias("node"))
         nodes = entries.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("smallest"))
-        level = materialize(lookup(entries, nodes.where("size > 1"), ["node"]), "nodes", 2 * n_growing)
+        level = materialize(lookup(entries, nodes.where("size > 1"), ["node"]), "nodes", n_ways * n_growing)
         leaves.append(level.where(F.col("size") <= node_size).select("node", "doc_id"))
         large = level.where(F.col("size") > node_size)
+        if parent_size:
+            is_crowd = F.col("size") * _LEAST_SHRINKING > F.col("parent_size")
+            crowds.append(large.where(is_crowd).select("doc_id", "smallest"))
+            large = large.where(~is_crowd)
         if not (n_growing := large.count()):
             break
-        growing = in_fewer_tasks(large.select("node", "doc_id").join(signatures, "doc_id"), n_growing)
+        growing = in_fewer_tasks(large.select("node", "size", "doc_id").join(signatures, "doc_id"), n_growing)
 
     members = reduce(DataFrame.union, leaves).join(signatures, "doc_id")
     compare = partial(_compare_signatures, _least_agreement(threshold, (1 - recall) / 10))
-    return map_groups(members, ["node"], compare, _LINKS).union(large.select("doc_id", "smallest"))
+    return reduce(DataFrame.union, crowds, map_groups(members, ["node"], compare, _LINKS))
 
 
 def _compare_signatures(least: int, nodes: pa.Table, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -167,34 +189,91 @@ def _with_loads(members: DataFrame, n_rows: int, block_size: int) -> DataFrame:
     return materialize(lookup(members, blocks, ["group"]), "members", n_rows)
 
 
-def _confirmed_links(documents: DataFrame, members: DataFrame, confirm: partial) -> DataFrame:
+def _confirmed_links(documents: DataFrame, members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Link the members of each candidate group exactly.
 
     First all blocks meet their group's first block. That finishes a small group. In a large one it settles, at linear
-    cost, every member that joins the first block's largest component. Only the others then have to meet every block.
+    cost, every member that joins the first block's largest component. Only the others, which stay *open*, then have to
+    meet everyone: in the whole group or, where that sends fewer texts, in the nodes of their rarest shingles.
     """
+    confirm = partial(_confirm, shingle_words, threshold)
     texts = materialize(lookup(documents, members, ["doc_id"], measure=True), "texts")
-    spread = F.xxhash64("doc_id")
-    first_pass = texts.drop("load").withColumns({"block": F.pmod(spread, "n_blocks"), "n_open": F.lit(1)})
+    first_pass = texts.drop("load").withColumns({"block": F.pmod(F.xxhash64("doc_id"), "n_blocks"), "n_open": F.lit(1)})
     links = materialize(map_tiles(first_pass, confirm, _CONFIRMED), "links")
     if not (n_crowded := members.where("n_blocks > 1").count()):
         return links.select("a", "b")
 
     settled = links.where("is_settled").select(F.col("a").alias("doc_id"), "is_settled").distinct()
-    crowded = texts.where("n_blocks > 1").drop("n_blocks").join(settled, "doc_id", "left")
-    crowded = materialize(crowded.fillna({"is_settled": False}), "crowds", n_crowded)
-    layouts = crowded.groupBy("group").agg(
-        F.expr("ceil(sum(IF(is_settled, 0, load))) AS n_open"),
-        F.expr("ceil(sum(IF(is_settled, load, 0))) AS n_settled"),
-    )
-    n_open, n_settled = F.col("n_open"), F.col("n_settled")
-    block = F.when(F.col("is_settled"), n_open + F.pmod(spread, n_settled)).otherwise(F.pmod(spread, n_open))
-    second_pass = lookup(crowded, layouts.where(n_open > 0), ["group"]).select(
-        "doc_id", "text", "group", block.alias("block"), n_open, (n_open + n_settled).alias("n_blocks")
+    crowded = texts.where("n_blocks > 1").join(settled, "doc_id", "left")
+    crowded = crowded.select("doc_id", "text", "group", "load", F.isnull("is_settled").alias("is_open"))
+    crowded = materialize(crowded, "crowds", n_crowded)
+    if not (loose := _layouts(crowded).where(F.col("n_open") > _FEW_OPEN_BLOCKS)).isEmpty():
+        crowded = _regrouped(crowded, loose, shingle_words, threshold)
+
+    spread, n_open, n_closed = F.xxhash64("doc_id"), F.col("n_open"), F.col("n_closed")
+    block = F.when(F.col("is_open"), F.pmod(spread, n_open)).otherwise(n_open + F.pmod(spread, n_closed))
+    second_pass = lookup(crowded, _layouts(crowded).where(n_open > 0), ["group"]).select(
+        "doc_id", "text", "group", block.alias("block"), n_open, (n_open + n_closed).alias("n_blocks")
     )
     return links.union(map_tiles(second_pass, confirm, _CONFIRMED)).select("a", "b")
 
 
+def _layouts(members: DataFrame, *more_keys: str) -> DataFrame:
+    """Count each group's blocks of open and of closed members, and the ``cost``: the texts that its tiles take."""
+    blocks = members.groupBy("group", *more_keys).agg(
+        F.expr("ceil(sum(IF(is_open, load, 0))) AS n_open"),
+        F.expr("ceil(sum(IF(is_open, 0, load))) AS n_closed"),
+        F.expr("struct(count(*) AS all, count_if(is_open) AS open) AS rows"),
+    )
+    return blocks.withColumn("cost", F.expr("double(rows.all) * n_open + double(rows.open) * n_closed")).drop("rows")
+
+
+def _regrouped(crowded: DataFrame, loose: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """Replace each of the ``loose`` groups by the nodes of its rarest shingles, unless those would cost more."""
+    texts = lookup(crowded, loose.select("group"), ["group"], "semi").withColumnRenamed("group", "crowd")
+    texts = materialize(texts.withColumn("member", F.xxhash64("doc_id", "text")).distinct(), "texts")
+    nodes = _rare_nodes(texts, shingle_words, threshold)
+    costs = _layouts(nodes, "crowd").groupBy("crowd").agg(F.sum("cost").alias("in_nodes"))
+    compared = loose.withColumnRenamed("group", "crowd").join(costs, "crowd", "left")
+    split = materialize(compared.where("zeroifnull(in_nodes) < cost").select("crowd"), "crowds")
+    in_nodes = lookup(nodes, split, ["crowd"], "semi").join(texts.select(*_MEMBER, "text"), _MEMBER)
+    return lookup(crowded, split.toDF("group"), ["group"], "anti").unionByName(in_nodes.select(*crowded.columns))
+
+
+def _rare_nodes(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """Give each member a ``group`` for every rare shingle that it shares (Xiao, Wang, Lin and Yu, WWW 2008).
+
+    With a crowd's shingles in one order, two linked sets share one from the first 1 - t of each, and from the first
+    (1 - t) / (1 + t) of the smaller. So a node need only compare the members that have its shingle that early with all,
+    or the open ones with all, whichever are fewer.
+    """
+    described = ["crowd", *_MEMBER, "load", "is_open"]
+    listed = map_texts(texts, partial(_list_shingles, shingle_words), "shingle bigint, size bigint", described)
+    shingles = materialize(listed.withColumn("group", F.xxhash64("crowd", "shingle")).drop("shingle"), "shingles")
+    counted = lookup(shingles, shingles.groupBy("group").count(), ["group"])
+    n_from_here = F.row_number().over(Window.partitionBy(*_MEMBER).orderBy(F.desc("count"), "group"))
+
+    def leaves(share: Fraction) -> Column:
+        return F.col("n_from_here").cast("bigint") * share.denominator >= F.col("size") * share.numerator
+
+    rare = counted.withColumn("n_from_here", n_from_here).where(leaves(threshold) & (F.col("count") > 1))
+    rare = materialize(rare.select(*described, "group", leaves(2 * threshold / (1 + threshold)).alias("is_early")))
+    nodes = rare.groupBy("group").agg(
+        F.expr("count_if(is_early) < count_if(is_open) AS by_earliness"),
+        F.expr("struct(count(*) AS size, min(member) AS least, bit_xor(xxhash64(member, is_early)) AS all) AS roster"),
+    )
+    # Near copies share many rare shingles. Of nodes with the same members, one is enough.
+    distinct = nodes.where("roster.size > 1").groupBy("roster", "by_earliness").agg(F.min("group").alias("group"))
+    seated = lookup(rare, distinct.drop("roster"), ["group"])
+    return materialize(seated.withColumn("is_open", F.expr("IF(by_earliness, is_early, is_open)")), "nodes")
+
+
+def _list_shingles(shingle_words: int, texts: list[str]) -> dict:
+    shingles, offsets = Words.between_spaces(texts).shingles(shingle_words)
+    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    return {"row": rows, "shingle": shingles.view(np.int64), "size": np.diff(offsets)[rows]}
+
+
 def _confirm(shingle_words: int, threshold: Fraction, tiles: pa.Table, bounds: np.ndarray) -> Iterator[tuple]:
     """Link each member to the smallest id that the tile connects it to, and tell whether that settles it.
 

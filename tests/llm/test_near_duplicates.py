@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tablework.llm import jobs
+from tablework.llm import near_duplicates as module
 from tablework.llm.near_duplicates import near_duplicates, tree_shape
 from tests.llm.corpus import components, edited, prose, read_rows, shingle_set, table
 from tests.support.tables import assert_rows
@@ -38,6 +39,37 @@ def test_a_crowd_a_chain_and_a_shared_passage_in_nodes_and_blocks_too_small_for_
     assert_rows(near_duplicates(table(spark, rows), node_size=8, block_size=16), expected)
 
 
+def test_pages_of_one_template_cost_in_proportion_to_their_number(spark, monkeypatch):
+    def counting(members, *given):
+        n_sent[-1] += members.selectExpr("zeroifnull(sum(IF(block < n_open, n_blocks, n_open)))").first()[0]
+        return map_tiles(members, *given)
+
+    rng, n_sent, map_tiles = random.Random(3), [], module.map_tiles
+    monkeypatch.setattr(module, "map_tiles", counting)
+    template = prose(rng, 160)
+    for n_pages in (400, 800):
+        texts = [f"{template} {prose(rng, rng.randint(28, 40))}" for _ in range(n_pages)]
+        rows = list(enumerate(texts + [edited(rng, text, 3) for text in texts[::10]]))
+        n_sent.append(0)
+        assert_rows(near_duplicates(table(spark, rows), node_size=16, block_size=32), by_brute_force(rows, 5))
+    assert n_sent[1] < 2.3 * n_sent[0] and n_sent[1] < 3 * len(rows)
+
+
+def test_pairs_right_at_the_threshold_are_found_even_deep_in_the_trees(spark):
+    rng = random.Random(4)
+    footers = [prose(rng, 70) for _ in range(2)]
+    # Each has 100 shingles, and its partner 80 of them.
+    texts = [f"{footers[n % 2]} {' '.join(f'w{n}x{place}' for place in range(34))}".split() for n in range(600)]
+    rows = [(2 * n + cut // 20, " ".join(words[cut:])) for n, words in enumerate(texts) for cut in (0, 20)]
+    found = near_duplicates(table(spark, rows), node_size=4)
+    assert found.where("component_id != doc_id - doc_id % 2").count() <= 3
+
+
+def test_words_that_defeat_polynomial_hashes_stay_apart(spark):
+    rows = [(n, "".join(letters[i.bit_count() & 1] for i in range(1024))) for n, letters in enumerate(["ab", "ba"])]
+    assert_rows(near_duplicates(table(spark, rows)), [(0, 1, 0, True), (1, 1, 1, True)])
+
+
 def test_odd_rows(spark):
     rng, letters = random.Random(2), "a b c d e f g h i"
     long = prose(rng, 200_000)
@@ -57,6 +89,6 @@ def test_no_rows(spark):
 
 
 def test_a_higher_recall_takes_more_trees(spark):
-    assert tree_shape(0.8, 0.9) == (3, 3) and tree_shape(0.8, 0.999) == (3, 9)
+    assert tree_shape(0.8, 0.9) == (3, 4) and tree_shape(0.8, 0.999) == (3, 11)
     with pytest.raises(ValueError, match="recall"):
         near_duplicates(table(spark, []), recall=1)
