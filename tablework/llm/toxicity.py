@@ -8,11 +8,12 @@ PNAS 1990), which says which segments are significant in a text of that length.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,10 @@ _MARKER_PRIOR = (9.0, 1.0)
 _MARKER_SHARE = 1e-3
 _NEUTRAL_WEIGHT = 20.0
 
-_LEAST_SCORE = 0.25
+# A token scores only if more than one toxic text has it, and its log-odds reach this.
+_LEAST_VOTES, _LEAST_SCORE = 1.5, 0.25
+
+_MOST_NEWTON_STEPS = 1000
 _FILTER_SLOTS = 1 << 20
 _N_MARKS = 9
 
@@ -63,14 +67,12 @@ class ToxicityModel:
         return math.log1p(sum(max(0.0, self.evidence(score, n_words)) for score in segment_scores))
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000, lexicon_size: int = 100_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 40_000) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` (``doc_id``, ``label``) marks as toxic or clean.
 
-    A token counts once for each text, and copies and near copies of a text share one vote. The ``lexicon_size`` most
-    telling tokens are kept. The calibration scores each example as if it had been left out. Without examples of both
-    kinds no word scores, and every text gets the smoothed share of toxic examples; 0.25 if there are none at all.
+    A token counts once for each text, and copies and near copies of a text share one vote. Every token that scores is
+    kept, so the examples alone bound the model. The calibration scores each example as if it had been left out. Without
+    examples of both kinds no word scores, and every text gets the smoothed share of toxic ones; 0.25 without any.
     """
     examples = _weighted(materialize(labelled_texts(documents, labels, max_examples), "examples"))
     counted = map_texts(examples, _count_tokens, "token bigint, toxic double, clean double", [], ["label", "weight"])
@@ -79,8 +81,8 @@ def fit_toxicity(
     n_toxic, n_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     share = ((n_toxic or 0) + 1) / ((n_toxic or 0) + (n_clean or 0) + 2)
 
-    telling = counts.where(F.lit(bool(n_clean)) & (F.col("toxic") > 1.5) & (F.col("toxic") > (F.col("clean") - 1) / 2))
-    lexicon = telling.orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "token").limit(lexicon_size).toArrow()
+    attested = counts.where(F.lit(bool(n_clean)) & (F.col("toxic") > _LEAST_VOTES))
+    lexicon = attested.mapInArrow(partial(_scoring_tokens, share), counts.schema).toArrow()
     tokens, toxic, clean = (column.to_numpy() for column in lexicon.sort_by("token").columns)
 
     def model_of(toxic_counts: np.ndarray, clean_counts: np.ndarray) -> ToxicityModel:
@@ -206,6 +208,14 @@ def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     return is_marker * np.log((toxic + _MARKER_PRIOR[0]) / (clean + _MARKER_PRIOR[1]) * (1 - share) / share)
 
 
+def _scoring_tokens(share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the counted tokens that score, or that would if one clean example were left out."""
+    for batch in batches:
+        toxic, clean = batch["toxic"].to_numpy(), batch["clean"].to_numpy()
+        best = np.maximum(_log_odds(toxic, clean, share), _log_odds(toxic, np.maximum(clean - 1, 0), share))
+        yield batch.filter(best >= _LEAST_SCORE)
+
+
 def _segments_left_out(models: list[ToxicityModel], texts: list[str], labels: np.ndarray) -> dict:
     words = Words.of_letters(texts)
     found = [_segments(model, words) for model in models]
@@ -226,14 +236,16 @@ def _calibrated(model: ToxicityModel, examples: dict[str, list]) -> ToxicityMode
     # Two imagined examples without evidence, and a light penalty on the slope, do the same for Newton's method.
     x = np.column_stack([np.ones(len(strengths) + 2), [*strengths, 0, 0]])
     y, weights, penalty = np.append(labels, [0, 1]), np.append(weights, [0.75, 0.25]), np.diag([0, 0.05])
-    fitted, step = np.zeros(2), np.ones(2)
-    while np.abs(step).max() > 1e-8:
+    fitted = np.zeros(2)
+    for _ in range(_MOST_NEWTON_STEPS):
         p = _logistic(x @ fitted)
         curvature = (x.T * weights * p * (1 - p)) @ x + penalty
         step = np.linalg.solve(curvature, x.T @ (weights * (y - p)) - penalty @ fitted)
         # Shortened so, a step always lowers the logistic loss (Sun and Tran-Dinh, Mathematical Programming 2019).
         reach = max(np.abs(x @ step).max(), 1e-12)
         fitted += step * math.log1p(reach) / reach
+        if np.abs(step).max() <= 1e-8:
+            break
     return replace(model, intercept=float(fitted[0]), slope=max(0.0, float(fitted[1])))
 
 

@@ -50,7 +50,9 @@ def test_a_stage_on_odd_rows_and_on_none(spark, folder, name, given, kept):
     assert STAGES[name](spark, table(spark, [], SCHEMA), folder).collect() == []
 
 
-def test_the_last_stage_on_no_rows(spark, folder):
+def test_the_last_stage_on_odd_rows_and_on_none(spark, folder):
+    reader, encoded = jobs.piece_vocabulary().reader, STAGES["sentencepiece"](spark, table(spark, ODD), folder)
+    assert_rows([(row.doc_id, reader.decode(row.ids)) for row in encoded.collect()], [(i, t or "") for i, t in ODD])
     assert STAGES["sentencepiece"](spark, table(spark, [], SCHEMA), folder).collect() == []
 
 
