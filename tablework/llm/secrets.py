@@ -7,6 +7,7 @@ as Spark SQL expressions.
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import json
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablework.functions.arrays import let
 from tablework.operators.joins import lookup
 from tablework.storage.store import Store
 
@@ -49,13 +51,14 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
-# Besides those: PEM private keys, GitHub tokens, JSON web tokens, and passwords inside addresses.
+# Besides those: PEM private keys, GitHub tokens, JSON web tokens, and passwords inside addresses. All may be of any
+# length. None can start again within a run that it has passed over, which keeps the scan linear.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,31}-----)?"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]*+-----)?"),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("web_token", r"eyJ[\w-]{8,2048}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]{1,256}:([^\s/@]{3,256})(?=@)", 1),
+    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
+    Rule("url_password", r"://[^\s/:@]*+:([^\s/@]{3,}+)(?=@)", 1),
 )
 
 
@@ -110,8 +113,18 @@ def redacted(text: Column, findings: Column, placeholder: str = "[REDACTED]") ->
     # Sorted apart from each other, an end and the next start enclose a stretch that no finding covers, or cross.
     afters = F.array_prepend(F.sort_array(findings["end"]), 0)
     befores = F.array_append(F.sort_array(findings["start"]), F.length(text))
-    clear = F.zip_with(afters, befores, lambda start, end: F.when(start <= end, text.substr(start + 1, end - start)))
-    return F.when(F.size(findings) > 0, F.array_join(clear, placeholder)).otherwise(text)
+
+    def clear_stretches(wide: Column) -> Column:
+        """Cut at four bytes a character, since cutting the text itself would walk it from its start every time."""
+
+        def stretch(start: Column, end: Column) -> Column:
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            return F.when(start <= end, F.decode(marked, "UTF-32"))
+
+        return F.zip_with(afters, befores, stretch)
+
+    masked = F.array_join(let(F.encode(text, "UTF-32"), clear_stretches), placeholder)
+    return F.when(F.size(findings) > 0, masked).otherwise(text)
 
 
 def _blob_id() -> Column:
