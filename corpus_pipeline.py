@@ -49,7 +49,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and bring ``n_chars`` up to date. All rows stay, the others unchanged."""
+    """Replace every secret by a placeholder and bring ``n_chars`` up to date. All rows stay, the others unchanged.
+
+    Secrets that overlap or start at the same place share one placeholder, and repeated rows are all masked alike.
+    """
     docs = _documents(docs)
     masked = secrets.scan_secrets(docs).withColumn("text", secrets.redacted(F.col("text"), F.col("findings")))
     if "n_chars" in docs.columns:
@@ -58,7 +61,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's best segmentations into pieces, and whether the best one decodes to its text."""
+    """Give every row's best segmentations into pieces, and whether the best one decodes to its text.
+
+    Each row stands alone, so repeated rows all come back, and segmentations that tie are in the same order in each.
+    """
     return pieces.encode_pieces(spread(_documents(docs), "doc_id"), jobs.piece_vocabulary())
 
 
