@@ -30,6 +30,9 @@ from tablework.session import materialize
 _ROTATED_CELLS = 1 << 18
 _TRIAL_PAIRS = 4000
 
+# Vectors are padded to a power of two from the first of these on. Beyond the second they are projected down to it.
+_LEAST_WIDTH, _MOST_HASHED = 32, 512
+
 # Stands for a bucket in which a vector meets no other.
 _UNSHARED = 0
 
@@ -38,7 +41,7 @@ _ENTRIES = "vec_id bigint, slot int, group bigint, place int"
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """``n_tables`` independent tables over vectors padded to ``width``, a power of two."""
+    """``n_tables`` independent tables over vectors padded or projected to ``width``, a power of two."""
 
     width: int
     n_hashes: int
@@ -46,12 +49,12 @@ class CrossPolytopeHash:
     n_tables: int = 1
 
     @classmethod
-    def tuned(cls, dimension: int, n_vectors: int, threshold: float, recall: float, n_probes: int) -> CrossPolytopeHash:
+    def tuned(cls, width: int, n_vectors: int, threshold: float, recall: float, n_probes: int) -> CrossPolytopeHash:
         """Take enough hashes that chance seldom fills a bucket, and enough tables to reach the recall.
 
         How often one table finds a pair at the threshold is measured on random pairs at exactly that angle.
         """
-        width = max(1 << (dimension - 1).bit_length(), 32)
+        width = min(width, _MOST_HASHED)
         table = cls(width, max(1, math.ceil(math.log(n_vectors * n_probes + 1, 2 * width))), n_probes)
         one, aside = _unit(np.random.default_rng(1).normal(size=(2, _TRIAL_PAIRS, width)))
         aside = _unit(aside - one * (one * aside).sum(axis=1, keepdims=True))
@@ -63,7 +66,7 @@ class CrossPolytopeHash:
     def buckets(self, vectors: np.ndarray, scopes: np.ndarray) -> np.ndarray:
         """Name the buckets of unit vectors by vector, table and probe, the home first. Scopes never share a bucket."""
         signs = np.random.default_rng(0).choice(np.float32([-1, 1]), (3, self.width, self.n_tables, self.n_hashes, 1))
-        step = max(1, _ROTATED_CELLS // signs[0].size)
+        vectors, step = self._projected(vectors), max(1, _ROTATED_CELLS // signs[0].size)
         names = []
         for start in range(0, len(vectors), step):
             rotated = vectors[start : start + step].T.astype(np.float32)[:, None, None, :]
@@ -74,6 +77,15 @@ class CrossPolytopeHash:
         scoped = scramble(scopes.astype(np.uint64)[:, None] * np.uint64(HASH_BASE) + tables)
         return scramble(np.concatenate(names) + scoped[:, :, None]).view(np.int64)
 
+    def _projected(self, vectors: np.ndarray) -> np.ndarray:
+        """Keep the first coordinates of longer vectors, after rotations that spread each evenly over all of them."""
+        if vectors.shape[1] == self.width:
+            return vectors
+        rotated = vectors.T
+        for flips in np.random.default_rng(2).choice([-1.0, 1.0], (2, len(rotated), 1)):
+            rotated = hadamard(rotated * flips)
+        return rotated[: self.width].T
+
     def _probes(self, rotations: np.ndarray) -> np.ndarray:
         """Keep, hash by hash, the choices of axes that fall least short of the nearest ones."""
         costs = np.zeros((*rotations.shape[1:3], 1), np.float32)
@@ -89,6 +101,10 @@ class CrossPolytopeHash:
         return names
 
 
+# The hashing of the vectors that are padded to each width.
+Hashings = dict[int, CrossPolytopeHash]
+
+
 def hadamard(values: np.ndarray) -> np.ndarray:
     """Apply the fast Walsh-Hadamard transform along the first axis, whose length is a power of two."""
     result, half = np.divide(values, math.sqrt(len(values)), order="C"), len(values) // 2
@@ -110,8 +126,9 @@ def near_duplicate_vectors(
     threshold is found with a probability of about ``recall``, and closer pairs more surely.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and so does a row
-    without a label or id; all these are kept. Vectors of different lengths are never linked. Rows that share an id are
-    one vector: that with the least digest. Other columns are ignored, and no rows give no rows.
+    without a label or id; all these are kept. Vectors of different lengths are never linked, and a very long one costs
+    the others nothing. Rows that share an id are one vector: that with the least digest. Other columns are ignored, and
+    no rows give no rows.
     """
     if not 0 < threshold < 1 or not 0 < recall < 1 or not 1 <= n_probes <= 32:
         raise ValueError("threshold and recall must lie between 0 and 1, and n_probes from 1 to 32")
@@ -130,10 +147,11 @@ def near_duplicate_vectors(
     distinct = usable.join(members.where("vec_id = original"), identity).dropDuplicates(identity)
     scope = F.xxhash64("label", F.size("embedding")).alias("scope")
     distinct = materialize(distinct.select("vec_id", "weight", "embedding", scope), "vectors")
-    n_vectors, dimension = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    hashing = CrossPolytopeHash.tuned(dimension or 1, n_vectors, threshold, recall, n_probes)
+    width = F.expr(f"shiftleft(1L, length(bin(greatest(size(embedding), {_LEAST_WIDTH}) - 1)))")
+    counts = distinct.groupBy(width).count().where("count > 1").collect()
+    hashings = {width: CrossPolytopeHash.tuned(width, n, threshold, recall, n_probes) for width, n in counts}
 
-    found = materialize(_compare_buckets(distinct, hashing, threshold, block_size), "links")
+    found = materialize(_compare_buckets(distinct, hashings, n_probes, threshold, block_size), "links")
     components = connected_components(found.selectExpr("vec_id AS a", "root AS b")).toDF("original", "component")
     totals = found.groupBy(F.col("vec_id").alias("original")).agg(F.sum("n_links").alias("n_others"))
     linked = lookup(members.drop("digest"), totals.join(components, "original"), ["original"], "left")
@@ -181,10 +199,19 @@ def _visits(visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
     return (visitors == residents[:, :1]).any(axis=1) & (residents[:, 0] != _UNSHARED)
 
 
-def _entries(hashing: CrossPolytopeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_width(hashings: Hashings, rows: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+    """Split rows by the width that their vectors are padded to, and give each part its hashing and unit vectors."""
+    lengths = np.maximum(pc.list_value_length(rows["embedding"]).to_numpy(), _LEAST_WIDTH)
+    for width, hashing in hashings.items():
+        if (fits := (lengths <= width) & (2 * lengths > width)).any():
+            part = rows if fits.all() else rows.filter(fits)
+            yield part, hashing, _unit(_padded(part["embedding"], width))
+
+
+def _entries(hashings: Hashings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List each vector's buckets, and its ``place`` from 1 among those of the batch in the same one; 0 if alone."""
-    for batch in filter(len, batches):
-        names = hashing.buckets(_unit(_padded(batch["embedding"], hashing.width)), batch["scope"].to_numpy())
+    for batch, hashing, vectors in (part for whole in batches for part in _by_width(hashings, whole)):
+        names = hashing.buckets(vectors, batch["scope"].to_numpy())
         order = np.argsort(names, axis=None)
         groups, (rows, slots) = names.ravel()[order], np.divmod(order, names[0].size)
         sizes = np.diff(run_bounds(groups))
@@ -193,21 +220,23 @@ def _entries(hashing: CrossPolytopeHash, batches: Iterator[pa.RecordBatch]) -> I
         yield pa.record_batch(columns, ["vec_id", "slot", "group", "place"])
 
 
-def _shared_entries(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
+def _shared_entries(vectors: DataFrame, hashings: Hashings) -> DataFrame:
     """Keep the entries of buckets that have several, in one shuffle.
 
     An entry that is alone in its batch only has to meet the first of every other batch to find that out. So a task
     gets a bucket's entries like partial aggregates, at most one from each batch, however many the bucket has.
     """
-    entries = vectors.select("vec_id", "embedding", "scope").mapInArrow(partial(_entries, hashing), _ENTRIES)
+    entries = vectors.select("vec_id", "embedding", "scope").mapInArrow(partial(_entries, hashings), _ENTRIES)
     n_met = F.count("*").over(Window.partitionBy("group", F.greatest("place", F.lit(1))))
     return entries.withColumn("n_met", n_met).where("place > 0 OR n_met > 1").select("vec_id", "slot", "group")
 
 
-def _compare_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, threshold: float, block_size: int) -> DataFrame:
+def _compare_buckets(
+    vectors: DataFrame, hashings: Hashings, n_probes: int, threshold: float, block_size: int
+) -> DataFrame:
     """Send vectors only to buckets where they meet another. Large ones get blocks of residents and of visitors."""
-    is_home = F.col("slot") % hashing.n_probes == 0
-    entries = materialize(_shared_entries(vectors, hashing), "entries")
+    is_home = F.col("slot") % n_probes == 0
+    entries = materialize(_shared_entries(vectors, hashings), "entries")
     is_large = F.col("size") > block_size
     layouts = _without_repeats(entries, is_home).select(
         "group",
@@ -221,9 +250,9 @@ def _compare_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, threshold:
     seated = lookup(entries, layouts, ["group"]).groupBy("vec_id").agg(F.collect_list(seat).alias("seats"))
 
     # A bucket has to know where its vectors met others before, but nothing about later tables.
-    slots = F.sequence(F.lit(0), F.lit(hashing.n_tables * hashing.n_probes - 1))
+    slots = F.sequence(F.lit(0), F.array_max("seats.slot") + n_probes)
     buckets = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("group_at", slot), F.lit(_UNSHARED)))
-    so_far = F.slice("buckets", 1, F.col("slot") - F.col("slot") % hashing.n_probes + hashing.n_probes)
+    so_far = F.slice("buckets", 1, F.col("slot") - F.col("slot") % n_probes + n_probes)
     members = (
         seated.withColumn("group_at", F.map_from_arrays("seats.slot", "seats.group"))
         .withColumn("buckets", buckets)
@@ -231,7 +260,7 @@ def _compare_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, threshold:
         .select("vec_id", "weight", "embedding", "buckets", F.inline("seats"))
         .withColumn("buckets", so_far)
     )
-    return map_tiles(members, partial(_compare, hashing, threshold), "vec_id bigint, n_links bigint, root bigint")
+    return map_tiles(members, partial(_compare, hashings, threshold), "vec_id bigint, n_links bigint, root bigint")
 
 
 def _without_repeats(entries: DataFrame, is_home: Column) -> DataFrame:
@@ -245,9 +274,13 @@ def _without_repeats(entries: DataFrame, is_home: Column) -> DataFrame:
     return rosters.where("n_home > 0").groupBy("roster", "n_home", "size").agg(F.min_by("group", "slot").alias("group"))
 
 
-def _compare(hashing: CrossPolytopeHash, threshold: float, tiles: pa.Table, bounds: np.ndarray) -> Iterator[tuple]:
+def _compare(hashings: Hashings, threshold: float, tiles: pa.Table, _bounds: np.ndarray) -> Iterator[tuple]:
+    return (_count_links(*part, threshold) for part in _by_width(hashings, tiles))
+
+
+def _count_links(tiles: pa.Table, hashing: CrossPolytopeHash, vectors: np.ndarray, threshold: float) -> tuple:
     """Give each linked vector the weight of its links here, and the smallest id that they connect it to."""
-    vectors, pairs = _unit(_padded(tiles["embedding"], hashing.width)), [np.zeros((2, 0), np.int64)]
+    bounds, pairs = run_bounds(tiles["group"].to_numpy(), tiles["tile"].to_numpy()), [np.zeros((2, 0), np.int64)]
     ids, weights, slots = (tiles[name].to_numpy() for name in ("vec_id", "weight", "slot"))
     buckets = _padded(tiles["buckets"], hashing.n_tables * hashing.n_probes).reshape(len(ids), hashing.n_tables, -1)
     for left, right in tile_sides(tiles, bounds):
@@ -259,7 +292,7 @@ def _compare(hashing: CrossPolytopeHash, threshold: float, tiles: pa.Table, boun
     n_links = np.zeros(len(nodes), np.int64)
     np.add.at(n_links, node_of_row[np.concatenate([a, b])], weights[np.concatenate([b, a])])
     roots = nodes[smallest_connected(len(nodes), node_of_row[a], node_of_row[b])]
-    yield nodes[n_links > 0], n_links[n_links > 0], roots[n_links > 0]
+    return nodes[n_links > 0], n_links[n_links > 0], roots[n_links > 0]
 
 
 def _first_meetings(pairs: np.ndarray, ids: np.ndarray, slots: np.ndarray, buckets: np.ndarray) -> np.ndarray:

@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
-from tablework.llm import embeddings
+from tablework.llm import embeddings, jobs
 from tablework.llm.embeddings import hadamard, near_duplicate_vectors
 from tablework.llm.tiles import map_tiles
 from tablework.session import overridden
-from tests.llm.corpus import components, table
+from tests.llm.corpus import components, read_rows, table, write_table
 from tests.support.tables import assert_rows
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -85,6 +86,31 @@ def test_different_vectors_under_one_id_count_once(spark):
     assert_rows(near_duplicate_vectors(table(spark, rows, SCHEMA)), expected)
 
 
+def test_very_long_vectors_link_with_each_other_and_leave_the_others_hashing_alone(spark, monkeypatch):
+    tuned, compare = [], embeddings._compare_buckets
+    monkeypatch.setattr(embeddings, "_compare_buckets", lambda *given: tuned.append(given[1]) or compare(*given))
+    rng = np.random.default_rng(4)
+    firsts = [rng.normal(size=size) for size in (64, 100_000)]
+    vectors = [*firsts, *(at_cosine(rng, first, 0.96) for first in firsts), rng.normal(size=4097)]
+    found = near_duplicate_vectors(table(spark, [(i, vector.tolist(), 0) for i, vector in enumerate(vectors)], SCHEMA))
+    assert_rows(found, [(0, 1, 0, True), (1, 1, 1, True), (2, 1, 0, False), (3, 1, 1, False), (4, 0, 4, True)])
+    assert tuned[0][64] == embeddings.CrossPolytopeHash.tuned(64, 2, 0.93, 0.999, 4)
+    assert sorted(hashing.width for hashing in tuned[0].values()) == [64, 512]
+
+
+def test_the_job_on_sample_vectors_with_planted_neighbours(spark, small, tmp_path):
+    rng, given = np.random.default_rng(5), read_rows(small, "embeddings", "embedding", "label")
+    planted = [(at_cosine(rng, np.array(vector), rng.uniform(0.95, 1)), label) for vector, label in given[:40] * 2]
+    rows = [(i, np.float32(vector), label) for i, (vector, label) in enumerate(given + planted)]
+    write_table(tmp_path, "embeddings", rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()), label=pa.int32())
+    ids, vectors, labels = zip(*rows)
+    units = np.array(vectors, float) / np.linalg.norm(np.array(vectors, float), axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & np.equal.outer(labels, labels)
+    smallest = components(ids, lambda a, b: linked[a, b])
+    expected = [(i, int(linked[i].sum()) - 1, smallest[i], smallest[i] == i) for i in ids]
+    assert_rows(jobs.embedding_duplicates(spark, str(tmp_path)), expected)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     lonely = [(10 + i, vector, 1) for i, vector in enumerate(unusable * 2)]
