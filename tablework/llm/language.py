@@ -1,9 +1,9 @@
 """The language of web pages, by Bayes' rule over their text, their markup and their address.
 
 A naive Bayes model of character n-grams gives the likelihood of the visible text. What that says about all pages is
-summed by declared language and by host, domain and address suffix. The first sums tell how far a declaration can be
+summed by declared language and by host and every domain above it. The first sums tell how far a declaration can be
 trusted. The others give a prior in which each level is smoothed towards the one above, so that a new host inherits from
-its domain and a new domain from its suffix. A long text outweighs both; a short or empty one is decided by them.
+the nearest domain that has pages. A long text outweighs both; a short or empty one is decided by them.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ SUFFIX_LANGUAGES = {
 
 _GRAM_LENGTH = 3
 _BUCKET_BITS = 16
+_LONGEST_HOST_NAME = 253
+
+# The model takes 256 KB for each language. More labels than this are hardly languages.
+_MOST_LANGUAGES = 1000
 
 # Naive Bayes counts each character once in every n-gram that it is part of, which this takes back.
 _TEXT_WEIGHT = 1 / sum(range(1, _GRAM_LENGTH + 1))
@@ -64,7 +68,9 @@ def fit_languages(documents: DataFrame, examples_per_language: int = 5000) -> La
     Rows without a language are ignored. With none left, the model knows only ``und``, undetermined.
     """
     labelled = documents.select(F.lower("lang").alias("lang"), "text").where("lang IS NOT NULL")
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").collect()) or {UNDETERMINED: 1}
+    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(_MOST_LANGUAGES + 1)) or {UNDETERMINED: 1}
+    if len(sizes) > _MOST_LANGUAGES:
+        raise ValueError(f"The column lang has more than {_MOST_LANGUAGES} values")
     number = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
     share = F.get(F.lit([examples_per_language / size for size in sizes.values()]), number)
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40))
@@ -107,26 +113,26 @@ def identify_languages(
         pointed = F.transform(languages, lambda lang: F.when(lang == named, _TRUST).otherwise(0.0) + (1 - _TRUST) / n)
         return F.when(F.array_contains(languages, named), pointed).otherwise(otherwise)
 
-    def updated(prior: Column, votes: str) -> Column:
+    def updated(prior: Column, votes: Column | str) -> Column:
         """Give the posterior mean of a Dirichlet prior after the votes of a group's other pages."""
         others = F.zip_with(votes, "votes", lambda of_all, own: F.greatest(of_all - own, F.lit(0.0)))
         return F.coalesce(_normalised(F.zip_with(others, prior, lambda seen, p: seen + smoothing * p)), prior)
 
     overall = summed(scored).first()["votes"]
     overall = F.lit([(votes + 1) / (sum(overall) + n) for votes in overall])
-    hosts = materialize(summed(scored.where("host != ''"), "host", "domain", "suffix"), "hosts")
-    levels = hosts.withColumnRenamed("votes", "host_votes")
-    for level in ("domain", "suffix"):
-        levels = lookup(levels, summed(hosts, level, name=f"{level}_votes"), [level])
+    hosts = materialize(summed(scored.where("host != ''"), "host"), "hosts")
+    members = hosts.select("*", F.posexplode_outer(_domains(F.col("host"))).alias("depth", "domain"))
+    above = lookup(members, summed(members, "domain", name="shared"), ["domain"], "left").groupBy("host")
+    from_the_top = F.sort_array(F.collect_list(F.struct("depth", "shared")))["shared"]
+    levels = above.agg(F.array_append(from_the_top, F.first("votes")).alias("levels"))
     declaring = scored.where(F.col("declared_lang").isin(*model.languages))
     declarations = summed(declaring, "declared_lang", name="claims")
-    evidence = lookup(scored, levels.drop("domain", "suffix"), ["host"], "left")
+    evidence = lookup(scored, levels, ["host"], "left")
     evidence = evidence.join(F.broadcast(declarations), "declared_lang", "left")
 
     usual = F.from_json(F.lit(json.dumps(dict(suffix_languages))), "map<string, string>")
-    evidence = evidence.withColumn("prior", first_guess(F.try_element_at(usual, "suffix"), overall))
-    for level in ("suffix", "domain", "host"):
-        evidence = evidence.withColumn("prior", updated(F.col("prior"), f"{level}_votes"))
+    prior = first_guess(F.try_element_at(usual, F.substring_index("host", ".", -1)), overall).cast("array<double>")
+    evidence = evidence.withColumn("prior", F.aggregate(F.coalesce("levels", F.array()), prior, updated))
     # By Bayes' rule a declaration's likelihood is in proportion to how it shifts the languages' overall shares.
     claimed = F.zip_with(updated(first_guess(F.col("declared_lang"), overall), "claims"), overall, lambda p, q: p / q)
     log_priors = F.zip_with("prior", claimed, lambda prior, ratio: F.log(prior * ratio))
@@ -155,6 +161,13 @@ def _normalised(values: Column) -> Column:
     return F.transform(with_total, lambda x: F.transform(x["values"], lambda value: value / x["total"]))[0]
 
 
+def _domains(host: Column) -> Column:
+    """List the domains that a host lies in, from its suffix down to itself. Null for anything but a domain name."""
+    is_name = (F.length(host) <= _LONGEST_HOST_NAME) & ~host.rlike(r"^\[|(?:^|\.)\d+$")
+    depths = F.sequence(F.lit(1), F.size(F.split(host, r"\.")))
+    return F.when(is_name, F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n)))
+
+
 def _features(pages: DataFrame, key: str) -> DataFrame:
     html = F.col("html").cast("string")
     declared = F.coalesce(*(F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
@@ -162,8 +175,6 @@ def _features(pages: DataFrame, key: str) -> DataFrame:
     return pages.select(
         F.col(key).alias("row_key"),
         host.alias("host"),
-        F.substring_index(host, ".", -2).alias("domain"),
-        F.substring_index(host, ".", -1).alias("suffix"),
         F.lower(declared).alias("declared_lang"),
         F.regexp_replace(html, _INVISIBLE, " ").alias("text"),
     )

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tablework.llm import jobs
-from tablework.llm.language import fit_languages, identify_languages
+from tablework.llm.language import SUFFIX_LANGUAGES, _score, fit_languages, identify_languages
 from tests.llm.corpus import read_rows, table
 from tests.support.tables import assert_rows
 
@@ -56,6 +57,38 @@ def test_each_kind_of_evidence(spark, model, many_partitions):
     assert_rows(asked, [(i, *case[2:]) for i, case in enumerate(cases)])
 
 
+def test_posteriors_follow_from_the_likelihoods_by_their_definition(spark, model):
+    rng, languages = random.Random(1), np.array(model.languages)
+    hosts = ["a.eins.co.uk", "b.eins.co.uk", "eins.co.uk", "uno.co.uk", "uno.mx", "10.0.1.1", "10.9.1.1", ""]
+    pages = [
+        (rng.choice(hosts), rng.choice(["de", "en", "xx"]), said(rng.choice(["de", "es"]), rng.randint(0, 2), n))
+        for n in range(60)
+    ]
+    scored = _score(model, [text for *_, text in pages])
+    log_likelihoods, votes = (np.array(scored[name].to_pylist()) for name in ("log_likelihoods", "votes"))
+    overall = (votes.sum(axis=0) + 1) / (votes.sum() + 3)
+
+    def smoothed(named, groups, own):
+        prior = 0.9 * (languages == named) + 0.1 / 3 if named in languages else overall
+        for group in groups:
+            prior = 5 * prior + sum(votes[n] for n in group if n != own)
+            prior = prior / prior.sum()
+        return prior
+
+    expected = []
+    for n, (host, declared, _) in enumerate(pages):
+        names = host.split(".") if host[-1:].isalpha() else []
+        domains = [".".join(["", *names[place:]]) for place in reversed(range(len(names)))]
+        groups = [[i for i, page in enumerate(pages) if f".{page[0]}".endswith(domain)] for domain in domains]
+        groups += [[i for i, page in enumerate(pages) if page[0] == host]] if host else []
+        claimed = smoothed(declared, [[i for i, page in enumerate(pages) if page[1] == declared != "xx"]], n)
+        prior = smoothed(SUFFIX_LANGUAGES.get(host[-2:]), groups, n)
+        posterior = prior * claimed / overall * np.exp(log_likelihoods[n])
+        expected.append((n, str(languages[posterior.argmax()]), float(posterior.max() / posterior.sum())))
+    rows = [(n, f"http://{host}/", f"<html lang={lang}>{text}") for n, (host, lang, text) in enumerate(pages)]
+    assert_rows(identify_languages(table(spark, rows, PAGES), model).select("page_id", "lang", "confidence"), expected)
+
+
 def test_a_declaration_that_is_mostly_wrong_loses_its_weight(spark, model):
     rows = [(i, None, f'<html lang="en">{said("de", 30, i)}') for i in range(60)] + [(-1, None, '<html lang="en">')]
     assert {row.lang for row in identify_languages(table(spark, rows, PAGES), model).collect()} == {"de"}
