@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``: ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
+    """Read ``<data_dir>/<name>.parquet``, such as ``documents``, ``labels``, ``pages`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -1,15 +1,19 @@
 """Rules decide where they fit, and the model carries over to hosts that it never saw. All addresses are made up."""
 
+import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from tablework.llm import jobs
 from tablework.llm.urls import UrlModel, UrlRule, fit_url_model, judge_urls
-from tests.llm.corpus import plan, table, words
+from tests.llm.corpus import plan, read_rows, table, words, write_table
 from tests.support.tables import assert_rows
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
+PARTS = r"://([^/?#]*)([^?#]*)"
 RULES = [
     UrlRule("allow", "com"),
     UrlRule("block", "example.com", "/en/"),
@@ -37,6 +41,36 @@ def test_held_out_addresses(spark):
     assert sum((row.verdict == "block") == held_out[row.page_id][1] for row in judged.collect()) >= 392
 
 
+def test_a_risk_sums_the_weights_of_the_buckets_of_all_n_grams(spark):
+    model = fit_url_model(table(spark, labelled(0, 100), LABELLED), n_buckets=512)
+    addresses = [url for url, _ in labelled(2, 20)]
+    grams = {
+        (i, part, text[start : start + length])
+        for i, (host, path) in enumerate(re.search(PARTS, url).groups() for url in addresses)
+        for part, text in (("host", f".{host}."), ("path", path))
+        for length in (3, 4, 5)
+        for start in range(len(text) - length + 1)
+    }
+    buckets = set(spark.createDataFrame(list(grams)).selectExpr("_1", "pmod(hash(_2, _3), 512)").collect())
+    for row in judge_urls(table(spark, list(enumerate(addresses)), PAGES), model).collect():
+        log_odds = model.intercept + sum(model.weights[bucket] for i, bucket in buckets if i == row.page_id)
+        assert row.risk == pytest.approx(1 / (1 + math.exp(-log_odds)), abs=1e-4)
+
+
+def test_the_job_follows_its_rules_and_elsewhere_the_given_labels(spark, small, tmp_path):
+    pages, expected = read_rows(small, "pages", "page_id", "url"), []
+    labels = [(url, "//blog." in url or "/de/" in url) for _, url in pages]
+    write_table(tmp_path, "url_labels", labels, url=pa.string(), blocked=pa.bool_())
+    write_table(tmp_path, "pages", pages, page_id=pa.int64(), url=pa.string())
+    for page_id, url in pages:
+        host, path = re.search(PARTS, url).groups()
+        fitting = [r for r in jobs.URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        by_model = None, "block" if host.startswith("blog.") or path.startswith("/de/") else "allow"
+        judged = max(((r.host + r.path, r.verdict) for r in fitting), key=lambda rule: len(rule[0]), default=by_model)
+        expected.append((page_id, host, path, *judged))
+    assert_rows(jobs.url_verdicts(spark, str(tmp_path)).drop("risk"), expected)
+
+
 def test_parts_and_rules(spark):
     long = "/" + "é" * 200_000
     cases = {
