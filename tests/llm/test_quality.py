@@ -4,9 +4,11 @@ import math
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tablework.llm import jobs
-from tablework.llm.quality import STATISTICS, RuleEnsemble, fit_quality, score_quality, text_statistics
+from tablework.llm.quality import STATISTICS, RuleEnsemble, _statistics, fit_quality, score_quality, text_statistics
 from tests.llm.corpus import prose, read_rows, table
 from tests.support.tables import assert_rows
 
@@ -44,6 +46,40 @@ def test_statistics_worked_by_hand(spark):
     assert_rows(text_statistics(rows, ["doc_id"]), [(1, *worked), (2, *nothing), (3, *nothing)])
 
 
+def plain_statistics(text):
+    words, lines = text.split(), [line for line in text.split("\n") if line]
+    visible = "".join(words)
+
+    def share(items, holds):
+        return sum(map(holds, items)) / max(len(items), 1)
+
+    def repeated(items):
+        return (len(items) - len(set(items))) / max(len(items), 1)
+
+    return [
+        len(words),
+        share(words, len),
+        len(words) / max(len(lines), 1),
+        share(visible, str.isalpha),
+        share([sign for sign in visible if sign.isalpha()], str.isupper),
+        share(visible, str.isdigit),
+        share(visible, lambda sign: not (sign.isalnum() or sign in ".,;:'\"()-?")),
+        share(words, lambda word: word.endswith(".")),
+        share(words, lambda word: len(word) <= 3 and any(map(str.isalpha, word))),
+        share(words, lambda word: not any(map(str.isalpha, word))),
+        sum(a == b for a, b in zip(words, words[1:])) / max(len(words), 1),
+        *map(repeated, (words, list(zip(words, words[1:], words[2:])), lines)),
+    ]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aaÉ7.,| \n\xa0", max_size=40), min_size=1, max_size=4))
+def test_statistics_equal_their_plain_versions(texts):
+    found = _statistics(texts)
+    for number, text in enumerate(texts):
+        assert [found[name][number] for name in STATISTICS] == pytest.approx(plain_statistics(text))
+
+
 def test_odd_rows(spark):
     model = RuleEnsemble(0.0, ((math.log(3), (("n_words", 2.0, 300_000.0),)),))
     rows = [(1, None), (2, ""), (None, "a b"), (3, "a b c"), (3, "a b c"), (4, "a " * 300_000), (5, "a " * 300_001)]
