@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.arrays import let
-from tablework.operators.joins import lookup
+from tablework.operators.joins import fits_broadcast, lookup
+from tablework.session import materialize
 from tablework.storage.store import Store
 
 
@@ -95,17 +96,28 @@ def update_ledger(
     """
     # One row holds each blob for the scan. Finding it by its path as well keeps a much-copied blob out of one task.
     addressed = versions.select(_blob_id().alias("blob_id"), F.xxhash64(*path).alias("holder"), "text")
-    blobs = addressed.groupBy("blob_id").agg(F.min("holder").alias("holder"))
-    unseen = F.lit([rule.version for rule in rules]).cast("array<string>")
+    blobs = addressed.groupBy("blob_id").agg(F.min("holder").alias("holder"), F.count("*").alias("n_rows"))
+    unseen = all_versions = F.lit([rule.version for rule in rules]).cast("array<string>")
     if "scanned" in ledger:
         seen = ledger.read("scanned").groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         blobs, unseen = blobs.join(seen, "blob_id", "left"), F.array_except(unseen, F.coalesce("seen", F.array()))
-    pending = blobs.select("blob_id", "holder", unseen.alias("rule_versions")).where(F.size("rule_versions") > 0)
+    blobs = materialize(blobs.select("blob_id", "holder", "n_rows", unseen.alias("rule_versions")), "blobs")
+
+    # The texts meet the shorter of two lists, and stay where they are if it can be broadcast: the blobs to scan, or
+    # those that are not simply to be scanned with every rule, as they are copied or were seen before.
+    is_pending, is_exception = F.size("rule_versions") > 0, F.expr(f"n_rows > 1 OR size(rule_versions) < {len(rules)}")
+    n_pending, n_exceptions = blobs.agg(F.count_if(is_pending), F.count_if(is_exception)).first()
+    listed, how = (is_pending, "inner") if n_pending <= n_exceptions else (is_exception, "left")
+    if fits_broadcast(blobs.where(listed)):
+        noted = addressed.withColumnRenamed("holder", "row").join(F.broadcast(blobs.where(listed)), "blob_id", how)
+        due = noted.where("holder IS NULL OR holder = row")
+        due = due.withColumn("rule_versions", F.coalesce("rule_versions", all_versions))
+    else:
+        due = addressed.join(blobs.where(is_pending), ["blob_id", "holder"])
 
     with ledger.transaction() as changes:
-        pending = changes.append("scanned", pending)
-        changes.append("findings", _findings(addressed.join(pending, ["blob_id", "holder"]), rules))
-    return pending.drop("holder")
+        changes.append("findings", _findings(due, rules))
+        return changes.append("scanned", blobs.where(is_pending).select("blob_id", "rule_versions"))
 
 
 def redacted(text: Column, findings: Column, placeholder: str = "[REDACTED]") -> Column:
