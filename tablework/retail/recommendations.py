@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import date
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,17 @@ from pyspark.sql import functions as F
 
 from tablework.operators.joins import lookup
 from tablework.operators.ordered import OrderedRows
-from tablework.operators.ranking import top_k_per_group
+from tablework.operators.regression import dot
 from tablework.retail.customers import purchases
 from tablework.session import checkpoint
 
 # The factors of so many products, some 30 MB, are sent to the tasks at a time.
 PRODUCTS_PER_BLOCK = 250_000
 
-_SCORES_AT_ONCE = 1 << 22
+# Scores count in steps of one in so many, and are packed with an item's number into one integer.
+_SCORE_STEPS, _ITEM_BITS = 10_000, 31
+NO_OFFER = -(1 << 62)
+
 _RECOMMENDED = "customer_id bigint, rec_rank int, stock_code string"
 
 
@@ -29,14 +33,14 @@ def recommend(lines: DataFrame, before: date = date(2023, 10, 1), k: int = 10, r
     """Recommend to every customer ``k`` products that they have not bought, learning from purchases ``before`` a date.
 
     Alternating least squares gives each customer and product ``rank`` factors; every purchase counts, and repeated ones
-    count more. All products are then scored, a block at a time, and ties go to the more widely bought. A list is short
+    count more. The best of all products are then found exactly, and ties go to the more widely bought. A list is short
     only if the customer has bought nearly everything.
     """
     spark, cutoff = lines.sparkSession, F.lit(before.isoformat()).cast("timestamp_ntz")
     bought = purchases(lines).where(F.isnotnull("stock_code") & (F.col("invoice_date") < cutoff))
     history = checkpoint(bought.groupBy("customer_id", "stock_code").agg(F.count("*").alias("rating")))
     products, customers = _numbered(history, "stock_code", "item"), _numbered(history, "customer_id", "user")
-    if not (n_products := products.count()):
+    if products.isEmpty():
         return spark.createDataFrame([], _RECOMMENDED)
     ratings = checkpoint(lookup(lookup(history, products, ["stock_code"]), customers, ["customer_id"]))
     learner = ALS(rank=rank, implicitPrefs=True, alpha=2.0, regParam=0.5, maxIter=8, seed=0)
@@ -44,15 +48,33 @@ def recommend(lines: DataFrame, before: date = date(2023, 10, 1), k: int = 10, r
 
     # A customer's list of products is no longer than the catalogue.
     owned = ratings.groupBy("user", "customer_id").agg(F.collect_list("item").alias("owned"))
-    tastes = checkpoint(owned.join(model.userFactors.toDF("user", "factors"), "user"))
-    offers = []
-    for first in range(0, n_products, PRODUCTS_PER_BLOCK):
-        block = model.itemFactors.where(F.col("id").between(first, first + PRODUCTS_PER_BLOCK - 1)).toArrow()
-        factors = _matrix(block.sort_by("id")["features"].combine_chunks())
-        best = tastes.mapInArrow(partial(_best, factors, first, k), "customer_id bigint, item int, score double")
-        offers.append(checkpoint(best))
-    ranked = top_k_per_group(reduce(DataFrame.union, offers), ["customer_id"], [F.desc("score"), "item"], k, "rec_rank")
-    return lookup(ranked, products, ["item"]).select("customer_id", "rec_rank", "stock_code")
+    tastes = owned.join(model.userFactors.toDF("user", "factors"), "user").drop("user")
+    best = best_products(tastes, model.itemFactors, k)
+    return lookup(best, products, ["item"]).select("customer_id", "rec_rank", "stock_code")
+
+
+def best_products(tastes: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """Rank for each ``customer_id`` the ``k`` products not ``owned`` whose ``features`` best match their ``factors``.
+
+    No score exceeds the product of the two norms. So products are tried by falling norm, and a customer is done once
+    the next cannot reach their ``k``-th best (Teflioudi and Gemulla, TODS 2016). Popular products have the large norms,
+    which leaves the long tail unscored, and blocks that nobody still waits for are never fetched.
+    """
+    shortness = -dot(*[F.col("features").cast("array<double>")] * 2)
+    in_order = OrderedRows.of(products.withColumns({"shortness": shortness, "one": F.lit(1)}), [], ["shortness", "id"])
+    placed = in_order.with_preceding(totals={"place": "one"}).rows.select("place", "id", "features")
+    waiting, done = tastes.withColumns({"best": F.array_repeat(F.lit(NO_OFFER), k), "is_done": F.lit(False)}), []
+    for first in count(0, PRODUCTS_PER_BLOCK):
+        # A block comes with the first product of the next, whose norm bounds all that follow.
+        block = placed.where(F.col("place").between(first, first + PRODUCTS_PER_BLOCK)).toArrow().sort_by("place")
+        factors, items = _matrix(block["features"].combine_chunks()), block["id"].to_numpy()[:PRODUCTS_PER_BLOCK]
+        searched = checkpoint(waiting.mapInArrow(partial(_search_batches, factors, items), waiting.schema))
+        waiting, done = searched.where("NOT is_done"), [*done, searched.where("is_done")]
+        if len(factors) == len(items) or waiting.isEmpty():
+            break
+    offers = reduce(DataFrame.union, done).select("customer_id", F.posexplode(F.sort_array("best", asc=False)))
+    item = F.pmod(-F.col("col"), F.lit(1 << _ITEM_BITS)).cast("int").alias("item")
+    return offers.where(F.col("col") > NO_OFFER).select("customer_id", (F.col("pos") + 1).alias("rec_rank"), item)
 
 
 def _numbered(history: DataFrame, key: str, name: str) -> DataFrame:
@@ -66,24 +88,41 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _best(products: np.ndarray, first: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each customer's ``k`` best new products of a block. Rounding keeps noise from deciding ties."""
-    step = max(1, _SCORES_AT_ONCE // len(products))
-    for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        scores = (_matrix(part["factors"]).astype(float) @ products.T).round(4)
-        owners = np.repeat(np.arange(len(part)), part["owned"].value_lengths())
-        items = part["owned"].flatten().to_numpy() - first
-        in_block = (items >= 0) & (items < len(products))
-        scores[owners[in_block], items[in_block]] = -np.inf
-        rows, chosen = highest(scores, k)
-        columns = [part["customer_id"].take(rows), (chosen + first).astype(np.int32), scores[rows, chosen]]
-        yield pa.record_batch(columns, ["customer_id", "item", "score"])
-
-
-def highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Give row and column of each row's ``k`` highest finite scores, without sorting. Ties go to the first columns."""
-    k = min(k, scores.shape[1])
-    least = np.partition(scores, -k, axis=1)[:, [-k]]
-    is_above, is_tied = scores > least, scores == least
-    has_room = np.cumsum(is_tied, axis=1) <= k - is_above.sum(axis=1, keepdims=True)
-    return np.nonzero((is_above | (is_tied & has_room)) & np.isfinite(scores))
+def _search_batches(
+    products: np.ndarray, items: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    by_item = np.argsort(items)
+    for batch in filter(len, batches):
+        owners, owned = np.repeat(np.arange(len(batch)), batch["owned"].value_lengths()), batch["owned"].flatten()
+        places = by_item[np.minimum(np.searchsorted(items, owned, sorter=by_item), len(items) - 1)]
+        pairs = np.array([owners, places])[:, items[places] == owned.to_numpy()]
+        best = _matrix(batch["best"]).copy()
+        n_scored = search(_matrix(batch["factors"]).astype(float), products, items, pairs, best)
+        lists = pa.ListArray.from_arrays(np.arange(len(best) + 1) * best.shape[1], best.ravel(), batch["best"].type)
+        unchanged = batch.drop_columns(["best", "is_done"])
+        yield unchanged.append_column("best", lists).append_column("is_done", pa.array(n_scored <= len(items)))
+
+
+def search(
+    tastes: np.ndarray, products: np.ndarray, items: np.ndarray, owned: np.ndarray, best: np.ndarray, step: int = 256
+) -> np.ndarray:
+    """Improve each customer's ``best`` offers in place, and count the products that each had to look at.
+
+    ``products`` are sorted by falling norm, and may be one more than their ``items``: a customer who has to look at
+    that one too is not done. ``owned`` holds pairs of a customer and a product's place. An offer is the rounded score
+    in its high bits less the item, so that neither noise nor the order of the search decides a tie.
+    """
+    reach, norms = np.linalg.norm(tastes, axis=1), np.linalg.norm(products.astype(float), axis=1)
+    active, n_scored = np.arange(len(tastes)), np.zeros(len(tastes), int)
+    for start in [*range(0, len(items), step), *range(len(items), len(products))]:
+        hope = np.ceil(reach[active] * norms[start] * _SCORE_STEPS).astype(np.int64) << _ITEM_BITS
+        if not len(active := active[hope > best[active].min(axis=1)]):
+            break
+        chunk = slice(start, min(start + step, len(items)))
+        n_scored[active] = max(chunk.stop, start + 1)
+        scores = np.rint(tastes[active] @ products[chunk].T * _SCORE_STEPS).astype(np.int64)
+        offers = (scores << _ITEM_BITS) - items[chunk]
+        owners, places = owned[:, (owned[1] >= start) & (owned[1] < chunk.stop) & (n_scored[owned[0]] > start)]
+        offers[np.searchsorted(active, owners), places - start] = NO_OFFER
+        best[active] = np.partition(np.hstack([offers, best[active]]), -best.shape[1], axis=1)[:, -best.shape[1] :]
+    return n_scored

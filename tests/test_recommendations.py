@@ -1,22 +1,32 @@
-"""The best products of a block are those that a full sort would put first."""
-
-import math
+"""The search by falling norm finds the products that scoring all of them would put first."""
 
 import numpy as np
-from hypothesis import given
-from hypothesis import strategies as st
+import pytest
+
+from tablework.retail import recommendations
+from tests.support.tables import assert_rows
 
-from tablework.retail.recommendations import highest
 
-ROWS = st.lists(st.lists(st.sampled_from([-math.inf, -1.0, 0.0, 0.5]), min_size=6, max_size=6), min_size=1, max_size=4)
+@pytest.mark.parametrize("products_per_block", [7, 20, 1000])
+def test_the_best_products_with_ties_owned_ones_and_short_lists(spark, monkeypatch, products_per_block):
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", products_per_block)
+    rng = np.random.default_rng(0)
+    factors, features = (rng.integers(-2, 3, size=(n, 2)) / 2 for n in (40, 20))
+    owned = [rng.permutation(20)[: customer // 2 + 1].tolist() for customer in range(40)]
+    expected = []
+    for customer, scores in enumerate(factors @ features.T):
+        ranked = sorted(set(range(20)) - set(owned[customer]), key=lambda item: (-scores[item], item))
+        expected += [(customer, rank, item) for rank, item in enumerate(ranked[:3], 1)]
+    tastes = spark.createDataFrame(list(zip(range(40), owned, factors.tolist())), ["customer_id", "owned", "factors"])
+    products = spark.createDataFrame(list(enumerate(features.tolist())), "id int, features array<float>")
+    assert_rows(recommendations.best_products(tastes, products, 3), expected)
 
 
-@given(ROWS, st.integers(1, 8))
-def test_highest_scores_with_ties_and_owned_products(scores, k):
-    expected = {
-        (number, column)
-        for number, row in enumerate(scores)
-        for column in sorted(range(len(row)), key=lambda place: -row[place])[:k]
-        if math.isfinite(row[column])
-    }
-    assert set(zip(*highest(np.array(scores), k))) == expected
+def test_the_long_tail_is_never_scored():
+    rng, items = np.random.default_rng(1), np.arange(20_000)
+    tastes, directions = rng.normal(size=(50, 8)), rng.normal(size=(len(items), 8))
+    products = directions / np.linalg.norm(directions, axis=1, keepdims=True) / np.sqrt(items[:, None] + 1)
+    best = np.full((len(tastes), 10), recommendations.NO_OFFER)
+    n_scored = recommendations.search(tastes, products, items, np.zeros((2, 0), int), best)
+    by_full_sort = np.argsort(-(tastes @ products.T).round(4), axis=1, kind="stable")[:, :10]
+    assert (np.sort(-best, axis=1) % 2**31 == by_full_sort).all() and n_scored.max() < len(items) / 10
