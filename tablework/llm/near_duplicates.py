@@ -18,11 +18,11 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import accumulate, chain, repeat
+from itertools import accumulate, chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.llm.text import Words, map_texts, ranges, run_bounds
@@ -46,6 +46,8 @@ _LINKS = "a bigint, b bigint"
 _CONFIRMED = f"{_LINKS}, is_settled boolean"
 # Rows that share an id may have different texts.
 _MEMBER = ["doc_id", "member"]
+_BLOCK = ["crowd", "block"]
+_RARE = "crowd bigint, doc_id bigint, member bigint, load double, is_open boolean, shingle bigint, is_early boolean"
 _BLOCK_SHINGLES = 1 << 18
 _MATRIX_CELLS = 1 << 22
 
@@ -230,8 +232,10 @@ def _layouts(members: DataFrame, *more_keys: str) -> DataFrame:
 
 def _regrouped(crowded: DataFrame, loose: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Replace each of the ``loose`` groups by the nodes of its rarest shingles, unless those would cost more."""
-    texts = lookup(crowded, loose.select("group"), ["group"], "semi").withColumnRenamed("group", "crowd")
-    texts = materialize(texts.withColumn("member", F.xxhash64("doc_id", "text")).distinct(), "texts")
+    texts = lookup(crowded, loose, ["group"]).withColumn("member", F.xxhash64("doc_id", "text"))
+    block = F.pmod("member", F.col("n_open") + F.col("n_closed")).alias("block")
+    texts = texts.select(F.col("group").alias("crowd"), block, *_MEMBER, "load", "is_open", "text")
+    texts = materialize(texts.distinct(), "texts")
     nodes = _rare_nodes(texts, shingle_words, threshold)
     costs = _layouts(nodes, "crowd").groupBy("crowd").agg(F.sum("cost").alias("in_nodes"))
     compared = loose.withColumnRenamed("group", "crowd").join(costs, "crowd", "left")
@@ -247,17 +251,14 @@ def _rare_nodes(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Da
     (1 - t) / (1 + t) of the smaller. So a node need only compare the members that have its shingle that early with all,
     or the open ones with all, whichever are fewer.
     """
-    described = ["crowd", *_MEMBER, "load", "is_open"]
-    listed = map_texts(texts, partial(_list_shingles, shingle_words), "shingle bigint, size bigint", described)
-    shingles = materialize(listed.withColumn("group", F.xxhash64("crowd", "shingle")).drop("shingle"), "shingles")
-    counted = lookup(shingles, shingles.groupBy("group").count(), ["group"])
-    n_from_here = F.row_number().over(Window.partitionBy(*_MEMBER).orderBy(F.desc("count"), "group"))
-
-    def leaves(share: Fraction) -> Column:
-        return F.col("n_from_here").cast("bigint") * share.denominator >= F.col("size") * share.numerator
-
-    rare = counted.withColumn("n_from_here", n_from_here).where(leaves(threshold) & (F.col("count") > 1))
-    rare = materialize(rare.select(*described, "group", leaves(2 * threshold / (1 + threshold)).alias("is_early")))
+    counted = "crowd bigint, block bigint, shingle bigint, n bigint"
+    held = materialize(map_groups(texts, _BLOCK, partial(_count_shingles, shingle_words), counted), "shingles")
+    totals = held.groupBy("crowd", "shingle").agg(F.sum("n").alias("total"), F.count("*").alias("n_blocks"))
+    # A block knows its own counts, and has to be told only of the shingles that other blocks have too.
+    told = lookup(held, totals.where("n_blocks > 1"), ["crowd", "shingle"]).select(*_BLOCK, "shingle", "total")
+    rank = partial(_rarest_shingles, shingle_words, threshold)
+    rare = map_groups(texts.unionByName(told, allowMissingColumns=True), _BLOCK, rank, _RARE)
+    rare = materialize(rare.withColumn("group", F.xxhash64("crowd", "shingle")).drop("shingle"), "shingles")
     nodes = rare.groupBy("group").agg(
         F.expr("count_if(is_early) < count_if(is_open) AS by_earliness"),
         F.expr("struct(count(*) AS size, min(member) AS least, bit_xor(xxhash64(member, is_early)) AS all) AS roster"),
@@ -268,10 +269,29 @@ def _rare_nodes(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Da
     return materialize(seated.withColumn("is_open", F.expr("IF(by_earliness, is_early, is_open)")), "nodes")
 
 
-def _list_shingles(shingle_words: int, texts: list[str]) -> dict:
-    shingles, offsets = Words.between_spaces(texts).shingles(shingle_words)
-    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    return {"row": rows, "shingle": shingles.view(np.int64), "size": np.diff(offsets)[rows]}
+def _count_shingles(shingle_words: int, blocks: pa.Table, bounds: np.ndarray) -> Iterator[tuple]:
+    for start, end in pairwise(bounds):
+        shingles, _ = Words.between_spaces(blocks["text"][start:end].drop_null().to_pylist()).shingles(shingle_words)
+        distinct, counts = np.unique(shingles.view(np.int64), return_counts=True)
+        yield *(np.full(len(distinct), blocks[name][start].as_py()) for name in _BLOCK), distinct, counts
+
+
+def _rarest_shingles(shingle_words: int, threshold: Fraction, blocks: pa.Table, bounds: np.ndarray) -> Iterator[tuple]:
+    """List the first shingles of each member that others have too, and tell which of them come early."""
+    for start, end in pairwise(bounds):
+        block = blocks.slice(start, end - start)
+        members, told = (block.filter(block[name].is_valid()) for name in ("text", "total"))
+        shingles, offsets = Words.between_spaces(members["text"].to_pylist()).shingles(shingle_words)
+        distinct, entries, counts = np.unique(shingles.view(np.int64), return_inverse=True, return_counts=True)
+        counts[np.searchsorted(distinct, told["shingle"].to_numpy())] = told["total"].to_numpy()
+        rows = np.repeat(np.arange(len(members)), np.diff(offsets))
+        entries = entries[np.lexsort([entries, counts[entries], rows])]
+        n_from_here, sizes = offsets[rows + 1] - np.arange(len(rows)), np.diff(offsets)[rows]
+        shares = (threshold, 2 * threshold / (1 + threshold))
+        is_first, is_early = (n_from_here * share.denominator >= sizes * share.numerator for share in shares)
+        kept = is_first & (counts[entries] > 1)
+        described = (members[name].to_numpy()[rows[kept]] for name in ("crowd", *_MEMBER, "load", "is_open"))
+        yield *described, distinct[entries[kept]], is_early[kept]
 
 
 def _confirm(shingle_words: int, threshold: Fraction, tiles: pa.Table, bounds: np.ndarray) -> Iterator[tuple]:
