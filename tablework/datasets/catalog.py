@@ -67,9 +67,10 @@ class Catalog:
     def read(cls, spark: SparkSession, data_dir: str, use_headers: bool = False) -> Catalog:
         """Open the catalog's tables in a folder, or in the store that it holds.
 
-        With ``use_headers``, variables are named as the folder's table ``dataset_headers`` says.
+        With ``use_headers``, variables are named as the folder's table ``dataset_headers`` says. Those in a store keep
+        the names that they were stored under.
         """
-        if _TABLES[0] in (store := Store(spark, data_dir)):
+        if _TABLES[0] in (store := Store(spark, str(data_dir))):
             return cls.stored(store)
         catalog = cls(*(read_table(spark, data_dir, name) for name in _TABLES))
         return catalog.with_headers(read_table(spark, data_dir, "dataset_headers")) if use_headers else catalog

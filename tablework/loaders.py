@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablework.functions.text import has_suffix
 from tablework.session import materialize, scratch_folder
-from tablework.sources import json_pages, paged, sheet_types, transfers, workbooks
+from tablework.sources import json_pages, paged, sheet_types, transfers, workbooks, zip_members
 from tablework.sources.csv_files import read_csv
 from tablework.sources.downloads import Client, LoadError, fetch_urls
 from tablework.storage.files import make_folder
@@ -67,6 +68,30 @@ def load_csv(
     return read_csv(spark, folder, schema, **options)
 
 
+def load_zipped_csv(
+    spark: SparkSession,
+    urls: Urls,
+    schema: StructType,
+    folder: str | None = None,
+    client: Client = Client(),
+    suffix: str = ".csv",
+    **options: str,
+) -> DataFrame:
+    """Like :func:`load_csv`, for the files in ZIP archives of any size whose names end in ``suffix``, in any case.
+
+    The archives are kept in ``folder``. Many tasks fetch and unpack each, and their other files are not read.
+    """
+    scratch = scratch_folder(spark, "csv")
+    copies = transfers.copy_urls(_url_table(spark, urls), folder or f"{scratch}/archives", client)
+    _refuse(copies.where(F.isnotnull("error")).select("url", "error"))
+    stored = copies.select(F.xxhash64("url").alias("archive_id"), "url", "path")
+    members = zip_members.plan_members(stored).where(F.isnull("member") | has_suffix(F.col("member"), suffix))
+    files = stored.drop("path").join(zip_members.extract_members(members, f"{scratch}/files"), "archive_id", "left")
+    reason = F.concat_ws(" ", F.coalesce("outcome", F.lit(f"no {suffix} file")), "member")
+    _refuse(files.where(~F.col("outcome").eqNullSafe("ok")).select("url", reason))
+    return read_csv(spark, f"{scratch}/files", schema, **options)
+
+
 def load_records(
     spark: SparkSession,
     url_template: str,

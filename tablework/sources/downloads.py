@@ -10,6 +10,7 @@ import time
 from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException, IncompleteRead
 from itertools import chain
 from typing import Any
@@ -48,7 +49,8 @@ class Client:
 
     ``parallel`` bounds the requests under way at once, and defaults to the cluster's cores. URLs come from data, so
     only the listed ``schemes`` are opened. ``opener`` can add authentication or a proxy; like ``urlopen`` it is given
-    an address, or a ``Request`` where there are headers.
+    an address, or a ``Request`` where there are headers. The pause between attempts grows, and a server that says when
+    to come back is waited for, up to ``longest_wait_secs``.
     """
 
     timeout_secs: float = 60
@@ -57,6 +59,7 @@ class Client:
     parallel: int | None = None
     schemes: tuple[str, ...] = ("http", "https")
     opener: Callable[..., Any] = urlopen
+    longest_wait_secs: float = 300
 
     def get(self, url: str | None, consume: Callable[[Iterator[bytes]], Any]) -> tuple[int | None, Any, str | None]:
         """Request a URL and return its status, what ``consume`` made of the body, and the error if there was one."""
@@ -74,8 +77,10 @@ class Client:
 
         ``headers`` is called for every attempt. With ``retry_refusals`` no status is taken as final.
         """
+        told_secs = 0
         for attempt in range(self.attempts):
-            time.sleep(self.pause_secs * (2**attempt - 1))
+            time.sleep(max(self.pause_secs * (2**attempt - 1), min(told_secs, self.longest_wait_secs)))
+            told_secs = 0
             try:
                 if urlsplit(url or "").scheme not in self.schemes:
                     raise ValueError(f"the scheme is not one of {', '.join(self.schemes)}")
@@ -89,7 +94,7 @@ class Client:
                 error = str(flaw)
                 continue
             except HTTPError as refusal:
-                status, error = refusal.code, f"status {refusal.code}"
+                status, error, told_secs = refusal.code, f"status {refusal.code}", _retry_after(refusal)
             except (OSError, HTTPException) as failure:
                 status, error = None, str(failure) or type(failure).__name__
             except ValueError as mistake:
@@ -107,6 +112,15 @@ class Client:
         return urls.repartition(self.n_tasks(urls.sparkSession))
 
 
+def _retry_after(refusal: HTTPError) -> float:
+    """Read how long a server wants to be left alone, which it states in seconds or as a time."""
+    stated = (refusal.headers or {}).get("Retry-After") or ""
+    try:
+        return int(stated) if stated.isdecimal() else parsedate_to_datetime(stated).timestamp() - time.time()
+    except ValueError:
+        return 0
+
+
 def body_chunks(response) -> Iterator[bytes]:
     """Stream a body. Reading in chunks does not notice a dropped connection, so the promised length is checked."""
     missing = int(response.headers.get("Content-Length") or 0)

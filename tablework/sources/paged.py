@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import count, groupby
 from typing import NamedTuple
 
@@ -246,20 +247,19 @@ def mirror_resource(resource: PagedResource, store: Store, limit: int | None = N
     What cannot be read is listed as ``missing_positions``, and both tables change in one step. A later run asks only
     for those positions and for the ones that have been added since.
     """
-    spark, end = store.spark, resource.find_end(limit)
-    if "records" in store:
-        missing = store.read("missing_positions").select("record_no")
-        known = store.read("records").select("record_no").union(missing)
+    end, start, unasked = resource.find_end(limit), 0, []
+    if is_rerun := "records" in store:
+        missing = store.read("missing_positions")
+        known = store.read("records").select("record_no").union(missing.select("record_no"))
         start = known.agg(F.coalesce(F.max("record_no") + 1, F.lit(0))).first()[0]
-        pages = scan_pages(spark, resource, start=start, end=end)
-        pages = materialize(pages, "pages").union(_read_again(resource, missing.where(F.col("record_no") < end)))
-        still_missing = missing_positions(pages).union(store.read("missing_positions").where(F.col("record_no") >= end))
-    else:
-        pages = materialize(scan_pages(spark, resource, end=end), "pages")
-        still_missing = missing_positions(pages)
+        # Positions beyond the limit stay missing, while those beyond the true end have turned out not to exist.
+        unasked = [missing.where(F.col("record_no") >= end)] if end == limit else []
+    pages = materialize(scan_pages(store.spark, resource, start=start, end=end), "pages")
+    if is_rerun:
+        pages = pages.union(_read_again(resource, missing.where(F.col("record_no") < end)))
     with store.transaction() as changes:
         changes.append("records", numbered_records(pages))
-        changes.replace("missing_positions", still_missing)
+        changes.replace("missing_positions", reduce(DataFrame.union, unasked, missing_positions(pages)))
 
 
 def _read_again(resource: PagedResource, positions: DataFrame) -> DataFrame:

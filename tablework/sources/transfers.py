@@ -17,8 +17,10 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
+from http.client import HTTPException
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,7 +171,9 @@ class _Work:
                 return take_whole(response)
             (_, n_bytes), version = _content_range(response), _version(response)
             if n_bytes and n_parts is None and n_bytes <= part_bytes:
-                return take_whole(response)
+                # If this breaks off, the file is better fetched as a part, which can carry on after every break.
+                with suppress(BadAnswer, HTTPException, OSError):
+                    return take_whole(response)
             return {"n_bytes": n_bytes, "version": version} if n_bytes and version else None
 
         start = {"Range": f"bytes=0-{0 if n_parts else part_bytes - 1}"}
@@ -187,6 +191,9 @@ class _Work:
 
     def fetch(self, copy: str, part_no: int, part_bytes: int, url: str, version: str, n_bytes: int) -> Iterator[tuple]:
         """Download a part and enter it in the manifest. After a break, the next attempt asks only for its rest."""
+        if storage.file_size(self._entry(copy, part_no)):
+            # An earlier attempt of this task got that far.
+            return
         first, stop = part_no * part_bytes, min((part_no + 1) * part_bytes, n_bytes)
 
         def rest() -> dict[str, str]:
@@ -198,11 +205,11 @@ class _Work:
                 raise LoadError("the source has changed")
             if sent_from != first + draft.n_bytes:
                 raise BadAnswer("another range was sent")
-            draft.extend(body_chunks(response))
-            if first + draft.n_bytes > stop:
-                raise LoadError("more than the range was sent")
-            if first + draft.n_bytes < stop:
-                raise BadAnswer("the transfer broke off")
+            for chunk in body_chunks(response):
+                draft.extend([chunk[: stop - first - draft.n_bytes]])
+                if first + draft.n_bytes == stop:
+                    return
+            raise BadAnswer("the transfer broke off")
 
         try:
             with storage.publishing(self._part(copy, part_no)) as draft:

@@ -8,7 +8,7 @@ a Spark value, so it may be of any size.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 from zipfile import BadZipFile, ZipExtFile, ZipInfo
 
@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.operators.joins import lookup
-from tablework.session import materialize, scratch_folder, spread
+from tablework.session import checkpoint, materialize, scratch_folder, spread
 from tablework.sources import archives
 from tablework.sources.downloads import INLINE_BYTES, OK
 from tablework.sources.staging import write_files
 from tablework.sources.tables import BIGINT, BYTES, INT, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
-from tablework.storage.files import checksum
+from tablework.storage.files import checksum, make_folder, publish_chunks
 
 TASK_BYTES = 128 << 20
 
@@ -38,6 +38,7 @@ _ENTRY = schema_of(
     path=TEXT, start=BIGINT, stop=BIGINT, name=TEXT, flags=INT, method=INT, packed=BIGINT, unpacked=BIGINT, crc=BIGINT
 )
 _MEMBER = schema_of(outcome=TEXT, member=TEXT, member_no=INT, cost=BIGINT, cost_before=BIGINT, entry=_ENTRY)
+_MEASURES = schema_of(n_bytes=BIGINT, sha256=TEXT)
 
 
 def stored_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -61,18 +62,10 @@ def unpack_members(members: DataFrame, task_bytes: int = TASK_BYTES) -> DataFram
     They are all checked now, and unpacked again when the result is read. That costs less than storing their bytes in
     between, and an archive with a damaged file gives no bytes at all, whichever task finds the damage.
     """
-    members, cores = materialize(members, "members"), members.sparkSession.sparkContext.defaultParallelism
-    cost = members.agg(F.sum(F.least("cost", F.lit(task_bytes)))).first()[0] or 0
-    n_tasks = max(cores, cost // task_bytes)
-    share = F.expr(f"cost_before DIV {max(1, min(task_bytes, cost // cores))}")
-    task = F.pmod(F.hash("archive_id") + share, F.lit(n_tasks)).cast("int")
-
-    def dealt_out(rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(n_tasks, task).sortWithinPartitions("archive_id", "entry.start")
-
+    members = materialize(members, "members")
+    dealt_out = _dealer(members, task_bytes)
     files = dealt_out(members.where(F.col("outcome") == "ok"))
-    measures = schema_of(n_bytes=BIGINT, sha256=TEXT)
-    checked = materialize(expand_rows(files, ["entry"], _Unpacker().measure, measures, files.columns), "members")
+    checked = materialize(expand_rows(files, ["entry"], _Unpacker().measure, _MEASURES, files.columns), "members")
     damaged = checked.where(F.isnull("sha256")).select("archive_id").distinct()
 
     sound = dealt_out(lookup(checked, damaged, ["archive_id"], "anti"))
@@ -82,6 +75,22 @@ def unpack_members(members: DataFrame, task_bytes: int = TASK_BYTES) -> DataFram
     return chunks.union(others.union(damaged.select("*", F.lit("bad_archive"))).to(chunks.schema))
 
 
+def extract_members(members: DataFrame, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Unpack planned files into ``folder`` now, each whole or not at all, for Spark's own readers to go on with.
+
+    Returns ``archive_id``, ``outcome``, ``member``, ``path``, ``n_bytes`` and ``sha256``; a damaged file's outcome is
+    'bad_member'. Files are named by archive and number, so no name in an archive can point outside the folder.
+    """
+    members, folder = materialize(members, "members"), make_folder(members.sparkSession, folder)
+    path = F.format_string("%s/member_%s_%s", F.lit(folder), "archive_id", "member_no")
+    files = _dealer(members, task_bytes)(members.where(F.col("outcome") == "ok")).withColumn("path", path)
+    written = expand_rows(files, ["entry", "path"], _Unpacker().measure, _MEASURES, ["archive_id", "member", "path"])
+    outcome = F.when(F.isnull("sha256"), "bad_member").otherwise("ok").alias("outcome")
+    listed = checkpoint(written).select("archive_id", outcome, *written.columns[1:])
+    others = members.where(F.col("outcome") != "ok").select("archive_id", "outcome")
+    return listed.unionByName(others, allowMissingColumns=True)
+
+
 def unpack_downloads(downloads: DataFrame, inline_bytes: int = INLINE_BYTES, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Give the rows of :func:`archives.unpack` for a log with archives of any size.
 
@@ -98,6 +107,17 @@ def unpack_downloads(downloads: DataFrame, inline_bytes: int = INLINE_BYTES, tas
     return small if stored.isEmpty() else small.union(unpack_members(plan_members(stored), task_bytes))
 
 
+def _dealer(members: DataFrame, task_bytes: int) -> Callable[[DataFrame], DataFrame]:
+    """Give the step that deals such files out: neighbours together, in the order of their bytes, and to every core."""
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    cost = members.agg(F.sum(F.least("cost", F.lit(task_bytes)))).first()[0] or 0
+    n_tasks, share_bytes = max(cores, cost // task_bytes), max(1, min(task_bytes, cost // cores))
+    # Files that fill a share by themselves go round in turn. By their offsets, equal ones could all meet in one task.
+    share = F.expr(f"IF(cost >= {share_bytes}, member_no, cost_before DIV {share_bytes})")
+    task = F.pmod(F.hash("archive_id") + share, F.lit(n_tasks)).cast("int")
+    return lambda files: files.repartitionById(n_tasks, task).sortWithinPartitions("archive_id", "entry.start")
+
+
 def _directory(path: str) -> Iterator[tuple]:
     with archives.open_stored(path) as file:
         try:
@@ -125,12 +145,19 @@ class _Unpacker:
     def __init__(self) -> None:
         self._path, self._file, self._chunk_bytes = None, None, archives.CHUNK_BYTES
 
-    def measure(self, entry: dict) -> Iterator[tuple]:
-        """Yield a file's size and SHA-256, or nulls if it is damaged."""
-        file = self._open(entry["path"])
+    def measure(self, entry: dict, copy: str | None = None) -> Iterator[tuple]:
+        """Yield a file's size and SHA-256, or nulls if it is damaged. A sound one is written to ``copy``, if given."""
+
+        def chunks(file: BinaryIO) -> Iterator[bytes]:
+            try:
+                yield from self._chunks(file, entry)
+            except archives.DAMAGE as damage:
+                raise BadZipFile from damage
+
         try:
-            yield checksum(self._chunks(file, entry))
-        except archives.DAMAGE:
+            unpacked = chunks(self._open(entry["path"]))
+            yield publish_chunks(copy, unpacked) if copy else checksum(unpacked)
+        except BadZipFile:
             yield None, None
 
     def number(self, entry: dict) -> Iterator[tuple[int, bytes]]:

@@ -51,6 +51,14 @@ def test_other_statuses_fail_at_once(answer):
     assert get(answer, Answer(200)) == (answer.status, None, f"status {answer.status}", 1)
 
 
+@pytest.mark.parametrize(("told", "waited"), [("7", 7), ("9999", 300), ("Mon, 01 Jan 2001 00:00:00 GMT", 0), ("?", 0)])
+def test_a_server_that_says_when_to_come_back_is_waited_for(monkeypatch, told, waited):
+    pauses = []
+    monkeypatch.setattr(downloads.time, "sleep", pauses.append)
+    get(HTTPError("https://data.example/a", 429, "", {"Retry-After": told}, None), URLError("down"), Answer(200))
+    assert pauses == [0, waited, 0]
+
+
 def test_a_dropped_connection_is_not_a_success():
     assert get(Answer(200, b"bo", length="4"), Answer(200, b"body", length="4")) == (200, b"body", None, 0)
 

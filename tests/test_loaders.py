@@ -1,12 +1,13 @@
 """From addresses to tables in one call. The addresses are local files whose contents are made up for the tests."""
 
 import json
+import zipfile
 from datetime import datetime
 from urllib.request import urlopen
 
 import pytest
 
-from tablework.loaders import LoadError, load_csv, load_records, load_workbooks
+from tablework.loaders import LoadError, load_csv, load_records, load_workbooks, load_zipped_csv
 from tablework.sources.downloads import Client
 from tablework.sources.tables import INT, TEXT, schema_of
 from tablework.storage.store import Store
@@ -41,6 +42,25 @@ def test_a_missing_csv_file_is_an_error_that_names_it(spark, tmp_path):
         load_csv(spark, urls, SCHEMA, client=FILES)
 
 
+def test_zipped_csv_files_are_pooled_at_any_depth_and_cannot_escape(spark, tmp_path):
+    files = {"a.csv": "n,name\n1,one\n", "../../up.CSV": "h\n2,two\n", "_hidden/.b.csv": "h\n3\n", "x.txt": "h\n4\n"}
+    rows = load_zipped_csv(spark, publish(tmp_path, "a.zip", zipped(files)), SCHEMA, client=FILES)
+    assert_rows(rows, [(1, "one"), (2, "two"), (3, None)])
+
+
+@pytest.mark.parametrize(
+    ("content", "reason"),
+    [
+        (zipped({"a.csv": "checksummed"}, zipfile.ZIP_STORED).replace(b"summed", b"summeD"), "bad_member a.csv"),
+        (zipped({"notes.txt": "none"}), "no .csv file"),
+        (b"PK", "bad_archive"),
+    ],
+)
+def test_an_archive_without_sound_csv_files_is_an_error(spark, tmp_path, content, reason):
+    with pytest.raises(LoadError, match=f"a.zip: {reason}"):
+        load_zipped_csv(spark, publish(tmp_path, "a.zip", content), SCHEMA, client=FILES)
+
+
 def test_records_get_the_union_of_their_keys(spark, tmp_path):
     publish(tmp_path, "0-2", json.dumps([{"id": 1}, {"id": 2, "tags": ["a"]}]))
     publish(tmp_path, "2-1", json.dumps([{"id": None, "note": "é"}]))

@@ -1,6 +1,7 @@
 """Downloads in byte ranges from scripted services that break off, change, or offer no ranges."""
 
 import hashlib
+import os
 import random
 from dataclasses import replace
 
@@ -54,6 +55,35 @@ def test_a_transfer_that_keeps_breaking_sends_no_byte_twice(spark, tmp_path):
     assert sum(n_sent for *_, n_sent in requests_of_tasks(service.log)) == len(CONTENT)
 
 
+def test_a_small_file_that_breaks_off_is_resumed_too(spark, tmp_path):
+    assert_rows(download(spark, tmp_path, FileService(CONTENT[:90], most=7)), parts_of(CONTENT[:90]))
+    assert visible(tmp_path) == {"file": CONTENT[:90]}
+
+
+def test_a_server_that_ignores_where_a_range_ends_is_cut_short(spark, tmp_path):
+    service = FileService(CONTENT)
+
+    def sending_the_rest(asked, timeout):
+        asked.add_header("Range", asked.get_header("Range") + "0000")
+        return service(asked, timeout)
+
+    assert_rows(download(spark, tmp_path, sending_the_rest), parts_of(CONTENT))
+
+
+def test_parts_outlast_a_job_that_fails(spark, tmp_path):
+    service = FileService(CONTENT, log=tmp_path / "log")
+
+    def dying_after_five_parts(asked, timeout):
+        if len(requests_of_tasks(service.log)) == 5:
+            os._exit(1)
+        return service(asked, timeout)
+
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        download_file(spark, FILE_URL, f"{tmp_path}/out/file", client_of(dying_after_five_parts, parallel=1), 100)
+    assert download(spark, tmp_path, service).where("finished_in_run = 1").count() == 5
+    assert len(requests_of_tasks(service.log)) == 11 and visible(tmp_path) == {"file": CONTENT}
+
+
 def test_versions_are_never_mixed(spark, tmp_path):
     old, new = FileService(CONTENT), FileService(CONTENT[::-1], {"ETag": '"2"'})
 

@@ -28,6 +28,13 @@ def test_the_files_of_one_archive_are_unpacked_by_several_tasks(spark, tmp_path,
     assert chunks.select(F.spark_partition_id()).distinct().count() >= 16
 
 
+def test_equally_large_files_do_not_meet_in_one_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    members = planned(spark, tmp_path, zipped({str(n): bytes((cores << 16) - (16 << 10)) for n in range(cores)}))
+    chunks = zip_members.unpack_members(members, task_bytes=1 << 16)
+    assert chunks.select(F.spark_partition_id()).distinct().count() == cores
+
+
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_damage_anywhere_is_judged_as_in_memory(spark):
     methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
