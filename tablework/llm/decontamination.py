@@ -8,6 +8,7 @@ The corpus is read once and never shuffled: a filter of bounded size lets only t
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations
@@ -36,6 +37,7 @@ _STRETCH_WORDS = 2048
 _COMMON_SEED = 8
 
 _SEEDED = "words array<bigint>, seeds array<struct<seed: bigint, place: int, mask: int>>"
+_STRETCH = f"{_SEEDED}, starts array<int>, ends array<int>, text_hash bigint, run_start bigint, first_word bigint"
 _WAYS = "array<array<array<int>>>"
 
 
@@ -52,8 +54,7 @@ def find_overlaps(
     Returns ``key``, ``item_id``, ``start`` and ``end`` (code points of the text from 0, end exclusive) and
     ``n_matched`` words. No such overlap is missed: masks that cannot guarantee that are refused. Words are runs of
     letters and digits, in any case, or single letters in scripts without spaces. An item too short for the rule has to
-    appear whole, however short it is, so keep bare answers such as "yes" out of the table. Where hits go on for
-    thousands of words, an overlap may come in parts.
+    appear whole, however short it is, so keep bare answers such as "yes" out of the table.
 
     Texts of any length are read whole. Null and empty texts and items overlap nothing; null keys and item ids pass
     through. Repeated rows are listed once, and equal items under two ids both. Other columns are ignored, and an empty
@@ -69,13 +70,13 @@ def find_overlaps(
     due = {number: mask for number, mask in _numbered(masks, window - substitutions).items() if number in used}
     around_hits = partial(_seed_stretches, due, window, _seed_filter(items.select(F.inline("seeds"))))
     keyed = documents.select(F.col(key).alias("row_key"), "text")
-    stretches = map_texts(keyed, around_hits, f"{_SEEDED}, starts array<int>, ends array<int>", ["row_key"])
+    stretches = map_texts(keyed, around_hits, _STRETCH, ["row_key"])
     stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()), "stretches")
 
     alignments = _alignments(stretches, items, masks, window, substitutions)
     aligned = alignments.join(items.selectExpr("item", "item_id", "words AS item_words"), "item")
     overlaps = _verified(aligned.join(stretches.drop("seeds"), "stretch"), window, window - substitutions)
-    return overlaps.distinct().toDF(key, "item_id", "start", "end", "n_matched")
+    return _rejoined(overlaps).distinct().toDF(key, "item_id", "start", "end", "n_matched")
 
 
 def mark_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", **rule) -> DataFrame:
@@ -210,21 +211,29 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
 
 
 def _seed_stretches(masks: Mapping[int, str], window: int, seed_filter: np.ndarray, texts: list[str]) -> dict:
-    """Cut out a window's worth of words on both sides of every likely hit, and join the stretches that meet."""
+    """Cut out a window's worth of words on both sides of every likely hit, and join the stretches that meet.
+
+    The stretches of one run of hits, if it is too long for one, have the same ``text_hash`` and ``run_start``.
+    """
     words = Words.of_letters(texts, split_spaceless=True)
     hashes = words.hashes()
     _, firsts, _ = found = _seeds(masks, words, hashes, seed_filter)
     text = np.searchsorted(words.offsets, firsts, "right") - 1
     lows, highs = np.maximum(firsts - window, words.offsets[text]), np.minimum(firsts + window, words.offsets[text + 1])
     opens = lows >= np.concatenate([[0], highs[:-1]])
-    opens |= np.diff((firsts - firsts[opens][np.cumsum(opens) - 1]) // _STRETCH_WORDS, prepend=0) > 0
+    run_starts = firsts[opens][np.cumsum(opens) - 1]
+    opens |= np.diff((firsts - run_starts) // _STRETCH_WORDS, prepend=0) > 0
     starts, ends, rows = lows[opens], highs[np.roll(opens, -1)], text[opens]
     inside, origins = ranges(starts, ends - starts), np.repeat(words.text_offsets[rows], ends - starts)
+    text_hashes = {row: zlib.crc32(texts[row].encode()) for row in set(rows)}
     return {
         "row": rows,
         **_seeded(hashes, found, starts, ends, np.diff(np.flatnonzero(opens), append=len(firsts))),
         "starts": _lists((words.starts[inside] - origins).astype(np.int32), ends - starts),
         "ends": _lists((words.ends[inside] - origins).astype(np.int32), ends - starts),
+        "text_hash": [text_hashes[row] for row in rows],
+        "run_start": run_starts[opens] - words.offsets[rows],
+        "first_word": starts - words.offsets[rows],
     }
 
 
@@ -240,7 +249,19 @@ def _verified(aligned: DataFrame, window: int, n_agreeing: int) -> DataFrame:
     )
     found = aligned.withColumn("equal", equal).withColumn("windows", F.array_compact(windows))
     found = found.withColumns({"first": F.array_min("windows.first"), "last": F.array_max("windows.last")})
-    n_matched = F.array_position("equal", F.col("last")) - F.array_position("equal", F.col("first")) + 1
-    return found.where(F.isnotnull("first")).select(
-        "row_key", "item_id", F.get("starts", "first"), F.get("ends", "last"), n_matched.cast("int")
+    matched = F.filter("equal", lambda place: place.between(F.col("first"), F.col("last")))
+    return found.where(F.isnotnull("first")).withColumns(
+        {
+            "start": F.get("starts", "first"),
+            "end": F.get("ends", "last"),
+            "matched": F.transform(matched, lambda place: place - F.col("shift")),
+        }
     )
+
+
+def _rejoined(parts: DataFrame) -> DataFrame:
+    """Join the parts of an overlap that was cut into several stretches. Its item's length bounds their number."""
+    overlap = ["row_key", "item_id", "item", "text_hash", "run_start", "shift"]
+    parts = parts.withColumn("shift", F.col("first_word") + F.col("shift")).select(*overlap, "start", "end", "matched")
+    n_matched = F.size(F.array_distinct(F.flatten(F.collect_list("matched"))))
+    return parts.distinct().groupBy(*overlap).agg(F.min("start"), F.max("end"), n_matched).drop(*overlap[2:])

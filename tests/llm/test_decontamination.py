@@ -74,6 +74,13 @@ def test_a_text_that_repeats_an_item_without_end(spark):
     assert_rows(marked, [(1, True, [7], 15)])
 
 
+def test_an_item_longer_than_a_stretch_is_one_overlap(spark):
+    item = " ".join(f"w{n}" for n in range(5000))
+    texts = table(spark, [(1, f"so {item}"), (1, f"so,  {item}")])
+    expected = [(1, 7, start, start + len(item), 5000) for start in (3, 5)]
+    assert_rows(find_overlaps(texts, table(spark, [(7, item)], ITEMS)), expected)
+
+
 def test_short_items_and_scripts_without_spaces(spark):
     # Questions made up for the test.
     chinese = "如果一列火车每小时行驶六十公里那么它在三个小时之内能够行驶多少公里"
