@@ -6,20 +6,16 @@ A missing or malformed cell never drops a record; it just says nothing.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.datasets.catalog import Catalog, cell, is_numeric
 from tablework.functions.numbers import finite, parse_number
-from tablework.operators.clustering import fit_kmeans
+from tablework.operators.clustering import cluster_groups
 from tablework.operators.columns import with_computed
 from tablework.operators.joins import lookup
 from tablework.operators.regression import fit_ridge, prediction
-from tablework.session import checkpoint, in_parallel, materialize, spread
-from tablework.storage.store import Store
+from tablework.session import checkpoint, materialize, spread
 
 HELD_OUT_EVERY = 5
 
@@ -167,19 +163,8 @@ def regress(catalog: Catalog) -> DataFrame:
 
 
 def cluster(catalog: Catalog, k: int = 4) -> DataFrame:
-    """Split the records of each clustering dataset into ``k`` groups by k-means on their scaled numeric features.
-
-    Several datasets are fitted at a time. Their points are stored apart first, so that each fit reads only its own.
-    """
+    """Split the records of each clustering dataset into ``k`` groups by k-means on their scaled numeric features."""
     records = _records(catalog, "Clustering").drop("target")
-    spark, points = records.sparkSession, scaled_numbers(catalog, records, records).drop("cells")
-    stored = Store(spark).replace("points", points, partition_by=["dataset_id"])
-
-    def assign(dataset_id: int) -> DataFrame:
-        own = stored.where(F.col("dataset_id") == dataset_id).withColumn("features", array_to_vector(F.col("features")))
-        assigned = fit_kmeans(own, k, tolerance=5e-3, starts=2).transform(own)
-        return assigned.selectExpr("record_id", "dataset_id", "cluster + 1 AS cluster_no")
-
-    if not (ids := [row.dataset_id for row in stored.select("dataset_id").distinct().collect()]):
-        return spark.createDataFrame([], "record_id LONG, dataset_id LONG, cluster_no INT")
-    return reduce(DataFrame.unionByName, in_parallel(spark, assign, ids))
+    points = materialize(scaled_numbers(catalog, records, records).drop("cells"), "points")
+    clustered = cluster_groups(points, "dataset_id", k, tolerance=2e-2)
+    return clustered.selectExpr("record_id", "dataset_id", "cluster + 1 AS cluster_no")

@@ -1,13 +1,29 @@
-"""k-means on MLlib."""
+"""k-means for one set of points on MLlib, and for every group of a table at once."""
 
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablework.session import in_parallel
+from tablework.operators.joins import fits_broadcast, lookup
+from tablework.operators.ranking import top_k_per_group
+from tablework.session import checkpoint, in_parallel
+from tablework.sources.tasks import expand_rows
+
+_MOST_STEPS = 200
+
+# The points of a group that its first centres are tried out on, and for how many steps.
+_SAMPLE_POINTS, _SAMPLE_STEPS = 1000, 15
+
+_CENTRES = "centres array<array<double>>, shift double"
 
 _log = logging.getLogger(__name__)
 
@@ -18,7 +34,7 @@ def fit_kmeans(points: DataFrame, k: int, tolerance: float, weight: str | None =
     One start can end in a poor local optimum or with an empty cluster, so several run side by side. The one that
     uses the most clusters wins, and then the one with the least squared distance.
     """
-    estimator = KMeans(k=k, tol=tolerance, maxIter=200, initSteps=3, predictionCol="cluster")
+    estimator = KMeans(k=k, tol=tolerance, maxIter=_MOST_STEPS, initSteps=3, predictionCol="cluster")
     if weight:
         estimator.setWeightCol(weight)
 
@@ -29,3 +45,74 @@ def fit_kmeans(points: DataFrame, k: int, tolerance: float, weight: str | None =
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
 
     return min(in_parallel(points.sparkSession, fit, range(starts)), key=lambda result: result[:2])[2]
+
+
+def cluster_groups(points: DataFrame, key: str, k: int, tolerance: float, starts: int = 8) -> DataFrame:
+    """Add to stored ``points`` their ``cluster``, from 0, by k-means on the ``features`` within each value of ``key``.
+
+    A group's first centres are the best of several starts on a bounded sample of its distinct points. Every further
+    step is one aggregate over all points of the groups that have not converged, and the centres stay in a table, so
+    neither the number of groups nor one with most of the points matters.
+    """
+    sample = top_k_per_group(points.select(key, "features").distinct(), [key], [F.xxhash64("features")], _SAMPLE_POINTS)
+    samples = sample.groupBy(key).agg(F.sort_array(F.collect_list("features")).alias("sample"))
+    first = partial(_first_centres, k, starts)
+    groups = checkpoint(expand_rows(samples, ["sample"], first, StructType.fromDDL(_CENTRES), [key]))
+    # Moved centres may be written with many more digits than the first ones, so they are weighed at their longest.
+    is_small = fits_broadcast(groups.select(key, F.array_repeat(F.lit(-math.pi), F.size(F.flatten("centres")))))
+
+    def beside(table: DataFrame) -> DataFrame:
+        joined = points.join(F.broadcast(table), key) if is_small else lookup(points, table, [key])
+        return joined.withColumn("cluster", _nearest())
+
+    is_moving = F.col("shift") > tolerance**2
+    for _ in range(_MOST_STEPS):
+        if (moving := groups.where(is_moving)).isEmpty():
+            break
+        groups = checkpoint(_moved(beside(moving), moving, key).union(groups.where(~is_moving)))
+    else:
+        _log.warning("k-means had not converged for some groups after %s iterations", _MOST_STEPS)
+    return beside(groups).select(*points.columns, "cluster")
+
+
+def _first_centres(k: int, starts: int, sample: list[list[float]]) -> Iterator[tuple]:
+    points, rng, tried = np.array(sample), np.random.default_rng(0), []
+
+    def distances(centres: list[np.ndarray]) -> np.ndarray:
+        return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
+
+    for _ in range(starts):
+        centres = [rng.choice(points)]
+        while len(centres) < k:
+            # As in k-means++, a point wins this draw in proportion to its squared distance.
+            centres.append(points[np.argmax(distances(centres).min(axis=0) / rng.exponential(size=len(points)))])
+        for _ in range(_SAMPLE_STEPS):
+            nearest = distances(centres).argmin(axis=0)
+            centres = [points[nearest == n].mean(axis=0) if n in nearest else old for n, old in enumerate(centres)]
+        tried.append((distances(centres).min(axis=0).sum(), np.array(centres).tolist()))
+    yield min(tried)[1], math.inf
+
+
+def _squared_distance(one: Column | str, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)
+
+
+def _nearest() -> Column:
+    def offer(centre: Column, number: Column) -> Column:
+        return F.struct(_squared_distance("features", centre).alias("distance"), number.alias("cluster"))
+
+    return F.array_min(F.transform("centres", offer))["cluster"]
+
+
+def _moved(assigned: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Move each group's centres to their members' means, and give the largest squared ``shift`` too."""
+    by_axis = assigned.select(key, "cluster", F.posexplode("features")).groupBy(key, "cluster", "pos")
+    by_place = F.map_from_entries(F.collect_list(F.struct(F.array("cluster", "pos"), "mean"))).alias("means")
+    means = by_axis.agg(F.avg("col").alias("mean")).groupBy(key).agg(by_place)
+
+    def moved(centre: Column, cluster: Column) -> Column:
+        return F.transform(centre, lambda old, axis: F.coalesce(F.try_element_at("means", F.array(cluster, axis)), old))
+
+    centres = F.transform("centres", moved)
+    shift = F.array_max(F.zip_with("centres", centres, _squared_distance)).alias("shift")
+    return groups.join(means, key).select(key, centres.alias("centres"), shift)

@@ -18,7 +18,12 @@ from tests.support.tables import add_file
 JOBS = all_jobs()
 
 # The reports that write files or multiply matrices, which Spark has no functions for.
-IN_ARROW_BATCHES = {"dataset_import", "dataset_principal_components", "retail_product_recommendations"}
+IN_ARROW_BATCHES = {
+    "dataset_clusters",
+    "dataset_import",
+    "dataset_principal_components",
+    "retail_product_recommendations",
+}
 
 
 @pytest.fixture(autouse=True)
