@@ -86,7 +86,7 @@ def test_regressor(spark, data_dir, large):
 def test_held_out_targets_teach_nothing(spark, awkward_tables, model):
     catalog = Catalog.read(spark, awkward_tables)
     cells = F.expr("transform(cells, (text, place) -> IF(place = 1 AND record_id % 5 = 0, '99', text))")
-    altered = replace(catalog, records=catalog.records.withColumn("cells", cells))
+    altered = replace(catalog, shared_records=catalog.records.withColumn("cells", cells))
     assert_rows(model(altered).drop("actual"), tuples(model(catalog).drop("actual")))
 
 
