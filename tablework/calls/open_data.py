@@ -11,7 +11,7 @@ from tablework.functions.numbers import finite, parse_integer
 from tablework.operators.joins import lookup
 from tablework.operators.ranking import latest_per_key
 from tablework.session import checkpoint
-from tablework.sources.json_pages import POSITION, page_records, settle_pages
+from tablework.sources.json_pages import POSITION, page_records, records_table, settle_pages
 
 RESPONSE_KEYS = ("row_id", "call_number", "call_type", "zipcode", "received_dttm", "on_scene_dttm", "case_location")
 
@@ -24,10 +24,20 @@ def _latest_records(pages: DataFrame) -> DataFrame:
 
 def typed_responses(pages: DataFrame) -> DataFrame:
     """Turn pages settled for :data:`RESPONSE_KEYS` into one typed row per response. Unreadable values are null."""
+    return _latest_records(pages).select(*_typed_columns())
+
+
+def numbered_responses(records: DataFrame) -> DataFrame:
+    """Like :func:`typed_responses`, for the numbered records of the live service. Each keeps its ``record_no``."""
+    fields = records_table(records, {key: key for key in RESPONSE_KEYS}).where(F.isnotnull("row_id"))
+    return latest_per_key(fields, ["row_id"], ["record_no"]).select(*_typed_columns(), "record_no")
+
+
+def _typed_columns() -> tuple[Column | str, ...]:
     received, on_scene = (clock.clock_seconds(name, clock.ISO_FORM) for name in ("received_dttm", "on_scene_dttm"))
     coordinates = F.from_json("case_location", "coordinates ARRAY<STRING>")["coordinates"]
     longitude, latitude = (finite(F.get(coordinates, axis).try_cast("double")) for axis in (0, 1))
-    return _latest_records(pages).select(
+    return (
         "row_id",
         parse_integer(F.col("call_number")).alias("call_number"),
         "call_type",

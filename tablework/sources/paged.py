@@ -1,8 +1,9 @@
-"""Read a paged JSON resource whose size nobody tells, as a Spark data source.
+"""Read a paged JSON resource whose size nobody tells, as a Spark data source for batches and for streams.
 
 A few probes find the end. The positions before it are cut into ranges, and each task pages through one. Only an empty
 answer ends a resource: after a short one the task asks for the rest, and a position that keeps failing is reported as
 missing and stepped over. Every position is therefore accounted for exactly once, whatever the service's own page size.
+A stream's offset is a position, and its probes start from there.
 """
 
 from __future__ import annotations
@@ -12,14 +13,13 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import count, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,7 @@ from tablework.session import materialize
 from tablework.sources.downloads import BadAnswer, Client, LoadError, body_chunks
 from tablework.sources.tables import BIGINT, INT, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
-from tablework.storage.store import Store
+from tablework.storage.store import Store, Transaction
 
 FORMAT = "paged_json"
 
@@ -70,8 +70,8 @@ class PagedResource:
         if "{offset}" not in self.url or self.page_size < 1:
             raise ValueError("A paged resource needs {offset} in its address, and a page size of 1 or more")
 
-    def find_end(self, limit: int | None = None) -> int:
-        """Give the first position that answers with no records, or ``limit`` if that is sooner.
+    def find_end(self, limit: int | None = None, start: int = 0) -> int:
+        """Give the first position from ``start`` on that answers with no records, or ``limit`` if that is sooner.
 
         Probes gallop outwards and then bisect. One that fails is not taken for the end. Where failures lie just before
         the end, probes gallop back over them: if they reach a record, those positions count as part of the resource.
@@ -85,10 +85,10 @@ class PagedResource:
                 n_failures = n_failures + 1 if is_inside[position] is None else 0
             return is_inside[position]
 
-        if limit is not None and (limit == 0 or probe(limit - 1)):
+        if limit is not None and (limit <= start or probe(limit - 1)):
             return limit
-        low, high = 0, limit
-        for position in (4**step - 1 for step in count()):
+        low, high = start, limit
+        for position in (start + 4**step - 1 for step in count()):
             if high is not None and position >= high:
                 break
             if position > _FARTHEST_POSITION:
@@ -98,11 +98,11 @@ class PagedResource:
         while True:
             high = low + bisect_left(range(low, high), True, key=lambda position: probe(position) is False)
             back = 1
-            while back <= high and probe(high - back) is None:
+            while back <= high - start and probe(high - back) is None:
                 if back > self.longest_outage:
                     raise LoadError(f"The end of the resource is unknown: no answer from {high - back} to {high - 1}")
                 back *= 2
-            if back > high or probe(high - back):
+            if back > high - start or probe(high - back):
                 return high
             low, high = min(low, high - back), high - back
 
@@ -169,6 +169,8 @@ class PagedJsonSource(DataSource):
     The options ``url``, ``page_size`` and ``longest_outage`` are those of :class:`PagedResource`. Positions are read
     from ``start`` up to ``end``, in at least ``min_tasks`` ranges. Without an ``end`` it is searched for, up to
     ``limit``. With ``stop_at_error`` a range ends at its first missing position.
+
+    A stream gives in each batch what has been added at the end since the batch before, and ignores ``end``.
     """
 
     client = Client()
@@ -180,7 +182,10 @@ class PagedJsonSource(DataSource):
     def schema(self) -> StructType:
         return PAGE_SCHEMA
 
-    def reader(self, schema: StructType) -> DataSourceReader:
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _GrowthReader(self.reader(schema))
+
+    def reader(self, schema: StructType) -> _RangeReader:
         def numbers(*names: str) -> dict[str, int]:
             return {name: int(self.options[name]) for name in names if self.options.get(name) is not None}
 
@@ -214,6 +219,30 @@ class _RangeReader(DataSourceReader):
                 return
 
 
+class _GrowthReader(DataSourceStreamReader):
+    """Follows the end of a resource. A service that lags behind an end already seen just has nothing new."""
+
+    def __init__(self, ranges: _RangeReader):
+        self._ranges, self._end = ranges, ranges.start
+
+    def initialOffset(self) -> dict:
+        return {"position": self._ranges.start}
+
+    def latestOffset(self) -> dict:
+        self._end = max(self._end, self._ranges.resource.find_end(self._ranges.limit, self._end))
+        return {"position": self._end}
+
+    def partitions(self, start: dict, end: dict) -> list[PositionRange]:
+        first, stop = start["position"], end["position"]
+        if stop < first:
+            raise LoadError(f"The resource has shrunk from {first} to {stop} records")
+        self._end = max(self._end, stop)
+        return replace(self._ranges, start=max(first, self._ranges.start), end=stop).partitions()
+
+    def read(self, partition: PositionRange) -> Iterator[pa.RecordBatch]:
+        return self._ranges.read(partition)
+
+
 def register(spark: SparkSession, client: Client = Client()) -> None:
     """Make ``spark.read.format("paged_json")`` send its requests with ``client``, which no plan or log then shows."""
     spark.dataSource.register(type(PagedJsonSource.__name__, (PagedJsonSource,), {"client": client}))
@@ -221,10 +250,19 @@ def register(spark: SparkSession, client: Client = Client()) -> None:
 
 def scan_pages(spark: SparkSession, resource: PagedResource, **options: int | bool) -> DataFrame:
     """Read a resource with the ``options`` of :class:`PagedJsonSource`. Every action on it sends the requests anew."""
+    return _load(spark, spark.read, resource, options)
+
+
+def stream_pages(spark: SparkSession, resource: PagedResource, **options: int | bool) -> DataFrame:
+    """Follow a resource that grows at its end, with the ``options`` of :class:`PagedJsonSource`."""
+    return _load(spark, spark.readStream, resource, options)
+
+
+def _load(spark: SparkSession, reader, resource: PagedResource, options: dict) -> DataFrame:
     register(spark, resource.client)
     n_tasks = resource.client.n_tasks(spark)
     described = {"url": resource.url, "page_size": resource.page_size, "longest_outage": resource.longest_outage}
-    return spark.read.format(FORMAT).options(**described, min_tasks=n_tasks, **options).load().coalesce(n_tasks)
+    return reader.format(FORMAT).options(**described, min_tasks=n_tasks, **options).load().coalesce(n_tasks)
 
 
 def numbered_records(pages: DataFrame) -> DataFrame:
@@ -241,25 +279,48 @@ def missing_positions(pages: DataFrame) -> DataFrame:
     return failed.selectExpr("page_offset AS record_no", "http_status AS last_status", "error")
 
 
-def mirror_resource(resource: PagedResource, store: Store, limit: int | None = None) -> None:
+def mirror_resource(
+    resource: PagedResource, store: Store, limit: int | None = None, pages_per_commit: int = 50_000
+) -> None:
     """Keep a copy of a resource that only grows at its end: its :func:`numbered_records` as the table ``records``.
 
-    What cannot be read is listed as ``missing_positions``, and both tables change in one step. A later run asks only
-    for those positions and for the ones that have been added since.
+    What cannot be read is listed as ``missing_positions``. Both tables change in one step, after every
+    ``pages_per_commit``, so a run that is stopped loses no more than that. A later run asks only for the missing
+    positions and for those that no run has reached.
+    """
+    end = resource.find_end(limit, _position_after(store, "records"))
+    start, step = mirrored_end(store), pages_per_commit * resource.page_size
+    for first in range(start, end, step) or [start]:
+        pages = scan_pages(store.spark, resource, start=first, end=min(first + step, end))
+        with store.transaction() as changes:
+            if end < start and end != limit:
+                # Positions beyond a limit stay missing, but those beyond the true end have turned out not to exist.
+                changes.replace("missing_positions", store.read("missing_positions").where(F.col("record_no") < end))
+            enter_pages(resource, pages, changes, retried=F.col("record_no") < end if first == start else None)
+
+
+def mirrored_end(store: Store) -> int:
+    """Give the first position that a store's copy of a resource neither holds nor lists as missing."""
+    return max(_position_after(store, "records"), _position_after(store, "missing_positions"))
+
+
+def _position_after(store: Store, table: str) -> int:
+    return (store.read(table).agg(F.max("record_no") + 1).first()[0] or 0) if table in store else 0
+
+
+def enter_pages(resource: PagedResource, pages: DataFrame, changes: Transaction, retried: Column | None) -> DataFrame:
+    """Add new pages to a copy of a resource, and request its missing positions again where ``retried`` holds.
+
+    Returns the records that this has added, as stored.
     """
-    end, start, unasked = resource.find_end(limit), 0, []
-    if is_rerun := "records" in store:
-        missing = store.read("missing_positions")
-        known = store.read("records").select("record_no").union(missing.select("record_no"))
-        start = known.agg(F.coalesce(F.max("record_no") + 1, F.lit(0))).first()[0]
-        # Positions beyond the limit stay missing, while those beyond the true end have turned out not to exist.
-        unasked = [missing.where(F.col("record_no") >= end)] if end == limit else []
-    pages = materialize(scan_pages(store.spark, resource, start=start, end=end), "pages")
-    if is_rerun:
-        pages = pages.union(_read_again(resource, missing.where(F.col("record_no") < end)))
-    with store.transaction() as changes:
-        changes.append("records", numbered_records(pages))
-        changes.replace("missing_positions", reduce(DataFrame.union, unasked, missing_positions(pages)))
+    pages = materialize(pages, "pages")
+    if retried is not None and "missing_positions" in changes.tables:
+        missing = changes.read("missing_positions")
+        pages = pages.union(_read_again(resource, missing.where(retried)))
+        changes.replace("missing_positions", missing.where(~retried).union(missing_positions(pages)))
+    else:
+        changes.append("missing_positions", missing_positions(pages))
+    return changes.append("records", numbered_records(pages))
 
 
 def _read_again(resource: PagedResource, positions: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from tablework.loaders import LoadError, load_records
 from tablework.sources import paged
 from tablework.storage.store import Store
+from tablework.streaming import open_data
+from tablework.streaming.sink import catch_up
 from tests.support.services import PAGED_URL, PagedService, client_of, requests_of_tasks
 from tests.support.tables import assert_rows
 
@@ -27,6 +29,7 @@ def test_every_position_is_read_or_missing_exactly_once(data, size, most, page_s
     resource = resource_of(PagedService(size, most, unreachable), page_size=page_size)
     end = resource.find_end(limit)
     assert end == (size if limit is None else min(size, limit))
+    assert resource.find_end(limit, start=data.draw(st.integers(0, size))) == end
     covered = [(page.page_offset + n, not page.error) for page in resource.read(0, end) for n in range(page.n_records)]
     assert covered == [(n, n not in unreachable) for n in range(end)]
 
@@ -102,3 +105,53 @@ def test_the_data_source_finds_the_end_itself_and_cuts_answers_that_ignore_the_l
 def test_an_empty_resource_gives_no_rows(spark):
     table = load_records(spark, PAGED_URL, client=client_of(PagedService(0)), keys=["n"])
     assert table.columns == ["record_no", "n"] and table.isEmpty()
+
+
+def test_finding_that_nothing_is_new_takes_two_requests(tmp_path):
+    service = PagedService(10**9, log=tmp_path / "log")
+    assert resource_of(service).find_end(start=service.size) == service.size
+    assert len(service.log.read_text().splitlines()) == 2
+
+
+def test_a_copy_that_is_stopped_keeps_what_it_has_committed(spark, tmp_path):
+    def mirror(service):
+        resource = resource_of(service, page_size=10, longest_outage=5)
+        paged.mirror_resource(resource, Store(spark, str(tmp_path / "out")), pages_per_commit=20)
+
+    with pytest.raises(Exception, match="The service has failed"):
+        mirror(PagedService(500, unreachable={7, *range(300, 400)}))
+    mirror(mended := PagedService(500, log=tmp_path / "log"))
+    store = Store(spark, str(tmp_path / "out"))
+    assert_rows(store.read("records").selectExpr("record_no", "record.n"), numbered(range(500)))
+    assert store.read("missing_positions").isEmpty()
+    assert sorted(offset for _, offset in requests_of_tasks(mended.log)) == [7, *range(200, 500, 10)]
+
+
+def test_missing_positions_outlast_a_limit_but_not_the_true_end(spark):
+    paged.mirror_resource(resource_of(PagedService(20, unreachable={3, 15, 20})), store := Store(spark))
+    paged.mirror_resource(resource_of(PagedService(20)), store, limit=10)
+    assert_rows(store.read("missing_positions").select("record_no"), [(15,), (20,)])
+    paged.mirror_resource(resource_of(PagedService(20)), store)
+    assert store.read("missing_positions").isEmpty() and store.read("records").count() == 20
+
+
+def test_a_stream_takes_over_a_copy_and_outlasts_a_stop_and_a_lagging_service(spark, tmp_path):
+    def follow(service, derive=lambda records, changes: changes.append("seen", records.select("record_no"))):
+        resource, store = resource_of(service, page_size=10), Store(spark, str(tmp_path))
+        catch_up(spark, open_data.follow_resource(resource, store, derive))
+        return store
+
+    def stop(_records, _changes):
+        raise RuntimeError("stopped for the test")
+
+    paged.mirror_resource(resource_of(PagedService(30, unreachable={5})), Store(spark, str(tmp_path)))
+    with pytest.raises(Exception, match="stopped for the test"):
+        follow(PagedService(80), stop)
+    assert follow(PagedService(80, most=7, unreachable=range(50, 55))).read("missing_positions").count() == 5
+    follow(PagedService(40))
+    store = follow(PagedService(125))
+    assert_rows(store.read("records").selectExpr("record_no", "record.n"), numbered(range(125)))
+    assert_rows(store.read("seen"), [(n,) for n in (5, *range(30, 125))])
+    assert store.read("missing_positions").isEmpty()
+    with pytest.raises(ValueError, match="not entered as responses"):
+        open_data.keep_reported_responses(resource_of(PagedService(125)), store)
