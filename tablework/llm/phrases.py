@@ -6,17 +6,20 @@
    whose words are frequent enough to swamp a partition is dealt out to several, by its later words.
 3. The runs of each partition are merged, and only the phrases that turn out to be frequent become rows.
 
+A spill is cut into a bounded number of runs, or a huge corpus would leave a phrase or two in each. Where partitions are
+more than that, a run spans a range of them, and further passes merge such runs and cut them into narrower ones.
+
 Word ids are a task's own and runs spell their phrases out, so no vocabulary is broadcast and no count rests on a hash.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -43,16 +46,26 @@ _BYTE_KINDS = bytes(_AT_END if byte in PIECE_ENDS else _IN_SPACE if byte in SPAC
 # Only a word with more than one in so many of all occurrences has its subtrees dealt out, so there are fewer such.
 _MOST_HOT_WORDS = 4096
 _WORDS_AT_ONCE = 1 << 17
+_PARTITIONS_PER_TASK = 4
 _COUNTED = "line string, count bigint"
+_RUNS = "partition bigint, lines binary, counts binary, places binary"
 
 
 @dataclass(frozen=True)
 class Limits:
-    """The phrases that a hash container, a task's trie and a prefix partition hold. No result depends on them."""
+    """The phrases that a hash container, a task's trie and a prefix partition hold, and the most runs of one spill.
+
+    No result depends on them.
+    """
 
     container: int = 1 << 15
     trie: int = 1 << 20
     partition: int = 1 << 20
+    fan_out: int = 1 << 14
+
+    def __post_init__(self) -> None:
+        if min(self.container, self.trie, self.partition) < 1 or self.fan_out < 2:
+            raise ValueError("Limits must be 1 or more, and fan_out 2 or more")
 
 
 def collocations(
@@ -106,9 +119,11 @@ def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 1,
     words = texts.mapInArrow(_count_words, _COUNTED).groupBy("line").agg(F.sum("count").alias("count"))
     words = materialize(words, "words")
     layout = _Layout.of(words, max_words, limits)
-    runs = texts.mapInArrow(partial(_spill_runs, layout), "partition bigint, lines binary, counts binary")
-    gathered = runs.repartition("partition").sortWithinPartitions("partition")
-    phrases = materialize(gathered.mapInArrow(partial(_merge_runs, min_count, limits), _COUNTED), "phrases")
+    runs = texts.mapInArrow(partial(_spill_runs, layout), _RUNS)
+    for span, narrower in pairwise(layout.spans):
+        runs = _gathered(runs, layout, span).mapInArrow(partial(_narrow_runs, narrower, limits), _RUNS)
+    merged = _gathered(runs, layout, 1).mapInArrow(partial(_merge_runs, min_count, limits), _COUNTED)
+    phrases = materialize(merged, "phrases")
 
     def described(counted: DataFrame, n_words: Column) -> DataFrame:
         parts = F.split(F.rtrim("line"), " ", 2)
@@ -118,6 +133,17 @@ def count_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 1,
     return described(words, F.lit(1)).union(described(phrases, F.size(F.split("phrase", " "))))
 
 
+def _gathered(runs: DataFrame, layout: _Layout, span: int) -> DataFrame:
+    """Give each task the runs of about the same few partitions' worth, whatever the size of the corpus.
+
+    The runs of a wider ``span`` are only merged in part, so they may be shared out among any number of tasks.
+    """
+    n_cores = runs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(layout.n_partitions, 2 * n_cores), layout.n_partitions // _PARTITIONS_PER_TASK)
+    shares = [F.pmod(F.hash("lines"), F.lit(span // _PARTITIONS_PER_TASK + 1))] if span > 1 else []
+    return runs.repartition(n_tasks, "partition", *shares).sortWithinPartitions("partition")
+
+
 def _exact(count: str) -> Column:
     return F.col(count).cast("decimal(19, 0)")
 
@@ -203,6 +229,14 @@ class _Layout:
         ways = {line.encode(): count // words_per_subtree + 1 for line, count in hot}
         return cls(max_words, limits, n_words // words_per_partition + 1, ways)
 
+    @property
+    def spans(self) -> list[int]:
+        """The partitions that one run covers in each pass, down to 1."""
+        spans = [1]
+        while spans[0] * self.limits.fan_out < self.n_partitions:
+            spans.insert(0, spans[0] * self.limits.fan_out)
+        return spans
+
     @property
     def word_bits(self) -> int:
         return 63 // self.max_words
@@ -246,7 +280,7 @@ class _Counter:
             self._trie.add(*np.unique(self._keys(ids[codes], words.pieces[stretch], stride), return_counts=True))
 
     def spill(self) -> Iterator[pa.RecordBatch]:
-        """Empty the trie into one run for each partition, sorted by the bytes of its lines."""
+        """Empty the trie into runs, which are sorted by partition and then by the bytes of their lines."""
         layout, lines = self._layout, list(self._ids)
         keys, counts = map(np.concatenate, zip(*self._trie.in_order()))
         self._clear()
@@ -261,16 +295,7 @@ class _Counter:
         order, partitions = order[by_partition], partitions[by_partition]
 
         spelled = _joined(first_words.take(ids[0][order]), *(later_words.take(word[order]) for word in ids[1:]), b"\n")
-        offsets, text, counts = np.frombuffer(spelled.buffers()[1], np.int64), spelled.buffers()[2], counts[order]
-        bounds, compress = run_bounds(partitions), zstandard.ZstdCompressor(level=1).compress
-        if runs := list(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            yield pa.record_batch(
-                {
-                    "partition": partitions[bounds[:-1]].astype(np.int64),
-                    "lines": [compress(text[offsets[start] : offsets[end]]) for start, end in runs],
-                    "counts": [compress(counts[start:end].tobytes()) for start, end in runs],
-                }
-            )
+        yield from _packed(spelled, counts[order], partitions, layout.spans[0])
 
     def _clear(self) -> None:
         self._trie = HatTrie(self._layout.max_words, self._layout.word_bits, self._layout.limits.container)
@@ -308,25 +333,91 @@ def _spill_runs(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[
     yield from counter.spill()
 
 
-def _merge_runs(min_count: int, limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each partition's runs. Those that pile up are merged early, so that repeats take no memory."""
+def _packed(spelled: pa.Array, counts: np.ndarray, partitions: np.ndarray, span: int) -> Iterator[pa.RecordBatch]:
+    """Cut lines, each with a line feed and all in order of partition, into compressed runs of ``span`` partitions.
+
+    A run is named by its first ``partition``. One that spans several has the ``places`` of its lines among them.
+    """
+    if not len(spelled):
+        return
+    offsets, text = np.frombuffer(spelled.buffers()[1], np.int64), spelled.buffers()[2]
+    places = partitions % span
+    bounds, compress = run_bounds(partitions - places), zstandard.ZstdCompressor(level=1).compress
+    runs = list(pairwise(bounds.tolist()))
+
+    def cut(numbers: np.ndarray) -> list[bytes]:
+        return [compress(numbers[start:end].astype(np.int64, copy=False).tobytes()) for start, end in runs]
+
+    yield pa.record_batch(
+        {
+            "partition": (partitions - places)[bounds[:-1]].astype(np.int64),
+            "lines": [compress(text[offsets[start] : offsets[end]]) for start, end in runs],
+            "counts": cut(counts),
+            "places": cut(places) if span > 1 else pa.nulls(len(runs), pa.binary()),
+        }
+    )
+
+
+@dataclass(frozen=True)
+class _Run:
+    """Distinct lines, with the count and the partition of each."""
+
+    lines: pa.Array
+    counts: np.ndarray
+    partitions: np.ndarray
+
+    @classmethod
+    def merged(cls, runs: list[_Run]) -> _Run:
+        """Merge runs into one in order of lines, by Arrow's merge sort, and add up the counts of equal lines."""
+        lines = pa.concat_arrays([run.lines for run in runs])
+        order = pc.sort_indices(lines).to_numpy()
+        lines = lines.take(order)
+        firsts = np.flatnonzero(np.concatenate([[True], pc.not_equal(lines[1:], lines[:-1]).to_numpy(False)]))
+        counts = np.add.reduceat(np.concatenate([run.counts for run in runs])[order], firsts)
+        return cls(lines.take(firsts), counts, np.concatenate([run.partitions for run in runs])[order[firsts]])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable[_Run]]:
+    """Read runs back one at a time, grouped by the partitions that they cover."""
     decompress = zstandard.ZstdDecompressor().decompress
+
+    def unpack(partition: int, lines: bytes, counts: bytes, places: bytes | None) -> _Run:
+        spelled = pc.split_pattern(pa.array([decompress(lines)[:-1]], pa.large_binary()), b"\n").values
+        within = np.frombuffer(decompress(places), np.int64) if places else 0
+        partitions = np.broadcast_to(partition + within, len(spelled))
+        return _Run(spelled, np.frombuffer(decompress(counts), np.int64), partitions)
+
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for _, packed_runs in groupby(rows, itemgetter(0)):
+    return ((unpack(*row) for row in group) for _, group in groupby(rows, itemgetter(0)))
+
+
+def _narrow_runs(span: int, limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge wide runs, a spill's worth at a time, and cut them into runs of ``span`` partitions."""
+
+    def narrowed(runs: list[_Run]) -> Iterator[pa.RecordBatch]:
+        run = _Run.merged(runs)
+        order = np.argsort(run.partitions, kind="stable")
+        return _packed(_joined(run.lines.take(order), b"\n"), run.counts[order], run.partitions[order], span)
+
+    for group in _unpacked(batches):
+        runs, n_waiting = [], 0
+        for run in group:
+            if n_waiting >= limits.trie:
+                yield from narrowed(runs)
+                runs, n_waiting = [], 0
+            runs.append(run)
+            n_waiting += len(run.lines)
+        yield from narrowed(runs)
+
+
+def _merge_runs(min_count: int, limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge each partition's runs. Those that pile up are merged early, so that repeats take no memory."""
+    for group in _unpacked(batches):
         runs, n_waiting = [], 0
-        for _, lines, counts in packed_runs:
-            lines = pc.split_pattern(pa.array([decompress(lines)[:-1]], pa.large_binary()), b"\n").values
-            runs.append((lines, np.frombuffer(decompress(counts), np.int64)))
-            if (n_waiting := n_waiting + len(lines)) > max(limits.partition, len(runs[0][0])):
-                runs, n_waiting = [_merged(runs)], 0
-        lines, counts = _merged(runs)
-        yield _counted(lines.filter(counts >= min_count), counts[counts >= min_count])
-
-
-def _merged(runs: list[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
-    """Merge sorted runs of lines into one, by Arrow's merge sort, and add up the counts of equal lines."""
-    lines, counts = pa.concat_arrays([lines for lines, _ in runs]), np.concatenate([counts for _, counts in runs])
-    order = pc.sort_indices(lines)
-    lines = lines.take(order)
-    firsts = np.flatnonzero(np.concatenate([[True], pc.not_equal(lines[1:], lines[:-1]).to_numpy(False)]))
-    return lines.take(firsts), np.add.reduceat(counts[order.to_numpy()], firsts)
+        for run in group:
+            runs.append(run)
+            if (n_waiting := n_waiting + len(run.lines)) > max(limits.partition, len(runs[0].lines)):
+                runs, n_waiting = [_Run.merged(runs)], 0
+        whole = _Run.merged(runs) if n_waiting else runs[0]
+        is_frequent = whole.counts >= min_count
+        yield _counted(whole.lines.filter(is_frequent), whole.counts[is_frequent])

@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablework.llm import jobs, phrases
@@ -15,6 +17,7 @@ from tests.support.tables import assert_rows
 
 SCHEMA = "lang string, text string"
 TINY = phrases.Limits(container=8, trie=300, partition=200)
+IN_PASSES = replace(TINY, fan_out=5)
 
 
 def plain_counts(rows, max_words):
@@ -66,7 +69,7 @@ def test_the_trie_counts_and_sorts_whatever_it_bursts_into(capacity):
     assert kinds == ({Container} if capacity > len(expected) else {Container, HatTrie})
 
 
-@pytest.mark.parametrize(("max_words", "limits"), [(2, TINY), (3, TINY), (7, phrases.Limits())])
+@pytest.mark.parametrize(("max_words", "limits"), [(2, TINY), (3, TINY), (3, IN_PASSES), (7, phrases.Limits())])
 def test_every_phrase_is_counted_exactly(spark, max_words, limits):
     rows = [*awkward_rows(), ("fr", " ".join(f"w{n % 900}" for n in range(2000)))]
     expected = [(lang, " ".join(words), len(words), n) for (lang, words), n in plain_counts(rows, max_words).items()]
@@ -87,6 +90,26 @@ def test_a_hot_prefix_is_dealt_out_and_others_stay_whole():
     assert len(set(layout.partitions(lines, [ones, 2 * ones, thirds]))) == 1
 
 
+@pytest.mark.parametrize(("n_partitions", "spans"), [(64, [1]), (65, [64, 1]), (10**7, [64**3, 64**2, 64, 1])])
+def test_a_spill_gives_few_runs_and_passes_bring_every_phrase_to_its_partition(n_partitions, spans):
+    def spilled(fan_out):
+        layout = phrases._Layout(3, phrases.Limits(fan_out=fan_out), n_partitions, ways={})
+        text = " ".join(f"w{n * n % 1009}" for n in range(3000))
+        texts = pa.record_batch({"lang": [b"00"], "text": [f"{text}\n".encode()]})
+        return layout, list(phrases._spill_runs(layout, [texts]))
+
+    def contents(batches):
+        runs = (run for group in phrases._unpacked(batches) for run in group)
+        return sorted(entry for run in runs for entry in zip(run.lines.to_pylist(), run.counts, run.partitions))
+
+    layout, batches = spilled(64)
+    assert layout.spans == spans and sum(map(len, batches)) <= 64
+    for span in spans[1:]:
+        batches = list(phrases._narrow_runs(span, layout.limits, batches))
+    assert all(batch["places"].null_count == len(batch) <= 64 for batch in batches)
+    assert contents(batches) == contents(spilled(n_partitions)[1])
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3 * 10**15 - 1, 3 * 10**15, 6 * 10**15
     frequent = spark.createDataFrame([("en", "x", left), ("en", "y", right)], "lang string, phrase string, count long")
