@@ -9,13 +9,13 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablework.functions.text import has_suffix
 from tablework.session import materialize, scratch_folder
-from tablework.sources import json_pages, paged, sheet_types, transfers, workbooks, zip_members
+from tablework.sources import json_pages, paged, remote_files, sheet_types, transfers, workbooks, zip_members
 from tablework.sources.csv_files import read_csv
 from tablework.sources.downloads import Client, LoadError, fetch_urls
 from tablework.storage.files import make_folder
@@ -75,18 +75,27 @@ def load_zipped_csv(
     folder: str | None = None,
     client: Client = Client(),
     suffix: str = ".csv",
+    members: Column | str = "true",
+    in_place: bool = False,
     **options: str,
 ) -> DataFrame:
     """Like :func:`load_csv`, for the files in ZIP archives of any size whose names end in ``suffix``, in any case.
 
-    The archives are kept in ``folder``. Many tasks fetch and unpack each, and their other files are not read.
+    ``members`` narrows those down, by a condition on the name, ``member``. The archives are kept in ``folder``. Many
+    tasks fetch and unpack each, and their other files are not read.
+
+    With ``in_place`` those other files are not even downloaded, wherever the server offers ranges. Nothing is kept of
+    such an archive, so a rerun starts afresh, and if it changes or stops answering meanwhile, its Spark job fails.
     """
-    scratch = scratch_folder(spark, "csv")
-    copies = transfers.copy_urls(_url_table(spark, urls), folder or f"{scratch}/archives", client)
+    scratch, addresses, ranged = scratch_folder(spark, "csv"), _url_table(spark, urls), client if in_place else None
+    pinned = remote_files.pin_urls(addresses, client) if in_place else addresses.selectExpr("url", "string(NULL) path")
+    copies = transfers.copy_urls(pinned.where(F.isnull("path")).drop("path"), folder or f"{scratch}/archives", client)
     _refuse(copies.where(F.isnotnull("error")).select("url", "error"))
-    stored = copies.select(F.xxhash64("url").alias("archive_id"), "url", "path")
-    members = zip_members.plan_members(stored).where(F.isnull("member") | has_suffix(F.col("member"), suffix))
-    files = stored.drop("path").join(zip_members.extract_members(members, f"{scratch}/files"), "archive_id", "left")
+    stored = pinned.dropna().union(copies.select("url", "path")).withColumn("archive_id", F.xxhash64("url"))
+    is_chosen = has_suffix(F.col("member"), suffix) & (F.expr(members) if isinstance(members, str) else members)
+    chosen = zip_members.plan_members(stored, ranged).where(F.isnull("member") | is_chosen)
+    extracted = zip_members.extract_members(chosen, f"{scratch}/files", client=ranged)
+    files = stored.drop("path").join(extracted, "archive_id", "left")
     reason = F.concat_ws(" ", F.coalesce("outcome", F.lit(f"no {suffix} file")), "member")
     _refuse(files.where(~F.col("outcome").eqNullSafe("ok")).select("url", reason))
     return read_csv(spark, f"{scratch}/files", schema, **options)

@@ -19,7 +19,8 @@ from zipfile import BadZipFile, ZipFile, ZipInfo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.sources.downloads import OK
+from tablework.sources.downloads import OK, Client
+from tablework.sources.remote_files import RemoteFile, is_pinned
 from tablework.sources.tables import BIGINT, BYTES, INT, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
 from tablework.storage.files import open_file
@@ -65,9 +66,13 @@ class _StoredFile(io.BufferedReader):
             raise StorageFailure(failure) from failure
 
 
-def open_stored(path: str) -> BinaryIO:
-    """Open an archive's file inside a task, so that trouble with the storage is never taken for :data:`DAMAGE`."""
-    return _StoredFile(open_file(path).detach(), _READ_AHEAD_BYTES)
+def open_stored(path: str, client: Client | None = None) -> BinaryIO:
+    """Open an archive's file inside a task, so that trouble with the storage is never taken for :data:`DAMAGE`.
+
+    Given a ``client``, the path may also be that of a file pinned on a server.
+    """
+    raw = RemoteFile(path, client) if client and is_pinned(path) else open_file(path).detach()
+    return _StoredFile(raw, _READ_AHEAD_BYTES)
 
 
 def open_zip(body: bytes | BinaryIO | None) -> ZipFile:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
@@ -29,13 +28,14 @@ from pyspark.sql import functions as F
 from tablework.operators.joins import lookup
 from tablework.session import checkpoint
 from tablework.sources.downloads import OK, BadAnswer, Client, LoadError, body_chunks
+from tablework.sources.remote_files import PARTIAL, content_range, range_chunks, version_of
 from tablework.sources.tables import BIGINT, BOOLEAN, INT, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
 from tablework.storage import files as storage
 
 PART_BYTES = 128 << 20
 
-_PARTIAL, _NO_SUCH_RANGE = 206, 416
+_NO_SUCH_RANGE = 416
 
 _DESCRIPTION = schema_of(
     http_status=INT, n_bytes=BIGINT, sha256=TEXT, error=TEXT, version=TEXT, part_bytes=BIGINT, copy=TEXT, is_due=BOOLEAN
@@ -162,14 +162,14 @@ class _Work:
                 storage.publish_chunks(self._receipt(path), [])
             with storage.publishing(path) as draft:
                 draft.extend(body_chunks(response))
-                if response.status == _PARTIAL and draft.n_bytes != _content_range(response)[1]:
+                if response.status == PARTIAL and draft.n_bytes != content_range(response)[1]:
                     raise BadAnswer("the transfer broke off")
             return {"n_bytes": draft.n_bytes, "sha256": draft.sha256}
 
         def read_start(response) -> dict | None:
-            if response.status != _PARTIAL:
+            if response.status != PARTIAL:
                 return take_whole(response)
-            (_, n_bytes), version = _content_range(response), _version(response)
+            (_, n_bytes), version = content_range(response), version_of(response)
             if n_bytes and n_parts is None and n_bytes <= part_bytes:
                 # If this breaks off, the file is better fetched as a part, which can carry on after every break.
                 with suppress(BadAnswer, HTTPException, OSError):
@@ -177,7 +177,7 @@ class _Work:
             return {"n_bytes": n_bytes, "version": version} if n_bytes and version else None
 
         start = {"Range": f"bytes=0-{0 if n_parts else part_bytes - 1}"}
-        status, found, error = self.client.request(url, read_start, lambda: start, (OK, _PARTIAL))
+        status, found, error = self.client.request(url, read_start, lambda: start, (OK, PARTIAL))
         if status == _NO_SUCH_RANGE or not (found or error):
             status, found, error = self.client.request(url, take_whole)
         found = {"http_status": status, "error": error, **(found or {})}
@@ -200,22 +200,13 @@ class _Work:
             return {"Range": f"bytes={first + draft.n_bytes}-{stop - 1}", "If-Range": version}
 
         def append(response) -> None:
-            sent_from, total = _content_range(response)
-            if response.status != _PARTIAL or total != n_bytes or _version(response) not in (None, version):
-                raise LoadError("the source has changed")
-            if sent_from != first + draft.n_bytes:
-                raise BadAnswer("another range was sent")
-            for chunk in body_chunks(response):
-                draft.extend([chunk[: stop - first - draft.n_bytes]])
-                if first + draft.n_bytes == stop:
-                    return
-            raise BadAnswer("the transfer broke off")
+            draft.extend(range_chunks(response, version, n_bytes, first + draft.n_bytes, stop))
 
         try:
             with storage.publishing(self._part(copy, part_no)) as draft:
                 # Attempts are counted anew for as long as they bring bytes.
                 while first + (n_before := draft.n_bytes) < stop:
-                    *_, error = self.client.request(url, append, rest, (OK, _PARTIAL))
+                    *_, error = self.client.request(url, append, rest, (OK, PARTIAL))
                     if draft.n_bytes == n_before:
                         raise LoadError(error)
         except LoadError as failure:
@@ -275,18 +266,6 @@ class _Work:
         return f"{self.folder}/delivered/{_digest(path)}"
 
 
-def _content_range(response) -> tuple[int | None, int | None]:
-    """Give the first byte that a response holds and the size of the whole file, if it tells both."""
-    stated = re.fullmatch(r"bytes (\d+)-\d+/(\d+)", response.headers.get("Content-Range") or "")
-    return (int(stated[1]), int(stated[2])) if stated else (None, None)
-
-
-def _version(response) -> str | None:
-    """Give what a range may be made conditional on: a strong entity tag, or else the time of the last change."""
-    tag = response.headers.get("ETag")
-    return tag if tag and not tag.startswith("W/") else response.headers.get("Last-Modified")
-
-
 def _digest(*values: str | int) -> str:
     return hashlib.sha256(json.dumps(values).encode()).hexdigest()[:32]
 

@@ -3,12 +3,16 @@
 :func:`plan_members` reads only the directories and turns every file into a row. Those rows can be filtered like any
 others, and :func:`unpack_members` deals them out by size to tasks that seek straight to their bytes. No archive is ever
 a Spark value, so it may be of any size.
+
+Given a ``client``, each step also takes archives that :func:`remote_files.pin_urls` has pinned on their servers. Only
+the directories and the chosen files of those are downloaded.
 """
 
 from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import BinaryIO
 from zipfile import BadZipFile, ZipExtFile, ZipInfo
 
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from tablework.operators.joins import lookup
 from tablework.session import checkpoint, materialize, scratch_folder, spread
 from tablework.sources import archives
-from tablework.sources.downloads import INLINE_BYTES, OK
+from tablework.sources.downloads import INLINE_BYTES, OK, Client
 from tablework.sources.staging import write_files
 from tablework.sources.tables import BIGINT, BYTES, INT, TEXT, schema_of
 from tablework.sources.tasks import expand_rows
@@ -47,35 +51,38 @@ def stored_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return files.select(F.xxhash64("path", "modificationTime").alias("archive_id"), "path")
 
 
-def plan_members(stored: DataFrame) -> DataFrame:
+def plan_members(stored: DataFrame, client: Client | None = None) -> DataFrame:
     """Give every file of every archive (``archive_id``, ``path``) a row with its ``member`` name and its ``entry``.
 
     Its ``outcome`` is 'ok'. An archive without files has one row that says 'empty', and one without a directory one
     that says 'bad_archive'.
     """
-    return expand_rows(spread(stored, "archive_id"), ["path"], _directory, _MEMBER, ["archive_id"])
+    dealt = client.distribute(stored) if client else spread(stored, "archive_id")
+    return expand_rows(dealt, ["path"], partial(_directory, client), _MEMBER, ["archive_id"])
 
 
-def unpack_members(members: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+def unpack_members(members: DataFrame, task_bytes: int = TASK_BYTES, client: Client | None = None) -> DataFrame:
     """Unpack planned files into the rows that :func:`archives.unpack` gives, about ``task_bytes`` in each task.
 
     They are all checked now, and unpacked again when the result is read. That costs less than storing their bytes in
     between, and an archive with a damaged file gives no bytes at all, whichever task finds the damage.
     """
     members = materialize(members, "members")
-    dealt_out = _dealer(members, task_bytes)
+    dealt_out, unpacker = _dealer(members, task_bytes, client), _Unpacker(client)
     files = dealt_out(members.where(F.col("outcome") == "ok"))
-    checked = materialize(expand_rows(files, ["entry"], _Unpacker().measure, _MEASURES, files.columns), "members")
+    checked = materialize(expand_rows(files, ["entry"], unpacker.measure, _MEASURES, files.columns), "members")
     damaged = checked.where(F.isnull("sha256")).select("archive_id").distinct()
 
     sound = dealt_out(lookup(checked, damaged, ["archive_id"], "anti"))
     described = ["archive_id", "outcome", "member", "n_bytes", "sha256", "member_no"]
-    chunks = expand_rows(sound, ["entry"], _Unpacker().number, schema_of(chunk_no=INT, content=BYTES), described)
+    chunks = expand_rows(sound, ["entry"], unpacker.number, schema_of(chunk_no=INT, content=BYTES), described)
     others = members.where(F.col("outcome") != "ok").select("archive_id", "outcome")
     return chunks.union(others.union(damaged.select("*", F.lit("bad_archive"))).to(chunks.schema))
 
 
-def extract_members(members: DataFrame, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+def extract_members(
+    members: DataFrame, folder: str, task_bytes: int = TASK_BYTES, client: Client | None = None
+) -> DataFrame:
     """Unpack planned files into ``folder`` now, each whole or not at all, for Spark's own readers to go on with.
 
     Returns ``archive_id``, ``outcome``, ``member``, ``path``, ``n_bytes`` and ``sha256``; a damaged file's outcome is
@@ -83,8 +90,9 @@ def extract_members(members: DataFrame, folder: str, task_bytes: int = TASK_BYTE
     """
     members, folder = materialize(members, "members"), make_folder(members.sparkSession, folder)
     path = F.format_string("%s/member_%s_%s", F.lit(folder), "archive_id", "member_no")
-    files = _dealer(members, task_bytes)(members.where(F.col("outcome") == "ok")).withColumn("path", path)
-    written = expand_rows(files, ["entry", "path"], _Unpacker().measure, _MEASURES, ["archive_id", "member", "path"])
+    files = _dealer(members, task_bytes, client)(members.where(F.col("outcome") == "ok")).withColumn("path", path)
+    extract = _Unpacker(client).measure
+    written = expand_rows(files, ["entry", "path"], extract, _MEASURES, ["archive_id", "member", "path"])
     outcome = F.when(F.isnull("sha256"), "bad_member").otherwise("ok").alias("outcome")
     listed = checkpoint(written).select("archive_id", outcome, *written.columns[1:])
     others = members.where(F.col("outcome") != "ok").select("archive_id", "outcome")
@@ -107,19 +115,21 @@ def unpack_downloads(downloads: DataFrame, inline_bytes: int = INLINE_BYTES, tas
     return small if stored.isEmpty() else small.union(unpack_members(plan_members(stored), task_bytes))
 
 
-def _dealer(members: DataFrame, task_bytes: int) -> Callable[[DataFrame], DataFrame]:
+def _dealer(members: DataFrame, task_bytes: int, client: Client | None) -> Callable[[DataFrame], DataFrame]:
     """Give the step that deals such files out: neighbours together, in the order of their bytes, and to every core."""
     cores = members.sparkSession.sparkContext.defaultParallelism
     cost = members.agg(F.sum(F.least("cost", F.lit(task_bytes)))).first()[0] or 0
     n_tasks, share_bytes = max(cores, cost // task_bytes), max(1, min(task_bytes, cost // cores))
+    if client and client.parallel:
+        n_tasks = client.parallel
     # Files that fill a share by themselves go round in turn. By their offsets, equal ones could all meet in one task.
     share = F.expr(f"IF(cost >= {share_bytes}, member_no, cost_before DIV {share_bytes})")
     task = F.pmod(F.hash("archive_id") + share, F.lit(n_tasks)).cast("int")
     return lambda files: files.repartitionById(n_tasks, task).sortWithinPartitions("archive_id", "entry.start")
 
 
-def _directory(path: str) -> Iterator[tuple]:
-    with archives.open_stored(path) as file:
+def _directory(client: Client | None, path: str) -> Iterator[tuple]:
+    with archives.open_stored(path, client) as file:
         try:
             archive = archives.open_zip(file)
             entries = archives.files_of(archive)
@@ -142,8 +152,8 @@ def _directory(path: str) -> Iterator[tuple]:
 class _Unpacker:
     """Reads files by their directory entries inside a task, and keeps the last archive open for the next of them."""
 
-    def __init__(self) -> None:
-        self._path, self._file, self._chunk_bytes = None, None, archives.CHUNK_BYTES
+    def __init__(self, client: Client | None):
+        self._client, self._path, self._file, self._chunk_bytes = client, None, None, archives.CHUNK_BYTES
 
     def measure(self, entry: dict, copy: str | None = None) -> Iterator[tuple]:
         """Yield a file's size and SHA-256, or nulls if it is damaged. A sound one is written to ``copy``, if given."""
@@ -166,7 +176,7 @@ class _Unpacker:
 
     def _open(self, path: str) -> BinaryIO:
         if path != self._path:
-            self._path, self._file = path, archives.open_stored(path)
+            self._path, self._file = path, archives.open_stored(path, self._client)
         return self._file
 
     def _chunks(self, file: BinaryIO, entry: dict) -> Iterator[bytes]:
