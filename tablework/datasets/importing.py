@@ -19,7 +19,7 @@ from tablework.functions.numbers import DECIMAL_PATTERN
 from tablework.functions.text import quoted
 from tablework.operators.columns import stringify
 from tablework.operators.joins import lookup
-from tablework.session import checkpoint, materialize
+from tablework.session import checkpoint, materialize, tasks_for
 from tablework.sources.csv_files import split_fields
 from tablework.sources.tables import BIGINT, SCHEMAS, schema_of
 from tablework.storage import folds
@@ -33,6 +33,9 @@ _STORED_SCHEMAS = {
     "dataset_profiles": StructType([*_VARIABLE_FIELDS, *_COUNTS]),
 }
 
+# What a value takes in a table of counts besides its text, and the most records whose values are counted together.
+_COUNT_OVERHEAD_BYTES, _RECORDS_PER_BLOCK = 64, 4096
+
 
 def import_dataset(
     store: Store,
@@ -140,9 +143,11 @@ def import_csv_files(
     )
     lines = materialize(lines, "lines")
     firsts = lines.where(F.isnotnull("file")).groupBy("dataset_id", "file")
-    firsts = checkpoint(firsts.agg(F.min("number").alias("number"), F.min_by("value", "number").alias("value")))
-    headers = firsts.groupBy("dataset_id").agg(F.min_by("value", "file").alias("value"))
-    records = lookup(lines, firsts.select("number"), ["number"], "anti", measure=True).where(F.ltrim("value") != "")
+    # Only the numbers are aggregated. Taking the text along would make Spark sort all lines.
+    firsts = checkpoint(firsts.agg(F.min("number").alias("number")).select("number"))
+    headers = lookup(lines, firsts, ["number"], "semi", measure=True)
+    headers = headers.groupBy("dataset_id").agg(F.min_by("value", "file").alias("value"))
+    records = lookup(lines, firsts, ["number"], "anti", measure=True).where(F.ltrim("value") != "")
     fields = ["dataset_id", split_fields(F.col("value")).alias("cells")]
     _catalogue(store, headers.select(*fields), records.select(*fields), name, target_position, task)
 
@@ -167,9 +172,7 @@ def _catalogue(
 def _profile(headers: DataFrame, records: DataFrame, target_position: int | None) -> DataFrame:
     """Describe each variable. Cells are counted by value first, so a value's form is tested only once."""
     variable = ["dataset_id", "var_position"]
-    cells = records.withColumn("var_position", F.explode(F.sequence(F.lit(1), F.size("cells"))))
-    values = cells.groupBy(*variable, cell().alias("value")).count().where(F.isnotnull("value"))
-    seen = values.groupBy(*variable).agg(
+    seen = _value_counts(records).groupBy(*variable).agg(
         F.sum("count").alias("n_present"),
         F.count("*").alias("n_distinct"),
         F.bool_and(F.col("value").rlike(r"\A[+-]?[0-9]+\z")).alias("is_integer"),
@@ -192,3 +195,19 @@ def _profile(headers: DataFrame, records: DataFrame, target_position: int | None
             "n_distinct",
         )
     )
+
+
+def _value_counts(records: DataFrame) -> DataFrame:
+    """Give the ``count`` of each variable's every present ``value``, in tasks whose number grows with the cells.
+
+    Values are counted within blocks of neighbouring records first, so a common one sends only a row for each block.
+    """
+    weight = F.size("cells").cast("bigint") * _COUNT_OVERHEAD_BYTES + F.octet_length(F.concat_ws("", "cells"))
+    n_records, n_bytes = records.agg(F.count("*"), F.zeroifnull(F.sum(weight))).first()
+    n_tasks, key = tasks_for(records.sparkSession, n_bytes), ["dataset_id", "var_position", "value"]
+    # Several blocks to a task even out what hashing deals to each.
+    block = F.expr(f"record_id DIV {min(_RECORDS_PER_BLOCK, n_records // (8 * n_tasks) + 1)}")
+    dealt = records.withColumn("block", block).repartition(n_tasks, "block")
+    cells = dealt.withColumn("var_position", F.explode(F.sequence(F.lit(1), F.size("cells"))))
+    in_blocks = cells.withColumn("value", cell()).where(F.isnotnull("value")).groupBy("block", *key).count()
+    return in_blocks.repartition(n_tasks, *key).groupBy(*key).agg(F.sum("count").alias("count"))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tablework import session
 from tablework.calls import questions
+from tablework.datasets.importing import import_dataset
 from tablework.loaders import load_workbooks
 from tablework.plans import call_loads, call_reports, workbook_loads
 from tablework.plans.registry import all_jobs
@@ -134,3 +136,21 @@ def test_one_file_is_spread_only_if_it_is_small(spark, large):
     assert "Exchange" in plan(spread(read_table(spark, large, "retail_archives"), "archive_id"))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         assert "Exchange" not in plan(spread(read_table(spark, large, "retail_archives"), "archive_id"))
+
+
+def test_an_import_counts_values_in_more_tasks_as_it_grows(spark, stored_plans, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "TASK_BYTES", 8192, raising=False)
+
+    def fewest_tasks(n_records):
+        (file := tmp_path / f"{n_records}.csv").write_text("a,b\n" + "".join(f"{n},x\n" for n in range(n_records)))
+        stored_plans.clear()
+        import_dataset(store := Store(spark), 1, "Made up", str(file))
+        profiles = store.read("dataset_profiles").select("var_name", "n_records", "n_missing", "n_distinct")
+        assert sorted(profiles.collect()) == [("a", n_records, 0, n_records), ("b", n_records, 0, 1)]
+        plans = "\n".join(stored_plans)
+        # Headers are found without sorting the lines of their files.
+        assert not re.search(r"Sort \[dataset_id#\w+ ASC NULLS FIRST, file#", plans)
+        return min(map(int, re.findall(r"Exchange hashpartitioning\(.*(?:block|value)#\w+, (\d+)\)", plans)))
+
+    n_records = 100 * spark.sparkContext.defaultParallelism
+    assert fewest_tasks(4 * n_records) >= 3 * fewest_tasks(n_records)
